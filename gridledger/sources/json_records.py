@@ -1,0 +1,32 @@
+"""Folders of JSON records, one per line, which Spark can split among tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Spark's default format would cut instants to milliseconds.
+_EXACT_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+def write_json(rows: DataFrame, location: str, by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a new folder, with a sub-folder for each value of the ``by`` columns."""
+    rows.write.options(**_EXACT_INSTANTS).partitionBy(*by).json(location)
+
+
+def read_json(
+    spark: SparkSession,
+    schema: StructType,
+    *locations: str,
+    names: str = "*.json",
+    whole_files: bool = False,
+) -> DataFrame:
+    """Read the files that match ``names``, binding fields to ``schema`` by name.
+
+    Undeclared fields are dropped; absent and wrongly typed ones are null. With ``whole_files``
+    each file is one object or one array of objects, spread over any number of lines.
+    """
+    reader = spark.read.schema(schema).option("timeZone", "UTC")
+    return reader.json(list(locations), multiLine=whole_files, pathGlobFilter=names)
