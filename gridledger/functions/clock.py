@@ -30,6 +30,16 @@ def as_instant(value: str | datetime) -> datetime:
     return moment.astimezone(UTC)
 
 
+def floor_hour(moment: datetime) -> datetime:
+    """The last whole UTC hour at or before an instant."""
+    return EPOCH + (moment - EPOCH) // HOUR * HOUR
+
+
+def ceil_hour(moment: datetime) -> datetime:
+    """The first whole UTC hour at or after an instant."""
+    return EPOCH - (EPOCH - moment) // HOUR * HOUR
+
+
 def micros(span: timedelta) -> int:
     """A span of time in microseconds."""
     return span // timedelta(microseconds=1)

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridledger.functions.names import quoted
-
 _MINOR_BITS = 16
 _MAJOR_BITS = 63 - _MINOR_BITS
 
@@ -27,10 +23,3 @@ def surrogate_key(major: str, minor: str) -> Column:
             ELSE ~shiftrightunsigned(xxhash64(to_json(array({major}, {minor}))), 1)
         END"""
     )
-
-
-def fingerprint(columns: Sequence[str]) -> list[Column]:
-    """128 bits, as two bigints, that tell apart rows which differ in these scalar columns."""
-    # Spark's hash skips nulls, so where they are has to be hashed too.
-    values = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in columns)
-    return [F.expr(f"xxhash64({seed}, {values})") for seed in (1, 2)]

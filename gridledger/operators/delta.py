@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.names import quoted
+from gridledger.operators.skew import shuffle_tasks
 
 # Copies of one row that a single task writes out again.
 COPIES_PER_TASK = 100_000
@@ -41,9 +42,8 @@ def surplus_rows(staged: DataFrame, held: DataFrame, stamp: str) -> DataFrame:
         .where("_staged > _held")
         .withColumn("_left", F.expr(f"explode(sequence(_staged - _held, 1, -{COPIES_PER_TASK}))"))
     )
-    tasks = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        shares.repartition(tasks)
+        shares.repartition(shuffle_tasks(shares))
         .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {COPIES_PER_TASK})))"))
         .drop("_staged", "_held", "_left", "_copy")
     )

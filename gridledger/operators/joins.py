@@ -62,10 +62,6 @@ class KeyFilter:
         """The rows whose keys are wanted."""
         return join_null_safe(rows.where(self._in_range), self._wanted, self.keys, "left_semi")
 
-    def exclude(self, rows: DataFrame) -> DataFrame:
-        """The other rows."""
-        return join_null_safe(rows, self._wanted, self.keys, "left_anti")
-
 
 def group_maxima(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The greatest ``value`` of each group, under the same column name."""

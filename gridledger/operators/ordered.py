@@ -8,23 +8,18 @@ then corrected by what the blocks around it hand over, which is one row per bloc
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridledger.functions.names import listed
 from gridledger.operators.joins import join_null_safe
+from gridledger.operators.skew import find_crowds
 from gridledger.sources.scratch import stage
 
-# Session setting: the most rows of one group that a single task may be given.
-GROUP_LIMIT_SETTING = "spark.gridledger.maxRowsPerGroup"
-DEFAULT_GROUP_LIMIT = 100_000
-
-# A group that is not among this many largest holds too small a share of the rows to be hot.
-MAX_CROWDED_GROUPS = 5_000
+# Blocks are hashed to tasks, so several blocks for each task even out the load.
+BLOCKS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -190,23 +185,13 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
 
     The order should leave few ties, because rows that tie stay in one block.
     """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     rows = stage(rows)
-    # The sizes are estimates. They only choose a group's route, and both routes are exact.
-    group = f"xxhash64({listed(keys)})"
-    largest = F.expr(f"approx_top_k({group}, {MAX_CROWDED_GROUPS}) AS largest")
-    sizes = dict(rows.agg(largest).select(F.inline("largest")).where(f"count > {limit}").collect())
-    if not sizes:
+    crowds = find_crowds(rows, keys)
+    if crowds is None:
         return OrderedGroups(tuple(keys), tuple(order), rows, None)
-
-    is_crowded = F.expr(f"{group} IN ({', '.join(map(str, sizes))})")
-    # Blocks are hashed to tasks, so several blocks for each task even out the load.
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    blocks = 4 * min(math.ceil(sum(sizes.values()) / limit), tasks)
     crowded = (
-        rows.where(is_crowded)
-        .repartitionByRange(blocks, *keys, *order)
+        rows.where(crowds.has_row)
+        .repartitionByRange(BLOCKS_PER_TASK * crowds.tasks, *keys, *order)
         .withColumn("_block", F.spark_partition_id())
     )
-    return OrderedGroups(tuple(keys), tuple(order), rows.where(~is_crowded), crowded)
+    return OrderedGroups(tuple(keys), tuple(order), rows.where(~crowds.has_row), crowded)

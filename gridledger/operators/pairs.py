@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.operators.joins import join_null_safe
+from gridledger.operators.skew import shuffle_tasks
 from gridledger.sources.scratch import stage
 
 # Session setting: the most members of a group that are compared with each other in one piece.
@@ -26,7 +27,8 @@ def _tile_size(rows: DataFrame) -> int:
 
 def with_group_size(members: DataFrame) -> DataFrame:
     """Add ``size`` to rows that have a ``group``."""
-    return join_null_safe(members, members.groupBy("group").agg(F.count("*").alias("size")), ["group"])
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    return join_null_safe(members, sizes, ["group"])
 
 
 def tiled_pairs(members: DataFrame) -> DataFrame:
@@ -68,7 +70,8 @@ def repeated_meetings(members: DataFrame) -> DataFrame:
     members = stage(with_group_size(stage(members)))
     crowded = members.where(f"size > {_tile_size(members)}")
     if crowded.isEmpty():
-        met = tiled_pairs(spread_by_group(members))
+        # Pairing multiplies rows, so they are shared among all tasks before it.
+        met = tiled_pairs(members.repartition(shuffle_tasks(members), "member"))
         met = met.selectExpr(*ids, *record("group", "a.place", "b.place"))
         return met.groupBy(pair).agg(*totals).where("meetings >= 2")
 
@@ -90,12 +93,6 @@ def repeated_meetings(members: DataFrame) -> DataFrame:
     return met.groupBy(pair).agg(*totals).where("meetings >= 2")
 
 
-def spread_by_group(members: DataFrame) -> DataFrame:
-    """Share rows among all tasks ahead of a step that multiplies them."""
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return members.repartition(tasks, "member")
-
-
 def count_companions(members: DataFrame) -> DataFrame:
     """For each ``member``, the number of distinct ``companions`` who share some ``group`` with them.
 
@@ -122,10 +119,9 @@ def count_companions(members: DataFrame) -> DataFrame:
 
 
 def _direct_reciprocal_sums(members: DataFrame) -> DataFrame:
-    groups = members.groupBy("group").agg(F.collect_list(F.struct("member", "value")).alias("all"))
-    each = groups.selectExpr("group", "all.value AS others", "inline(all)")
-    total = "aggregate(others, 0D, (sum, other) -> sum + 1 / (value + other)) AS total"
-    return each.selectExpr("group", "member", total)
+    everyone = F.expr("collect_list(value) OVER (PARTITION BY group)")
+    total = F.expr("aggregate(everyone, 0D, (sum, other) -> sum + 1 / (value + other))")
+    return members.withColumn("everyone", everyone).withColumn("total", total).drop("everyone")
 
 
 def _series_reciprocal_sums(members: DataFrame) -> DataFrame:
@@ -140,16 +136,16 @@ def _series_reciprocal_sums(members: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("centre", "power_sums")).alias("bins"))
     )
     of_bin = "aggregate(bin.power_sums, 0D, (inner, term) -> (inner + term) / (value + bin.centre))"
-    total = f"aggregate(bins, 0D, (sum, bin) -> sum + {of_bin}) AS total"
-    return join_null_safe(members, bins, ["group"]).selectExpr("group", "member", total)
+    total = F.expr(f"aggregate(bins, 0D, (sum, bin) -> sum + {of_bin})")
+    return join_null_safe(members, bins, ["group"]).withColumn("total", total).drop("bins")
 
 
 class ReciprocalSums:
-    """For each member of each group, the sum of 1 / (own value + other value) over the group.
+    """For each member of each group, the sum of 1 / (own value + their value) over all others.
 
-    The member itself is included. A small group is summed directly within one row. A crowded one
-    is reduced to a few power sums per bin of similar values, which gives the same totals to double
-    precision with work that grows only linearly. Neither way makes a row per pair.
+    A small group is summed directly. A crowded one is reduced to a few power sums per bin of
+    similar values, which gives the same totals to double precision with work that grows only
+    linearly. Neither way makes a row per pair.
     """
 
     def __init__(self, members: DataFrame):
@@ -159,9 +155,9 @@ class ReciprocalSums:
         self._crowded = None if members.where(is_crowded).isEmpty() else members.where(is_crowded)
 
     def of(self, values: DataFrame) -> DataFrame:
-        """``group``, ``member`` and ``total``, given each member's positive ``value``."""
-        values = values.select("member", "value")
+        """The members with their ``total`` and their row of ``values``, which has their ``value``."""
         totals = _direct_reciprocal_sums(self._small.join(values, "member"))
-        if self._crowded is None:
-            return totals
-        return totals.union(_series_reciprocal_sums(self._crowded.join(values, "member")))
+        if self._crowded is not None:
+            crowded = self._crowded.join(values, "member")
+            totals = totals.unionByName(_series_reciprocal_sums(crowded))
+        return totals.withColumn("total", F.expr("total - 1 / (2 * value)"))

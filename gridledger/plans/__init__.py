@@ -1,6 +1,7 @@
 """The warehouse's jobs and reports.
 
 Each module has two layers. Functions of DataFrames, and of a ``Warehouse`` where they store
-something, do the work. Functions of ``(spark, data_dir)`` at the end of the module run that work
-on a folder of inputs, storing into scratch space, and return its result.
+something, do the work. The queries at the end of the module run that work on a set of inputs,
+storing into scratch space, and return its result. A query of ``(spark, inputs)`` takes a data
+folder or DataFrames by name; one of ``(spark, data_dir)`` loads files and so needs the folder.
 """

@@ -15,6 +15,7 @@ from gridledger.operators.joins import join_null_safe
 from gridledger.operators.periods import between_times
 from gridledger.operators.ranking import count_once, top_per_group, with_row_numbers
 from gridledger.plans.views import MID_2024, read_attendance, read_races
+from gridledger.sources.inputs import Inputs
 from gridledger.sources.scratch import stage
 
 REGULAR_FROM_STARTS = 5
@@ -97,11 +98,11 @@ def series_recommendations(attendance: DataFrame, cutoff: str | datetime, count:
     return best.select("cust_id", "place", "series_id")
 
 
-def driver_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The drivers with at least five starts, in five segments."""
-    return segments(read_races(spark, data_dir, "incidents", "reason_out_id", "newi_rating"))
+    return segments(read_races(spark, inputs, "incidents", "reason_out_id", "newi_rating"))
 
 
-def recommend_series(spark: SparkSession, data_dir: str, cutoff: str = MID_2024) -> DataFrame:
+def recommend_series(spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024) -> DataFrame:
     """Five new series for each driver, learned from who entered what before the cutoff."""
-    return series_recommendations(read_attendance(spark, data_dir, "series_id", "start_time"), cutoff)
+    return series_recommendations(read_attendance(spark, inputs, "series_id", "start_time"), cutoff)

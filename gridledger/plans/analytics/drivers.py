@@ -10,11 +10,10 @@ from gridledger.functions.racing import has_retired, is_person, is_rated
 from gridledger.operators.components import connected_components
 from gridledger.operators.joins import join_null_safe
 from gridledger.operators.latest import last_value
-from gridledger.operators.nested import unnest
 from gridledger.operators.ordered import in_order, running_sum
 from gridledger.operators.pairs import count_companions
 from gridledger.operators.sequences import collapse_runs
-from gridledger.plans.ingest.documents import document_with, read_documents
+from gridledger.plans.ingest.documents import document_with, entries_of, read_documents
 from gridledger.plans.views import (
     CAREER,
     RACE_ORDER,
@@ -31,7 +30,7 @@ from gridledger.schemas.results import (
 )
 from gridledger.schemas.types import BIGINT, list_of, record
 from gridledger.session import side_by_side
-from gridledger.sources.inputs import read_input, read_inputs
+from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.scratch import stage
 
 
@@ -141,7 +140,7 @@ def team_crews(files: DataFrame) -> DataFrame:
     documents = read_documents(files, document_with(team, record()))
     drivers = f"array_distinct(filter(driver_results.cust_id, id -> id <> {TEAM_CUST_ID}))"
     return (
-        unnest(unnest(documents, "session_results"), "results")
+        entries_of(documents)
         .selectExpr(f"sort_array({drivers}) AS crew")
         .selectExpr("unhex(sha2(to_json(crew), 256)) AS group", "crew")
         .selectExpr("group", "explode(crew) AS member")
@@ -169,33 +168,33 @@ def crew_networks(crews: DataFrame) -> DataFrame:
     )
 
 
-def driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """A driver dimension with exactly one row per driver."""
-    return profiles(*read_inputs(spark, data_dir, "result_history", "session_headers"))
+    return profiles(*read_inputs(spark, inputs, "result_history", "session_headers"))
 
 
-def driver_career_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_career_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each driver's starts, wins, podiums, retirements, laps and incidents per category."""
     outcome = ("finish_position", "reason_out_id", "laps_complete", "laps_lead", "incidents")
-    return career_stats(read_races(spark, data_dir, *outcome, "license_category_id", "start_time"))
+    return career_stats(read_races(spark, inputs, *outcome, "license_category_id", "start_time"))
 
 
-def driver_identity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_identity_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """When each driver raced under which name and club."""
-    return identity_periods(read_races(spark, data_dir, "display_name", "club_name", "start_time"))
+    return identity_periods(read_races(spark, inputs, "display_name", "club_name", "start_time"))
 
 
-def driver_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_retention_cohorts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many of each month's new drivers are still active in later months."""
-    return retention(read_attendance(spark, data_dir, "start_time"))
+    return retention(read_attendance(spark, inputs, "start_time"))
 
 
-def club_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def club_country_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Racing totals for each club within its country, each country and the world."""
     columns = ("country_code", "club_name", "finish_position", "incidents")
-    return regional_totals(read_races(spark, data_dir, *columns))
+    return regional_totals(read_races(spark, inputs, *columns))
 
 
-def teammate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def teammate_networks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The networks of drivers linked by having shared a team car."""
-    return crew_networks(team_crews(read_input(spark, data_dir, "result_files")))
+    return crew_networks(team_crews(read_input(spark, inputs, "result_files")))

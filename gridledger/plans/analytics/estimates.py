@@ -14,7 +14,7 @@ from gridledger.plans.analytics.laps import read_laps
 from gridledger.plans.analytics.ratings import read_season_ratings
 from gridledger.plans.views import read_attendance, with_headers
 from gridledger.schemas.sessions import CATEGORY_SEASON
-from gridledger.sources.inputs import read_input
+from gridledger.sources.inputs import Inputs, read_input
 from gridledger.sources.warehouse import Warehouse
 
 # With 2^14 entries, a distinct count has a standard error below 1%.
@@ -88,23 +88,23 @@ def lap_time_quantiles(laps: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_drivers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimated active drivers by month and category, merged from stored monthly sketches."""
-    sketches = driver_sketches(read_attendance(spark, data_dir, "start_time", "license_category_id"))
+    sketches = driver_sketches(read_attendance(spark, inputs, "start_time", "license_category_id"))
     return active_drivers(Warehouse(spark).table("driver_sketches").publish(sketches))
 
 
-def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_category_overlap(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated number of drivers that each two categories share."""
-    return category_overlap(read_attendance(spark, data_dir, "license_category_id"))
+    return category_overlap(read_attendance(spark, inputs, "license_category_id"))
 
 
-def approx_rating_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rating_cutoffs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimated rating percentiles of each category and season."""
-    return rating_cutoffs(read_season_ratings(spark, data_dir))
+    return rating_cutoffs(read_season_ratings(spark, inputs))
 
 
-def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lap_time_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Estimated lap time percentiles of each track."""
-    headers = read_input(spark, data_dir, "session_headers")
-    return lap_time_quantiles(read_laps(spark, data_dir), headers)
+    headers = read_input(spark, inputs, "session_headers")
+    return lap_time_quantiles(read_laps(spark, inputs), headers)

@@ -13,7 +13,7 @@ from gridledger.operators.sequences import as_of_join
 from gridledger.plans.ingest.details import keyed_laps
 from gridledger.plans.views import read_races
 from gridledger.schemas.results import MAIN_SIMSESSION_NUMBER
-from gridledger.sources.inputs import read_input
+from gridledger.sources.inputs import Inputs, read_input
 from gridledger.sources.scratch import stage
 
 CAR = ("subsession_id", "group_id")
@@ -110,27 +110,27 @@ def place_events(logs: DataFrame, laps: DataFrame) -> DataFrame:
     return as_of_join(events.distinct(), lap_ends, CAR, "session_time", forward=True)
 
 
-def read_laps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per session, car and lap from a data folder."""
-    return keyed_laps(read_input(spark, data_dir, "lap_charts"))
+def read_laps(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """One row per session, car and lap from the inputs."""
+    return keyed_laps(read_input(spark, inputs, "lap_charts"))
 
 
-def lap_race_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def lap_race_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each car's race in one row."""
-    return race_summaries(read_laps(spark, data_dir))
+    return race_summaries(read_laps(spark, inputs))
 
 
-def pit_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+def pit_stints(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each car's stints between pit stops."""
-    return stints(read_laps(spark, data_dir))
+    return stints(read_laps(spark, inputs))
 
 
-def reconcile_laps_with_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_laps_with_results(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where the official results and the lap charts disagree."""
-    races = read_races(spark, data_dir, "laps_complete", "best_lap_time")
-    return lap_disagreements(races, read_laps(spark, data_dir))
+    races = read_races(spark, inputs, "laps_complete", "best_lap_time")
+    return lap_disagreements(races, read_laps(spark, inputs))
 
 
-def events_by_lap(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_by_lap(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The lap and position at which each logged race event happened."""
-    return place_events(read_input(spark, data_dir, "event_logs"), read_laps(spark, data_dir))
+    return place_events(read_input(spark, inputs, "event_logs"), read_laps(spark, inputs))

@@ -18,6 +18,7 @@ from gridledger.operators.joins import join_null_safe
 from gridledger.operators.ordered import in_order, running_sum
 from gridledger.operators.regression import fit_expectation, fit_probability
 from gridledger.plans.views import MID_2024, read_attendance, read_races
+from gridledger.sources.inputs import Inputs
 from gridledger.sources.scratch import stage
 
 LAPSE_DAYS = 90
@@ -149,18 +150,18 @@ def lapse_odds(attendance: DataFrame, cutoff: str | datetime, days: int = LAPSE_
     return at_cutoff.select("cust_id", "past_sessions", "lapsed", odds.alias("probability"))
 
 
-def predict_retirement(spark: SparkSession, data_dir: str, cutoff: str = MID_2024) -> DataFrame:
+def predict_retirement(spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024) -> DataFrame:
     """How likely each driver was not to finish each race from the cutoff on."""
-    races = read_races(spark, data_dir, "reason_out_id", "num_drivers", *_KNOWN_AT_START)
+    races = read_races(spark, inputs, "reason_out_id", "num_drivers", *_KNOWN_AT_START)
     return retirement_odds(races, cutoff)
 
 
-def predict_finish_position(spark: SparkSession, data_dir: str, cutoff: str = MID_2024) -> DataFrame:
+def predict_finish_position(spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024) -> DataFrame:
     """Where each driver was expected to finish in each race from the cutoff on."""
-    races = read_races(spark, data_dir, "finish_position", "num_drivers", *_KNOWN_AT_START)
+    races = read_races(spark, inputs, "finish_position", "num_drivers", *_KNOWN_AT_START)
     return expected_finishes(races, cutoff)
 
 
-def predict_driver_lapse(spark: SparkSession, data_dir: str, cutoff: str = MID_2024) -> DataFrame:
+def predict_driver_lapse(spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024) -> DataFrame:
     """How likely each driver was to stay away for the 90 days after the cutoff."""
-    return lapse_odds(read_attendance(spark, data_dir, "start_time"), cutoff)
+    return lapse_odds(read_attendance(spark, inputs, "start_time"), cutoff)

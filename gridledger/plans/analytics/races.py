@@ -15,7 +15,7 @@ from gridledger.plans.ingest.seasons import latest_seasons
 from gridledger.plans.views import read_races
 from gridledger.schemas.seasons import SEASON
 from gridledger.schemas.types import only
-from gridledger.sources.inputs import read_input
+from gridledger.sources.inputs import Inputs, read_input
 from gridledger.sources.scratch import stage
 
 
@@ -150,31 +150,31 @@ def class_balance(races: DataFrame) -> DataFrame:
     )
 
 
-def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_standings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each season's championship table."""
     session = ("official_session", "season_id", "race_week_num")
-    races = read_races(spark, data_dir, "champ_points", *session)
-    return standings(races, read_input(spark, data_dir, "season_docs"))
+    races = read_races(spark, inputs, "champ_points", *session)
+    return standings(races, read_input(spark, inputs, "season_docs"))
 
 
-def race_field_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_field_strength(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How strong each race's field was, and how many stronger drivers its winner beat."""
     columns = ("oldi_rating", "finish_position", "session_id")
-    return field_strengths(read_races(spark, data_dir, *columns))
+    return field_strengths(read_races(spark, inputs, *columns))
 
 
-def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+def head_to_head(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The head-to-head record of drivers who met more than once."""
-    return rivalries(read_races(spark, data_dir, "finish_position"))
+    return rivalries(read_races(spark, inputs, "finish_position"))
 
 
-def track_record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_record_progression(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The succession of lap records for each track and car."""
     columns = ("car_id", "best_lap_time", "track_id", "start_time")
-    return lap_records(read_races(spark, data_dir, *columns))
+    return lap_records(read_races(spark, inputs, *columns))
 
 
-def car_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_class_balance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How the cars of each class compare in each season."""
     result = ("car_id", "car_class_id", "finish_position_in_class", "best_lap_time")
-    return class_balance(read_races(spark, data_dir, *result, "season_year", "season_quarter"))
+    return class_balance(read_races(spark, inputs, *result, "season_year", "season_quarter"))

@@ -20,7 +20,7 @@ from gridledger.operators.ordered import (
 from gridledger.operators.ranking import leaderboard, top_per_group
 from gridledger.plans.views import CAREER, RACE_ORDER, race_results, read_races, with_headers
 from gridledger.schemas.sessions import CATEGORY_SEASON
-from gridledger.sources.inputs import read_inputs
+from gridledger.sources.inputs import Inputs, read_inputs
 from gridledger.sources.scratch import stage
 
 
@@ -31,9 +31,9 @@ def season_ratings(races: DataFrame) -> DataFrame:
     return rated.groupBy(*CATEGORY_SEASON, "cust_id").agg(closing)
 
 
-def read_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``season_ratings`` from a data folder."""
-    return season_ratings(read_races(spark, data_dir, "newi_rating", "start_time", *CATEGORY_SEASON))
+def read_season_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """``season_ratings`` from the inputs."""
+    return season_ratings(read_races(spark, inputs, "newi_rating", "start_time", *CATEGORY_SEASON))
 
 
 def rank_seasons(ratings: DataFrame) -> DataFrame:
@@ -208,38 +208,38 @@ def replayed_ratings(history: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def season_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_leaderboard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every rated driver exactly once per category and season, ranked."""
-    return rank_seasons(read_season_ratings(spark, data_dir))
+    return rank_seasons(read_season_ratings(spark, inputs))
 
 
-def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_histogram(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Drivers per rating band in each category and season."""
-    return band_shares(read_season_ratings(spark, data_dir))
+    return band_shares(read_season_ratings(spark, inputs))
 
 
-def rating_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_band_migration(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Drivers' moves between rating bands from year to year, arrivals and lapses included."""
-    return band_moves(read_season_ratings(spark, data_dir))
+    return band_moves(read_season_ratings(spark, inputs))
 
 
-def top_rating_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rating_gainers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ten drivers who gained the most rating in each category and season."""
-    return best_gains(read_races(spark, data_dir, "oldi_rating", "newi_rating", *CATEGORY_SEASON))
+    return best_gains(read_races(spark, inputs, "oldi_rating", "newi_rating", *CATEGORY_SEASON))
 
 
-def driver_rating_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_rating_timeline(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each driver's rating race by race, with the breaks that reveal missing or amended results."""
     columns = ("oldi_rating", "newi_rating", "license_category_id", "start_time")
-    return rating_timeline(read_races(spark, data_dir, *columns))
+    return rating_timeline(read_races(spark, inputs, *columns))
 
 
-def month_end_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each driver's rating per category and month, carried through months without races."""
     columns = ("newi_rating", "license_category_id", "start_time")
-    return monthly_ratings(read_races(spark, data_dir, *columns))
+    return monthly_ratings(read_races(spark, inputs, *columns))
 
 
-def replay_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every rating as it would be had amendments and backfills been carried forward."""
-    return replayed_ratings(*read_inputs(spark, data_dir, "result_history", "session_headers"))
+    return replayed_ratings(*read_inputs(spark, inputs, "result_history", "session_headers"))

@@ -18,7 +18,7 @@ from gridledger.plans.ingest.seasons import current_weeks, read_seasons, weeks_w
 from gridledger.plans.views import distinct_headers, read_races
 from gridledger.schemas.types import BIGINT, STRING, list_of, record
 from gridledger.session import side_by_side
-from gridledger.sources.inputs import read_input, read_inputs
+from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.scratch import stage
 
 WEEK_KEY = ["season_id", "race_week_num"]
@@ -148,31 +148,31 @@ def with_catalogs(races: DataFrame, cars: DataFrame, tracks: DataFrame) -> DataF
     )
 
 
-def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How each season's calendar changed from fetch to fetch."""
-    return calendar_changes(read_input(spark, data_dir, "season_docs"))
+    return calendar_changes(read_input(spark, inputs, "season_docs"))
 
 
-def schedule_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_fulfilment(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many of each week's planned starts were raced, and how many races ran off schedule."""
-    return fulfilment(*read_inputs(spark, data_dir, "season_docs", "session_headers"))
+    return fulfilment(*read_inputs(spark, inputs, "season_docs", "session_headers"))
 
 
-def weather_incident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_incident_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether a chance of rain brings more incidents and retirements."""
     outcome = ("incidents", "laps_complete", "reason_out_id")
-    races = read_races(spark, data_dir, *outcome, "license_category_id", *WEEK_KEY)
-    return incidents_by_outlook(races, read_input(spark, data_dir, "season_docs"))
+    races = read_races(spark, inputs, *outcome, "license_category_id", *WEEK_KEY)
+    return incidents_by_outlook(races, read_input(spark, inputs, "season_docs"))
 
 
-def car_spec_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def car_spec_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """When each car had which power, weight, price and retirement."""
-    cars = read_input(spark, data_dir, "car_fetches")
+    cars = read_input(spark, inputs, "car_fetches")
     return value_periods(cars, "car_id", ("hp", "car_weight", "price", "retired"))
 
 
-def races_with_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def races_with_catalog_as_of(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every race result with the car and track data in force at its start."""
     columns = ("car_id", "incidents", "laps_complete", "track_id", "start_time")
-    cars, tracks = read_inputs(spark, data_dir, "car_fetches", "track_fetches")
-    return with_catalogs(read_races(spark, data_dir, *columns), cars, tracks)
+    cars, tracks = read_inputs(spark, inputs, "car_fetches", "track_fetches")
+    return with_catalogs(read_races(spark, inputs, *columns), cars, tracks)

@@ -7,45 +7,55 @@ from pyspark.sql import functions as F
 
 from gridledger.operators.joins import join_null_safe
 from gridledger.operators.ordered import group_total, in_order, running_sum
-from gridledger.operators.pairs import ReciprocalSums, with_group_size
+from gridledger.operators.pairs import ReciprocalSums
 from gridledger.plans.views import read_races
+from gridledger.sources.inputs import Inputs
 from gridledger.sources.scratch import stage
 
 ITERATIONS = 10
 
 
+def _with_standing(finishers: DataFrame) -> DataFrame:
+    """Add the size of each finisher's ``field``, and how many of it ``tied`` and were ``beaten``."""
+    place = ["subsession_id", "finish_position"]
+    positions = finishers.groupBy(place).agg(F.count("*").alias("tied"))
+    standings = (
+        in_order(positions, ["subsession_id"], ["finish_position"])
+        .add(level_or_ahead=running_sum("tied"), field=group_total("tied"))
+        .rows()
+        .selectExpr(*place, "field", "tied", "field - level_or_ahead AS beaten")
+    )
+    return finishers.join(standings, place)
+
+
 def duel_strengths(races: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Bradley-Terry strengths from who finished ahead of whom, by minorize-maximize steps.
 
     Every driver is also given a win and a loss against an opponent of strength 1, which keeps
     strengths finite. Duels are never listed: a sum over a driver's opponents is the sum over the
-    whole field less the sum over those who share their position, themselves included.
+    rest of the field less the sum over those who share their position.
     """
-    finishers = stage(races.where("finish_position >= 0"))
-    # A group is a whole field, or with a position, the drivers who tied there.
-    pools = finishers.selectExpr(
-        "explode(array((subsession_id, -1L AS position), (subsession_id, finish_position AS position)))"
-        " AS group",
-        "cust_id AS member",
+    finishers = _with_standing(stage(races.where("finish_position >= 0")))
+    finishers = stage(finishers.where("field > tied").withColumnRenamed("cust_id", "member"))
+    fields = finishers.selectExpr("member", "(subsession_id, -1L) AS group", "field size", "1 sign")
+    ties = finishers.where("tied > 1").selectExpr(
+        "member", "(subsession_id, finish_position)", "tied", "-1"
     )
-    sums = ReciprocalSums(stage(with_group_size(pools)))
+    sums = ReciprocalSums(fields.union(ties))
 
-    positions = finishers.groupBy("subsession_id", "finish_position").agg(F.count("*").alias("tied"))
-    standings = in_order(positions, ["subsession_id"], ["finish_position"]).add(
-        level_or_ahead=running_sum("tied"), field=group_total("tied")
-    )
-    drivers = stage(
-        finishers.join(standings.rows(), ["subsession_id", "finish_position"])
-        .groupBy(F.col("cust_id").alias("member"))
-        .agg(F.expr("sum(field - tied) AS duels"), F.expr("sum(field - level_or_ahead) AS wins"))
-        .withColumn("value", F.lit(1.0))
+    def improved(drivers: DataFrame) -> DataFrame:
+        strength = "(wins + 1) / (2 / (value + 1) + exposure)"
+        return stage(drivers.selectExpr("member", "duels", "wins", f"{strength} AS value"))
+
+    records = finishers.groupBy("member").agg(
+        F.expr("sum(field - tied) AS duels"), F.expr("sum(beaten) AS wins")
     )
-    for _ in range(iterations):
-        exposure = F.expr("sum(if(group.position < 0, total, -total)) AS exposure")
-        updated = drivers.join(sums.of(drivers).groupBy("member").agg(exposure), "member")
-        step = F.expr("(wins + 1) / (2 / (value + 1) + exposure)")
-        drivers = stage(updated.withColumn("value", step).drop("exposure"))
-    return drivers.where("duels > 0").selectExpr("member AS cust_id", "duels", "wins", "value AS strength")
+    # While all strengths are still 1, every duel adds a half to the exposure.
+    drivers = improved(records.selectExpr("*", "1D AS value", "duels / 2 AS exposure"))
+    exposure = F.expr("sum(sign * total) AS exposure")
+    for _ in range(iterations - 1):
+        drivers = improved(sums.of(drivers).groupBy(drivers.columns).agg(exposure))
+    return drivers.selectExpr("member AS cust_id", "duels", "wins", "value AS strength")
 
 
 def pace_factors(races: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -77,11 +87,11 @@ def pace_factors(races: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     return drivers.select("cust_id", "races", F.exp("effect").alias("pace_factor"))
 
 
-def pairwise_driver_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairwise_driver_strength(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each driver's duels, wins and estimated strength."""
-    return duel_strengths(read_races(spark, data_dir, "finish_position"))
+    return duel_strengths(read_races(spark, inputs, "finish_position"))
 
 
-def driver_pace_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_pace_factors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each driver's own pace; below 1 is faster than others in the same cars on the same tracks."""
-    return pace_factors(read_races(spark, data_dir, "car_id", "best_lap_time", "track_id"))
+    return pace_factors(read_races(spark, inputs, "car_id", "best_lap_time", "track_id"))

@@ -8,22 +8,23 @@ history as loading them one by one.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridledger.functions.clock import utc_date
+from gridledger.functions.clock import as_instant, utc_date
 from gridledger.operators.conform import conform
 from gridledger.operators.nested import group_columns
-from gridledger.plans.ingest.seasons import land_season_sets
+from gridledger.plans.ingest.seasons import land_season_sets, with_schedule_key
 from gridledger.schemas.catalogs import CAR, TRACK, TRACK_GROUPS
-from gridledger.schemas.seasons import SCHEDULE, SEASON, SEASON_GROUPS
+from gridledger.schemas.seasons import SCHEDULE, SCHEDULE_KEY, SEASON, SEASON_GROUPS
 from gridledger.schemas.types import BIGINT, DATE, STRING, TIMESTAMP, record
 from gridledger.session import side_by_side
-from gridledger.sources.inputs import read_input, read_inputs
-from gridledger.sources.scratch import stage
+from gridledger.sources.formats import read_files
+from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.tables import History
 from gridledger.sources.warehouse import Warehouse
 
@@ -44,93 +45,108 @@ class Catalog:
         return warehouse.history(self.name, record(self.schema, loaddate=TIMESTAMP), self.entity)
 
     def land(self, warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
-        """Land fetched rows as JSON and read back the declared columns, dates still as text."""
-        dates = {field.name: STRING for field in self.schema if field.dataType == DATE}
-        as_landed = record(self.schema, fetched_at=TIMESTAMP, **dates)
+        """Land fetched rows as JSON and read back the declared columns."""
+        as_landed = record(self._with_dates_as_text(), fetched_at=TIMESTAMP)
         return warehouse.landing(self.name, as_landed).append(fetches)
 
-    def staged(self, landed: DataFrame) -> DataFrame:
-        """Landed rows in the history's schema."""
-        rows = landed.withColumnRenamed("fetched_at", "loaddate")
-        return conform(rows, record(self.schema, loaddate=TIMESTAMP))
-
     def load(self, warehouse: Warehouse, landed: DataFrame) -> DataFrame:
         """Append the new versions among landed rows, and return the whole history."""
+        rows = landed.withColumnRenamed("fetched_at", "loaddate")
         history = self.history(warehouse)
-        history.extend(self.staged(landed))
+        history.extend(conform(rows, record(self.schema, loaddate=TIMESTAMP)))
         return history.read()
 
+    def load_files(
+        self, warehouse: Warehouse, pattern: str, fetched_at: str | datetime
+    ) -> DataFrame:
+        """``load`` one fetch that another program has landed, such as ``*-schedules.json``."""
+        rows = read_files(warehouse.spark, self._with_dates_as_text(), pattern)
+        if SCHEDULE_KEY in rows.columns:
+            rows = with_schedule_key(rows)
+        return self.load(warehouse, rows.withColumn("fetched_at", F.lit(as_instant(fetched_at))))
+
+    def _with_dates_as_text(self) -> StructType:
+        dates = [field.name for field in self.schema if field.dataType == DATE]
+        return record(self.schema, **dict.fromkeys(dates, STRING))
+
 
 CARS = Catalog("cars", CAR, "car_id")
 TRACKS = Catalog("tracks", TRACK, "track_id")
 SEASONS = Catalog("seasons", SEASON, "season_id")
 SCHEDULES = Catalog("schedules", SCHEDULE, "season_id")
+CATALOGS = {catalog.name: catalog for catalog in (CARS, TRACKS, SEASONS, SCHEDULES)}
 
 
-def _rows_per_day(tables: dict[str, DataFrame], count: str) -> DataFrame:
+def _rows_per_day(tables: dict[str, DataFrame], moment: str, count: str) -> DataFrame:
     days = [
-        rows.select(F.lit(name).alias("catalog_name"), utc_date("loaddate").alias("run_date"))
+        rows.select(F.lit(name).alias("catalog_name"), utc_date(moment).alias("run_date"))
         for name, rows in tables.items()
     ]
     return reduce(DataFrame.union, days).groupBy(_RUN_KEY).agg(F.count("*").alias(count))
 
 
+def _pending(fetches: DataFrame, log: DataFrame, catalog: Catalog) -> DataFrame:
+    """The fetches of unlogged days, and of the newest logged one, which may have grown since."""
+    # The log holds one row per catalog and day.
+    newest = F.expr("max(run_date) OVER (PARTITION BY catalog_name)")
+    days = log.where(F.col("catalog_name") == catalog.name).withColumn("newest", newest)
+    closed = days.where("run_date < newest")
+    return fetches.join(closed, utc_date("fetched_at") == F.col("run_date"), "left_anti")
+
+
 def update_catalogs(
     warehouse: Warehouse, cars: DataFrame, tracks: DataFrame, season_docs: DataFrame
 ) -> DataFrame:
     """Load the fetches of all pending days into the four histories, and report every day so far.
 
-    Days are logged only when all four catalogs have them, so a stop in between repeats work but
-    doubles nothing. The newest logged day stays pending, as more of it may have been fetched.
+    Seasons follow cars and tracks, and schedules follow seasons. Days are logged only when all
+    four catalogs have them, so a stop in between repeats work but doubles nothing.
     """
     log = warehouse.keyed_table("catalog_runs", _RUN_KEY, _RUN_LOG)
-    days_logged = dict(log.read().groupBy("catalog_name").agg(F.collect_set("run_date")).collect())
-    staged: dict[str, DataFrame] = {}
-
-    def pending(catalog: Catalog, fetches: DataFrame) -> DataFrame:
-        closed = sorted(days_logged.get(catalog.name, []))[:-1]
-        return fetches.where(~utc_date("fetched_at").isin(closed)) if closed else fetches
+    logged = log.read()
 
-    def load(catalog: Catalog, landed: DataFrame) -> None:
-        staged[catalog.name] = stage(catalog.staged(landed))
-        catalog.history(warehouse).extend(staged[catalog.name])
+    def land_and_load(catalog: Catalog, fetches: DataFrame) -> DataFrame:
+        rows = catalog.land(warehouse, _pending(fetches, logged, catalog))
+        catalog.load(warehouse, rows)
+        return rows
 
-    from_seasons = [SEASONS.name, SCHEDULES.name]
-    *_, sets = side_by_side(
+    docs = _pending(season_docs, logged, SEASONS)
+    landed_cars, landed_tracks, landed = side_by_side(
         warehouse.spark,
-        lambda: load(CARS, CARS.land(warehouse, pending(CARS, cars))),
-        lambda: load(TRACKS, TRACKS.land(warehouse, pending(TRACKS, tracks))),
-        lambda: land_season_sets(warehouse, pending(SEASONS, season_docs), names=from_seasons),
+        lambda: land_and_load(CARS, cars),
+        lambda: land_and_load(TRACKS, tracks),
+        lambda: land_season_sets(warehouse, docs, names=[SEASONS.name, SCHEDULES.name]),
     )
-    load(SEASONS, sets[SEASONS.name])
-    load(SCHEDULES, sets[SCHEDULES.name])
-    log.upsert(_rows_per_day(staged, "staged_rows"))
+    SEASONS.load(warehouse, landed[SEASONS.name])
+    SCHEDULES.load(warehouse, landed[SCHEDULES.name])
+    landed |= {CARS.name: landed_cars, TRACKS.name: landed_tracks}
+    log.upsert(_rows_per_day(landed, "fetched_at", "staged_rows"))
 
-    histories = {c.name: c.history(warehouse).read() for c in (CARS, TRACKS, SEASONS, SCHEDULES)}
+    histories = {name: catalog.history(warehouse).read() for name, catalog in CATALOGS.items()}
     so_far = "sum(appended_rows) OVER (PARTITION BY catalog_name ORDER BY run_date)"
     return (
         log.read()
-        .join(_rows_per_day(histories, "appended_rows"), _RUN_KEY, "left")
+        .join(_rows_per_day(histories, "loaddate", "appended_rows"), _RUN_KEY, "left")
         .fillna(0, ["appended_rows"])
         .withColumn("history_rows", F.expr(so_far))
     )
 
 
-def _version_season_set(spark: SparkSession, data_dir: str, catalog: Catalog) -> DataFrame:
-    warehouse, docs = Warehouse(spark), read_input(spark, data_dir, "season_docs")
+def _version_season_set(spark: SparkSession, inputs: Inputs, catalog: Catalog) -> DataFrame:
+    warehouse, docs = Warehouse(spark), read_input(spark, inputs, "season_docs")
     sets = land_season_sets(warehouse, docs, names=[catalog.name])
     return catalog.load(warehouse, sets[catalog.name])
 
 
-def version_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_cars(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every distinct state of every car, with the fetch that first showed it."""
     warehouse = Warehouse(spark)
-    return CARS.load(warehouse, CARS.land(warehouse, read_input(spark, data_dir, "car_fetches")))
+    return CARS.load(warehouse, CARS.land(warehouse, read_input(spark, inputs, "car_fetches")))
 
 
-def version_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_tracks(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every distinct state of every track. Of its map layers only start-finish is shown."""
-    warehouse, fetches = Warehouse(spark), read_input(spark, data_dir, "track_fetches")
+    warehouse, fetches = Warehouse(spark), read_input(spark, inputs, "track_fetches")
     versions = (
         TRACKS.load(warehouse, TRACKS.land(warehouse, fetches))
         .withColumn("track_map_layers", F.col("track_map_layers")["start-finish"])
@@ -139,17 +155,17 @@ def version_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_columns(versions, TRACK_GROUPS)
 
 
-def version_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_seasons(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every distinct state of every season's own fields, whatever happened to its weeks."""
-    return group_columns(_version_season_set(spark, data_dir, SEASONS), SEASON_GROUPS)
+    return group_columns(_version_season_set(spark, inputs, SEASONS), SEASON_GROUPS)
 
 
-def version_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_schedules(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every distinct state of every scheduled week, under a key that is the same in each run."""
-    return _version_season_set(spark, data_dir, SCHEDULES)
+    return _version_season_set(spark, inputs, SCHEDULES)
 
 
-def refresh_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_catalogs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What each day's run staged and appended for each catalog."""
-    fetches = read_inputs(spark, data_dir, "car_fetches", "track_fetches", "season_docs")
+    fetches = read_inputs(spark, inputs, "car_fetches", "track_fetches", "season_docs")
     return update_catalogs(Warehouse(spark), *fetches)

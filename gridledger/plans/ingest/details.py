@@ -10,7 +10,7 @@ from gridledger.operators.nested import unnest
 from gridledger.operators.ordered import in_order, previous
 from gridledger.schemas.sessions import LAP, LOG_EVENT
 from gridledger.session import side_by_side
-from gridledger.sources.inputs import read_input
+from gridledger.sources.inputs import Inputs, read_input
 from gridledger.sources.warehouse import Warehouse
 
 LAP_KEY = ("subsession_id", "group_id", "lap_number")
@@ -62,11 +62,11 @@ def publish_events(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
     return warehouse.table("events").publish(with_log_gaps(landed.read()))
 
 
-def load_lap_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_lap_charts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The fetched lap charts as one flat table of laps."""
-    return publish_laps(Warehouse(spark), read_input(spark, data_dir, "lap_charts"))
+    return publish_laps(Warehouse(spark), read_input(spark, inputs, "lap_charts"))
 
 
-def load_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_event_logs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The event logs without their repeats and with their gaps marked."""
-    return publish_events(Warehouse(spark), read_input(spark, data_dir, "event_logs"))
+    return publish_events(Warehouse(spark), read_input(spark, inputs, "event_logs"))

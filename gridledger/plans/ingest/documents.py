@@ -28,8 +28,8 @@ from gridledger.schemas.results import (
 from gridledger.schemas.types import BIGINT, STRING, VARIANT, list_of, only, record
 from gridledger.session import side_by_side
 from gridledger.sources.feeds import stream_landed_files
-from gridledger.sources.inputs import input_location, read_input, spread
-from gridledger.sources.scratch import stage
+from gridledger.sources.inputs import Inputs, input_location, read_input, spread
+from gridledger.sources.scratch import cached, stage
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.runner import drain
 
@@ -68,39 +68,43 @@ def parse_files(files: DataFrame, document: DataType) -> DataFrame:
     )
 
 
-def read_documents(files: DataFrame, document: StructType) -> DataFrame:
-    """One row per document of every good file: where it came from, and its fields."""
-    parsed = parse_files(files.where(is_scanned()), document)
+def listed_documents(parsed: DataFrame) -> DataFrame:
+    """One row per document of ``parse_files``: where it came from, and its fields."""
     return unnest(parsed.select("file_id", "landed_at", "documents"), "documents", "doc_index")
 
 
+def read_documents(files: DataFrame, document: StructType) -> DataFrame:
+    """The ``listed_documents`` of every good file."""
+    return listed_documents(parse_files(files.where(is_scanned()), document))
+
+
 def last_deliveries(documents: DataFrame) -> DataFrame:
     """The document of each session that landed last."""
     keyed = documents.where("subsession_id IS NOT NULL")
     return latest_by_key(keyed, ["subsession_id"], ["landed_at", "file_id", "doc_index"])
 
 
-def last_raw_documents(files: DataFrame) -> DataFrame:
-    """Each session's last ``document`` with every field that it came with."""
-    documents = parse_files(files.where(is_scanned()), DOCUMENT_KEY).where("status = 'ok'")
-    paired = documents.selectExpr(
-        "file_id",
-        "landed_at",
-        "zip_with(documents, from_json(body, 'array<variant>'),"
-        " (typed, document) -> struct(typed.subsession_id, document)) AS documents",
-    )
-    last = last_deliveries(unnest(paired, "documents", "doc_index"))
-    return last.select("subsession_id", "document")
+def raw_documents(files: DataFrame) -> DataFrame:
+    """``read_documents`` with only the session id and the whole ``document`` as JSON text."""
+    good = parse_files(files.where(is_scanned()), DOCUMENT_KEY).where("status = 'ok'")
+    with_text = """zip_with(
+        documents, from_json(body, 'array<string>'),
+        (typed, document) -> struct(typed.subsession_id, document))"""
+    return listed_documents(good.withColumn("documents", F.expr(with_text)))
+
+
+def entries_of(documents: DataFrame) -> DataFrame:
+    """One row per entry, with the fields of its sub-session and its document."""
+    return unnest(unnest(documents, "session_results"), "results")
 
 
 def flat_results(files: DataFrame) -> DataFrame:
     """One typed row per session, sub-session and entrant; repeats and nulls all stay."""
-    documents = read_documents(files, document_with(DOCUMENT_ENTRY))
-    return conform(unnest(unnest(documents, "session_results"), "results"), FLAT_RESULT)
+    return conform(entries_of(read_documents(files, document_with(DOCUMENT_ENTRY))), FLAT_RESULT)
 
 
 def triage(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Say what a load would make of each file, and quarantine the malformed ones with their text."""
+    """Say what a load would make of each file, and quarantine malformed ones with their text."""
     verdicts = stage(
         parse_files(files, DOCUMENT_KEY).selectExpr(
             "file_id",
@@ -133,20 +137,16 @@ def split_documents(warehouse: Warehouse, landing: str) -> DataFrame:
         documents = parse_files(files.where(is_scanned()), ANY_OBJECT).selectExpr(
             "file_id", "posexplode(documents) AS (doc_index, fields)"
         )
-        parts = stage(
-            documents.selectExpr(
-                "file_id",
-                "doc_index",
-                "fields['subsession_id'] AS subsession_id",
-                "fields['session_results'] AS session_results",
-                "map_filter(fields, (name, value) -> name <> 'session_results') AS header",
-            )
-        )
-        side_by_side(
-            warehouse.spark,
-            lambda: nested.append(parts.drop("header"), delivery),
-            lambda: flat.append(parts.drop("session_results"), delivery),
+        parts = documents.selectExpr(
+            "file_id",
+            "doc_index",
+            "fields['subsession_id'] AS subsession_id",
+            "fields['session_results'] AS session_results",
+            "map_filter(fields, (name, value) -> name <> 'session_results') AS header",
         )
+        with cached(parts):
+            nested.append(parts.drop("header"), delivery)
+            flat.append(parts.drop("session_results"), delivery)
 
     files = stream_landed_files(warehouse.spark, landing)
     drain(files, warehouse.progress("split_documents"), split)
@@ -182,7 +182,7 @@ def team_members(files: DataFrame) -> DataFrame:
     )
     simsession = only(SIMSESSION, "simsession_number", "simsession_type")
     documents = last_deliveries(read_documents(files, document_with(team, simsession)))
-    teams = unnest(unnest(documents, "session_results"), "results").selectExpr(
+    teams = entries_of(documents).selectExpr(
         "subsession_id",
         *simsession.names,
         "team_id",
@@ -202,21 +202,21 @@ def entry_field_census(files: DataFrame) -> DataFrame:
     """How often each field of an entry is filled, null or absent, and with what kinds of value."""
     documents = read_documents(files, document_with(ANY_OBJECT, record()))
     entries = unnest(documents, "session_results").selectExpr("landed_at", "explode(results) entry")
-    kind = """CASE left(to_json(value), 1)
-        WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN NULL ELSE 'number' END"""
-    fields = (
-        entries.where("entry IS NOT NULL")
-        .selectExpr("landed_at", "posexplode_outer(entry) AS (place, field_name, value)")
-        .withColumn("kind", F.expr(f"CASE WHEN value IS NOT NULL THEN {kind} END"))
+    fields = entries.where("entry IS NOT NULL").selectExpr(
+        "landed_at", "posexplode_outer(entry) AS (place, field_name, value)"
     )
+    kind = """CASE
+        WHEN type IN ('ARRAY', 'BOOLEAN', 'OBJECT', 'STRING') THEN lower(type)
+        WHEN type <> 'VOID' THEN 'number' END"""
     # Counting each entry at its first field gives the number of entries in the same pass.
     found = stage(
-        fields.groupBy("field_name", "kind").agg(
+        fields.groupBy("field_name", F.expr("substring_index(schema_of_variant(value), '<', 1) type"))
+        .agg(
             F.count("*").alias("uses"),
             F.expr("count_if(coalesce(place, 0) = 0) AS entries"),
             F.min("landed_at").alias("first_seen"),
         )
+        .withColumn("kind", F.expr(kind))
     )
     total = found.agg(F.sum("entries")).first()[0] or 0
     declared = files.sparkSession.range(1).select(F.explode(F.lit(ENTRY.names)).alias("field_name"))
@@ -235,9 +235,9 @@ def entry_field_census(files: DataFrame) -> DataFrame:
     )
 
 
-def triage_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def triage_result_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each landed file is ok, empty, malformed or outside the scan."""
-    return triage(read_input(spark, data_dir, "result_files"), Warehouse(spark))
+    return triage(read_input(spark, inputs, "result_files"), Warehouse(spark))
 
 
 def split_result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,22 +245,22 @@ def split_result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_documents(Warehouse(spark), input_location(data_dir, "result_files"))
 
 
-def flatten_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_result_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The landed results as flat rows, stored as Parquet and read back."""
-    rows = flat_results(read_input(spark, data_dir, "result_files"))
+    rows = flat_results(read_input(spark, inputs, "result_files"))
     return for_display(Warehouse(spark).table("flat_results").publish(rows))
 
 
-def simsession_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def simsession_index(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The sub-sessions of the landed files, including the empty ones that flattening hides."""
-    return index_simsessions(read_input(spark, data_dir, "result_files"))
+    return index_simsessions(read_input(spark, inputs, "result_files"))
 
 
-def team_driver_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_driver_results(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The drivers of the landed team entries, with their share of the team's laps."""
-    return team_members(read_input(spark, data_dir, "result_files"))
+    return team_members(read_input(spark, inputs, "result_files"))
 
 
-def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The landed entries' fields against the declared ones: new, missing and retyped fields."""
-    return entry_field_census(read_input(spark, data_dir, "result_files"))
+    return entry_field_census(read_input(spark, inputs, "result_files"))

@@ -48,9 +48,14 @@ def entries_of(documents: str) -> str:
         FROM (SELECT *, {fields("simsession", SIMSESSION)} FROM {_simsessions(documents)}))"""
 
 
-FLAT_RESULTS = f"""(
-    SELECT * EXCLUDE (entry), {fields("entry", record(ENTRY, DIVISION))}
-    FROM {entries_of(DOCUMENTS)})"""
+def flat_results_of(documents: str) -> str:
+    """The typed fields of every entry of the documents."""
+    return f"""(
+        SELECT * EXCLUDE (entry), {fields("entry", record(ENTRY, DIVISION))}
+        FROM {entries_of(documents)})"""
+
+
+FLAT_RESULTS = flat_results_of(DOCUMENTS)
 
 TRIAGE_RESULT_FILES = f"""
 SELECT file_id, regexp_extract(path, '[^/]*$') AS file_name,

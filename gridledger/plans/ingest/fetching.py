@@ -7,72 +7,111 @@ Spark job fetches any number of hours.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.clock import EPOCH, HOUR, as_instant, hour_start
+from gridledger.functions.clock import as_instant, ceil_hour, floor_hour, hour_start
 from gridledger.functions.racing import is_published_late
 from gridledger.operators.joins import KeyFilter
 from gridledger.operators.periods import between_times, hour_periods, with_period
 from gridledger.operators.quality import key_presence
 from gridledger.plans.ingest.details import chart_entries
-from gridledger.plans.ingest.documents import last_raw_documents
+from gridledger.plans.ingest.documents import last_deliveries, raw_documents
+from gridledger.plans.ingest.loading import TRIAL_RUN_TIME, load_file_stream, trial_warehouse
+from gridledger.plans.views import with_headers
 from gridledger.schemas.sessions import LAP, LOG_EVENT, SESSION_HEADER
-from gridledger.schemas.types import BIGINT, STRING, TIMESTAMP, VARIANT, record
+from gridledger.schemas.types import BIGINT, STRING, TIMESTAMP, record
 from gridledger.session import side_by_side
-from gridledger.sources.inputs import read_inputs
+from gridledger.sources.feeds import stream_json
+from gridledger.sources.formats import read_json, write_json
+from gridledger.sources.inputs import Inputs, no_rows, read_inputs
 from gridledger.sources.scratch import stage
 from gridledger.sources.warehouse import Warehouse
 
+# The inputs that stand in for the service, in the order that ``fetch_sessions`` takes them.
+SERVICE_INPUTS = ("session_headers", "result_files", "lap_charts", "event_logs")
+
+# What is landed for a session. Its result document is kept as text, with every field it came with.
 RECORD_KINDS = {
-    "sessions": SESSION_HEADER,
-    "results": record(subsession_id=BIGINT, document=VARIANT),
-    "laps": record(record(subsession_id=BIGINT), LAP),
-    "log_events": LOG_EVENT,
+    "sessions": record(SESSION_HEADER, period=STRING),
+    "results": record(subsession_id=BIGINT, document=STRING, period=STRING),
+    "laps": record(record(subsession_id=BIGINT), LAP, period=STRING),
+    "log_events": record(LOG_EVENT, period=STRING),
 }
-_STAMP = record(period=STRING, fetch_id=STRING)
+_LEDGER = record(period=STRING, period_start=TIMESTAMP, fetch_id=STRING)
+
+# The names of the two landings. A backfill has its own, as its hours may start at any minute.
+FETCHES = "fetches"
+BACKFILL = "backfill"
 
 # How much of a backfill is lost when it stops: two weeks of hours are committed at a time.
 PERIODS_PER_COMMIT = 14 * 24
 
 
 class PeriodLanding:
-    """JSON records by kind and period, with a ledger of the fetch that last landed each period.
+    """JSON records by kind and fetch, with a ledger of the fetch that last landed each period.
 
     Only records of that fetch count. Fetching a period again therefore replaces its records of
-    all kinds in one step, and those of a fetch that stopped halfway are never seen.
+    all kinds in one step, and those of a fetch that stopped halfway are never counted.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._spark = warehouse.spark
-        self._kinds = {
-            kind: warehouse.landing(f"{name}/{kind}", record(_STAMP, schema))
-            for kind, schema in RECORD_KINDS.items()
-        }
-        ledger_schema = record(_STAMP, period_start=TIMESTAMP)
-        self._ledger = warehouse.keyed_table(f"{name}_periods", ["period"], ledger_schema)
-
-    def finished_periods(self) -> DataFrame:
-        """The ``period`` and ``period_start`` of everything landed so far."""
-        return self._ledger.read().drop("fetch_id")
-
-    def land(self, periods: DataFrame, records: Mapping[str, DataFrame]) -> None:
-        """Write the records of each kind, and only then enter their periods in the ledger."""
-        fetch_id = F.lit(uuid.uuid4().hex)
+        self._root = warehouse.landing_folder(name)
+        self._ledger = warehouse.keyed_table(f"{name}_periods", ["period"], _LEDGER)
+
+    def finished_periods(
+        self, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """The ledger's rows for the periods that start in a window."""
+        return between_times(self._ledger.read(), "period_start", start, end)
+
+    def land(self, periods: DataFrame, records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write each kind of record, then enter the periods in the ledger; read the records back."""
+        fetch_id = uuid.uuid4().hex
         writes = [
-            partial(self._kinds[kind].append, rows.withColumn("fetch_id", fetch_id))
+            partial(write_json, rows.select(RECORD_KINDS[kind].names), self._folder(kind, fetch_id))
             for kind, rows in records.items()
         ]
         side_by_side(self._spark, *writes)
-        self._ledger.upsert(periods.select("period", fetch_id.alias("fetch_id"), "period_start"))
+        self._ledger.upsert(periods.withColumn("fetch_id", F.lit(fetch_id)).select(_LEDGER.names))
+        return {kind: self._fetched(kind, [fetch_id]) for kind in records}
+
+    def read(
+        self, kinds: Sequence[str], start: datetime | None = None, end: datetime | None = None
+    ) -> dict[str, DataFrame]:
+        """The current records of the periods in a window. Other fetches are not even listed."""
+        periods = self.finished_periods(start, end)
+        # There is at most one fetch for each hour of the window.
+        fetch_ids = [row.fetch_id for row in periods.select("fetch_id").distinct().collect()]
+        return {
+            kind: self._fetched(kind, fetch_ids).join(periods, ["period", "fetch_id"], "left_semi")
+            for kind in kinds
+        }
+
+    def result_files(self) -> DataFrame:
+        """Every result document ever fetched, as a stream of landed files with one document each."""
+        pattern = f"{self._folder('results', '*')}/*.json"
+        return stream_json(self._spark, RECORD_KINDS["results"], pattern).selectExpr(
+            "xxhash64(_metadata.file_path, subsession_id) AS file_id",
+            "concat('results/', period, '-', subsession_id, '.json') AS path",
+            "_metadata.file_modification_time AS landed_at",
+            "concat('[', document, ']') AS body",
+        )
+
+    def _folder(self, kind: str, fetch_id: str) -> str:
+        return f"{self._root}/{kind}/fetch_id={fetch_id}"
 
-    def read(self, kind: str) -> DataFrame:
-        """The current records of one kind."""
-        return self._kinds[kind].read().join(self._ledger.read(), _STAMP.names, "left_semi")
+    def _fetched(self, kind: str, fetch_ids: Sequence[str]) -> DataFrame:
+        schema = record(RECORD_KINDS[kind], fetch_id=STRING)
+        if not fetch_ids:
+            return no_rows(self._spark, schema)
+        folders = [self._folder(kind, fetch_id) for fetch_id in fetch_ids]
+        return read_json(self._spark, schema, *folders, below=f"{self._root}/{kind}")
 
 
 def fetch_sessions(
@@ -87,33 +126,31 @@ def fetch_sessions(
     """Land the header, last document, laps and log of each session that ended in the window.
 
     The window is widened to whole hours. A missing kind never holds back the others. Returns
-    how many records of each kind every landed period now has.
+    how many records of each kind were landed for each period.
     """
-    start = start and EPOCH + (as_instant(start) - EPOCH) // HOUR * HOUR
-    end = end and EPOCH - (EPOCH - as_instant(end)) // HOUR * HOUR
-    landing = PeriodLanding(warehouse, "fetches")
+    start = start and floor_hour(as_instant(start))
+    end = end and ceil_hour(as_instant(end))
+    landing = PeriodLanding(warehouse, FETCHES)
     listed = between_times(headers, "end_time", start, end).distinct()
     sessions = stage(with_period(listed, "end_time"))
+    documents = raw_documents(files)
     if start or end:
         wanted = KeyFilter(sessions, ["subsession_id"])
-        charts, logs = wanted.apply(charts), wanted.apply(logs)
+        documents, charts, logs = map(wanted.apply, (documents, charts, logs))
 
+    details = {
+        "results": last_deliveries(documents),
+        "laps": chart_entries(charts),
+        "log_events": logs.distinct(),
+    }
     period_of = sessions.select("subsession_id", "period")
-    laps = chart_entries(charts).select(*RECORD_KINDS["laps"].names)
+    records = {kind: rows.join(period_of, "subsession_id") for kind, rows in details.items()}
     # A period landed before is replaced even if the service now lists nothing for it.
     periods = sessions.select("period", hour_start("end_time").alias("period_start")).union(
-        between_times(landing.finished_periods(), "period_start", start, end)
-    )
-    landing.land(
-        periods.distinct(),
-        {
-            "sessions": sessions,
-            "results": last_raw_documents(files).join(period_of, "subsession_id"),
-            "laps": laps.join(period_of, "subsession_id"),
-            "log_events": logs.distinct().join(period_of, "subsession_id"),
-        },
+        landing.finished_periods(start, end).drop("fetch_id")
     )
-    return key_presence({kind: landing.read(kind) for kind in RECORD_KINDS}, "period")
+    landed = landing.land(periods.distinct(), {"sessions": sessions, **records})
+    return key_presence(landed, "period")
 
 
 def backfill(
@@ -130,7 +167,7 @@ def backfill(
     sessions, those that have results, and those that the hourly fetch would have missed.
     """
     start, end = as_instant(start), as_instant(end)
-    landing = PeriodLanding(warehouse, "backfill")
+    landing = PeriodLanding(warehouse, BACKFILL)
     periods = hour_periods(warehouse.spark, start, end)
     pending = periods.join(landing.finished_periods(), "period", "left_anti").withColumn(
         "turn", F.expr(f"(run_order - 1) div {periods_per_commit}")
@@ -142,39 +179,50 @@ def backfill(
             with_period(listed, "end_time", start).join(pending.select("period", "turn"), "period")
         )
         period_of = sessions.select("subsession_id", "period", "turn")
-        results = stage(last_raw_documents(files).join(period_of, "subsession_id"))
+        results = stage(last_deliveries(raw_documents(files)).join(period_of, "subsession_id"))
         for turn in turns:
             due = F.col("turn") == turn
-            records = {"sessions": sessions, "results": results}
-            landing.land(
-                pending.where(due),
-                {kind: rows.where(due).drop("turn") for kind, rows in records.items()},
-            )
-
-    landed = landing.read("sessions")
-    kinds = {
-        "sessions": landed,
-        "results": landing.read("results"),
-        "late_sessions": landed.where(is_published_late(start)),
-    }
-    report = periods.join(key_presence(kinds, "period"), "period", "left")
-    return report.drop("period").fillna(0, list(kinds))
+            records = {"sessions": sessions.where(due), "results": results.where(due)}
+            landing.land(pending.where(due), records)
+
+    landed = landing.read(["sessions", "results"], start, end)
+    landed["late_sessions"] = landed["sessions"].where(is_published_late(start))
+    report = periods.join(key_presence(landed, "period"), "period", "left")
+    return report.drop("period").fillna(0, list(landed))
+
+
+def load_fetched(warehouse: Warehouse, landing: str, run_time: str | datetime) -> DataFrame:
+    """Take the documents that are new in the named landing into the history; return its new rows."""
+    files = PeriodLanding(warehouse, landing).result_files()
+    return load_file_stream(warehouse, files, F.lit(as_instant(run_time)), f"load_{landing}")
 
 
 def land_session_fetches(
-    spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None
+    spark: SparkSession, inputs: Inputs, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """How many sessions, results, laps and log events were landed for each hour."""
-    sources = ("session_headers", "result_files", "lap_charts", "event_logs")
-    return fetch_sessions(Warehouse(spark), *read_inputs(spark, data_dir, *sources), start, end)
+    service = read_inputs(spark, inputs, *SERVICE_INPUTS)
+    return fetch_sessions(Warehouse(spark), *service, start, end)
 
 
 def backfill_hourly_periods(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     start: str = "2024-12-01 00:00:00+00:00",
     end: str = "2025-01-01 00:00:00+00:00",
 ) -> DataFrame:
     """What a backfill landed for each hour of its range, empty hours included."""
-    headers, files = read_inputs(spark, data_dir, "session_headers", "result_files")
+    headers, files = read_inputs(spark, inputs, "session_headers", "result_files")
     return backfill(Warehouse(spark), headers, files, start, end)
+
+
+def fetch_and_load_results(
+    spark: SparkSession, data_dir: str, run_time: str = TRIAL_RUN_TIME
+) -> DataFrame:
+    """Per hour, the sessions and documents that were fetched and the rows they added to history."""
+    warehouse = trial_warehouse(spark, data_dir)
+    headers, *details = read_inputs(spark, data_dir, *SERVICE_INPUTS)
+    fetched = fetch_sessions(warehouse, headers, *details).select("period", "sessions", "results")
+    appended = with_headers(load_fetched(warehouse, FETCHES, run_time), headers, "end_time")
+    added = key_presence({"appended_rows": with_period(appended, "end_time")}, "period")
+    return fetched.join(added, "period", "left").fillna(0, ["appended_rows"])

@@ -1,12 +1,14 @@
 """What the queries of ``fetching`` return, in DuckDB SQL."""
 
 from gridledger.plans.ingest.details_sql import LATEST_CHARTS
-from gridledger.plans.ingest.documents_sql import LAST_DOCUMENTS
+from gridledger.plans.ingest.documents_sql import LAST_DOCUMENTS, flat_results_of
+from gridledger.plans.ingest.loading_sql import RUN_TIME, staged, unseen
 from gridledger.plans.views_sql import HEADERS, utc_hour
 
+_PERIOD = "strftime(end_time AT TIME ZONE 'UTC', '%Y-%m-%d_%H-00-00') AS period"
+
 LAND_SESSION_FETCHES = f"""
-SELECT strftime(end_time AT TIME ZONE 'UTC', '%Y-%m-%d_%H-00-00') AS period,
-    count(*) AS sessions, count(doc_index) AS results,
+SELECT {_PERIOD}, count(*) AS sessions, count(doc_index) AS results,
     coalesce(sum(len(laps)), 0)::BIGINT AS laps, coalesce(sum(logged), 0)::BIGINT AS log_events
 FROM {HEADERS}
 LEFT JOIN {LAST_DOCUMENTS} USING (subsession_id)
@@ -27,3 +29,13 @@ FROM periods
 LEFT JOIN (FROM {HEADERS} LEFT JOIN {LAST_DOCUMENTS} USING (subsession_id))
     ON {utc_hour("end_time")} = period_start
 GROUP BY ALL"""
+
+FETCH_AND_LOAD_RESULTS = f"""
+SELECT period, sessions, results, coalesce(appended_rows, 0) AS appended_rows
+FROM ({LAND_SESSION_FETCHES})
+LEFT JOIN (
+    SELECT {_PERIOD}, count(*) AS appended_rows
+    FROM {unseen(staged(flat_results_of(LAST_DOCUMENTS), RUN_TIME))}
+    JOIN {HEADERS} USING (subsession_id)
+    GROUP BY ALL
+) USING (period)"""

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.clock import as_instant
 from gridledger.operators.conform import conform
-from gridledger.operators.joins import KeyFilter
-from gridledger.operators.nested import unnest
-from gridledger.plans.ingest.documents import document_with, is_scanned, parse_files
+from gridledger.plans.ingest.documents import (
+    document_with,
+    entries_of,
+    is_scanned,
+    listed_documents,
+    parse_files,
+)
 from gridledger.plans.views import for_display
-from gridledger.schemas.results import DOCUMENT_ENTRY, RESULT_HISTORY, TEAM_CUST_ID
-from gridledger.session import side_by_side
+from gridledger.schemas.results import DOCUMENT_ENTRY, LANDED_FILE, RESULT_HISTORY, TEAM_CUST_ID
 from gridledger.sources.feeds import stream_input, stream_landed_files
 from gridledger.sources.inputs import input_location, read_input
-from gridledger.sources.scratch import stage
+from gridledger.sources.scratch import cached
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.runner import drain
 
@@ -45,72 +48,65 @@ def staged_results(rows: DataFrame, loaddate: Column) -> DataFrame:
     return conform(keyed, RESULT_HISTORY)
 
 
-def load_batch(warehouse: Warehouse, batch: DataFrame, delivery: str | None = None) -> DataFrame:
-    """Append a batch's new rows under their delivery time, and return all its staged rows."""
-    batch = stage(batch)
-    staged = staged_results(batch, F.col("batch_at"))
-    keyless = batch.where("subsession_id IS NULL")
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.quarantine("keyless_results").append(keyless, delivery),
-        lambda: warehouse.result_history().extend(staged),
-    )
-    return staged
+def load_batch(warehouse: Warehouse, batch: DataFrame, delivery: str | None = None) -> None:
+    """Quarantine a batch's keyless rows, and append its new ones under their delivery time."""
+    warehouse.quarantine("keyless_results").append(batch.where("subsession_id IS NULL"), delivery)
+    warehouse.result_history().extend(staged_results(batch, F.col("batch_at")))
 
 
 def load_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Load what is pending in a stream of flat batches, and return the appended rows."""
+
+    def load(batch: DataFrame, delivery: str) -> None:
+        with cached(batch):
+            load_batch(warehouse, batch, delivery)
+
     history = warehouse.result_history()
     before = history.live()
-    drain(
-        batches,
-        warehouse.progress("load_batches"),
-        lambda batch, delivery: load_batch(warehouse, batch, delivery),
-    )
+    drain(batches, warehouse.progress("load_batches"), load)
     return history.added_since(before)
 
 
-def _set_aside(files: DataFrame, entries: DataFrame) -> DataFrame:
+def _set_aside(parsed: DataFrame) -> DataFrame:
     """The text of the unreadable files and of the documents that name no session."""
-    faults = entries.where("status = 'malformed' OR (status = 'ok' AND subsession_id IS NULL)")
-    faulty_files = KeyFilter(faults, ["file_id"]).apply(files)
-    return faulty_files.join(faults.select("file_id", "doc_index").distinct(), "file_id").selectExpr(
-        "file_id",
-        "path",
-        "landed_at",
-        "doc_index",
-        "nvl2(doc_index, 'no subsession_id', 'unreadable file') AS reason",
-        "nvl2(doc_index, from_json(body, 'array<string>')[doc_index], body) AS text",
+    origin = ("file_id", "path", "landed_at")
+    unreadable = parsed.where("status = 'malformed'").selectExpr(
+        *origin, "int(NULL) AS doc_index", "'unreadable file' AS reason", "body AS text"
     )
+    keyless = (
+        parsed.where("exists(documents, document -> document.subsession_id IS NULL)")
+        .withColumn("text", F.from_json("body", "array<string>"))
+        .selectExpr(*origin, "posexplode(arrays_zip(documents, text)) AS (doc_index, both_forms)")
+        .where("both_forms.documents.subsession_id IS NULL")
+        .selectExpr(*origin, "doc_index", "'no subsession_id' AS reason", "both_forms.text")
+    )
+    return unreadable.union(keyless)
 
 
 def load_files(
     warehouse: Warehouse, files: DataFrame, loaddate: Column, delivery: str | None = None
 ) -> None:
     """Quarantine, load and then archive some landed files, parsing each only once."""
-    parsed = parse_files(files.where(is_scanned()), document_with(DOCUMENT_ENTRY))
-    nested = parsed.select("file_id", "landed_at", "status", "documents")
-    documents = unnest(nested, "documents", "doc_index", keep_empty=True)
-    simsessions = unnest(documents, "session_results", keep_empty=True)
-    entries = stage(unnest(simsessions, "results", "entry_index", keep_empty=True))
-
-    staged = staged_results(entries.where("entry_index IS NOT NULL"), loaddate)
-    *_, malformed = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.quarantine("result_files").append(_set_aside(files, entries), delivery),
-        lambda: warehouse.result_history().extend(staged),
-        lambda: KeyFilter(entries.where("status = 'malformed'"), ["file_id"]),
-    )
-    warehouse.archive("result_files").append(malformed.exclude(files.where(is_scanned())), delivery)
+    with cached(parse_files(files.where(is_scanned()), document_with(DOCUMENT_ENTRY))) as parsed:
+        warehouse.quarantine("result_files").append(_set_aside(parsed), delivery)
+        entries = entries_of(listed_documents(parsed))
+        warehouse.result_history().extend(staged_results(entries, loaddate))
+        loaded = parsed.where("status <> 'malformed'").select(LANDED_FILE.names)
+        warehouse.archive("result_files").append(loaded, delivery)
 
 
-def load_file_stream(warehouse: Warehouse, files: DataFrame, loaddate: Column) -> DataFrame:
-    """Load what is pending in a stream of landed files, and return the appended rows."""
+def load_file_stream(
+    warehouse: Warehouse, files: DataFrame, loaddate: Column, job: str = "load_files"
+) -> DataFrame:
+    """Load what is pending in a stream of landed files, and return the appended rows.
+
+    Each stream needs a ``job`` name of its own, under which its progress is kept.
+    """
     history = warehouse.result_history()
     before = history.live()
     drain(
         files,
-        warehouse.progress("load_files"),
+        warehouse.progress(job),
         lambda batch, delivery: load_files(warehouse, batch, loaddate, delivery),
     )
     return history.added_since(before)

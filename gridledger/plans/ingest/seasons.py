@@ -32,8 +32,8 @@ from gridledger.schemas.seasons import (
 )
 from gridledger.schemas.types import BIGINT, STRING, TIMESTAMP, list_of, record, without
 from gridledger.session import side_by_side
-from gridledger.sources.inputs import no_rows, read_inputs, spread
-from gridledger.sources.scratch import stage
+from gridledger.sources.inputs import Inputs, no_rows, read_inputs, spread
+from gridledger.sources.scratch import cached, stage
 from gridledger.sources.warehouse import Warehouse
 
 _FETCH = record(doc_id=BIGINT, fetched_at=TIMESTAMP)
@@ -113,7 +113,7 @@ def land_season_sets(
     """
     needs_weeks = set(names) != {"seasons"}
     parsed = _parse(docs, SEASON_DOCUMENT if needs_weeks else SEASON)
-    parsed = stage(parsed.withColumn("body", F.expr("nvl2(season.season_id, NULL, body)")))
+    parsed = parsed.withColumn("body", F.expr("nvl2(season.season_id, NULL, body)"))
     rejected = parsed.where("season.season_id IS NULL").selectExpr(
         *_FETCH.names, "nvl2(season, 'no season_id', 'unreadable document') AS reason", "body"
     )
@@ -128,11 +128,9 @@ def land_season_sets(
     def land(name: str) -> DataFrame:
         return warehouse.landing(f"seasons/{name}", SEASON_SETS[name]).append(sets[name])
 
-    _, *landed = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.quarantine_by("season_docs", ["doc_id"]).upsert(rejected),
-        *(partial(land, name) for name in names),
-    )
+    with cached(parsed):
+        warehouse.quarantine_by("season_docs", ["doc_id"]).upsert(rejected)
+        landed = side_by_side(warehouse.spark, *(partial(land, name) for name in names))
     return dict(zip(names, landed, strict=True))
 
 
@@ -164,22 +162,22 @@ def publish_forecasts(warehouse: Warehouse, docs: DataFrame, forecasts: DataFram
     return warehouse.table("forecasts").publish(timeline)
 
 
-def decompose_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def decompose_seasons(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many records each season document gave to each of the five child sets."""
-    docs, forecasts = read_inputs(spark, data_dir, "season_docs", "weather_forecasts")
+    docs, forecasts = read_inputs(spark, inputs, "season_docs", "weather_forecasts")
     children = land_season_sets(Warehouse(spark), docs, forecasts)
     seasons = children.pop("seasons").select("doc_id", "season_id")
     return seasons.join(key_presence(children, "doc_id"), "doc_id", "left").fillna(0, list(children))
 
 
-def rejoin_schedule_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejoin_schedule_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The current calendar's weather, taken apart and put together again by the schedule key."""
-    docs, forecasts = read_inputs(spark, data_dir, "season_docs", "weather_forecasts")
+    docs, forecasts = read_inputs(spark, inputs, "season_docs", "weather_forecasts")
     weeks = current_weeks(docs, record(track=record(track_id=BIGINT), weather=DOCUMENT_WEATHER))
     return relink_weather(split_weeks(stage(with_schedule_key(weeks)), forecasts, [SCHEDULE_KEY]))
 
 
-def load_forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_forecast_timeline(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every forecast entry under each scheduled week that links to it."""
-    docs, forecasts = read_inputs(spark, data_dir, "season_docs", "weather_forecasts")
+    docs, forecasts = read_inputs(spark, inputs, "season_docs", "weather_forecasts")
     return publish_forecasts(Warehouse(spark), docs, forecasts)

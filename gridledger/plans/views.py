@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridledger.functions.racing import is_main_race, is_person
 from gridledger.operators.latest import current_versions
+from gridledger.operators.layout import sorted_current_versions
 from gridledger.operators.nested import group_columns
 from gridledger.schemas.results import RESULT_GROUPS, RESULT_HISTORY, RESULT_KEY
-from gridledger.sources.inputs import read_input
+from gridledger.sources.inputs import Inputs, read_input
 
 # A driver has one career, with its own rating, in each category.
 CAREER = ("cust_id", "license_category_id")
@@ -25,7 +26,9 @@ def distinct_headers(headers: DataFrame, *columns: str) -> DataFrame:
     return headers.select("subsession_id", *columns).distinct()
 
 
-def with_headers(rows: DataFrame, headers: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_headers(
+    rows: DataFrame, headers: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
     """Add columns of each row's session. An inner join leaves out sessions never listed."""
     return rows.join(distinct_headers(headers, *columns), "subsession_id", how)
 
@@ -35,6 +38,11 @@ def current_results(history: DataFrame, columns: Sequence[str] | None = None) ->
     return current_versions(history, RESULT_KEY, "loaddate", columns)
 
 
+def sorted_current_results(history: DataFrame) -> DataFrame:
+    """The whole latest version of every result, in key order and ready to be stored."""
+    return sorted_current_versions(history, RESULT_KEY, "loaddate")
+
+
 def race_results(history: DataFrame, *columns: str) -> DataFrame:
     """Each driver's current result in each main race: the two ids and ``columns``."""
     races = current_results(history.where(is_main_race()).where(is_person()), columns)
@@ -47,20 +55,29 @@ def attendance(history: DataFrame, headers: DataFrame, *columns: str) -> DataFra
     return with_headers(entries, headers, *columns)
 
 
-def read_races(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``race_results`` from a data folder. Naming a header column keeps only listed sessions."""
+def read_races(spark: SparkSession, inputs: Inputs, *columns: str) -> DataFrame:
+    """``race_results`` from the inputs. Naming a header column keeps only listed sessions.
+
+    Where the inputs include the published serving table, it already holds those rows, and reading
+    a few of its columns replaces the shuffle of the history and the join.
+    """
     from_result = [name for name in columns if name in RESULT_HISTORY.names]
     from_header = [name for name in columns if name not in from_result]
-    races = race_results(read_input(spark, data_dir, "result_history"), *from_result)
+    served = inputs.get("serve_results") if isinstance(inputs, Mapping) else None
+    if served is not None and from_header and set(from_header) <= set(served.columns):
+        races = served.where(is_main_race() & is_person())
+        return races.select("subsession_id", "cust_id", *from_result, *from_header)
+
+    races = race_results(read_input(spark, inputs, "result_history"), *from_result)
     if not from_header:
         return races
-    return with_headers(races, read_input(spark, data_dir, "session_headers"), *from_header)
+    return with_headers(races, read_input(spark, inputs, "session_headers"), *from_header)
 
 
-def read_attendance(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``attendance`` from a data folder."""
-    history = read_input(spark, data_dir, "result_history")
-    return attendance(history, read_input(spark, data_dir, "session_headers"), *columns)
+def read_attendance(spark: SparkSession, inputs: Inputs, *columns: str) -> DataFrame:
+    """``attendance`` from the inputs."""
+    history = read_input(spark, inputs, "result_history")
+    return attendance(history, read_input(spark, inputs, "session_headers"), *columns)
 
 
 def for_display(results: DataFrame) -> DataFrame:

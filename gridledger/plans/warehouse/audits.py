@@ -16,17 +16,17 @@ from gridledger.functions.clock import (
     utc_month,
     whole_units_between,
 )
-from gridledger.functions.keys import fingerprint
 from gridledger.functions.racing import is_published_late
 from gridledger.operators.conform import violating_rows
-from gridledger.operators.joins import join_null_safe
+from gridledger.operators.joins import KeyFilter, join_null_safe
 from gridledger.operators.ordered import group_total, in_order, running_sum
 from gridledger.operators.quality import unresolved_references
 from gridledger.operators.sequences import chain_spans
 from gridledger.plans.views import distinct_headers
-from gridledger.schemas.results import RESULT_KEY, RESULT_SNAPSHOT, RESULT_VALUES
+from gridledger.schemas.results import RESULT_KEY, RESULT_SNAPSHOT, VERSION_KEY
 from gridledger.schemas.types import without
-from gridledger.sources.inputs import read_input, read_inputs
+from gridledger.sources.inputs import Inputs, read_input, read_inputs
+from gridledger.sources.scratch import stage
 from gridledger.sources.warehouse import Warehouse
 
 # Each id, the input that defines it, and the inputs that refer to it.
@@ -87,15 +87,20 @@ def snapshot_violations(warehouse: Warehouse, history: DataFrame) -> DataFrame:
 def same_load_conflicts(history: DataFrame) -> DataFrame:
     """Results loaded several times at one instant: the copies, and how many of them differ.
 
-    Rows are compared by fingerprint, which keeps sixty columns out of the shuffle.
+    The key and load date are enough to find them, so only their rows are shuffled whole.
     """
-    loads = history.groupBy(*RESULT_KEY, "loaddate").agg(
-        F.count("*").alias("copies"),
-        F.count_distinct(*fingerprint(RESULT_VALUES)).alias("variants"),
+    repeated = stage(history.groupBy(*VERSION_KEY).count().where("count > 1"))
+    loads = (
+        KeyFilter(repeated, VERSION_KEY)
+        .apply(history)
+        .groupBy(history.columns)
+        .count()
+        .groupBy(*VERSION_KEY)
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
     )
     last_loads = history.groupBy(*RESULT_KEY).agg(F.max("loaddate").alias("last_load"))
     return (
-        join_null_safe(loads.where("copies > 1"), last_loads, RESULT_KEY)
+        join_null_safe(loads, last_loads, RESULT_KEY)
         .withColumn("affects_snapshot", F.expr("variants > 1 AND loaddate = last_load"))
         .drop("last_load")
     )
@@ -153,38 +158,38 @@ def monthly_latency(headers: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def session_detail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_detail_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which details arrived for each listed session."""
     sources = ("session_headers", "result_history", "lap_charts", "event_logs")
-    return detail_coverage(*read_inputs(spark, data_dir, *sources))
+    return detail_coverage(*read_inputs(spark, inputs, *sources))
 
 
-def conform_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many values of each history column are null or too large for the snapshot."""
-    return snapshot_violations(Warehouse(spark), read_input(spark, data_dir, "result_history"))
+    return snapshot_violations(Warehouse(spark), read_input(spark, inputs, "result_history"))
 
 
-def load_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The results that one load delivered more than once, harmlessly or in conflict."""
-    return same_load_conflicts(read_input(spark, data_dir, "result_history"))
+    return same_load_conflicts(read_input(spark, inputs, "result_history"))
 
 
-def backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ranges of hours that need a backfill."""
-    return missing_hours(*read_inputs(spark, data_dir, "session_headers", "result_history"))
+    return missing_hours(*read_inputs(spark, inputs, "session_headers", "result_history"))
 
 
-def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_latency(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How long results took to reach the history, and how many the hourly fetch missed."""
-    return monthly_latency(*read_inputs(spark, data_dir, "session_headers", "result_history"))
+    return monthly_latency(*read_inputs(spark, inputs, "session_headers", "result_history"))
 
 
-def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def referential_integrity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many session, car and track ids in the inputs are null or lead nowhere."""
     reports = [
         unresolved_references(
-            {child: read_input(spark, data_dir, child) for child in children},
-            read_input(spark, data_dir, parent),
+            {child: read_input(spark, inputs, child) for child in children},
+            read_input(spark, inputs, parent),
             key,
         )
         for key, parent, children in FOREIGN_KEYS

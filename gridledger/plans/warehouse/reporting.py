@@ -1,4 +1,4 @@
-"""The four reporting tables: results snapshot, serving table, driver dimension, rating distribution."""
+"""The four reporting tables: snapshot, serving table, driver dimension and rating distribution."""
 
 from __future__ import annotations
 
@@ -16,7 +16,12 @@ from gridledger.operators.nested import group_columns
 from gridledger.operators.quality import check_rows, check_unique, key_presence, quality_report
 from gridledger.operators.ranking import count_once, with_row_numbers
 from gridledger.plans.ingest.loading import TRIAL_RUN_TIME, ingest_files, trial_warehouse
-from gridledger.plans.views import current_results, for_display, with_headers
+from gridledger.plans.views import (
+    current_results,
+    for_display,
+    sorted_current_results,
+    with_headers,
+)
 from gridledger.schemas.results import (
     DRIVER_ATTRIBUTES,
     RATING_COLUMNS,
@@ -26,7 +31,7 @@ from gridledger.schemas.results import (
 )
 from gridledger.schemas.sessions import CATEGORY_SEASON
 from gridledger.session import side_by_side
-from gridledger.sources.inputs import input_location, read_input, read_inputs
+from gridledger.sources.inputs import Inputs, input_location, read_input, read_inputs
 from gridledger.sources.warehouse import Warehouse
 
 # The session's columns in the serving table; reports show two groups of them as structs.
@@ -118,14 +123,16 @@ def distribution_rows(closing: DataFrame) -> DataFrame:
 
 def publish_snapshot(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     """Publish the snapshot sorted by result key, keeping the version before it."""
-    rows = snapshot_rows(current_results(history))
-    return warehouse.table("results_snapshot").publish(rows, RESULT_KEY, keep_previous=True)
+    rows = snapshot_rows(sorted_current_results(history))
+    return warehouse.table("results_snapshot").publish(rows, keep_previous=True)
 
 
-def publish_served_results(warehouse: Warehouse, history: DataFrame, headers: DataFrame) -> DataFrame:
-    """Publish the current results of listed sessions with their time, category, season and track."""
-    rows = with_headers(current_results(history), headers, *SERVED_HEADER)
-    return warehouse.table("serve_results").publish(rows, RESULT_KEY)
+def publish_served_results(
+    warehouse: Warehouse, history: DataFrame, headers: DataFrame
+) -> DataFrame:
+    """Publish the current results of listed sessions with the session's facts, sorted by key."""
+    rows = sorted_current_results(with_headers(history, headers, *SERVED_HEADER))
+    return warehouse.table("serve_results").publish(rows)
 
 
 def publish_drivers(
@@ -210,28 +217,28 @@ def rebuild_and_check_drivers(
     return check_drivers(publish_drivers(warehouse, history, headers), history)
 
 
-def results_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_snapshot(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The current version of every result, in the narrow reporting types."""
-    history = read_input(spark, data_dir, "result_history")
+    history = read_input(spark, inputs, "result_history")
     return for_display(publish_snapshot(Warehouse(spark), history))
 
 
-def serve_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_results(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The serving table: current results with the facts of their session."""
-    history, headers = read_inputs(spark, data_dir, "result_history", "session_headers")
+    history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     served = publish_served_results(Warehouse(spark), history, headers)
     return group_columns(for_display(served), SERVED_GROUPS)
 
 
-def dim_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_drivers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The driver dimension: names, club, country and the latest rating in six categories."""
-    history, headers = read_inputs(spark, data_dir, "result_history", "session_headers")
+    history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     return publish_drivers(Warehouse(spark), history, headers)
 
 
-def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_distribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where each driver's rating stood at the close of each season, and a year earlier."""
-    history, headers = read_inputs(spark, data_dir, "result_history", "session_headers")
+    history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     session = (*CATEGORY_SEASON, "start_time")
     appearances = with_headers(history, headers, *session)
     results = with_headers(current_results(history, ["newi_rating"]), headers, *session)
@@ -247,7 +254,7 @@ def refresh_reporting_tables(
     return refresh_results(trial_warehouse(spark, data_dir), landing, headers, run_time)
 
 
-def build_and_test_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_and_test_drivers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The outcome of each data test on a freshly built driver dimension."""
-    history, headers = read_inputs(spark, data_dir, "result_history", "session_headers")
+    history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     return rebuild_and_check_drivers(Warehouse(spark), history, headers)

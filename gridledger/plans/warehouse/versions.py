@@ -13,17 +13,17 @@ from gridledger.functions.names import listed, quoted
 from gridledger.functions.racing import is_person
 from gridledger.operators.joins import KeyFilter, join_null_safe
 from gridledger.operators.latest import current_versions
+from gridledger.operators.layout import sorted_distinct
 from gridledger.operators.ordered import following, in_order, position, previous
 from gridledger.plans.ingest.loading import staged_results, trial_warehouse
-from gridledger.plans.views import MID_2024, current_results, for_display
-from gridledger.schemas.results import RESULT_HISTORY, RESULT_KEY, RESULT_VALUES
+from gridledger.plans.views import MID_2024, current_results, for_display, sorted_current_results
+from gridledger.schemas.results import RESULT_HISTORY, RESULT_KEY, RESULT_VALUES, VERSION_KEY
 from gridledger.schemas.types import DOUBLE, TIMESTAMP
-from gridledger.sources.inputs import read_input, read_inputs
+from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.scratch import stage
 from gridledger.sources.tables import KeyedTable
 from gridledger.sources.warehouse import Warehouse
 
-VERSION_KEY = (*RESULT_KEY, "loaddate")
 TRACKED_COLUMNS = ("display_name", "finish_position", "incidents", "champ_points", "newi_rating")
 
 _VALUES = f"struct({listed(RESULT_VALUES)})"
@@ -116,7 +116,7 @@ def current_table(warehouse: Warehouse, name: str) -> KeyedTable:
     """A keyed table of current results, filled from the warehouse's history when first used."""
     table = warehouse.keyed_table(name, RESULT_KEY)
     if not table.exists():
-        table.publish(current_results(warehouse.result_history().read()))
+        table.publish(sorted_current_results(warehouse.result_history().read()))
     return table
 
 
@@ -150,7 +150,8 @@ def compact_results(warehouse: Warehouse) -> DataFrame:
     """
     history = warehouse.result_history()
     before = history.read()
-    after = history.publish(before.distinct(), ["subsession_id", "cust_id"], keep_previous=True)
+    compacted = sorted_distinct(before, ["subsession_id", "cust_id"])
+    after = history.publish(compacted, keep_previous=True)
     month = utc_month("loaddate").alias("load_month")
     kept = after.groupBy(month).agg(
         F.count("*").alias("rows_after"),
@@ -195,24 +196,24 @@ def rehearse_rollback(warehouse: Warehouse, history: DataFrame, cutoff: str | da
     return reduce(DataFrame.union, seen)
 
 
-def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str = MID_2024) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, inputs: Inputs, as_of: str = MID_2024) -> DataFrame:
     """The results as they were known at a past instant."""
-    return for_display(results_as_of(read_input(spark, data_dir, "result_history"), as_of))
+    return for_display(results_as_of(read_input(spark, inputs, "result_history"), as_of))
 
 
-def result_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_version_intervals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The period of validity of every version of every result."""
-    return version_intervals(read_input(spark, data_dir, "result_history"))
+    return version_intervals(read_input(spark, inputs, "result_history"))
 
 
-def result_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+def result_amendments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What changed between consecutive versions of each driver's results."""
-    return amendments(read_input(spark, data_dir, "result_history"))
+    return amendments(read_input(spark, inputs, "result_history"))
 
 
-def lost_reverts(spark: SparkSession, data_dir: str) -> DataFrame:
+def lost_reverts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The results that the waiting batches change back to an older version."""
-    history, batches = read_inputs(spark, data_dir, "result_history", "result_batches")
+    history, batches = read_inputs(spark, inputs, "result_history", "result_batches")
     return ignored_reverts(history, staged_results(batches, F.col("batch_at")))
 
 
@@ -228,7 +229,7 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_results(trial_warehouse(spark, data_dir))
 
 
-def publish_with_rollback(spark: SparkSession, data_dir: str, cutoff: str = MID_2024) -> DataFrame:
+def publish_with_rollback(spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024) -> DataFrame:
     """What readers see after two publications, an abandoned build and a rollback."""
-    history = read_input(spark, data_dir, "result_history")
+    history = read_input(spark, inputs, "result_history")
     return rehearse_rollback(Warehouse(spark), history, cutoff)

@@ -10,9 +10,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # What the jobs count on in any session: a hot join key is split even where that costs a further
-# shuffle, and a JSON object that names a field twice is read rather than refused.
+# shuffle, generated code for rows of sixty columns stays small enough for the JVM to compile, and
+# a JSON object that names a field twice is read rather than refused.
 JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
@@ -22,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -31,6 +31,11 @@ def stream_parquet(
     return _file_stream(spark, files_per_batch).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
+def stream_json(spark: SparkSession, schema: StructType, pattern: str) -> DataFrame:
+    """The files of JSON records that match a glob, as a stream."""
+    return _file_stream(spark, None).schema(schema).option("timeZone", "UTC").json(pattern)
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,9 @@ from gridledger.schemas.seasons import FORECAST, SEASON_FETCH
 from gridledger.schemas.sessions import LAP_CHART, LOG_EVENT, SESSION_HEADER
 from gridledger.session import apply_job_settings
 
+# A data folder, or the inputs themselves by name.
+Inputs = str | Mapping[str, DataFrame]
+
 INPUT_SCHEMAS = {
     "result_history": RESULT_HISTORY,
     "result_batches": RESULT_BATCH,
@@ -42,14 +47,16 @@ def read_parquet(spark: SparkSession, schema: StructType, *locations: str) -> Da
     return spark.read.schema(schema).parquet(*locations)
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """One input with its declared schema."""
-    return read_parquet(spark, INPUT_SCHEMAS[name], input_location(data_dir, name))
+    if isinstance(inputs, Mapping):
+        return inputs[name]
+    return read_parquet(spark, INPUT_SCHEMAS[name], input_location(inputs, name))
 
 
-def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_inputs(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
     """Several inputs, in the order named."""
-    return [read_input(spark, data_dir, name) for name in names]
+    return [read_input(spark, inputs, name) for name in names]
 
 
 def spread(rows: DataFrame) -> DataFrame:

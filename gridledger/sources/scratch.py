@@ -10,6 +10,8 @@ import tempfile
 import threading
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +56,16 @@ def stage(rows: DataFrame) -> DataFrame:
     stored = spark.read.schema(rows.schema).parquet(location)
     _staged.add(stored)
     return stored
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while a block writes them to several places.
+
+    This is cheaper than staging but keeps the lineage, from which a lost share is computed again.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from gridledger.operators.delta import surplus_rows, unseen_rows
 from gridledger.operators.joins import KeyFilter, join_null_safe
 from gridledger.sources.folders import Folder
+from gridledger.sources.formats import read_json, write_json
 from gridledger.sources.inputs import no_rows, read_parquet
-from gridledger.sources.json_records import read_json, write_json
 
 # A keyed table is rewritten as one sorted folder when it has gathered this many folders of changes.
 MAX_CHANGE_FOLDERS = 24

@@ -55,9 +55,13 @@ class Warehouse:
         """The checkpoint in which a streaming job records the input that it has consumed."""
         return f"{self.root}/progress/{job}"
 
+    def landing_folder(self, name: str) -> str:
+        """Where one kind of fetched data is landed."""
+        return f"{self.root}/landing/{name}"
+
     def landing(self, name: str, schema: StructType) -> JsonTable:
         """One kind of landed JSON records."""
-        return JsonTable(self.spark, f"{self.root}/landing/{name}", schema)
+        return JsonTable(self.spark, self.landing_folder(name), schema)
 
     def register_views(self) -> list[str]:
         """Make the live version of every published table a view for ``spark.sql``."""

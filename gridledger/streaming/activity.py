@@ -22,7 +22,7 @@ from gridledger.functions.racing import (
 from gridledger.operators.sequences import chain_spans
 from gridledger.plans.views import CAREER, attendance, with_headers
 from gridledger.schemas.results import RESULT_KEY
-from gridledger.sources.inputs import read_input, read_inputs
+from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.replay import replay
 from gridledger.streaming.runner import maintain
@@ -160,26 +160,26 @@ def follow_sittings(
     return maintain(warehouse, "sittings", partials, ["cust_id"], ["slot", "id_range"], combine)
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The hourly counts after all sessions were streamed in as they were listed."""
     warehouse = Warehouse(spark)
-    for (headers,) in replay((read_input(spark, data_dir, "session_headers"), "published_at")):
+    for (headers,) in replay((read_input(spark, inputs, "session_headers"), "published_at")):
         counts = follow_hourly_activity(warehouse, headers)
     return counts
 
 
-def stream_live_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each driver's rating per category after the history was streamed in as it was loaded."""
-    history, headers = read_inputs(spark, data_dir, "result_history", "session_headers")
+    history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     warehouse = Warehouse(spark)
     for (results,) in replay((history.select(*RESULT_KEY, "newi_rating", "loaddate"), "loaddate")):
         ratings = follow_ratings(warehouse, results, headers)
     return ratings
 
 
-def stream_match_results_to_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_results_to_sessions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether each listed session got results within a day, after both feeds were streamed in."""
-    headers, batches = read_inputs(spark, data_dir, "session_headers", "result_batches")
+    headers, batches = read_inputs(spark, inputs, "session_headers", "result_batches")
     warehouse = Warehouse(spark)
     for streams in replay(
         (headers.select("subsession_id", "published_at"), "published_at"),
@@ -189,9 +189,9 @@ def stream_match_results_to_sessions(spark: SparkSession, data_dir: str) -> Data
     return deliveries
 
 
-def stream_driver_sittings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_driver_sittings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each driver's sittings after the history was streamed in as it was loaded."""
-    history, headers = read_inputs(spark, data_dir, "result_history", "session_headers")
+    history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     warehouse = Warehouse(spark)
     for (results,) in replay((history.select("subsession_id", "cust_id", "loaddate"), "loaddate")):
         sittings = follow_sittings(warehouse, results, headers)

@@ -2,20 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.functions.clock import HOUR, as_instant, floor_hour
 from gridledger.operators.joins import KeyFilter
+from gridledger.plans.ingest.fetching import FETCHES, SERVICE_INPUTS, fetch_sessions, load_fetched
 from gridledger.plans.ingest.loading import load_batch, load_file_stream, trial_warehouse
 from gridledger.plans.views import current_results, for_display
 from gridledger.plans.warehouse.reporting import publish_reporting_tables
 from gridledger.plans.warehouse.versions import current_table
-from gridledger.sources.inputs import read_input
+from gridledger.sources.inputs import Inputs, read_input, read_inputs
+from gridledger.sources.scratch import cached
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.replay import replay
 from gridledger.streaming.runner import drain
 
 
+def run_hourly_cycle(
+    warehouse: Warehouse, service: Inputs, now: str | datetime, hours: int = 1
+) -> DataFrame:
+    """Fetch the last whole ``hours``, load their results and republish; return the appended rows.
+
+    Looking back further than one hour picks up late listings and amendments, and doubles nothing.
+    """
+    end = floor_hour(as_instant(now))
+    headers, *details = read_inputs(warehouse.spark, service, *SERVICE_INPUTS)
+    fetch_sessions(warehouse, headers, *details, end - hours * HOUR, end)
+    appended = load_fetched(warehouse, FETCHES, now)
+    publish_reporting_tables(warehouse, headers)
+    return appended
+
+
 def load_hourly(warehouse: Warehouse, files: DataFrame, headers: DataFrame | None) -> DataFrame:
     """Load the pending files of a stream under their landing time; return the appended rows.
 
@@ -36,8 +56,10 @@ def follow_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     current = current_table(warehouse, "current_results")
 
     def load(batch: DataFrame, delivery: str) -> None:
-        sessions = KeyFilter(load_batch(warehouse, batch, delivery), ["subsession_id"])
-        current.upsert(current_results(sessions.apply(warehouse.result_history().read())))
+        with cached(batch):
+            load_batch(warehouse, batch, delivery)
+            sessions = KeyFilter(batch.where("subsession_id IS NOT NULL"), ["subsession_id"])
+            current.upsert(current_results(sessions.apply(warehouse.result_history().read())))
 
     drain(batches, warehouse.progress("follow_batches"), load)
     return current.read()

@@ -59,8 +59,11 @@ def maintain(
     table = warehouse.keyed_table(name, group)
 
     def update(changed: DataFrame, _delivery: str) -> None:
-        touched = KeyFilter(stored_partials.upsert(changed), group)
-        table.upsert(combine(stored_partials.read(touched)))
+        is_first = not stored_partials.exists()
+        parts = stored_partials.upsert(changed)
+        if not is_first:
+            parts = stored_partials.read(KeyFilter(parts, group))
+        table.upsert(combine(parts))
 
     drain(partials, warehouse.progress(name), update, "update")
     return table.read() if table.exists() else combine(stored_partials.read())

@@ -1,12 +1,15 @@
-"""One Spark session for all tests, and the folders of input tables that they run on."""
+"""One Spark application for all tests, and the folders of input tables that they run on."""
 
 import os
 from pathlib import Path
 
 import pytest
 
+from gridledger.operators.pairs import TILE_SETTING
+from gridledger.operators.skew import GROUP_LIMIT_SETTING
 from gridledger.session import build_session
 from gridledger.sources.warehouse import Warehouse
+from tests.rough_data import RoughData
 
 
 @pytest.fixture(scope="session")
@@ -24,11 +27,31 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def crowded_spark(spark):
+    """A session in which a group of more than three rows counts as too large for one task."""
+    session = spark.newSession()
+    session.conf.set(GROUP_LIMIT_SETTING, "3")
+    session.conf.set(TILE_SETTING, "3")
+    return session
+
+
+@pytest.fixture(params=["spark", "crowded_spark"])
+def either_spark(request):
+    """Runs a test once on the route for ordinary groups and once on that for crowded ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def rough_dir(tmp_path_factory):
+    return RoughData(seed=1).write(tmp_path_factory.mktemp("rough"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

@@ -70,9 +70,9 @@ def _agree(left, right):
     return left == right
 
 
-def assert_same_rows(actual, expected):
-    """A DataFrame has the columns and, in any order, the rows of an Arrow table."""
-    found = actual.toArrow()
+def assert_same_rows(*results):
+    """Two results, each a DataFrame or an Arrow table, have the same columns and the same rows."""
+    found, expected = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in results)
     assert found.column_names == expected.column_names
     assert found.num_rows == expected.num_rows
     sides = (sorted(table.to_pylist(), key=_sort_key) for table in (found, expected))
