@@ -25,6 +25,10 @@ class Folder:
         """The location with its scheme, as Spark reports the files that it reads."""
         return self._fs.makeQualified(self._root).toString()
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has a child of this name."""
+        return self._fs.exists(self._path(self.child(name)))
+
     def names(self) -> list[str]:
         """The sorted names of the direct children."""
         if not self._fs.exists(self._root):
@@ -47,8 +51,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._path(self.child(name))
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, self._path(self.child(name))):
             raise FileExistsError(f"another writer made {self.child(name)} first")
 
     def claim(self, prefix: str) -> str:

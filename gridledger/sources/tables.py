@@ -8,6 +8,7 @@ before the pointer has changed nothing. Each table has one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -28,12 +29,21 @@ MAX_CHANGE_FOLDERS = 24
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table at one moment, oldest first."""
+    """A table at one moment."""
 
     folders: list[str] = field(default_factory=list)
+    """The table's own folders of rows, oldest first."""
     schema: dict | None = None
+    key: list[str] = field(default_factory=list)
+    """The columns by which rows in later folders replace earlier ones, if they do."""
     base: str | None = None
+    """Data outside the table's folder that it started from."""
     delivery: str | None = None
+    """The micro-batch that was appended last."""
+
+
+def _pointer_name(number: int) -> str:
+    return f"{number:012d}"
 
 
 class Table:
@@ -47,7 +57,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._state()[0] > 0
+        return self._pointers.has(_pointer_name(1))
 
     def live(self) -> Version:
         """The version that readers see."""
@@ -60,7 +70,8 @@ class Table:
     def added_since(self, earlier: Version) -> DataFrame:
         """The rows that were appended after ``earlier`` was live."""
         live, known = self.live(), set(earlier.folders)
-        return self._rows(Version([name for name in live.folders if name not in known], live.schema))
+        added = [name for name in live.folders if name not in known]
+        return self._rows(Version(added, live.schema))
 
     def build(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> Version:
         """Write ``rows`` aside, unseen by readers.
@@ -70,7 +81,7 @@ class Table:
         """
         name = self._data.claim("rows")
         self._write(rows.orderBy(*sort_by) if sort_by else rows, self._data.child(name))
-        return Version([name], rows.schema.jsonValue())
+        return replace(self._initial, folders=[name], schema=rows.schema.jsonValue())
 
     def swap(self, built: Version, keep_previous: bool = False) -> None:
         """Make a built version the live one, and drop the old copy unless it is to be kept.
@@ -138,16 +149,27 @@ class Table:
 
     def _state(self) -> tuple[int, Version, Version | None]:
         """The newest pointer's number, its live version and its kept version."""
-        pointers = [name for name in self._pointers.names() if name.isdigit()]
-        if not pointers:
+        number = self._last_number()
+        if not number:
             return 0, self._initial, None
-        pointer = json.loads(self._pointers.read_text(pointers[-1]))
+        pointer = json.loads(self._pointers.read_text(_pointer_name(number)))
         previous = pointer["previous"] and Version(**pointer["previous"])
-        return int(pointers[-1]), Version(**pointer["live"]), previous
+        return number, Version(**pointer["live"]), previous
+
+    def _last_number(self) -> int:
+        """Pointers count from 1 without gaps, so years of them need not be listed."""
+
+        def is_free(number: int) -> bool:
+            return not self._pointers.has(_pointer_name(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def _commit(self, number: int, live: Version, previous: Version | None) -> None:
         pointer = {"live": asdict(live), "previous": previous and asdict(previous)}
-        self._pointers.create_text(f"{number:012d}", json.dumps(pointer))
+        self._pointers.create_text(_pointer_name(number), json.dumps(pointer))
 
 
 class JsonTable(Table):
@@ -203,6 +225,7 @@ class KeyedTable(Table):
     ):
         super().__init__(spark, location, schema)
         self.key = list(key)
+        self._initial = replace(self._initial, key=self.key)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace or add the keys of ``rows`` and return them as stored. Safe to repeat."""

@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridledger.schemas.results import RESULT_HISTORY
 from gridledger.sources.folders import Folder
+from gridledger.sources.inputs import INPUT_SCHEMAS, read_input
 from gridledger.sources.scratch import scratch_location
 from gridledger.sources.tables import History, JsonTable, KeyedTable, Table
 
+# The areas of a warehouse that SQL can read, and what their tables are called there.
+_VIEW_NAMES = {
+    "tables": "{}",
+    "keyed": "{}",
+    "history": "{}_history",
+    "quarantine": "quarantined_{}",
+    "archive": "archived_{}",
+}
+
 
 class Warehouse:
     """The folder layout of one warehouse. Without a ``root`` it is a trial run in scratch space."""
@@ -63,13 +73,28 @@ class Warehouse:
         """One kind of landed JSON records."""
         return JsonTable(self.spark, self.landing_folder(name), schema)
 
+    def inputs(self, data_dir: str) -> dict[str, DataFrame]:
+        """The inputs of a data folder, with this warehouse's own history and serving table."""
+        folder = Folder(self.spark, data_dir)
+        given = [name for name in INPUT_SCHEMAS if folder.has(f"{name}.parquet")]
+        own = {"result_history": self.result_history(), "serve_results": self.table("serve_results")}
+        return {name: read_input(self.spark, data_dir, name) for name in given} | {
+            name: table.read() for name, table in own.items() if table.exists()
+        }
+
     def register_views(self) -> list[str]:
-        """Make the live version of every published table a view for ``spark.sql``."""
-        found = Folder(self.spark, f"{self.root}/tables").names()
-        names = [name for name in found if self.table(name).exists()]
-        for name in names:
-            self.table(name).read().createOrReplaceTempView(name)
-        return names
+        """Make the live version of every table a view for ``spark.sql``, and return the names."""
+        views = []
+        for area, view_name in _VIEW_NAMES.items():
+            folder = Folder(self.spark, f"{self.root}/{area}")
+            for name in folder.names():
+                table = Table(self.spark, folder.child(name))
+                if key := table.live().key:
+                    table = KeyedTable(self.spark, folder.child(name), key)
+                if table.exists():
+                    views.append(view_name.format(name))
+                    table.read().createOrReplaceTempView(views[-1])
+        return views
 
     def _table(self, path: str) -> Table:
         if path not in self._tables:
