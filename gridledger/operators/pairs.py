@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +13,9 @@ from gridledger.sources.scratch import stage
 TILE_SETTING = "spark.gridledger.maxMembersPerTile"
 DEFAULT_TILE = 256
 
-# Values are binned in steps of this ratio, and a bin is summed up by this many power sums. Each
-# further term is at least 19 times smaller, so the last is below the precision of a double.
-_BIN_RATIO = 1.1
-_SERIES_TERMS = 13
-
 
-def _tile_size(rows: DataFrame) -> int:
+def tile_size(rows: DataFrame) -> int:
+    """The size above which a group counts as crowded."""
     return int(rows.sparkSession.conf.get(TILE_SETTING, str(DEFAULT_TILE)))
 
 
@@ -37,7 +31,7 @@ def tiled_pairs(members: DataFrame) -> DataFrame:
     This is for results that are themselves pairs. Rows need their group's ``size``: a large group
     is cut into tiles, and every two tiles meet under a join key of their own.
     """
-    tiles = f"ceil(size / {_tile_size(members)})"
+    tiles = f"ceil(size / {tile_size(members)})"
     own, every = f"pmod(xxhash64(member), {tiles})", f"explode(sequence(0, {tiles} - 1))"
     first = members.selectExpr("group", "struct(*) AS a", f"{own} AS tile_a", f"{every} AS tile_b")
     second = members.selectExpr("group", "struct(*) AS b", f"{every} AS tile_a", f"{own} AS tile_b")
@@ -68,7 +62,7 @@ def repeated_meetings(members: DataFrame) -> DataFrame:
     pair = ["member_a", "member_b"]
 
     members = stage(with_group_size(stage(members)))
-    crowded = members.where(f"size > {_tile_size(members)}")
+    crowded = members.where(f"size > {tile_size(members)}")
     if crowded.isEmpty():
         # Pairing multiplies rows, so they are shared among all tasks before it.
         met = tiled_pairs(members.repartition(shuffle_tasks(members), "member"))
@@ -116,48 +110,3 @@ def count_companions(members: DataFrame) -> DataFrame:
         elsewhere.selectExpr("member", "1L")
     )
     return counts.groupBy("member").agg(F.sum("companions").alias("companions"))
-
-
-def _direct_reciprocal_sums(members: DataFrame) -> DataFrame:
-    everyone = F.expr("collect_list(value) OVER (PARTITION BY group)")
-    total = F.expr("aggregate(everyone, 0D, (sum, other) -> sum + 1 / (value + other))")
-    return members.withColumn("everyone", everyone).withColumn("total", total).drop("everyone")
-
-
-def _series_reciprocal_sums(members: DataFrame) -> DataFrame:
-    """Around a bin's centre c, the sum of 1/(v+t) is that of (c-t)^k / (v+c)^(k+1) over all k."""
-    step = math.log(_BIN_RATIO)
-    powers = ", ".join(f"sum(pow(centre - value, {k}))" for k in reversed(range(_SERIES_TERMS)))
-    bins = (
-        members.withColumn("centre", F.expr(f"exp(rint(ln(value) / {step}D) * {step}D)"))
-        .groupBy("group", "centre")
-        .agg(F.expr(f"array({powers}) AS power_sums"))
-        .groupBy("group")
-        .agg(F.collect_list(F.struct("centre", "power_sums")).alias("bins"))
-    )
-    of_bin = "aggregate(bin.power_sums, 0D, (inner, term) -> (inner + term) / (value + bin.centre))"
-    total = F.expr(f"aggregate(bins, 0D, (sum, bin) -> sum + {of_bin})")
-    return join_null_safe(members, bins, ["group"]).withColumn("total", total).drop("bins")
-
-
-class ReciprocalSums:
-    """For each member of each group, the sum of 1 / (own value + their value) over all others.
-
-    A small group is summed directly. A crowded one is reduced to a few power sums per bin of
-    similar values, which gives the same totals to double precision with work that grows only
-    linearly. Neither way makes a row per pair.
-    """
-
-    def __init__(self, members: DataFrame):
-        """``members`` are stored rows of ``group``, ``member`` and the group's ``size``."""
-        is_crowded = F.col("size") > _tile_size(members)
-        self._small = members.where(~is_crowded)
-        self._crowded = None if members.where(is_crowded).isEmpty() else members.where(is_crowded)
-
-    def of(self, values: DataFrame) -> DataFrame:
-        """The members with their ``total`` and their row of ``values``, which has their ``value``."""
-        totals = _direct_reciprocal_sums(self._small.join(values, "member"))
-        if self._crowded is not None:
-            crowded = self._crowded.join(values, "member")
-            totals = totals.unionByName(_series_reciprocal_sums(crowded))
-        return totals.withColumn("total", F.expr("total - 1 / (2 * value)"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridledger.operators.joins import join_null_safe
 from gridledger.operators.ordered import group_total, in_order, running_sum
-from gridledger.operators.pairs import ReciprocalSums
+from gridledger.operators.reciprocals import ReciprocalSums
 from gridledger.plans.views import read_races
 from gridledger.sources.inputs import Inputs
 from gridledger.sources.scratch import stage

@@ -9,7 +9,7 @@ from gridledger.operators.pairs import TILE_SETTING
 from gridledger.operators.skew import GROUP_LIMIT_SETTING
 from gridledger.session import build_session
 from gridledger.sources.warehouse import Warehouse
-from tests.rough_data import RoughData
+from tests.rough_data import RoughData, write_empty_inputs
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,7 @@ def crowded_spark(spark):
     session = spark.newSession()
     session.conf.set(GROUP_LIMIT_SETTING, "3")
     session.conf.set(TILE_SETTING, "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
@@ -52,6 +53,11 @@ def rough_dir(tmp_path_factory):
     return RoughData(seed=1).write(tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_empty_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")

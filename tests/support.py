@@ -1,13 +1,16 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gridledger.sources.inputs import INPUT_SCHEMAS
@@ -18,6 +21,25 @@ def at(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def race_row(session, driver, **values):
+    """A history row of a driver's result in a main race."""
+    key = {"subsession_id": session, "simsession_number": 0, "simsession_type": 6}
+    return key | {"cust_id": driver, "loaddate": at("2024-01-01")} | values
+
+
+def header_row(session, start, **values):
+    """The header of a race that lasts half an hour and is listed as it ends."""
+    end = start + timedelta(minutes=30)
+    times = {"start_time": start, "end_time": end, "published_at": end}
+    return {"subsession_id": session, "event_type": 5, "license_category_id": 1} | times | values
+
+
+def result_document(session, *entries):
+    """A session's result document, with the entries of its main race."""
+    race = {"simsession_number": 0, "simsession_type": 6, "results": list(entries)}
+    return {"subsession_id": session, "session_results": [race]}
+
+
 def arrow_table(name, rows):
     """Rows of the named input as an Arrow table; columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[name]))
@@ -40,10 +62,21 @@ def records(rows):
     return rows.toArrow().to_pylist()
 
 
+def sort_rows(rows):
+    """Tuples in order, nulls first."""
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def tuples(rows, *columns):
-    """Some or all columns of a DataFrame as sorted tuples, nulls first."""
-    found = [tuple(row.values()) for row in records(rows.select(*columns or ["*"]))]
-    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+    """Some or all columns of a DataFrame as sorted tuples."""
+    return sort_rows(tuple(row.values()) for row in records(rows.select(*columns or ["*"])))
+
+
+def plan_of(rows):
+    """The physical plan of a DataFrame as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def run_sql(data_dir, sql):
@@ -95,3 +128,18 @@ def settings(spark, changed):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(owner, name, call=1):
+    """Expect the block to be stopped by a made-up outage at a given call of ``owner.name``."""
+    original, calls = getattr(owner, name), count(1)
+
+    def unreliable(*arguments, **options):
+        if next(calls) == call:
+            raise OSError("made-up outage")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
+        patch.setattr(owner, name, unreliable)
+        yield

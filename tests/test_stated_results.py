@@ -11,7 +11,6 @@ from importlib.util import find_spec
 import pytest
 
 from gridledger.queries import all_queries
-from tests.rough_data import write_empty_inputs
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
@@ -35,13 +34,13 @@ CASES += [(name, "crowded") for name in WITH_A_ROUTE_FOR_HOT_KEYS]
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, crowded_spark, data_root, rough_dir, tmp_path_factory):
+def outcomes(request, spark, crowded_spark, data_root, rough_dir, empty_dir):
     """The selected cases, run a few at a time because each one keeps few cores busy."""
     setups = {
         "sample": (spark, str(data_root / "sf0.01")),
         "rough": (spark, rough_dir),
         "crowded": (crowded_spark, rough_dir),
-        "empty": (spark, write_empty_inputs(tmp_path_factory.mktemp("empty"))),
+        "empty": (spark, empty_dir),
     }
 
     def run(name, kind):
