@@ -1,4 +1,4 @@
-"""The command line: one command for each of the ``Jobs``, and one under ``query`` for each query."""
+"""The command line: a command for each of the ``Jobs``, and one under ``query`` for each query."""
 
 from __future__ import annotations
 

@@ -38,7 +38,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """``node`` and ``component``, its least node, for all linked nodes but the least ones."""
-    ordered = links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
+    ordered = links.select(F.greatest(first, second), F.least(first, second)).toDF("high", "low")
     edges = stage(ordered.where("high <> low").distinct())
     while True:
         nodes = stage(_neighbourhoods(edges))

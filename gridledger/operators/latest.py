@@ -60,7 +60,7 @@ def pivot_max(
     columns: Mapping[Any, str],
     default: Any,
 ) -> DataFrame:
-    """One row per key, with the greatest ``value`` of each category in ``columns``, or a default."""
+    """One row per key with the greatest ``value`` of each category in ``columns``, or a default."""
     cells = [
         F.coalesce(F.max(F.when(F.col(category) == code, F.col(value))), F.lit(default)).alias(name)
         for code, name in columns.items()

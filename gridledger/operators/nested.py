@@ -32,7 +32,8 @@ def extract(rows: DataFrame, member: str, link: Sequence[str]) -> DataFrame:
 
 def first_per_key(rows: DataFrame, column: str, key: str) -> DataFrame:
     """Cut a list of structs down to the first element for each non-null ``key`` field."""
-    tagged = f"transform({quoted(column)}, (item, at) -> struct(item.{quoted(key)} AS key, at, item))"
+    tag = f"struct(item.{quoted(key)} AS key, at, item)"
+    tagged = f"transform({quoted(column)}, (item, at) -> {tag})"
     is_first = "tag.key IS NOT NULL AND NOT tag.key <=> get(_sorted, at - 1).key"
     return (
         rows.withColumn("_sorted", F.expr(f"sort_array({tagged})"))

@@ -70,7 +70,8 @@ def repeated_meetings(members: DataFrame) -> DataFrame:
         return met.groupBy(pair).agg(*totals).where("meetings >= 2")
 
     largest = crowded.groupBy("member").agg(F.max(F.struct("size", "group")).alias("left_out"))
-    rest = join_null_safe(members, largest, ["member"], "left").where("NOT group <=> left_out.group")
+    marked = join_null_safe(members, largest, ["member"], "left")
+    rest = marked.where("NOT group <=> left_out.group")
     # If the two left out different groups, they can share only the smaller of those.
     unchecked = "least(a.left_out, b.left_out).group AS group"
     found = stage(
@@ -83,12 +84,13 @@ def repeated_meetings(members: DataFrame) -> DataFrame:
     for side in "ab":
         places = crowded.selectExpr("group", f"member AS member_{side}", f"place AS place_{side}")
         looked_up = looked_up.join(places, ["group", f"member_{side}"])
-    met = found.drop("group").union(looked_up.selectExpr(*pair, *record("group", "place_a", "place_b")))
+    looked_up = looked_up.selectExpr(*pair, *record("group", "place_a", "place_b"))
+    met = found.drop("group").union(looked_up)
     return met.groupBy(pair).agg(*totals).where("meetings >= 2")
 
 
 def count_companions(members: DataFrame) -> DataFrame:
-    """For each ``member``, the number of distinct ``companions`` who share some ``group`` with them.
+    """For each ``member``, the number of distinct ``companions`` who share a ``group`` with them.
 
     Those in a member's largest group are counted by its size. Only the member's other groups are
     listed, and looked up in the largest, so one giant group makes no pairs.

@@ -73,7 +73,7 @@ class ReciprocalSums:
         self._crowded = None if members.where(is_crowded).isEmpty() else members.where(is_crowded)
 
     def of(self, values: DataFrame) -> DataFrame:
-        """The members joined to ``values``, which hold a positive ``value``, with their ``total``."""
+        """The members with their row of ``values``, whose ``value`` is positive, and ``total``."""
         totals = _direct_sums(self._small.join(values, "member"))
         if self._crowded is not None:
             totals = totals.unionByName(_series_sums(self._crowded.join(values, "member")))

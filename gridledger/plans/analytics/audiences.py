@@ -52,7 +52,9 @@ def segments(races: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
     return model.transform(points).selectExpr(*drivers.columns, "bigint(prediction) AS segment")
 
 
-def series_recommendations(attendance: DataFrame, cutoff: str | datetime, count: int = 5) -> DataFrame:
+def series_recommendations(
+    attendance: DataFrame, cutoff: str | datetime, count: int = 5
+) -> DataFrame:
     """For each driver active before the cutoff, the best series that they had not entered by then.
 
     A driver's home series is the one that they entered most. A series scores one for each driver
@@ -72,9 +74,8 @@ def series_recommendations(attendance: DataFrame, cutoff: str | datetime, count:
             F.expr("min_by(series_id, (-sessions, series_id)) AS home"), F.count("*").alias("known")
         )
     )
-    popularity = stage(
-        entered.groupBy("series_id").agg((POPULARITY_WEIGHT * F.count("*") / everyone).alias("score"))
-    )
+    weighted_share = POPULARITY_WEIGHT * F.count("*") / everyone
+    popularity = stage(entered.groupBy("series_id").agg(weighted_share.alias("score")))
     by_home = (
         entered.join(drivers, "cust_id")
         .groupBy("home", "series_id")
@@ -86,7 +87,9 @@ def series_recommendations(attendance: DataFrame, cutoff: str | datetime, count:
     scores = by_home.unionByName(popularity, allowMissingColumns=True)
     rankings = stage(with_row_numbers(scores, ["home"], best_first, "rank"))
     wanted = drivers.selectExpr(
-        "cust_id", "explode(array(home, NULL)) AS home", f"explode(sequence(1, known + {count})) AS rank"
+        "cust_id",
+        "explode(array(home, NULL)) AS home",
+        f"explode(sequence(1, known + {count})) AS rank",
     )
     candidates = (
         join_null_safe(wanted, rankings, ["home", "rank"])

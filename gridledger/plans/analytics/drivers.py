@@ -1,4 +1,4 @@
-"""Who the drivers are, what they have achieved, how long they stay and whom they race with."""
+"""Who the drivers are, what they have achieved and how long they stay."""
 
 from __future__ import annotations
 
@@ -7,13 +7,9 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.clock import utc_month
 from gridledger.functions.racing import has_retired, is_person, is_rated
-from gridledger.operators.components import connected_components
-from gridledger.operators.joins import join_null_safe
 from gridledger.operators.latest import last_value
 from gridledger.operators.ordered import in_order, running_sum
-from gridledger.operators.pairs import count_companions
 from gridledger.operators.sequences import collapse_runs
-from gridledger.plans.ingest.documents import document_with, entries_of, read_documents
 from gridledger.plans.views import (
     CAREER,
     RACE_ORDER,
@@ -22,16 +18,8 @@ from gridledger.plans.views import (
     read_races,
     with_headers,
 )
-from gridledger.schemas.results import (
-    DRIVER_ATTRIBUTES,
-    RATING_COLUMNS,
-    STARTING_RATING,
-    TEAM_CUST_ID,
-)
-from gridledger.schemas.types import BIGINT, list_of, record
-from gridledger.session import side_by_side
-from gridledger.sources.inputs import Inputs, read_input, read_inputs
-from gridledger.sources.scratch import stage
+from gridledger.schemas.results import DRIVER_ATTRIBUTES, RATING_COLUMNS, STARTING_RATING
+from gridledger.sources.inputs import Inputs, read_inputs
 
 
 def profiles(history: DataFrame, headers: DataFrame) -> DataFrame:
@@ -54,9 +42,8 @@ def profiles(history: DataFrame, headers: DataFrame) -> DataFrame:
     )
     # Counted apart, as a distinct count would drag all the values above through one more shuffle.
     sessions = history.groupBy("cust_id").agg(F.count_distinct("subsession_id").alias("sessions"))
-    return latest.join(sessions, "cust_id").select(
-        "cust_id", *DRIVER_ATTRIBUTES, *RATING_COLUMNS.values(), "sessions", "first_seen", "last_seen"
-    )
+    seen = ("first_seen", "last_seen")
+    return latest.join(sessions, "cust_id").select(*latest.drop(*seen).columns, "sessions", *seen)
 
 
 def career_stats(races: DataFrame) -> DataFrame:
@@ -120,52 +107,20 @@ def regional_totals(races: DataFrame) -> DataFrame:
     )
     # A rollup of no rows has no overall row either, so a row that counts for nothing is added.
     nobody = races.sparkSession.sql("SELECT 0L AS starts, 0L AS wins")
+    grain = "CASE grouping_id() WHEN 0 THEN 'club' WHEN 1 THEN 'country' ELSE 'all' END AS grain"
     totals = (
         per_driver.unionByName(nobody, allowMissingColumns=True)
         .rollup("country_code", "club_name")
         .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'club' WHEN 1 THEN 'country' ELSE 'all' END grain"),
+            F.expr(grain),
             F.count_distinct("cust_id").alias("drivers"),
             F.sum("starts").alias("starts"),
             F.sum("wins").alias("wins"),
             F.expr("try_divide(sum(incidents), sum(reported)) AS incidents_per_start"),
         )
+        .where("starts > 0 OR grain = 'all'")
     )
-    return totals.where("starts > 0 OR grain = 'all'").select("grain", *totals.drop("grain").columns)
-
-
-def team_crews(files: DataFrame) -> DataFrame:
-    """Each distinct set of drivers who shared a team car: a row per ``group`` and ``member``."""
-    team = record(driver_results=list_of(record(cust_id=BIGINT)))
-    documents = read_documents(files, document_with(team, record()))
-    drivers = f"array_distinct(filter(driver_results.cust_id, id -> id <> {TEAM_CUST_ID}))"
-    return (
-        entries_of(documents)
-        .selectExpr(f"sort_array({drivers}) AS crew")
-        .selectExpr("unhex(sha2(to_json(crew), 256)) AS group", "crew")
-        .selectExpr("group", "explode(crew) AS member")
-        .distinct()
-    )
-
-
-def crew_networks(crews: DataFrame) -> DataFrame:
-    """Each crew member's network of direct and indirect teammates, and their direct ones."""
-    crews = stage(crews)
-    # Linking every member to one of the crew connects it just as well as linking all pairs.
-    anchors = crews.groupBy("group").agg(F.min("member").alias("anchor"))
-    links = join_null_safe(crews, anchors, ["group"])
-    components, companions = side_by_side(
-        crews.sparkSession,
-        lambda: connected_components(links, "member", "anchor"),
-        lambda: stage(count_companions(crews)),
-    )
-    others = components.groupBy(F.col("component").alias("network_id")).count()
-    drivers = companions.join(components, F.expr("member = node"), "left").selectExpr(
-        "member AS cust_id", "coalesce(component, member) AS network_id", "companions"
-    )
-    return join_null_safe(drivers, others, ["network_id"], "left").selectExpr(
-        "cust_id", "network_id", "coalesce(count, 0) + 1 AS network_size", "companions AS teammates"
-    )
+    return totals.select("grain", *totals.drop("grain").columns)
 
 
 def driver_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -193,8 +148,3 @@ def club_country_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Racing totals for each club within its country, each country and the world."""
     columns = ("country_code", "club_name", "finish_position", "incidents")
     return regional_totals(read_races(spark, inputs, *columns))
-
-
-def teammate_networks(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The networks of drivers linked by having shared a team car."""
-    return crew_networks(team_crews(read_input(spark, inputs, "result_files")))

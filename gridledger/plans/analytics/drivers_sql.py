@@ -1,16 +1,6 @@
 """What the queries of ``drivers`` return, in DuckDB SQL."""
 
-from gridledger.plans.ingest.documents_sql import DOCUMENTS, entries_of
-from gridledger.plans.views_sql import (
-    ATTENDANCE,
-    CURRENT,
-    HEADERS,
-    RACE_RESULTS,
-    RACES,
-    elements,
-    field,
-    utc_month,
-)
+from gridledger.plans.views_sql import ATTENDANCE, CURRENT, HEADERS, RACE_RESULTS, RACES, utc_month
 from gridledger.schemas.results import DRIVER_ATTRIBUTES, RATING_COLUMNS
 
 _IN_ORDER = """ORDER BY end_time NULLS FIRST, subsession_id, simsession_number NULLS FIRST,
@@ -83,19 +73,3 @@ SELECT CASE grouping(country_code, club_name) WHEN 0 THEN 'club' WHEN 1 THEN 'co
     country_code, club_name, count(DISTINCT cust_id) AS drivers, count(*) AS starts,
     count(*) FILTER (finish_position = 0) AS wins, avg(incidents) AS incidents_per_start
 FROM {RACE_RESULTS} GROUP BY ROLLUP (country_code, club_name)"""
-
-TEAMMATE_NETWORKS = f"""
-WITH RECURSIVE members AS MATERIALIZED (
-    SELECT file_id, doc_index, simsession_index, entry_index, {field("member", "cust_id")} AS id
-    FROM (SELECT *, {elements("entry", "driver_results", "member")} FROM {entries_of(DOCUMENTS)})
-    WHERE id <> 0),
-links AS MATERIALIZED (
-    SELECT DISTINCT a.id AS cust_id, b.id AS mate
-    FROM members a JOIN members b USING (file_id, doc_index, simsession_index, entry_index)),
-reach AS (
-    FROM links
-    UNION
-    SELECT reach.cust_id, links.mate FROM reach JOIN links ON links.cust_id = reach.mate)
-SELECT cust_id, network_id, count(*) OVER (PARTITION BY network_id) AS network_size, teammates
-FROM (SELECT cust_id, min(mate) AS network_id FROM reach GROUP BY ALL)
-JOIN (SELECT cust_id, count(*) - 1 AS teammates FROM links GROUP BY ALL) USING (cust_id)"""

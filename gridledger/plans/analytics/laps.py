@@ -5,7 +5,7 @@ A session's laps all come from one row of the charts, which bounds every window
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridledger.operators.joins import join_null_safe
@@ -25,12 +25,15 @@ _CLEAN_TIME = """CASE
     THEN lap_time END"""
 
 
+def _by_lap() -> WindowSpec:
+    return Window.partitionBy(*CAR).orderBy("lap_number")
+
+
 def race_summaries(laps: DataFrame) -> DataFrame:
-    """Each car's clean pace and consistency, its places gained and lost, and its laps in the lead."""
-    in_sequence = Window.partitionBy(*CAR).orderBy("lap_number")
+    """Each car's clean pace and consistency, its places gained and lost, and its laps led."""
     gain = "if(before.lap_number = lap_number - 1, before.lap_position - lap_position, NULL)"
     return (
-        laps.withColumn("before", F.lag(F.struct("lap_number", "lap_position")).over(in_sequence))
+        laps.withColumn("before", F.lag(F.struct("lap_number", "lap_position")).over(_by_lap()))
         .withColumns({"gain": F.expr(gain), "clean_time": F.expr(_CLEAN_TIME)})
         .groupBy(*CAR)
         .agg(
@@ -46,7 +49,7 @@ def race_summaries(laps: DataFrame) -> DataFrame:
 
 def stints(laps: DataFrame) -> DataFrame:
     """Each car's race cut after every pit lap, with each stint's pace and loss of time per lap."""
-    earlier = Window.partitionBy(*CAR).orderBy("lap_number").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _by_lap().rowsBetween(Window.unboundedPreceding, -1)
     slowing = "max_by(clean_time, clean_lap) - min_by(clean_time, clean_lap)"
     return (
         laps.where("lap_number >= 1")
@@ -96,8 +99,9 @@ def lap_disagreements(races: DataFrame, laps: DataFrame) -> DataFrame:
         .where("has_both")
     )
     problems = compared.where("problem IS NOT NULL")
+    evidence = ("result_laps", "chart_laps", "result_best", "chart_best")
     return join_null_safe(problems, comparable, ["subsession_id"], "left_semi").select(
-        "subsession_id", "cust_id", "problem", "result_laps", "chart_laps", "result_best", "chart_best"
+        "subsession_id", "cust_id", "problem", *evidence
     )
 
 
@@ -106,7 +110,8 @@ def place_events(logs: DataFrame, laps: DataFrame) -> DataFrame:
     events = logs.where(F.col("simsession_number") == MAIN_SIMSESSION_NUMBER).select(
         "subsession_id", "event_seq", "event_code", "group_id", "session_time"
     )
-    lap_ends = laps.where("lap_number >= 1").select(*CAR, "session_time", "lap_number", "lap_position")
+    driven = laps.where("lap_number >= 1")
+    lap_ends = driven.select(*CAR, "session_time", "lap_number", "lap_position")
     return as_of_join(events.distinct(), lap_ends, CAR, "session_time", forward=True)
 
 

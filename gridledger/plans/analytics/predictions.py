@@ -73,7 +73,8 @@ def retirement_odds(races: DataFrame, cutoff: str | datetime) -> DataFrame:
     starts = stage(_with_past_sums(starts, past).withColumn("record", record))
     is_past = F.col("start_time") < F.lit(as_instant(cutoff))
     odds = fit_probability(starts.where(is_past), "retired", ["skill", "care", "grid", "record"])
-    return starts.where(~is_past).select("subsession_id", "cust_id", "retired", odds.alias("probability"))
+    to_come = starts.where(~is_past)
+    return to_come.select("subsession_id", "cust_id", "retired", odds.alias("probability"))
 
 
 def expected_finishes(races: DataFrame, cutoff: str | datetime) -> DataFrame:
@@ -109,12 +110,13 @@ def expected_finishes(races: DataFrame, cutoff: str | datetime) -> DataFrame:
         "behind_middle", F.expr("least(finish_position, field_size - 1) - middle")
     )
     expected = F.col("middle") + fit_expectation(training, "behind_middle", measures)
+    within_field = F.least(F.greatest(expected, F.lit(0)), F.col("field_size") - 1)
     return compared.where(~is_past).select(
         "subsession_id",
         "cust_id",
         "finish_position",
         "field_size",
-        F.least(F.greatest(expected, F.lit(0)), F.col("field_size") - 1).alias("predicted_position"),
+        within_field.alias("predicted_position"),
     )
 
 
@@ -125,7 +127,8 @@ def lapse_odds(attendance: DataFrame, cutoff: str | datetime, days: int = LAPSE_
     by the real one.
     """
     day = whole_units_between(F.lit(as_instant(cutoff)), "start_time", DAY).alias("day")
-    daily = attendance.groupBy("cust_id", day).agg(F.count_distinct("subsession_id").alias("sessions"))
+    sessions = F.count_distinct("subsession_id").alias("sessions")
+    daily = attendance.groupBy("cust_id", day).agg(sessions)
     features = {
         "idle": "ln(min(age) FILTER (WHERE age > 0))",
         "idle_days": "min(age) FILTER (WHERE age > 0)",
@@ -156,7 +159,9 @@ def predict_retirement(spark: SparkSession, inputs: Inputs, cutoff: str = MID_20
     return retirement_odds(races, cutoff)
 
 
-def predict_finish_position(spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024) -> DataFrame:
+def predict_finish_position(
+    spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024
+) -> DataFrame:
     """Where each driver was expected to finish in each race from the cutoff on."""
     races = read_races(spark, inputs, "finish_position", "num_drivers", *_KNOWN_AT_START)
     return expected_finishes(races, cutoff)

@@ -15,7 +15,9 @@ totals AS (
     SELECT season_id, cust_id, len(scores) AS weeks_raced,
         greatest(least(weeks_raced, allowed), 0) AS weeks_counted,
         coalesce(list_sum(scores[1:weeks_counted]), 0)::BIGINT AS points
-    FROM (SELECT season_id, cust_id, list(score ORDER BY score DESC) AS scores FROM weeks GROUP BY ALL)
+    FROM (
+        SELECT season_id, cust_id, list(score ORDER BY score DESC) AS scores
+        FROM weeks GROUP BY ALL)
     LEFT JOIN rules USING (season_id))
 SELECT *, rank() OVER (PARTITION BY season_id ORDER BY points DESC) AS standing FROM totals"""
 

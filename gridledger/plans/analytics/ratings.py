@@ -6,21 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import utc_month
-from gridledger.functions.racing import is_main_race, is_person, is_rated, rating_band
+from gridledger.functions.racing import is_rated, rating_band
 from gridledger.operators.joins import with_prior_period
 from gridledger.operators.latest import last_value
-from gridledger.operators.ordered import (
-    in_order,
-    position,
-    previous,
-    running_max,
-    running_sum,
-    trailing,
-)
+from gridledger.operators.ordered import in_order, position, previous, running_max, trailing
 from gridledger.operators.ranking import leaderboard, top_per_group
-from gridledger.plans.views import CAREER, RACE_ORDER, race_results, read_races, with_headers
+from gridledger.plans.views import CAREER, RACE_ORDER, read_races
 from gridledger.schemas.sessions import CATEGORY_SEASON
-from gridledger.sources.inputs import Inputs, read_inputs
+from gridledger.sources.inputs import Inputs
 from gridledger.sources.scratch import stage
 
 
@@ -97,18 +90,21 @@ def best_gains(races: DataFrame, places: int = 10) -> DataFrame:
     return best.select(*CATEGORY_SEASON, "place", "cust_id", "races", "gain")
 
 
-def _career_races(races: DataFrame) -> DataFrame:
+def career_races(races: DataFrame) -> DataFrame:
+    """The races that move a rating: those that are rated and have a category."""
     return races.where(is_rated()).where("license_category_id IS NOT NULL")
 
 
 def rating_timeline(races: DataFrame) -> DataFrame:
     """Each rated race of each career with the peak so far, recent form and any break before it."""
-    timeline = in_order(_career_races(races), CAREER, RACE_ORDER).add(
+    timeline = in_order(career_races(races), CAREER, RACE_ORDER).add(
         race_no=position(),
         peak_rating=running_max("newi_rating"),
         recent=trailing("newi_rating", 10),
         carried=previous("newi_rating"),
     )
+    form = F.expr("aggregate(recent, 0D, (sum, rating) -> sum + rating) / size(recent)")
+    unexplained = F.when(is_rated("oldi_rating"), F.expr("oldi_rating - carried"))
     return timeline.rows().select(
         *CAREER,
         "race_no",
@@ -116,15 +112,15 @@ def rating_timeline(races: DataFrame) -> DataFrame:
         "start_time",
         "newi_rating",
         "peak_rating",
-        F.expr("aggregate(recent, 0D, (sum, rating) -> sum + rating) / size(recent) AS avg_last_10"),
-        F.when(is_rated("oldi_rating"), F.expr("oldi_rating - carried")).alias("unexplained_change"),
+        form.alias("avg_last_10"),
+        unexplained.alias("unexplained_change"),
     )
 
 
 def monthly_ratings(races: DataFrame) -> DataFrame:
     """Each career's rating at the end of every month in which anybody raced, from its first on."""
     raced = stage(
-        _career_races(races)
+        career_races(races)
         .groupBy(*CAREER, utc_month("start_time").alias("raced_in"))
         .agg(
             last_value("newi_rating", RACE_ORDER).alias("rating"),
@@ -135,10 +131,9 @@ def monthly_ratings(races: DataFrame) -> DataFrame:
     # The calendar and each career's window hold at most one entry per month.
     calendar = raced.agg(F.collect_set(F.unix_date("raced_in"))).first()[0]
     covered = "day >= unix_date(raced_in) AND coalesce(day < unix_date(next_raced_in), true)"
+    career = Window.partitionBy(*CAREER).orderBy("raced_in")
     return (
-        raced.withColumn(
-            "next_raced_in", F.lead("raced_in").over(Window.partitionBy(*CAREER).orderBy("raced_in"))
-        )
+        raced.withColumn("next_raced_in", F.lead("raced_in").over(career))
         .withColumn("calendar", F.lit(calendar).cast("array<int>"))
         .withColumn("day", F.expr(f"explode(filter(calendar, day -> {covered}))"))
         .selectExpr(
@@ -151,63 +146,6 @@ def monthly_ratings(races: DataFrame) -> DataFrame:
     )
 
 
-def replayed_ratings(history: DataFrame, headers: DataFrame) -> DataFrame:
-    """Carry amended and backfilled races forward through the rest of each career.
-
-    The service amends a race, or delivers it late, without touching the races that followed. Each
-    race's own change of rating is taken as it now stands, and a race's starting rating is put right
-    when it provably came from a stale view of the race before (``cause``):
-
-    * ``amended``: it is a rating that an older version of that race ended with;
-    * ``backfilled``: it is the rating that that race began with, and that race was loaded later.
-
-    Any other break in the chain means a race that the history lacks, and is left as it is. The
-    repairs add up to the ``correction`` of every later rating.
-    """
-    versions = history.where(is_main_race()).where(is_person())
-    loads = versions.groupBy("subsession_id", "cust_id").agg(F.min("loaddate").alias("first_load"))
-    current = race_results(history, "oldi_rating", "newi_rating").where(is_rated("oldi_rating"))
-    races = _career_races(with_headers(current, headers, "license_category_id", "start_time"))
-    before = F.struct("subsession_id", "oldi_rating", "newi_rating", "first_load")
-    chained = (
-        in_order(races.join(loads, ["subsession_id", "cust_id"]), CAREER, RACE_ORDER)
-        .add(before=previous(before))
-        .rows()
-        .withColumn("race_before", F.col("before.subsession_id"))
-    )
-    ever_held = versions.selectExpr(
-        "cust_id", "subsession_id AS race_before", "newi_rating AS oldi_rating", "true AS was_held"
-    )
-    cause = """CASE
-        WHEN oldi_rating = before.newi_rating THEN NULL
-        WHEN was_held THEN 'amended'
-        WHEN oldi_rating = before.oldi_rating AND before.first_load > first_load THEN 'backfilled'
-        END"""
-    repairs = (
-        chained.join(ever_held.distinct(), ["cust_id", "race_before", "oldi_rating"], "left")
-        .withColumn("cause", F.expr(cause))
-        .withColumn("repair", F.expr("nvl2(cause, before.newi_rating - oldi_rating, 0)"))
-        .select(*CAREER, *RACE_ORDER, "oldi_rating", "newi_rating", "cause", "repair")
-    )
-    return (
-        in_order(repairs, CAREER, RACE_ORDER)
-        .add(race_no=position(), correction=running_sum("repair"))
-        .rows()
-        .selectExpr(
-            *CAREER,
-            "race_no",
-            "subsession_id",
-            "start_time",
-            "oldi_rating",
-            "newi_rating",
-            "cause",
-            "correction",
-            "oldi_rating + correction AS replayed_oldi_rating",
-            "newi_rating + correction AS replayed_newi_rating",
-        )
-    )
-
-
 def season_leaderboard(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every rated driver exactly once per category and season, ranked."""
     return rank_seasons(read_season_ratings(spark, inputs))
@@ -238,8 +176,3 @@ def month_end_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each driver's rating per category and month, carried through months without races."""
     columns = ("newi_rating", "license_category_id", "start_time")
     return monthly_ratings(read_races(spark, inputs, *columns))
-
-
-def replay_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every rating as it would be had amendments and backfills been carried forward."""
-    return replayed_ratings(*read_inputs(spark, inputs, "result_history", "session_headers"))

@@ -1,25 +1,18 @@
-"""The racing calendar and the catalogs over time, and how the races relate to them."""
+"""The racing calendar over time, and how the races relate to it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import iso_instant
 from gridledger.functions.racing import has_retired, is_race_event
-from gridledger.operators.joins import join_valid_at
-from gridledger.operators.latest import latest_by_key
 from gridledger.operators.nested import first_per_key
 from gridledger.operators.ordered import in_order, previous
-from gridledger.operators.sequences import collapse_runs
 from gridledger.plans.ingest.seasons import current_weeks, read_seasons, weeks_with
 from gridledger.plans.views import distinct_headers, read_races
 from gridledger.schemas.types import BIGINT, STRING, list_of, record
-from gridledger.session import side_by_side
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
-from gridledger.sources.scratch import stage
 
 WEEK_KEY = ["season_id", "race_week_num"]
 
@@ -115,36 +108,20 @@ def incidents_by_outlook(races: DataFrame, season_docs: DataFrame) -> DataFrame:
     )
 
 
-def value_periods(fetches: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """The periods in which a catalog showed the same ``values`` for an id.
-
-    Of conflicting rows in one fetch the greatest counts. Unlike the catalog's history, this also
-    records a return to earlier values.
-    """
-    states = latest_by_key(fetches.select(key, "fetched_at", *values), [key, "fetched_at"], values)
-    runs = collapse_runs(states, [key], ["fetched_at"], values)
-    return runs.select(key, "valid_from", "valid_to", *values, F.col("run_length").alias("fetches"))
-
-
-def with_catalogs(races: DataFrame, cars: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Race results with the car and the track as last fetched before the start."""
-    car, track = ("hp", "car_weight"), ("track_name", "corners_per_lap")
-    car_periods, track_periods = side_by_side(
-        races.sparkSession,
-        lambda: stage(value_periods(cars, "car_id", car).drop("fetches")),
-        lambda: stage(value_periods(tracks, "track_id", track).drop("fetches")),
-    )
-    with_car = join_valid_at(races, car_periods, "car_id", "start_time")
-    return join_valid_at(with_car, track_periods, "track_id", "start_time").selectExpr(
-        "subsession_id",
-        "cust_id",
-        "car_id",
-        "track_id",
-        "start_time",
-        *car,
-        *track,
-        "CASE WHEN laps_complete > 0 AND corners_per_lap > 0"
-        " THEN incidents / (double(laps_complete) * corners_per_lap) END AS incidents_per_corner",
+def weekly_turnout(races: DataFrame) -> DataFrame:
+    """Each week's starts and drivers: those new to the season, and those back from last week."""
+    weeks = races.dropna(subset=WEEK_KEY).groupBy(*WEEK_KEY, "cust_id").count()
+    # This window holds one row per week of a season.
+    week_before = "lag(race_week_num) OVER (PARTITION BY season_id, cust_id ORDER BY race_week_num)"
+    return (
+        weeks.withColumn("week_before", F.expr(week_before))
+        .groupBy(WEEK_KEY)
+        .agg(
+            F.sum("count").alias("starts"),
+            F.count("*").alias("drivers"),
+            F.expr("count_if(week_before IS NULL) AS new_drivers"),
+            F.expr("count_if(week_before + 1 = race_week_num) AS returning_drivers"),
+        )
     )
 
 
@@ -165,14 +142,6 @@ def weather_incident_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return incidents_by_outlook(races, read_input(spark, inputs, "season_docs"))
 
 
-def car_spec_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """When each car had which power, weight, price and retirement."""
-    cars = read_input(spark, inputs, "car_fetches")
-    return value_periods(cars, "car_id", ("hp", "car_weight", "price", "retired"))
-
-
-def races_with_catalog_as_of(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every race result with the car and track data in force at its start."""
-    columns = ("car_id", "incidents", "laps_complete", "track_id", "start_time")
-    cars, tracks = read_inputs(spark, inputs, "car_fetches", "track_fetches")
-    return with_catalogs(read_races(spark, inputs, *columns), cars, tracks)
+def season_weekly_turnout(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How many drivers each week of a season drew, won over and kept from the week before."""
+    return weekly_turnout(read_races(spark, inputs, *WEEK_KEY))

@@ -55,31 +55,12 @@ FROM {RACES} LEFT JOIN (
 ) USING (season_id, race_week_num)
 GROUP BY ALL"""
 
-
-def _one_per_fetch(fetches: str, key: str, *values: str) -> str:
-    greatest = ", ".join(f"{name} DESC NULLS LAST" for name in values)
-    return f"""(
-        SELECT {key}, fetched_at, {", ".join(values)} FROM {fetches}
-        QUALIFY row_number() OVER (PARTITION BY {key}, fetched_at ORDER BY {greatest}) = 1)"""
-
-
-CAR_SPEC_PERIODS = f"""
-SELECT car_id, min(fetched_at) AS valid_from,
-    lead(valid_from) OVER (PARTITION BY car_id ORDER BY valid_from) AS valid_to,
-    hp, car_weight, price, retired, count(*) AS fetches
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY car_id ORDER BY fetched_at) - row_number() OVER (
-        PARTITION BY car_id, hp, car_weight, price, retired ORDER BY fetched_at) AS run
-    FROM {_one_per_fetch("car_fetches", "car_id", "hp", "car_weight", "price", "retired")})
-GROUP BY car_id, hp, car_weight, price, retired, run"""
-
-RACES_WITH_CATALOG_AS_OF = f"""
-SELECT subsession_id, cust_id, r.car_id, r.track_id, start_time, hp, car_weight, track_name,
-    corners_per_lap,
-    CASE WHEN laps_complete > 0 AND corners_per_lap > 0
-        THEN incidents / laps_complete / corners_per_lap END AS incidents_per_corner
-FROM {RACES} r
-ASOF LEFT JOIN {_one_per_fetch("car_fetches", "car_id", "hp", "car_weight")} c
-    ON r.car_id = c.car_id AND start_time >= c.fetched_at
-ASOF LEFT JOIN {_one_per_fetch("track_fetches", "track_id", "track_name", "corners_per_lap")} t
-    ON r.track_id = t.track_id AND start_time >= t.fetched_at"""
+SEASON_WEEKLY_TURNOUT = f"""
+WITH starts AS (
+    SELECT season_id, race_week_num, cust_id,
+        list(race_week_num) OVER (PARTITION BY season_id, cust_id) AS weeks
+    FROM {RACES} WHERE season_id IS NOT NULL AND race_week_num IS NOT NULL)
+SELECT season_id, race_week_num, count(*) AS starts, count(DISTINCT cust_id) AS drivers,
+    count(DISTINCT cust_id) FILTER (race_week_num = list_min(weeks)) AS new_drivers,
+    count(DISTINCT cust_id) FILTER (list_contains(weeks, race_week_num - 1)) AS returning_drivers
+FROM starts GROUP BY ALL"""

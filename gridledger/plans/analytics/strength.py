@@ -1,4 +1,4 @@
-"""Two measures of a driver that are independent of the service's rating, both found by iteration."""
+"""Two measures of a driver that do not use the service's rating, both found by iteration."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ ITERATIONS = 10
 
 
 def _with_standing(finishers: DataFrame) -> DataFrame:
-    """Add the size of each finisher's ``field``, and how many of it ``tied`` and were ``beaten``."""
+    """Add the size of each finisher's ``field``, and how many ``tied`` or were ``beaten``."""
     place = ["subsession_id", "finish_position"]
     positions = finishers.groupBy(place).agg(F.count("*").alias("tied"))
     standings = (

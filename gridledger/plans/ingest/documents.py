@@ -26,7 +26,6 @@ from gridledger.schemas.results import (
     TEAM_MEMBER,
 )
 from gridledger.schemas.types import BIGINT, STRING, VARIANT, list_of, only, record
-from gridledger.session import side_by_side
 from gridledger.sources.feeds import stream_landed_files
 from gridledger.sources.inputs import Inputs, input_location, read_input, spread
 from gridledger.sources.scratch import cached, stage
@@ -205,12 +204,13 @@ def entry_field_census(files: DataFrame) -> DataFrame:
     fields = entries.where("entry IS NOT NULL").selectExpr(
         "landed_at", "posexplode_outer(entry) AS (place, field_name, value)"
     )
+    outer_type = "substring_index(schema_of_variant(value), '<', 1) AS type"
     kind = """CASE
         WHEN type IN ('ARRAY', 'BOOLEAN', 'OBJECT', 'STRING') THEN lower(type)
         WHEN type <> 'VOID' THEN 'number' END"""
     # Counting each entry at its first field gives the number of entries in the same pass.
     found = stage(
-        fields.groupBy("field_name", F.expr("substring_index(schema_of_variant(value), '<', 1) type"))
+        fields.groupBy("field_name", F.expr(outer_type))
         .agg(
             F.count("*").alias("uses"),
             F.expr("count_if(coalesce(place, 0) = 0) AS entries"),

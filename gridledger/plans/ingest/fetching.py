@@ -71,7 +71,7 @@ class PeriodLanding:
         return between_times(self._ledger.read(), "period_start", start, end)
 
     def land(self, periods: DataFrame, records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write each kind of record, then enter the periods in the ledger; read the records back."""
+        """Write the records, then enter the periods in the ledger; return the records as read."""
         fetch_id = uuid.uuid4().hex
         writes = [
             partial(write_json, rows.select(RECORD_KINDS[kind].names), self._folder(kind, fetch_id))
@@ -94,7 +94,7 @@ class PeriodLanding:
         }
 
     def result_files(self) -> DataFrame:
-        """Every result document ever fetched, as a stream of landed files with one document each."""
+        """Every result document ever fetched, as a stream of files with one document each."""
         pattern = f"{self._folder('results', '*')}/*.json"
         return stream_json(self._spark, RECORD_KINDS["results"], pattern).selectExpr(
             "xxhash64(_metadata.file_path, subsession_id) AS file_id",
@@ -192,7 +192,7 @@ def backfill(
 
 
 def load_fetched(warehouse: Warehouse, landing: str, run_time: str | datetime) -> DataFrame:
-    """Take the documents that are new in the named landing into the history; return its new rows."""
+    """Take the named landing's new documents into the history, and return the appended rows."""
     files = PeriodLanding(warehouse, landing).result_files()
     return load_file_stream(warehouse, files, F.lit(as_instant(run_time)), f"load_{landing}")
 

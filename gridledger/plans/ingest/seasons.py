@@ -85,12 +85,14 @@ def with_schedule_key(weeks: DataFrame) -> DataFrame:
 
 
 def forecast_entries(weeks: DataFrame, forecasts: DataFrame, link: Sequence[str]) -> DataFrame:
-    """The forecast behind each week's weather link, one row per entry, with the ``link`` columns."""
+    """The forecast behind each week's weather link: a row per entry, with the ``link`` columns."""
     linked = weeks.select(*link, "weather.weather_url").join(forecasts, "weather_url")
     return unnest(linked.drop("weather_url"), "entries", "entry_index")
 
 
-def split_weeks(weeks: DataFrame, forecasts: DataFrame, link: Sequence[str]) -> dict[str, DataFrame]:
+def split_weeks(
+    weeks: DataFrame, forecasts: DataFrame, link: Sequence[str]
+) -> dict[str, DataFrame]:
     """The weeks without their weather, and its four parts as sets with the ``link`` columns."""
     return {
         "schedules": weeks.drop("weather"),
@@ -167,7 +169,8 @@ def decompose_seasons(spark: SparkSession, inputs: Inputs) -> DataFrame:
     docs, forecasts = read_inputs(spark, inputs, "season_docs", "weather_forecasts")
     children = land_season_sets(Warehouse(spark), docs, forecasts)
     seasons = children.pop("seasons").select("doc_id", "season_id")
-    return seasons.join(key_presence(children, "doc_id"), "doc_id", "left").fillna(0, list(children))
+    counts = key_presence(children, "doc_id")
+    return seasons.join(counts, "doc_id", "left").fillna(0, list(children))
 
 
 def rejoin_schedule_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:

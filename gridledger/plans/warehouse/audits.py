@@ -16,13 +16,13 @@ from gridledger.functions.clock import (
     utc_month,
     whole_units_between,
 )
-from gridledger.functions.racing import is_published_late
+from gridledger.functions.racing import is_main_race, is_person, is_published_late
 from gridledger.operators.conform import violating_rows
 from gridledger.operators.joins import KeyFilter, join_null_safe
 from gridledger.operators.ordered import group_total, in_order, running_sum
 from gridledger.operators.quality import unresolved_references
 from gridledger.operators.sequences import chain_spans
-from gridledger.plans.views import distinct_headers
+from gridledger.plans.views import current_results, distinct_headers
 from gridledger.schemas.results import RESULT_KEY, RESULT_SNAPSHOT, VERSION_KEY
 from gridledger.schemas.types import without
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
@@ -106,6 +106,27 @@ def same_load_conflicts(history: DataFrame) -> DataFrame:
     )
 
 
+def broken_finishing_orders(history: DataFrame) -> DataFrame:
+    """Races whose current finishing order skips a position or gives one to several drivers.
+
+    A skipped position is an entrant who was never loaded, and a shared one an amendment that was
+    loaded in part. Team races are left out, as their entrants share one id.
+    """
+    results = current_results(history.where(is_main_race()), ["finish_position"])
+    races = (
+        results.withColumn("place", F.expr("if(finish_position >= 0, finish_position, NULL)"))
+        .groupBy("subsession_id")
+        .agg(
+            F.bool_and(is_person()).alias("is_solo"),
+            F.count("place").alias("classified"),
+            F.expr("max(place) - count(DISTINCT place) + 1 AS skipped_positions"),
+            F.expr("count(place) - count(DISTINCT place) AS shared_positions"),
+        )
+    )
+    broken = races.where("is_solo AND (skipped_positions > 0 OR shared_positions > 0)")
+    return broken.drop("is_solo")
+
+
 def _with_first_load(headers: DataFrame, history: DataFrame, *columns: str) -> DataFrame:
     loads = history.groupBy("subsession_id").agg(F.min("loaddate").alias("first_load"))
     return distinct_headers(headers, *columns).join(loads, "subsession_id", "left")
@@ -174,6 +195,11 @@ def load_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return same_load_conflicts(read_input(spark, inputs, "result_history"))
 
 
+def incomplete_classifications(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The races to fetch again because their finishing order has holes or doubles."""
+    return broken_finishing_orders(read_input(spark, inputs, "result_history"))
+
+
 def backfill_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The ranges of hours that need a backfill."""
     return missing_hours(*read_inputs(spark, inputs, "session_headers", "result_history"))

@@ -1,7 +1,7 @@
 """What the queries of ``audits`` return, in DuckDB SQL."""
 
 from gridledger.plans.ingest.details_sql import LATEST_CHARTS
-from gridledger.plans.views_sql import HEADERS, KEY, utc_hour, utc_month
+from gridledger.plans.views_sql import CURRENT, HEADERS, KEY, utc_hour, utc_month
 from gridledger.schemas.results import RESULT_KEY, RESULT_SNAPSHOT
 from gridledger.schemas.types import INT, SMALLINT, without
 
@@ -15,7 +15,10 @@ SELECT *, least(result_rows, lap_entries, log_events) > 0 AS complete FROM (
             AS log_events
     FROM {HEADERS} h LEFT JOIN {LATEST_CHARTS} USING (subsession_id))"""
 
-_MISFITS = {INT: "{0} NOT BETWEEN -2147483648 AND 2147483647", SMALLINT: "{0}::BIGINT NOT BETWEEN 0 AND 255"}
+_MISFITS = {
+    INT: "{0} NOT BETWEEN -2147483648 AND 2147483647",
+    SMALLINT: "{0}::BIGINT NOT BETWEEN 0 AND 255",
+}
 _COLUMN_COUNTS = ", ".join(
     f"""struct_pack(
         column_name := '{column.name}', checked := count(*),
@@ -34,6 +37,16 @@ FROM (SELECT *, count(*) AS repeats FROM result_history GROUP BY ALL)
 GROUP BY {KEY}, loaddate
 QUALIFY copies > 1"""
 
+INCOMPLETE_CLASSIFICATIONS = f"""
+SELECT subsession_id, len(places) AS classified,
+    list_max(places) + 1 - list_unique(places)::BIGINT AS skipped_positions,
+    len(places) - list_unique(places)::BIGINT AS shared_positions
+FROM (
+    SELECT subsession_id, list(finish_position) FILTER (finish_position >= 0) AS places
+    FROM {CURRENT} WHERE simsession_type = 6 AND simsession_number = 0
+    GROUP BY ALL HAVING NOT bool_or(cust_id = 0))
+WHERE list_sort(places) <> range(len(places))"""
+
 BACKFILL_GAPS = f"""
 WITH hours AS (
     SELECT {utc_hour("end_time")} AS hour_start, count(*) AS listed,

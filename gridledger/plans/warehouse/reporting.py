@@ -65,10 +65,9 @@ def driver_dimension(
     """
     category = ("license_category", "license_category_id")
     rated = with_headers(history.where(is_person()), headers, *category, "end_time", how="left")
+    recency = ["end_time", "loaddate", "subsession_id", "simsession_number"]
     last_sessions = latest_by_key(
-        rated,
-        ["cust_id", "license_category"],
-        ["end_time", "loaddate", "subsession_id", "simsession_number", "newi_rating", "display_name"],
+        rated, ["cust_id", "license_category"], [*recency, "newi_rating", "display_name"]
     )
     ratings = pivot_max(
         last_sessions,

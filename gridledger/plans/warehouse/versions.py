@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import as_instant, utc_month
-from gridledger.functions.names import listed, quoted
+from gridledger.functions.names import listed
 from gridledger.functions.racing import is_person
+from gridledger.operators.changes import column_changes
 from gridledger.operators.joins import KeyFilter, join_null_safe
 from gridledger.operators.latest import current_versions
 from gridledger.operators.layout import sorted_distinct
-from gridledger.operators.ordered import following, in_order, position, previous
+from gridledger.operators.ordered import following, in_order, position
 from gridledger.plans.ingest.loading import staged_results, trial_warehouse
 from gridledger.plans.views import MID_2024, current_results, for_display, sorted_current_results
-from gridledger.schemas.results import RESULT_HISTORY, RESULT_KEY, RESULT_VALUES, VERSION_KEY
-from gridledger.schemas.types import DOUBLE, TIMESTAMP
+from gridledger.schemas.results import RESULT_KEY, RESULT_VALUES, VERSION_KEY
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.scratch import stage
 from gridledger.sources.tables import KeyedTable
@@ -57,35 +57,14 @@ def version_intervals(history: DataFrame) -> DataFrame:
     )
 
 
-def _change(name: str) -> str:
-    """SQL for a column's name with its old and new value as text, or null if it is unchanged."""
-    render = {
-        DOUBLE: "nvl2({0}, format_string('%.6f', {0}), NULL)",
-        TIMESTAMP: "string(unix_micros({0}))",
-    }.get(RESULT_HISTORY[name].dataType, "string({0})")
-    old, new = f"_before.{quoted(name)}", quoted(name)
-    return (
-        f"CASE WHEN NOT {old} <=> {new} THEN struct('{name}' AS column_name,"
-        f" {render.format(old)} AS old_value, {render.format(new)} AS new_value) END"
-    )
-
-
 def amendments(history: DataFrame) -> DataFrame:
     """One row for each column in which a version of a driver's result differs from the last."""
     results = history.where(is_person())
     # Few results are ever amended, and the key and load date are enough to find those.
     loads = results.groupBy(*RESULT_KEY).agg(F.expr("min(loaddate) < max(loaddate) AS reloaded"))
     reloaded = KeyFilter(stage(loads.where("reloaded")), RESULT_KEY).apply(results)
-    changes = f"explode(array({', '.join(map(_change, RESULT_VALUES))})) AS change"
-    return (
-        in_order(current_versions(reloaded, VERSION_KEY, "loaddate"), RESULT_KEY, ["loaddate"])
-        .add(_before=previous(F.expr(_VALUES)))
-        .rows()
-        .where("_before IS NOT NULL")
-        .selectExpr(*VERSION_KEY, changes)
-        .where("change IS NOT NULL")
-        .select(*VERSION_KEY, "change.*")
-    )
+    versions = current_versions(reloaded, VERSION_KEY, "loaddate")
+    return column_changes(versions, RESULT_KEY, "loaddate")
 
 
 def ignored_reverts(history: DataFrame, staged: DataFrame) -> DataFrame:
@@ -162,7 +141,9 @@ def compact_results(warehouse: Warehouse) -> DataFrame:
     return before.groupBy(month).agg(F.count("*").alias("rows_before")).join(kept, "load_month")
 
 
-def rehearse_rollback(warehouse: Warehouse, history: DataFrame, cutoff: str | datetime) -> DataFrame:
+def rehearse_rollback(
+    warehouse: Warehouse, history: DataFrame, cutoff: str | datetime
+) -> DataFrame:
     """Prove that the storage supports safe publishing, by what readers see at four stages.
 
     The stages are: publish the result keys loaded before ``cutoff``; publish all of them; build a

@@ -59,7 +59,8 @@ WITH target AS {CURRENT},
 changes AS MATERIALIZED (
     SELECT s.*, CASE WHEN t.loaddate IS NULL THEN 'insert' ELSE 'update' END AS action
     FROM {current_of(STAGED_BATCHES)} s LEFT JOIN target t ON {same("s", "t", RESULT_KEY)}
-    WHERE t.loaddate IS NULL OR (s.loaddate >= t.loaddate AND NOT ({same("s", "t", RESULT_VALUES)})))
+    WHERE t.loaddate IS NULL
+        OR (s.loaddate >= t.loaddate AND NOT ({same("s", "t", RESULT_VALUES)})))
 SELECT {SHOWN_RESULT}, action FROM (
     FROM changes
     UNION ALL BY NAME

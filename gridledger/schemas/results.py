@@ -10,7 +10,6 @@ from gridledger.schemas.types import (
     SMALLINT,
     STRING,
     TIMESTAMP,
-    list_of,
     record,
 )
 

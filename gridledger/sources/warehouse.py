@@ -77,7 +77,10 @@ class Warehouse:
         """The inputs of a data folder, with this warehouse's own history and serving table."""
         folder = Folder(self.spark, data_dir)
         given = [name for name in INPUT_SCHEMAS if folder.has(f"{name}.parquet")]
-        own = {"result_history": self.result_history(), "serve_results": self.table("serve_results")}
+        own = {
+            "result_history": self.result_history(),
+            "serve_results": self.table("serve_results"),
+        }
         return {name: read_input(self.spark, data_dir, name) for name in given} | {
             name: table.read() for name, table in own.items() if table.exists()
         }

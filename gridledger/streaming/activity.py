@@ -48,7 +48,8 @@ def _sums(*names: str) -> list[Column]:
 
 def follow_hourly_activity(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
     """Count sessions, races, late listings and entrants per hour and category from a feed."""
-    entrants = "aggregate(collect_set((subsession_id, num_drivers)), 0L, (sum, s) -> sum + s.num_drivers)"
+    fields = "collect_set((subsession_id, num_drivers)).num_drivers"
+    entrants = f"aggregate({fields}, 0L, (sum, field) -> sum + field)"
     partials = (
         headers.fillna(0, ["num_drivers"])
         .groupBy(hour_start("end_time").alias("hour_start"), "license_category_id", _id_range())
@@ -108,7 +109,8 @@ def follow_deliveries(
     def combine(parts: DataFrame) -> DataFrame:
         listed = parts.where("published_at IS NOT NULL").select("subsession_id", "published_at")
         delivered = parts.selectExpr("subsession_id AS delivered_id", "batch_at", "count")
-        in_time = F.col("batch_at").between(F.col("published_at"), shifted("published_at", deadline))
+        due = shifted("published_at", deadline)
+        in_time = F.col("batch_at").between(F.col("published_at"), due)
         return (
             listed.join(delivered, F.expr("subsession_id = delivered_id") & in_time, "left")
             .groupBy("subsession_id", "published_at")
@@ -150,7 +152,9 @@ def follow_sittings(
     def combine(parts: DataFrame) -> DataFrame:
         totals = [F.max("sitting_end").alias("sitting_end"), *_sums("sessions", "races")]
         slots = parts.groupBy("cust_id", "slot").agg(
-            F.min("first_start").alias("first_start"), F.max("last_start").alias("last_start"), *totals
+            F.min("first_start").alias("first_start"),
+            F.max("last_start").alias("last_start"),
+            *totals,
         )
         chained = chain_spans(
             slots, ["cust_id"], "first_start", "last_start", longest_break, "sitting_start"

@@ -109,8 +109,8 @@ def test_compacting_again_removes_nothing(spark, rough_dir):
 
 
 def test_rows_that_do_not_fit_the_snapshot_are_quarantined_with_their_columns(spark, warehouse):
-    history = frame(spark, "result_history", [race_row(1, 7, car_id=2**31, license_change_oval=256)])
-    audits.snapshot_violations(warehouse, history)
+    too_large = race_row(1, 7, car_id=2**31, license_change_oval=256)
+    audits.snapshot_violations(warehouse, frame(spark, "result_history", [too_large]))
     quarantined = warehouse.quarantine("snapshot_violations").read()
     assert tuples(quarantined, "car_id", "misfit_columns") == [
         (2**31, ["car_id", "license_change_oval"])
