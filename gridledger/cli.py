@@ -73,4 +73,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if isinstance(result, DataFrame):
         if options.publish_as:
             result = warehouse.table(options.publish_as).publish(result)
-        result.show(options.show)
+        result.show(options.show, truncate=60)
+    elif result:
+        print(*result, sep="\n")

@@ -112,6 +112,11 @@ class Jobs:
         """Exchange a published table with the version that was kept before it."""
         self.warehouse.table(table).roll_back()
 
+    def unused(self) -> list[str]:
+        """List the dropped copies and abandoned builds that may be expired while no job runs."""
+        tables = self.warehouse.stored_tables().values()
+        return [location for table in tables for location in table.unused_locations()]
+
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL over the live version of every table."""
         self.warehouse.register_views()

@@ -56,10 +56,9 @@ def with_log_gaps(events: DataFrame) -> DataFrame:
 
 
 def publish_events(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
-    """Land event logs as JSON and publish the event table of all logs landed so far."""
-    landed = warehouse.landing("event_logs", LOG_EVENT)
-    landed.append(logs)
-    return warehouse.table("events").publish(with_log_gaps(landed.read()))
+    """Land event logs as JSON, and publish the event table from the landed records."""
+    landed = warehouse.landing("event_logs", LOG_EVENT).publish(logs)
+    return warehouse.table("events").publish(with_log_gaps(landed))
 
 
 def load_lap_charts(spark: SparkSession, inputs: Inputs) -> DataFrame:

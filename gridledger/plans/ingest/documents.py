@@ -29,6 +29,7 @@ from gridledger.schemas.types import BIGINT, STRING, VARIANT, list_of, only, rec
 from gridledger.sources.feeds import stream_landed_files
 from gridledger.sources.inputs import Inputs, input_location, read_input, spread
 from gridledger.sources.scratch import cached, stage
+from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.runner import drain
 
@@ -132,7 +133,7 @@ def split_documents(warehouse: Warehouse, landing: str) -> DataFrame:
     )
     flat = warehouse.landing("result_headers", record(DOCUMENT_PLACE, header=DOCUMENT_HEADER))
 
-    def split(files: DataFrame, delivery: str) -> None:
+    def split(files: DataFrame, delivery: Delivery) -> None:
         documents = parse_files(files.where(is_scanned()), ANY_OBJECT).selectExpr(
             "file_id", "posexplode(documents) AS (doc_index, fields)"
         )
@@ -144,8 +145,8 @@ def split_documents(warehouse: Warehouse, landing: str) -> DataFrame:
             "map_filter(fields, (name, value) -> name <> 'session_results') AS header",
         )
         with cached(parts):
-            nested.append(parts.drop("header"), delivery)
-            flat.append(parts.drop("session_results"), delivery)
+            nested.append_once(parts.drop("header"), delivery)
+            flat.append_once(parts.drop("session_results"), delivery)
 
     files = stream_landed_files(warehouse.spark, landing)
     drain(files, warehouse.progress("split_documents"), split)

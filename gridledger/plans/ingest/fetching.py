@@ -175,11 +175,11 @@ def backfill(
     turns = sorted(row.turn for row in pending.select("turn").distinct().collect())
     if turns:
         listed = between_times(headers, "end_time", start, end).distinct()
-        sessions = stage(
-            with_period(listed, "end_time", start).join(pending.select("period", "turn"), "period")
-        )
+        turn_of = pending.select("period", "turn")
+        sessions = stage(with_period(listed, "end_time", start).join(turn_of, "period"), ["turn"])
         period_of = sessions.select("subsession_id", "period", "turn")
-        results = stage(last_deliveries(raw_documents(files)).join(period_of, "subsession_id"))
+        documents = last_deliveries(raw_documents(files))
+        results = stage(documents.join(period_of, "subsession_id"), ["turn"])
         for turn in turns:
             due = F.col("turn") == turn
             records = {"sessions": sessions.where(due), "results": results.where(due)}

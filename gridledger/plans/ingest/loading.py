@@ -26,6 +26,7 @@ from gridledger.schemas.results import DOCUMENT_ENTRY, LANDED_FILE, RESULT_HISTO
 from gridledger.sources.feeds import stream_input, stream_landed_files
 from gridledger.sources.inputs import input_location, read_input
 from gridledger.sources.scratch import cached
+from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.runner import drain
 
@@ -48,16 +49,17 @@ def staged_results(rows: DataFrame, loaddate: Column) -> DataFrame:
     return conform(keyed, RESULT_HISTORY)
 
 
-def load_batch(warehouse: Warehouse, batch: DataFrame, delivery: str | None = None) -> None:
+def load_batch(warehouse: Warehouse, batch: DataFrame, delivery: Delivery) -> None:
     """Quarantine a batch's keyless rows, and append its new ones under their delivery time."""
-    warehouse.quarantine("keyless_results").append(batch.where("subsession_id IS NULL"), delivery)
+    keyless = batch.where("subsession_id IS NULL")
+    warehouse.quarantine("keyless_results").append_once(keyless, delivery)
     warehouse.result_history().extend(staged_results(batch, F.col("batch_at")))
 
 
 def load_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Load what is pending in a stream of flat batches, and return the appended rows."""
 
-    def load(batch: DataFrame, delivery: str) -> None:
+    def load(batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch):
             load_batch(warehouse, batch, delivery)
 
@@ -84,15 +86,15 @@ def _set_aside(parsed: DataFrame) -> DataFrame:
 
 
 def load_files(
-    warehouse: Warehouse, files: DataFrame, loaddate: Column, delivery: str | None = None
+    warehouse: Warehouse, files: DataFrame, loaddate: Column, delivery: Delivery
 ) -> None:
     """Quarantine, load and then archive some landed files, parsing each only once."""
     with cached(parse_files(files.where(is_scanned()), document_with(DOCUMENT_ENTRY))) as parsed:
-        warehouse.quarantine("result_files").append(_set_aside(parsed), delivery)
+        warehouse.quarantine("result_files").append_once(_set_aside(parsed), delivery)
         entries = entries_of(listed_documents(parsed))
         warehouse.result_history().extend(staged_results(entries, loaddate))
         loaded = parsed.where("status <> 'malformed'").select(LANDED_FILE.names)
-        warehouse.archive("result_files").append(loaded, delivery)
+        warehouse.archive("result_files").append_once(loaded, delivery)
 
 
 def load_file_stream(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -32,6 +33,21 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Further tuning for one machine. Without Hadoop's native library, Spark's default manager of
+# checkpoint files starts a process for each file that it renames.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def is_local(master: str) -> bool:
+    """Whether a master runs everything in one process."""
+    return master.partition("[")[0] == "local"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,13 +56,20 @@ def build_session(
     builder = SparkSession.builder.appName("gridledger")
     if master:
         builder = builder.master(master)
-    chosen = {**JOB_SETTINGS, **SESSION_SETTINGS, **(settings or {})}
-    return builder.config(map=chosen).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_job_settings(spark)
+    if is_local(spark.sparkContext.master):
+        _set_unless_chosen(spark, LOCAL_SETTINGS)
+    return spark
 
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Give a caller's session the ``JOB_SETTINGS`` that the caller has not set either way."""
-    for name, value in JOB_SETTINGS.items():
+    """Give a session the ``JOB_SETTINGS`` that its owner has not set either way."""
+    _set_unless_chosen(spark, JOB_SETTINGS)
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 

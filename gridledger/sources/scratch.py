@@ -10,11 +10,12 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridledger.session import is_local
 from gridledger.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.partition("[")[0] != "local":
+    if not is_local(context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gridledger-"))
     return context.getCheckpointDir()
@@ -46,13 +47,16 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, for a plan that reads them several times."""
-    if rows in _staged:
+def stage(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once, now, for a plan that reads them several times.
+
+    A later filter on the ``by`` columns reads only the rows that pass it.
+    """
+    if rows in _staged and not by:
         return rows
     spark = rows.sparkSession
     location = scratch_location(spark, "stage")
-    rows.write.parquet(location)
+    rows.write.partitionBy(*by).parquet(location)
     stored = spark.read.schema(rows.schema).parquet(location)
     _staged.add(stored)
     return stored

@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ from gridledger.sources.inputs import no_rows, read_parquet
 MAX_CHANGE_FOLDERS = 24
 
 
+class Delivery(NamedTuple):
+    """One micro-batch of one stream. It keeps its number when it is replayed after a stop."""
+
+    stream: str
+    number: int
+
+
 @dataclass(frozen=True)
 class Version:
     """A table at one moment."""
@@ -38,8 +46,8 @@ class Version:
     """The columns by which rows in later folders replace earlier ones, if they do."""
     base: str | None = None
     """Data outside the table's folder that it started from."""
-    delivery: str | None = None
-    """The micro-batch that was appended last."""
+    delivered: dict[str, int] = field(default_factory=dict)
+    """The number of the last micro-batch that each stream appended."""
 
 
 def _pointer_name(number: int) -> str:
@@ -47,7 +55,7 @@ def _pointer_name(number: int) -> str:
 
 
 class Table:
-    """A table that is replaced whole or appended to."""
+    """A table that is replaced whole or appended to. Without a schema it takes that of its rows."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
         self.spark = spark
@@ -81,7 +89,8 @@ class Table:
         """
         name = self._data.claim("rows")
         self._write(rows.orderBy(*sort_by) if sort_by else rows, self._data.child(name))
-        return replace(self._initial, folders=[name], schema=rows.schema.jsonValue())
+        schema = self._initial.schema or rows.schema.jsonValue()
+        return replace(self._initial, folders=[name], schema=schema)
 
     def swap(self, built: Version, keep_previous: bool = False) -> None:
         """Make a built version the live one, and drop the old copy unless it is to be kept.
@@ -110,25 +119,32 @@ class Table:
             raise LookupError(f"{self._data.location} has no kept version to return to")
         self._commit(number + 1, previous, live)
 
-    def append(self, rows: DataFrame, delivery: str | None = None) -> DataFrame:
-        """Add ``rows``, bound by name, and return them as stored.
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, bound by name, and return them as stored."""
+        return self._add(rows, {})
 
-        If ``delivery`` names the same micro-batch as the last append did, it is being replayed
-        after a stop and nothing is added.
-        """
-        number, live, previous = self._state()
-        if delivery is None or delivery != live.delivery:
-            built = self.build(rows)
-            folders, schema = live.folders + built.folders, live.schema or built.schema
-            live = replace(live, folders=folders, schema=schema, delivery=delivery)
-            self._commit(number + 1, live, previous)
-        return self._rows(Version(live.folders[-1:], live.schema))
+    def append_once(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Add the ``rows`` of a micro-batch, unless it has added them before."""
+        if self.live().delivered.get(delivery.stream) != delivery.number:
+            self._add(rows, {delivery.stream: delivery.number})
 
     def unused_locations(self) -> list[str]:
         """Dropped copies and abandoned builds, for the owner of the storage to expire."""
         used = self._used() | {"_pointers"}
         return [self._data.child(name) for name in self._data.names() if name not in used]
 
+    def _add(self, rows: DataFrame, delivered: dict[str, int]) -> DataFrame:
+        number, live, previous = self._state()
+        built = self.build(rows)
+        extended = replace(
+            live,
+            folders=live.folders + built.folders,
+            schema=live.schema or built.schema,
+            delivered=live.delivered | delivered,
+        )
+        self._commit(number + 1, extended, previous)
+        return self._rows(Version(built.folders, extended.schema))
+
     def _used(self) -> set[str]:
         _, live, previous = self._state()
         return {*live.folders, *(previous.folders if previous else ())}

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridledger.functions.names import quoted
 from gridledger.schemas.results import RESULT_HISTORY
 from gridledger.sources.folders import Folder
 from gridledger.sources.inputs import INPUT_SCHEMAS, read_input
@@ -85,9 +86,9 @@ class Warehouse:
             name: table.read() for name, table in own.items() if table.exists()
         }
 
-    def register_views(self) -> list[str]:
-        """Make the live version of every table a view for ``spark.sql``, and return the names."""
-        views = []
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table, history, quarantine and archive that exists, by its name in SQL."""
+        found = {}
         for area, view_name in _VIEW_NAMES.items():
             folder = Folder(self.spark, f"{self.root}/{area}")
             for name in folder.names():
@@ -95,9 +96,15 @@ class Warehouse:
                 if key := table.live().key:
                     table = KeyedTable(self.spark, folder.child(name), key)
                 if table.exists():
-                    views.append(view_name.format(name))
-                    table.read().createOrReplaceTempView(views[-1])
-        return views
+                    found[view_name.format(name)] = table
+        return found
+
+    def register_views(self) -> list[str]:
+        """Make each stored table's live version a view for ``spark.sql``, and return the names."""
+        tables = self.stored_tables()
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(quoted(name))
+        return list(tables)
 
     def _table(self, path: str) -> Table:
         if path not in self._tables:

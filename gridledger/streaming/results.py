@@ -16,6 +16,7 @@ from gridledger.plans.warehouse.reporting import publish_reporting_tables
 from gridledger.plans.warehouse.versions import current_table
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.scratch import cached
+from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.replay import replay
 from gridledger.streaming.runner import drain
@@ -51,11 +52,12 @@ def follow_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Extend the history from a stream of flat batches and keep the current table in step.
 
     The sessions of each batch are derived afresh from the history, whether or not the batch added
-    to it, so a stop between the two writes is made good when the batch is replayed.
+    to it, so a stop between the two writes is made good when the batch is replayed. Rows that
+    other jobs load reach the current table only with a batch that brings their session.
     """
     current = current_table(warehouse, "current_results")
 
-    def load(batch: DataFrame, delivery: str) -> None:
+    def load(batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch):
             load_batch(warehouse, batch, delivery)
             sessions = KeyFilter(batch.where("subsession_id IS NOT NULL"), ["subsession_id"])

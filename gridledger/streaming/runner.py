@@ -7,24 +7,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from gridledger.operators.joins import KeyFilter
+from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 
 
 def drain(
     stream: DataFrame,
     progress: str,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, Delivery], None],
     output_mode: str = "append",
 ) -> None:
     """Pass everything that is pending now to ``handle``, one micro-batch at a time.
 
     A micro-batch counts as consumed only when ``handle`` has returned. After a stop it is handed
-    over again under the same delivery name. Files that arrive meanwhile wait for the next run.
+    over again as the same ``Delivery``. Files that arrive meanwhile wait for the next run.
     """
     context = stream.sparkSession.sparkContext
 
     def handle_batch(batch: DataFrame, number: int) -> None:
-        handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}/{number}")
+        handle(batch, Delivery(context.getLocalProperty("sql.streaming.queryId"), number))
 
     query = (
         stream.writeStream.foreachBatch(handle_batch)
@@ -58,7 +59,7 @@ def maintain(
     stored_partials = warehouse.keyed_table(f"{name}_partials", [*group, *part], partials.schema)
     table = warehouse.keyed_table(name, group)
 
-    def update(changed: DataFrame, _delivery: str) -> None:
+    def update(changed: DataFrame, _delivery: Delivery) -> None:
         is_first = not stored_partials.exists()
         parts = stored_partials.upsert(changed)
         if not is_first:

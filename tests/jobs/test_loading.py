@@ -56,13 +56,20 @@ def test_files_are_loaded_once_and_left_where_they_are(warehouse, landing):
 
 @pytest.mark.parametrize("write", [1, 2, 3], ids=["quarantine", "history", "archive"])
 def test_a_stop_before_any_write_neither_loses_nor_doubles(warehouse, landing, write):
-    with stopping_at(Table, "append", write):
+    with stopping_at(Table, "build", write):
         loading.ingest_files(warehouse, landing, RUN_TIME)
     assert not warehouse.archive("result_files").exists()
     loading.ingest_files(warehouse, landing, RUN_TIME)
     assert_landing_was_loaded_once(warehouse)
 
 
+def test_two_streams_share_an_archive_without_being_taken_for_replays(spark, warehouse, landing):
+    for job, folder in [("main", landing), ("held", landing / "held")]:
+        loading.load_file_stream(warehouse, stream_landed_files(spark, folder), F.now(), job)
+    archived = tuples(warehouse.archive("result_files").read(), "path")
+    assert archived == [("results/back.json",), ("results/good.json",)]
+
+
 def test_a_file_that_arrives_during_a_run_waits_for_the_next(warehouse, landing, monkeypatch):
     load_files = loading.load_files
 
@@ -99,7 +106,7 @@ def test_a_stopped_batch_load_is_made_good(spark, warehouse, tmp_path):
 
     rows = [race_row(1, None), race_row(1, 7), race_row(None, 8)]
     deliver(tmp_path, "result_batches", [row | {"batch_at": RUN_TIME} for row in rows])
-    with stopping_at(Table, "append", 2):
+    with stopping_at(Table, "build", 2):
         load()
     assert tuples(load(), "cust_id") == [(0,), (7,)]
     assert load().isEmpty()
@@ -109,7 +116,7 @@ def test_a_stopped_batch_load_is_made_good(spark, warehouse, tmp_path):
 def test_a_split_keeps_every_field_and_survives_a_stop_between_its_parts(warehouse, tmp_path):
     document = result_document(1, {"cust_id": "n/a", "livery": [1]}) | {"weather": {"wet": True}}
     (tmp_path / "one.json").write_text(json.dumps([document]))
-    with stopping_at(Table, "append", 2):
+    with stopping_at(Table, "build", 2):
         split_documents(warehouse, tmp_path)
     assert tuples(split_documents(warehouse, tmp_path), "subsession_id", "simsessions") == [(1, 1)]
 

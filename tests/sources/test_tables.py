@@ -9,7 +9,7 @@ from gridledger.operators.joins import KeyFilter
 from gridledger.schemas.types import BIGINT, STRING, TIMESTAMP, record
 from gridledger.sources import tables
 from gridledger.sources.folders import Folder
-from gridledger.sources.tables import History, KeyedTable, Table
+from gridledger.sources.tables import Delivery, History, KeyedTable, Table
 from tests.support import at, tuples
 
 
@@ -73,10 +73,10 @@ def test_a_second_writer_cannot_take_the_same_pointer(spark, tmp_path):
 
 def test_appends_are_bound_by_name_and_a_replayed_one_is_ignored(spark, tmp_path):
     table = Table(spark, tmp_path)
-    table.append(spark.sql("SELECT 1 AS a, 2 AS b"), "first")
+    table.append_once(spark.sql("SELECT 1 AS a, 2 AS b"), Delivery("files", 0))
     before = table.live()
-    table.append(spark.sql("SELECT 4 AS b, 3 AS a"), "second")
-    table.append(spark.sql("SELECT 4 AS b, 3 AS a"), "second")
+    table.append_once(spark.sql("SELECT 4 AS b, 3 AS a"), Delivery("batches", 0))
+    table.append_once(spark.sql("SELECT 1 AS a, 2 AS b"), Delivery("files", 0))
     assert tuples(table.read()) == [(1, 2), (3, 4)]
     assert tuples(table.added_since(before)) == [(3, 4)]
 

@@ -40,6 +40,9 @@ def test_results_are_refreshed_rolled_back_and_queried(run, warehouse, data_dir)
     run("roll-back", "results_snapshot")
     assert run("sql", count) == before
 
+    replaced = {location.split("/")[-2] for location in run("unused").splitlines()}
+    assert replaced == {"dim_drivers", "rating_distribution", "serve_results"}
+
     with pytest.raises(FileExistsError):
         run("adopt-history", input_location(data_dir, "result_history"))
 

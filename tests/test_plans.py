@@ -45,10 +45,10 @@ def test_a_sorted_snapshot_costs_one_shuffle_and_one_sort(history):
     assert (plan.count("Exchange"), plan.count("Sort")) == (1, 1)
 
 
-def test_a_load_reads_only_the_range_of_sessions_that_it_brings(spark, history):
-    sessions = spark.range(20, 30).toDF("subsession_id")
+def test_a_load_reads_only_the_ranges_of_sessions_that_it_brings(spark, history):
+    sessions = spark.range(9_000, 9_010).union(spark.range(20, 21)).toDF("subsession_id")
     plan = plan_of(KeyFilter(sessions, ["subsession_id"]).apply(history))
-    assert "GreaterThanOrEqual(subsession_id,20), LessThanOrEqual(subsession_id,29)" in plan
+    assert re.findall(r"ThanOrEqual\(subsession_id,(\d+)\)", plan) == ["20", "20", "9000", "9009"]
 
 
 def test_time_travel_shuffles_wide_rows_once(spark, rough_dir):
