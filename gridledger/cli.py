@@ -16,8 +16,8 @@ from gridledger.sources.warehouse import Warehouse
 
 def _add_command(add_parser: Callable, name: str, function: Callable, bound: int) -> None:
     """Make a command of a function whose first ``bound`` parameters the caller supplies."""
-    summary = inspect.getdoc(function).splitlines()[0]
-    command = add_parser(name, help=summary, description=summary)
+    description = inspect.getdoc(function)
+    command = add_parser(name, help=description.splitlines()[0], description=description)
     parameters = list(inspect.signature(function).parameters.values())[bound:]
     for parameter in parameters:
         if parameter.default is parameter.empty:

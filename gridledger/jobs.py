@@ -75,6 +75,10 @@ class Jobs:
         """Load pending flat batches into the history and the table of current results."""
         return results.follow_batches(self.warehouse, self._feed("result_batches"))
 
+    def update_current(self) -> DataFrame:
+        """Update the table of current results with only the sessions loaded since the last time."""
+        return versions.update_current_table(self.warehouse).read()
+
     def follow_activity(self) -> None:
         """Bring hourly counts, deliveries, live ratings and sittings up to date with the feeds."""
         sessions, history = self._feed("session_headers"), self._feed("result_history")

@@ -1,8 +1,8 @@
 """Thinning a table out and sorting it for storage in one and the same shuffle.
 
-A sort after a reduction would move every wide row twice, and run the reduction a second time to
-choose the sort's ranges. Rows that are partitioned by range first can be reduced where they lie.
-Written out, the results are sorted files with key ranges that do not overlap.
+A sort after a reduction moves every wide row twice. Rows that are partitioned by range first can
+be reduced where they lie. That would hand a crowded key to one task, so a table that has one takes
+the two shuffles. Written out, the results are sorted files with key ranges that do not overlap.
 """
 
 from __future__ import annotations
@@ -17,10 +17,9 @@ from gridledger.operators.skew import find_crowds
 
 
 def sorted_current_versions(history: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
-    """``current_versions`` in key order. A crowded key is reduced before it is shuffled."""
-    if crowds := find_crowds(history, keys):
-        reduced = current_versions(history.where(crowds.has_row), keys, stamp)
-        history = history.where(~crowds.has_row).union(reduced)
+    """``current_versions`` in key order."""
+    if find_crowds(history, keys):
+        return current_versions(history, keys, stamp).orderBy(*keys)
     current = current_versions(history.repartitionByRange(*keys), keys, stamp)
     return current.sortWithinPartitions(*keys)
 

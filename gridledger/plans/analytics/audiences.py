@@ -102,10 +102,16 @@ def series_recommendations(
 
 
 def driver_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The drivers with at least five starts, in five segments."""
+    """The drivers with at least five starts, in five segments.
+
+    Segment numbers only tell the groups apart; the four measures beside them describe each.
+    """
     return segments(read_races(spark, inputs, "incidents", "reason_out_id", "newi_rating"))
 
 
 def recommend_series(spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024) -> DataFrame:
-    """Five new series for each driver, learned from who entered what before the cutoff."""
+    """Five new series for each driver, learned from who entered what before the cutoff.
+
+    A driver who has entered nearly everything gets the series that are left.
+    """
     return series_recommendations(read_attendance(spark, inputs, "series_id", "start_time"), cutoff)

@@ -82,5 +82,8 @@ def replayed_ratings(history: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def replay_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every rating as it would be had amendments and backfills been carried forward."""
+    """Every rating as it would be had amendments and backfills been carried forward.
+
+    One row per driver and rated race, with the ``cause`` where a repair begins at that race.
+    """
     return replayed_ratings(*read_inputs(spark, inputs, "result_history", "session_headers"))

@@ -124,27 +124,42 @@ def regional_totals(races: DataFrame) -> DataFrame:
 
 
 def driver_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """A driver dimension with exactly one row per driver."""
+    """A driver dimension with exactly one row per driver.
+
+    Unlike ``dim_drivers`` it passes over unrated sessions, and a new name or club adds no row.
+    """
     return profiles(*read_inputs(spark, inputs, "result_history", "session_headers"))
 
 
 def driver_career_stats(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each driver's starts, wins, podiums, retirements, laps and incidents per category."""
+    """Each driver's starts, wins, podiums, retirements, laps and incidents per category.
+
+    A race whose incidents are unknown ends a clean streak. ``avg_finish`` counts a win as 1.
+    """
     outcome = ("finish_position", "reason_out_id", "laps_complete", "laps_lead", "incidents")
     return career_stats(read_races(spark, inputs, *outcome, "license_category_id", "start_time"))
 
 
 def driver_identity_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """When each driver raced under which name and club."""
+    """When each driver raced under which name and club.
+
+    Text compares exactly, and going back to an earlier name or club begins a new period.
+    """
     return identity_periods(read_races(spark, inputs, "display_name", "club_name", "start_time"))
 
 
 def driver_retention_cohorts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How many of each month's new drivers are still active in later months."""
+    """How many of each month's new drivers are still active in later months.
+
+    Any kind of session counts as activity, and a driver counts again after a break.
+    """
     return retention(read_attendance(spark, inputs, "start_time"))
 
 
 def club_country_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Racing totals for each club within its country, each country and the world."""
+    """Racing totals for each club within its country, each country and the world.
+
+    A driver who moved counts in each of their clubs, but once in the total above them.
+    """
     columns = ("country_code", "club_name", "finish_position", "incidents")
     return regional_totals(read_races(spark, inputs, *columns))

@@ -93,23 +93,35 @@ def _for_cars_and_tracks(
 
 
 def car_spec_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """When each car had which power, weight, price and retirement."""
+    """When each car had which power, weight, price and retirement.
+
+    A fetch that lacks the car does not end a period; a return to earlier values begins one.
+    """
     cars = read_input(spark, inputs, "car_fetches")
     return value_periods(cars, "car_id", ("hp", "car_weight", "price", "retired"))
 
 
 def races_with_catalog_as_of(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every race result with the car and track data in force at its start."""
+    """Every race result with the car and track data in force at its start.
+
+    Later fetches are never used, so a race before the first fetch has no such data.
+    """
     columns = ("car_id", "incidents", "laps_complete", "track_id", "start_time")
     cars, tracks = read_inputs(spark, inputs, "car_fetches", "track_fetches")
     return with_catalogs(read_races(spark, inputs, *columns), cars, tracks)
 
 
 def catalog_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """What each fetch changed about each car and track, with the old and the new value."""
+    """What each fetch changed about each car and track, with the old and the new value.
+
+    One row per changed column. Unlike the catalog histories, this shows a change back as well.
+    """
     return _for_cars_and_tracks(spark, inputs, item_changes)
 
 
 def catalog_presence(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Which cars and tracks appeared late, skipped fetches or have left the catalog."""
+    """Which cars and tracks appeared late, skipped fetches or have left the catalog.
+
+    One row per car and track. It is ``still_listed`` if the catalog's newest fetch has it.
+    """
     return _for_cars_and_tracks(spark, inputs, lambda fetches, _: item_presence(fetches))

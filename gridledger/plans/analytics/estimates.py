@@ -89,22 +89,34 @@ def lap_time_quantiles(laps: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def approx_active_drivers(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Estimated active drivers by month and category, merged from stored monthly sketches."""
+    """Estimated active drivers by month and category, merged from stored monthly sketches.
+
+    A null month or category stands for all of them. The standard error is below 1%.
+    """
     sketches = driver_sketches(read_attendance(spark, inputs, "start_time", "license_category_id"))
     return active_drivers(Warehouse(spark).table("driver_sketches").publish(sketches))
 
 
 def approx_category_overlap(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The estimated number of drivers that each two categories share."""
+    """The estimated number of drivers that each two categories share.
+
+    The standard error is below 1% of the number of drivers in either category.
+    """
     return category_overlap(read_attendance(spark, inputs, "license_category_id"))
 
 
 def approx_rating_cutoffs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Estimated rating percentiles of each category and season."""
+    """Estimated rating percentiles of each category and season.
+
+    Each is a rating that some driver has, and the number of drivers is exact.
+    """
     return rating_cutoffs(read_season_ratings(spark, inputs))
 
 
 def approx_lap_time_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Estimated lap time percentiles of each track."""
+    """Estimated lap time percentiles of each track.
+
+    Every timed lap counts, clean or not. The number of laps and the best lap are exact.
+    """
     headers = read_input(spark, inputs, "session_headers")
     return lap_time_quantiles(read_laps(spark, inputs), headers)

@@ -121,21 +121,33 @@ def read_laps(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def lap_race_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each car's race in one row."""
+    """Each car's race in one row.
+
+    Places are compared only between consecutive laps, so a missing lap neither gains nor loses.
+    """
     return race_summaries(read_laps(spark, inputs))
 
 
 def pit_stints(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each car's stints between pit stops."""
+    """Each car's stints between pit stops.
+
+    ``fall_off`` is the time lost per lap from a stint's first clean lap to its last.
+    """
     return stints(read_laps(spark, inputs))
 
 
 def reconcile_laps_with_results(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Where the official results and the lap charts disagree."""
+    """Where the official results and the lap charts disagree.
+
+    One row per driver and race, naming the first problem: no result, no laps, count or best lap.
+    """
     races = read_races(spark, inputs, "laps_complete", "best_lap_time")
     return lap_disagreements(races, read_laps(spark, inputs))
 
 
 def events_by_lap(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The lap and position at which each logged race event happened."""
+    """The lap and position at which each logged race event happened.
+
+    Events after a car's last lap, or without a car, a time or a chart, are kept without a lap.
+    """
     return place_events(read_input(spark, inputs, "event_logs"), read_laps(spark, inputs))

@@ -154,7 +154,10 @@ def lapse_odds(attendance: DataFrame, cutoff: str | datetime, days: int = LAPSE_
 
 
 def predict_retirement(spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024) -> DataFrame:
-    """How likely each driver was not to finish each race from the cutoff on."""
+    """How likely each driver was not to finish each race from the cutoff on.
+
+    The model knows their rating, their care, their grid slot and how their earlier races ended.
+    """
     races = read_races(spark, inputs, "reason_out_id", "num_drivers", *_KNOWN_AT_START)
     return retirement_odds(races, cutoff)
 
@@ -162,11 +165,17 @@ def predict_retirement(spark: SparkSession, inputs: Inputs, cutoff: str = MID_20
 def predict_finish_position(
     spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024
 ) -> DataFrame:
-    """Where each driver was expected to finish in each race from the cutoff on."""
+    """Where each driver was expected to finish in each race from the cutoff on.
+
+    Positions count from 0, and a prediction always lies within its field.
+    """
     races = read_races(spark, inputs, "finish_position", "num_drivers", *_KNOWN_AT_START)
     return expected_finishes(races, cutoff)
 
 
 def predict_driver_lapse(spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024) -> DataFrame:
-    """How likely each driver was to stay away for the 90 days after the cutoff."""
+    """How likely each driver was to stay away for the 90 days after the cutoff.
+
+    The model knows how recently, how long and how regularly they took part before it.
+    """
     return lapse_odds(read_attendance(spark, inputs, "start_time"), cutoff)

@@ -151,30 +151,45 @@ def class_balance(races: DataFrame) -> DataFrame:
 
 
 def season_standings(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each season's championship table."""
+    """Each season's championship table.
+
+    Only official races score. Drivers on equal points share a standing.
+    """
     session = ("official_session", "season_id", "race_week_num")
     races = read_races(spark, inputs, "champ_points", *session)
     return standings(races, read_input(spark, inputs, "season_docs"))
 
 
 def race_field_strength(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How strong each race's field was, and how many stronger drivers its winner beat."""
+    """How strong each race's field was, and how many stronger drivers its winner beat.
+
+    ``split_no`` orders the races that were split from one start, the strongest first.
+    """
     columns = ("oldi_rating", "finish_position", "session_id")
     return field_strengths(read_races(spark, inputs, *columns))
 
 
 def head_to_head(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The head-to-head record of drivers who met more than once."""
+    """The head-to-head record of drivers who met more than once.
+
+    One row per pair, the smaller id first. An equal position counts for neither of them.
+    """
     return rivalries(read_races(spark, inputs, "finish_position"))
 
 
 def track_record_progression(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The succession of lap records for each track and car."""
+    """The succession of lap records for each track and car.
+
+    A lap has to beat the record, not equal it. ``broken_at`` is null for the standing record.
+    """
     columns = ("car_id", "best_lap_time", "track_id", "start_time")
     return lap_records(read_races(spark, inputs, *columns))
 
 
 def car_class_balance(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How the cars of each class compare in each season."""
+    """How the cars of each class compare in each season.
+
+    A pace ratio is a best lap over the fastest of its class in that race, so 1 is the best.
+    """
     result = ("car_id", "car_class_id", "finish_position_in_class", "best_lap_time")
     return class_balance(read_races(spark, inputs, *result, "season_year", "season_quarter"))

@@ -147,32 +147,50 @@ def monthly_ratings(races: DataFrame) -> DataFrame:
 
 
 def season_leaderboard(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every rated driver exactly once per category and season, ranked."""
+    """Every rated driver exactly once per category and season, ranked.
+
+    The rating is the last real one of the season. Equal ratings are ranked by driver id.
+    """
     return rank_seasons(read_season_ratings(spark, inputs))
 
 
 def rating_histogram(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Drivers per rating band in each category and season."""
+    """Drivers per rating band in each category and season.
+
+    Bands are 50 points wide and named by their lower bound; empty ones have no row.
+    """
     return band_shares(read_season_ratings(spark, inputs))
 
 
 def rating_band_migration(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Drivers' moves between rating bands from year to year, arrivals and lapses included."""
+    """Drivers' moves between rating bands from year to year, arrivals and lapses included.
+
+    A season is compared with the same quarter a year before, and a move is filed under the later.
+    """
     return band_moves(read_season_ratings(spark, inputs))
 
 
 def top_rating_gainers(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The ten drivers who gained the most rating in each category and season."""
+    """The ten drivers who gained the most rating in each category and season.
+
+    A gain is the sum over races that were rated before and after, and may be negative.
+    """
     return best_gains(read_races(spark, inputs, "oldi_rating", "newi_rating", *CATEGORY_SEASON))
 
 
 def driver_rating_timeline(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each driver's rating race by race, with the breaks that reveal missing or amended results."""
+    """Each driver's rating race by race, with the breaks that reveal missing or amended results.
+
+    ``unexplained_change`` is 0 where a race starts from the rating that the last one ended with.
+    """
     columns = ("oldi_rating", "newi_rating", "license_category_id", "start_time")
     return rating_timeline(read_races(spark, inputs, *columns))
 
 
 def month_end_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each driver's rating per category and month, carried through months without races."""
+    """Each driver's rating per category and month, carried through months without races.
+
+    ``races`` is 0 in a month that only carries the rating forward.
+    """
     columns = ("newi_rating", "license_category_id", "start_time")
     return monthly_ratings(read_races(spark, inputs, *columns))

@@ -126,22 +126,34 @@ def weekly_turnout(races: DataFrame) -> DataFrame:
 
 
 def schedule_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How each season's calendar changed from fetch to fetch."""
+    """How each season's calendar changed from fetch to fetch.
+
+    One row per week that was added, removed, moved to another track or given another length.
+    """
     return calendar_changes(read_input(spark, inputs, "season_docs"))
 
 
 def schedule_fulfilment(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How many of each week's planned starts were raced, and how many races ran off schedule."""
+    """How many of each week's planned starts were raced, and how many races ran off schedule.
+
+    Weeks without any race are kept; races of weeks that the calendar lacks are ignored.
+    """
     return fulfilment(*read_inputs(spark, inputs, "season_docs", "session_headers"))
 
 
 def weather_incident_rates(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Whether a chance of rain brings more incidents and retirements."""
+    """Whether a chance of rain brings more incidents and retirements.
+
+    One row per category and outlook: dry, mixed, wet or unknown.
+    """
     outcome = ("incidents", "laps_complete", "reason_out_id")
     races = read_races(spark, inputs, *outcome, "license_category_id", *WEEK_KEY)
     return incidents_by_outlook(races, read_input(spark, inputs, "season_docs"))
 
 
 def season_weekly_turnout(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How many drivers each week of a season drew, won over and kept from the week before."""
+    """How many drivers each week of a season drew, won over and kept from the week before.
+
+    One row per season and week in which a driver started a race.
+    """
     return weekly_turnout(read_races(spark, inputs, *WEEK_KEY))

@@ -88,10 +88,16 @@ def pace_factors(races: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
 
 
 def pairwise_driver_strength(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each driver's duels, wins and estimated strength."""
+    """Each driver's duels, wins and estimated strength.
+
+    A driver of strength s is expected to beat one of strength t in s out of s + t duels.
+    """
     return duel_strengths(read_races(spark, inputs, "finish_position"))
 
 
 def driver_pace_factors(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each driver's own pace; below 1 is faster than others in the same cars on the same tracks."""
+    """Each driver's own pace; below 1 is faster than others in the same cars on the same tracks.
+
+    A driver with few races stays close to 1 until there is more evidence.
+    """
     return pace_factors(read_races(spark, inputs, "car_id", "best_lap_time", "track_id"))

@@ -81,10 +81,16 @@ def crew_networks(crews: DataFrame) -> DataFrame:
 
 
 def team_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each team's starts, wins, podiums, laps, incidents and number of drivers."""
+    """Each team's starts, wins, podiums, laps, incidents and number of drivers.
+
+    A team that was renamed is shown under the name from its highest session id.
+    """
     return team_totals(read_input(spark, inputs, "result_files"))
 
 
 def teammate_networks(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The networks of drivers linked by having shared a team car."""
+    """The networks of drivers linked by having shared a team car.
+
+    One row per driver. A network is named after its least driver id.
+    """
     return crew_networks(team_crews(read_input(spark, inputs, "result_files")))

@@ -139,13 +139,19 @@ def _version_season_set(spark: SparkSession, inputs: Inputs, catalog: Catalog) -
 
 
 def version_cars(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every distinct state of every car, with the fetch that first showed it."""
+    """Every distinct state of every car, with the fetch that first showed it.
+
+    A state is all 51 declared columns. Lists compare in order, and null differs from empty.
+    """
     warehouse = Warehouse(spark)
     return CARS.load(warehouse, CARS.land(warehouse, read_input(spark, inputs, "car_fetches")))
 
 
 def version_tracks(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every distinct state of every track. Of its map layers only start-finish is shown."""
+    """Every distinct state of every track. Of its map layers only start-finish is shown.
+
+    A state is all 69 declared columns, after impossible opening and closing dates became null.
+    """
     warehouse, fetches = Warehouse(spark), read_input(spark, inputs, "track_fetches")
     versions = (
         TRACKS.load(warehouse, TRACKS.land(warehouse, fetches))
@@ -156,16 +162,25 @@ def version_tracks(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def version_seasons(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every distinct state of every season's own fields, whatever happened to its weeks."""
+    """Every distinct state of every season's own fields, whatever happened to its weeks.
+
+    Unreadable documents and those without a season id are quarantined.
+    """
     return group_columns(_version_season_set(spark, inputs, SEASONS), SEASON_GROUPS)
 
 
 def version_schedules(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every distinct state of every scheduled week, under a key that is the same in each run."""
+    """Every distinct state of every scheduled week, under a key that is the same in each run.
+
+    The key depends only on the season and the week number. Weather is not part of a state.
+    """
     return _version_season_set(spark, inputs, SCHEDULES)
 
 
 def refresh_catalogs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """What each day's run staged and appended for each catalog."""
+    """What each day's run staged and appended for each catalog.
+
+    One row per catalog and UTC day, with the size of the catalog's history after that day.
+    """
     fetches = read_inputs(spark, inputs, "car_fetches", "track_fetches", "season_docs")
     return update_catalogs(Warehouse(spark), *fetches)

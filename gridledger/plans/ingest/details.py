@@ -62,10 +62,16 @@ def publish_events(warehouse: Warehouse, logs: DataFrame) -> DataFrame:
 
 
 def load_lap_charts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The fetched lap charts as one flat table of laps."""
+    """The fetched lap charts as one flat table of laps.
+
+    One row per session, car and lap, from the session's latest chart even if that is shorter.
+    """
     return publish_laps(Warehouse(spark), read_input(spark, inputs, "lap_charts"))
 
 
 def load_event_logs(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The event logs without their repeats and with their gaps marked."""
+    """The event logs without their repeats and with their gaps marked.
+
+    ``missing_before`` counts the sequence numbers that the log skips just before an event.
+    """
     return publish_events(Warehouse(spark), read_input(spark, inputs, "event_logs"))

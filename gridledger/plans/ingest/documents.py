@@ -237,31 +237,49 @@ def entry_field_census(files: DataFrame) -> DataFrame:
 
 
 def triage_result_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Whether each landed file is ok, empty, malformed or outside the scan."""
+    """Whether each landed file is ok, empty, malformed or outside the scan.
+
+    A good file is one whole JSON array of objects; wrongly typed fields do not count against it.
+    """
     return triage(read_input(spark, inputs, "result_files"), Warehouse(spark))
 
 
 def split_result_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed document's header and number of sub-sessions, after splitting it in two."""
+    """Each landed document's header and number of sub-sessions, after splitting it in two.
+
+    One row per file and place in it, also for repeated documents and those that name no session.
+    """
     return split_documents(Warehouse(spark), input_location(data_dir, "result_files"))
 
 
 def flatten_result_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The landed results as flat rows, stored as Parquet and read back."""
+    """The landed results as flat rows, stored as Parquet and read back.
+
+    Nothing is cleaned up yet: repeats and null ids stay, and each row names its file.
+    """
     rows = flat_results(read_input(spark, inputs, "result_files"))
     return for_display(Warehouse(spark).table("flat_results").publish(rows))
 
 
 def simsession_index(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The sub-sessions of the landed files, including the empty ones that flattening hides."""
+    """The sub-sessions of the landed files, including the empty ones that flattening hides.
+
+    The counts of entries and team entries are 0 for an empty list and null for an absent one.
+    """
     return index_simsessions(read_input(spark, inputs, "result_files"))
 
 
 def team_driver_results(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The drivers of the landed team entries, with their share of the team's laps."""
+    """The drivers of the landed team entries, with their share of the team's laps.
+
+    Only each session's last document counts, so a session delivered again is not doubled.
+    """
     return team_members(read_input(spark, inputs, "result_files"))
 
 
 def schema_drift_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The landed entries' fields against the declared ones: new, missing and retyped fields."""
+    """The landed entries' fields against the declared ones: new, missing and retyped fields.
+
+    One row per field name, with the JSON kinds of its values and the landing that first named it.
+    """
     return entry_field_census(read_input(spark, inputs, "result_files"))

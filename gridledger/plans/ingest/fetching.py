@@ -200,7 +200,10 @@ def load_fetched(warehouse: Warehouse, landing: str, run_time: str | datetime) -
 def land_session_fetches(
     spark: SparkSession, inputs: Inputs, start: str | None = None, end: str | None = None
 ) -> DataFrame:
-    """How many sessions, results, laps and log events were landed for each hour."""
+    """How many sessions, results, laps and log events were landed for each hour.
+
+    Hours without a listed session have no row, and details of unlisted sessions are not landed.
+    """
     service = read_inputs(spark, inputs, *SERVICE_INPUTS)
     return fetch_sessions(Warehouse(spark), *service, start, end)
 
@@ -211,7 +214,10 @@ def backfill_hourly_periods(
     start: str = "2024-12-01 00:00:00+00:00",
     end: str = "2025-01-01 00:00:00+00:00",
 ) -> DataFrame:
-    """What a backfill landed for each hour of its range, empty hours included."""
+    """What a backfill landed for each hour of its range, empty hours included.
+
+    ``run_order`` 1 is the newest hour. A late session was listed only after its hour had ended.
+    """
     headers, files = read_inputs(spark, inputs, "session_headers", "result_files")
     return backfill(Warehouse(spark), headers, files, start, end)
 
@@ -219,7 +225,10 @@ def backfill_hourly_periods(
 def fetch_and_load_results(
     spark: SparkSession, data_dir: str, run_time: str = TRIAL_RUN_TIME
 ) -> DataFrame:
-    """Per hour, the sessions and documents that were fetched and the rows they added to history."""
+    """Per hour, the sessions and documents that were fetched and the rows they added to history.
+
+    This is the hourly chain for all hours at once: land each session, then load what was landed.
+    """
     warehouse = trial_warehouse(spark, data_dir)
     headers, *details = read_inputs(spark, data_dir, *SERVICE_INPUTS)
     fetched = fetch_sessions(warehouse, headers, *details).select("period", "sessions", "results")

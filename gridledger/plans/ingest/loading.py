@@ -8,6 +8,7 @@ remembers which were consumed, and the archive holds a copy of those whose rows
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,14 +59,9 @@ def load_batch(warehouse: Warehouse, batch: DataFrame, delivery: Delivery) -> No
 
 def load_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Load what is pending in a stream of flat batches, and return the appended rows."""
-
-    def load(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch):
-            load_batch(warehouse, batch, delivery)
-
     history = warehouse.result_history()
     before = history.live()
-    drain(batches, warehouse.progress("load_batches"), load)
+    drain(batches, warehouse.progress("load_batches"), partial(load_batch, warehouse))
     return history.added_since(before)
 
 
@@ -121,7 +117,10 @@ def ingest_files(warehouse: Warehouse, landing: str, run_time: str | datetime) -
 
 
 def load_result_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the waiting batches add to the history, each at its first delivery."""
+    """The rows that the waiting batches add to the history, each at its first delivery.
+
+    Teams get the id 0, and rows that name no session are quarantined.
+    """
     batches = stream_input(spark, data_dir, "result_batches")
     return for_display(load_batches(trial_warehouse(spark, data_dir), batches))
 
@@ -129,7 +128,10 @@ def load_result_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_result_files(
     spark: SparkSession, data_dir: str, run_time: str = TRIAL_RUN_TIME
 ) -> DataFrame:
-    """The rows that the waiting result files add to the history."""
+    """The rows that the waiting result files add to the history.
+
+    All are stamped with ``run_time``, so the order of the files does not matter.
+    """
     landing = input_location(data_dir, "result_files")
     return for_display(ingest_files(trial_warehouse(spark, data_dir), landing, run_time))
 
@@ -137,7 +139,10 @@ def ingest_result_files(
 def append_delta_keep_duplicates(
     spark: SparkSession, data_dir: str, run_time: str = TRIAL_RUN_TIME
 ) -> DataFrame:
-    """The rows that the waiting batches add if every copy of a row counts."""
+    """The rows that the waiting batches add if every copy of a row counts.
+
+    A row staged five times and held twice is appended three times, stamped with ``run_time``.
+    """
     batches = read_input(spark, data_dir, "result_batches")
     staged = staged_results(batches, F.lit(as_instant(run_time)))
     history = trial_warehouse(spark, data_dir).result_history()

@@ -165,7 +165,10 @@ def publish_forecasts(warehouse: Warehouse, docs: DataFrame, forecasts: DataFram
 
 
 def decompose_seasons(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How many records each season document gave to each of the five child sets."""
+    """How many records each season document gave to each of the five child sets.
+
+    Every fetch of a season is taken apart, and the records are counted as read back from JSON.
+    """
     docs, forecasts = read_inputs(spark, inputs, "season_docs", "weather_forecasts")
     children = land_season_sets(Warehouse(spark), docs, forecasts)
     seasons = children.pop("seasons").select("doc_id", "season_id")
@@ -174,13 +177,19 @@ def decompose_seasons(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def rejoin_schedule_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The current calendar's weather, taken apart and put together again by the schedule key."""
+    """The current calendar's weather, taken apart and put together again by the schedule key.
+
+    One row per season and week. Temperatures and rain cover the entries that affect the session.
+    """
     docs, forecasts = read_inputs(spark, inputs, "season_docs", "weather_forecasts")
     weeks = current_weeks(docs, record(track=record(track_id=BIGINT), weather=DOCUMENT_WEATHER))
     return relink_weather(split_weeks(stage(with_schedule_key(weeks)), forecasts, [SCHEDULE_KEY]))
 
 
 def load_forecast_timeline(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every forecast entry under each scheduled week that links to it."""
+    """Every forecast entry under each scheduled week that links to it.
+
+    The weeks are those of each season's latest fetch. A shared forecast appears under each week.
+    """
     docs, forecasts = read_inputs(spark, inputs, "season_docs", "weather_forecasts")
     return publish_forecasts(Warehouse(spark), docs, forecasts)

@@ -180,38 +180,59 @@ def monthly_latency(headers: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def session_detail_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Which details arrived for each listed session."""
+    """Which details arrived for each listed session.
+
+    A session is ``complete`` when it has results, laps in its latest chart and logged events.
+    """
     sources = ("session_headers", "result_history", "lap_charts", "event_logs")
     return detail_coverage(*read_inputs(spark, inputs, *sources))
 
 
 def conform_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How many values of each history column are null or too large for the snapshot."""
+    """How many values of each history column are null or too large for the snapshot.
+
+    The snapshot turns such values into blanks without a word, so this is where they show.
+    """
     return snapshot_violations(Warehouse(spark), read_input(spark, inputs, "result_history"))
 
 
 def load_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The results that one load delivered more than once, harmlessly or in conflict."""
+    """The results that one load delivered more than once, harmlessly or in conflict.
+
+    A conflict ``affects_snapshot`` if no later load has replaced it, so that a tie rule decides.
+    """
     return same_load_conflicts(read_input(spark, inputs, "result_history"))
 
 
 def incomplete_classifications(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The races to fetch again because their finishing order has holes or doubles."""
+    """The races to fetch again because their finishing order has holes or doubles.
+
+    One row per such race, with how many positions are skipped and how many are given again.
+    """
     return broken_finishing_orders(read_input(spark, inputs, "result_history"))
 
 
 def backfill_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The ranges of hours that need a backfill."""
+    """The ranges of hours that need a backfill.
+
+    Each hour of a range has a listed session without results; any other hour ends the range.
+    """
     return missing_hours(*read_inputs(spark, inputs, "session_headers", "result_history"))
 
 
 def load_latency(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How long results took to reach the history, and how many the hourly fetch missed."""
+    """How long results took to reach the history, and how many the hourly fetch missed.
+
+    One row per UTC month in which sessions ended. The percentiles are exact, in whole seconds.
+    """
     return monthly_latency(*read_inputs(spark, inputs, "session_headers", "result_history"))
 
 
 def referential_integrity(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """How many session, car and track ids in the inputs are null or lead nowhere."""
+    """How many session, car and track ids in the inputs are null or lead nowhere.
+
+    One row for each referring column in ``FOREIGN_KEYS``.
+    """
     reports = [
         unresolved_references(
             {child: read_input(spark, inputs, child) for child in children},

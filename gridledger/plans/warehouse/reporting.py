@@ -217,26 +217,39 @@ def rebuild_and_check_drivers(
 
 
 def results_snapshot(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The current version of every result, in the narrow reporting types."""
+    """The current version of every result, in the narrow reporting types.
+
+    One row per result key. Outside the key, null and out-of-range values become blanks.
+    """
     history = read_input(spark, inputs, "result_history")
     return for_display(publish_snapshot(Warehouse(spark), history))
 
 
 def serve_results(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The serving table: current results with the facts of their session."""
+    """The serving table: current results with the facts of their session.
+
+    Values stay as the history has them. Results of sessions that were never listed are left out.
+    """
     history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     served = publish_served_results(Warehouse(spark), history, headers)
     return group_columns(for_display(served), SERVED_GROUPS)
 
 
 def dim_drivers(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The driver dimension: names, club, country and the latest rating in six categories."""
+    """The driver dimension: names, club, country and the latest rating in six categories.
+
+    A category that a driver has not entered shows the rating that newcomers start with.
+    """
     history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     return publish_drivers(Warehouse(spark), history, headers)
 
 
 def rating_distribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Where each driver's rating stood at the close of each season, and a year earlier."""
+    """Where each driver's rating stood at the close of each season, and a year earlier.
+
+    A season closes with the driver's last session of any kind, and has a row only if that was a
+    rated race. For exactly one row per rated driver and season, see ``season_leaderboard``.
+    """
     history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     session = (*CATEGORY_SEASON, "start_time")
     appearances = with_headers(history, headers, *session)
@@ -247,13 +260,19 @@ def rating_distribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def refresh_reporting_tables(
     spark: SparkSession, data_dir: str, run_time: str = TRIAL_RUN_TIME
 ) -> DataFrame:
-    """Control totals after the waiting files were ingested and all tables republished."""
+    """Control totals after the waiting files were ingested and all tables republished.
+
+    One row for the history and each of the four tables, all measured as stored.
+    """
     landing = input_location(data_dir, "result_files")
     headers = read_input(spark, data_dir, "session_headers")
     return refresh_results(trial_warehouse(spark, data_dir), landing, headers, run_time)
 
 
 def build_and_test_drivers(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The outcome of each data test on a freshly built driver dimension."""
+    """The outcome of each data test on a freshly built driver dimension.
+
+    A failed test is a row with its number of failures, not an error.
+    """
     history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     return rebuild_and_check_drivers(Warehouse(spark), history, headers)

@@ -91,11 +91,20 @@ def ignored_reverts(history: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def current_table(warehouse: Warehouse, name: str) -> KeyedTable:
-    """A keyed table of current results, filled from the warehouse's history when first used."""
-    table = warehouse.keyed_table(name, RESULT_KEY)
-    if not table.exists():
-        table.publish(sorted_current_results(warehouse.result_history().read()))
+def update_current_table(warehouse: Warehouse, name: str = "current_results") -> KeyedTable:
+    """A keyed table of current results, brought up to date with the warehouse's history.
+
+    Only the sessions that gained rows since the last time are read and written, whichever job
+    loaded them. The table is built whole when first used and after the history was compacted.
+    """
+    history, table = warehouse.result_history(), warehouse.keyed_table(name, RESULT_KEY)
+    latest = history.last_append()
+    seen = table.live().delivered.get(latest.stream)
+    if seen is None:
+        table.swap(table.build(sorted_current_results(history.read()), delivery=latest))
+    elif seen < latest.number:
+        sessions = KeyFilter(history.appended_after(seen), ["subsession_id"])
+        table.upsert(current_results(sessions.apply(history.read())), latest)
     return table
 
 
@@ -178,39 +187,60 @@ def rehearse_rollback(
 
 
 def snapshot_as_of(spark: SparkSession, inputs: Inputs, as_of: str = MID_2024) -> DataFrame:
-    """The results as they were known at a past instant."""
+    """The results as they were known at a past instant.
+
+    Loads at exactly ``as_of`` count. A result that was loaded again later is ``superseded``.
+    """
     return for_display(results_as_of(read_input(spark, inputs, "result_history"), as_of))
 
 
 def result_version_intervals(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The period of validity of every version of every result."""
+    """The period of validity of every version of every result.
+
+    ``valid_to`` is exclusive and null for the current version, so periods meet without a gap.
+    """
     return version_intervals(read_input(spark, inputs, "result_history"))
 
 
 def result_amendments(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """What changed between consecutive versions of each driver's results."""
+    """What changed between consecutive versions of each driver's results.
+
+    One row per changed column, with the old and the new value as text. Teams are left out.
+    """
     return amendments(read_input(spark, inputs, "result_history"))
 
 
 def lost_reverts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The results that the waiting batches change back to an older version."""
+    """The results that the waiting batches change back to an older version.
+
+    The history has seen that version before and ignores it, which leaves the snapshot stale.
+    """
     history, batches = read_inputs(spark, inputs, "result_history", "result_batches")
     return ignored_reverts(history, staged_results(batches, F.col("batch_at")))
 
 
 def upsert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current results after the waiting batches were merged into them."""
+    """The current results after the waiting batches were merged into them.
+
+    One row per result key, with its ``action``. A delivery older than the stored row is ignored.
+    """
     staged = staged_results(read_input(spark, data_dir, "result_batches"), F.col("batch_at"))
-    target = current_table(trial_warehouse(spark, data_dir), "merged_results")
+    target = update_current_table(trial_warehouse(spark, data_dir), "merged_results")
     return for_display(merge_results(target, staged))
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What compacting the history leaves of each month's loads."""
+    """What compacting the history leaves of each month's loads.
+
+    Only rows that repeat in every column, the load date included, are removed.
+    """
     return compact_results(trial_warehouse(spark, data_dir))
 
 
 def publish_with_rollback(spark: SparkSession, inputs: Inputs, cutoff: str = MID_2024) -> DataFrame:
-    """What readers see after two publications, an abandoned build and a rollback."""
+    """What readers see after two publications, an abandoned build and a rollback.
+
+    One row per stage. The third has to equal the second, and the fourth the first.
+    """
     history = read_input(spark, inputs, "result_history")
     return rehearse_rollback(Warehouse(spark), history, cutoff)

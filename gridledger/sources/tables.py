@@ -29,7 +29,7 @@ MAX_CHANGE_FOLDERS = 24
 
 
 class Delivery(NamedTuple):
-    """One micro-batch of one stream. It keeps its number when it is replayed after a stop."""
+    """One numbered batch of a stream. It keeps its number when it is replayed after a stop."""
 
     stream: str
     number: int
@@ -47,7 +47,7 @@ class Version:
     base: str | None = None
     """Data outside the table's folder that it started from."""
     delivered: dict[str, int] = field(default_factory=dict)
-    """The number of the last micro-batch that each stream appended."""
+    """The number of the last batch that the table has taken in from each stream."""
 
 
 def _pointer_name(number: int) -> str:
@@ -81,7 +81,9 @@ class Table:
         added = [name for name in live.folders if name not in known]
         return self._rows(Version(added, live.schema))
 
-    def build(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> Version:
+    def build(
+        self, rows: DataFrame, sort_by: Sequence[str] = (), delivery: Delivery | None = None
+    ) -> Version:
         """Write ``rows`` aside, unseen by readers.
 
         With ``sort_by`` the files are sorted and hold ranges that do not overlap, so that a
@@ -90,7 +92,8 @@ class Table:
         name = self._data.claim("rows")
         self._write(rows.orderBy(*sort_by) if sort_by else rows, self._data.child(name))
         schema = self._initial.schema or rows.schema.jsonValue()
-        return replace(self._initial, folders=[name], schema=schema)
+        delivered = dict([delivery]) if delivery else {}
+        return replace(self._initial, folders=[name], schema=schema, delivered=delivered)
 
     def swap(self, built: Version, keep_previous: bool = False) -> None:
         """Make a built version the live one, and drop the old copy unless it is to be kept.
@@ -119,32 +122,29 @@ class Table:
             raise LookupError(f"{self._data.location} has no kept version to return to")
         self._commit(number + 1, previous, live)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows``, bound by name, and return them as stored."""
-        return self._add(rows, {})
-
-    def append_once(self, rows: DataFrame, delivery: Delivery) -> None:
-        """Add the ``rows`` of a micro-batch, unless it has added them before."""
-        if self.live().delivered.get(delivery.stream) != delivery.number:
-            self._add(rows, {delivery.stream: delivery.number})
-
-    def unused_locations(self) -> list[str]:
-        """Dropped copies and abandoned builds, for the owner of the storage to expire."""
-        used = self._used() | {"_pointers"}
-        return [self._data.child(name) for name in self._data.names() if name not in used]
-
-    def _add(self, rows: DataFrame, delivered: dict[str, int]) -> DataFrame:
+    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
+        """Add ``rows``, bound by name, along with a note of their ``delivery``; return them."""
         number, live, previous = self._state()
-        built = self.build(rows)
+        built = self.build(rows, delivery=delivery)
         extended = replace(
             live,
             folders=live.folders + built.folders,
             schema=live.schema or built.schema,
-            delivered=live.delivered | delivered,
+            delivered=live.delivered | built.delivered,
         )
         self._commit(number + 1, extended, previous)
         return self._rows(Version(built.folders, extended.schema))
 
+    def append_once(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Add the ``rows`` of a delivery, unless it is being replayed and has added them before."""
+        if self.live().delivered.get(delivery.stream) != delivery.number:
+            self.append(rows, delivery)
+
+    def unused_locations(self) -> list[str]:
+        """Dropped copies and abandoned builds, for the owner of the storage to expire."""
+        used = self._used() | {"_pointers"}
+        return [self._data.child(name) for name in self._data.names() if name not in used]
+
     def _used(self) -> set[str]:
         _, live, previous = self._state()
         return {*live.folders, *(previous.folders if previous else ())}
@@ -213,6 +213,15 @@ class History(Table):
         if not self.exists():
             self.swap(replace(self.live(), base=Folder(self.spark, base).qualified()))
 
+    def last_append(self) -> Delivery:
+        """The history seen as a stream of appends. Rewriting it whole begins another stream."""
+        live = self.live()
+        return Delivery(live.base or "".join(live.folders[:1]), len(live.folders))
+
+    def appended_after(self, number: int) -> DataFrame:
+        """The rows of the appends that followed an earlier ``last_append`` of the same stream."""
+        return self.added_since(Version(self.live().folders[:number]))
+
     def extend(self, staged: DataFrame, keep_copies: bool = False) -> DataFrame:
         """Append what is new in ``staged`` and return it. Doing so again adds nothing.
 
@@ -243,11 +252,13 @@ class KeyedTable(Table):
         self.key = list(key)
         self._initial = replace(self._initial, key=self.key)
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Replace or add the keys of ``rows`` and return them as stored. Safe to repeat."""
-        if len(self.live().folders) > MAX_CHANGE_FOLDERS:
-            self.publish(self.read(), self.key, keep_previous=True)
-        return self.append(rows)
+        live = self.live()
+        if len(live.folders) > MAX_CHANGE_FOLDERS:
+            merged = self.build(self.read(), self.key)
+            self.swap(replace(merged, delivered=live.delivered), keep_previous=True)
+        return self.append(rows, delivery)
 
     def read(self, only: KeyFilter | None = None) -> DataFrame:
         """The table's rows, or those that pass a filter on some of its key columns."""

@@ -165,7 +165,10 @@ def follow_sittings(
 
 
 def stream_hourly_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The hourly counts after all sessions were streamed in as they were listed."""
+    """The hourly counts after all sessions were streamed in as they were listed.
+
+    A repeated listing counts once, and a late one corrects the hour in which its session ended.
+    """
     warehouse = Warehouse(spark)
     for (headers,) in replay((read_input(spark, inputs, "session_headers"), "published_at")):
         counts = follow_hourly_activity(warehouse, headers)
@@ -173,7 +176,10 @@ def stream_hourly_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def stream_live_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each driver's rating per category after the history was streamed in as it was loaded."""
+    """Each driver's rating per category after the history was streamed in as it was loaded.
+
+    An older race that arrives late never replaces a rating; an amendment of the newest one does.
+    """
     history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     warehouse = Warehouse(spark)
     for (results,) in replay((history.select(*RESULT_KEY, "newi_rating", "loaddate"), "loaddate")):
@@ -182,7 +188,10 @@ def stream_live_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def stream_match_results_to_sessions(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Whether each listed session got results within a day, after both feeds were streamed in."""
+    """Whether each listed session got results within a day, after both feeds were streamed in.
+
+    Deliveries at the moment of listing and exactly a day later both count.
+    """
     headers, batches = read_inputs(spark, inputs, "session_headers", "result_batches")
     warehouse = Warehouse(spark)
     for streams in replay(
@@ -194,7 +203,10 @@ def stream_match_results_to_sessions(spark: SparkSession, inputs: Inputs) -> Dat
 
 
 def stream_driver_sittings(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Each driver's sittings after the history was streamed in as it was loaded."""
+    """Each driver's sittings after the history was streamed in as it was loaded.
+
+    A new sitting begins when a session starts more than two hours after the one before.
+    """
     history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
     warehouse = Warehouse(spark)
     for (results,) in replay((history.select("subsession_id", "cust_id", "loaddate"), "loaddate")):

@@ -15,6 +15,9 @@ from gridledger.operators.periods import between_times
 from gridledger.sources.feeds import stream_parquet
 from gridledger.sources.scratch import scratch_location
 
+# A row group of JSON text can be a hundred times larger in memory than on disk.
+ROW_GROUP_BYTES = 8 * 2**20
+
 
 def replay(*feeds: tuple[DataFrame, str], deliveries: int = 2) -> Iterator[list[DataFrame]]:
     """Deliver tables to feed folders in the order of their never-null time columns.
@@ -32,6 +35,7 @@ def replay(*feeds: tuple[DataFrame, str], deliveries: int = 2) -> Iterator[list[
     for start, end in pairwise([None, *cuts, None]):
         streams = []
         for (rows, moment), folder in zip(feeds, folders, strict=True):
-            between_times(rows, moment, start, end).write.mode("append").parquet(folder)
+            stretch = between_times(rows, moment, start, end)
+            stretch.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, "append")
             streams.append(stream_parquet(spark, rows.schema, folder))
         yield streams

@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.clock import HOUR, as_instant, floor_hour
-from gridledger.operators.joins import KeyFilter
 from gridledger.plans.ingest.fetching import FETCHES, SERVICE_INPUTS, fetch_sessions, load_fetched
 from gridledger.plans.ingest.loading import load_batch, load_file_stream, trial_warehouse
-from gridledger.plans.views import current_results, for_display
+from gridledger.plans.views import for_display
 from gridledger.plans.warehouse.reporting import publish_reporting_tables
-from gridledger.plans.warehouse.versions import current_table
+from gridledger.plans.warehouse.versions import update_current_table
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
-from gridledger.sources.scratch import cached
 from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.replay import replay
@@ -51,24 +49,23 @@ def load_hourly(warehouse: Warehouse, files: DataFrame, headers: DataFrame | Non
 def follow_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Extend the history from a stream of flat batches and keep the current table in step.
 
-    The sessions of each batch are derived afresh from the history, whether or not the batch added
-    to it, so a stop between the two writes is made good when the batch is replayed. Rows that
-    other jobs load reach the current table only with a batch that brings their session.
+    The table follows the history rather than the batches, so a stop between the two writes is made
+    good by the next run.
     """
-    current = current_table(warehouse, "current_results")
 
     def load(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch):
-            load_batch(warehouse, batch, delivery)
-            sessions = KeyFilter(batch.where("subsession_id IS NOT NULL"), ["subsession_id"])
-            current.upsert(current_results(sessions.apply(warehouse.result_history().read())))
+        load_batch(warehouse, batch, delivery)
+        update_current_table(warehouse)
 
     drain(batches, warehouse.progress("follow_batches"), load)
-    return current.read()
+    return update_current_table(warehouse).read()
 
 
 def hourly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the result files add to the history when they are loaded as they landed."""
+    """The rows that the result files add to the history when they are loaded as they landed.
+
+    Each is stamped with the first landing that brought it. The reporting tables are republished.
+    """
     warehouse = trial_warehouse(spark, data_dir)
     before = warehouse.result_history().live()
     for (files,) in replay((read_input(spark, data_dir, "result_files"), "landed_at")):
@@ -78,7 +75,10 @@ def hourly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current results after the waiting batches were streamed in as they were delivered."""
+    """The current results after the waiting batches were streamed in as they were delivered.
+
+    The table equals a full rebuild from the extended history, however the batches were cut.
+    """
     warehouse = trial_warehouse(spark, data_dir)
     for (batches,) in replay((read_input(spark, data_dir, "result_batches"), "batch_at")):
         current = follow_batches(warehouse, batches)

@@ -33,7 +33,6 @@ def crowded_spark(spark):
     session = spark.newSession()
     session.conf.set(GROUP_LIMIT_SETTING, "3")
     session.conf.set(TILE_SETTING, "3")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 

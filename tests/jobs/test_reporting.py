@@ -11,6 +11,7 @@ from gridledger.plans.analytics import ratings, ratings_sql
 from gridledger.plans.ingest.details import publish_events, publish_laps
 from gridledger.plans.ingest.loading import TRIAL_RUN_TIME, staged_results, trial_warehouse
 from gridledger.plans.warehouse import audits, reporting, reporting_sql, versions
+from gridledger.schemas.results import RESULT_KEY
 from gridledger.sources.inputs import input_location, read_input, read_inputs
 from gridledger.sources.tables import Table
 from tests.support import (
@@ -20,10 +21,13 @@ from tests.support import (
     header_row,
     race_row,
     run_sql,
+    settings,
     stopping_at,
     tuples,
 )
 
+SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def assert_files_are_sorted_and_apart(stored, keys):
     def keys_in(file):
@@ -36,13 +40,14 @@ def assert_files_are_sorted_and_apart(stored, keys):
     assert all(left[-1] < right[0] for left, right in pairwise(files))
 
 
-def test_the_snapshot_and_the_serving_table_are_stored_in_key_order(crowded_spark, rough_dir):
-    warehouse = trial_warehouse(crowded_spark, rough_dir)
-    history, headers = read_inputs(crowded_spark, rough_dir, "result_history", "session_headers")
-    key = ["subsession_id", "simsession_number", "simsession_type", "cust_id"]
-    assert_files_are_sorted_and_apart(reporting.publish_snapshot(warehouse, history), key)
-    served = reporting.publish_served_results(warehouse, history, headers)
-    assert_files_are_sorted_and_apart(served, key)
+def test_the_snapshot_and_the_serving_table_are_stored_in_key_order(either_spark, rough_dir):
+    warehouse = trial_warehouse(either_spark, rough_dir)
+    history, headers = read_inputs(either_spark, rough_dir, "result_history", "session_headers")
+    with settings(either_spark, SEVERAL_FILES):
+        snapshot = reporting.publish_snapshot(warehouse, history)
+        served = reporting.publish_served_results(warehouse, history, headers)
+    assert_files_are_sorted_and_apart(snapshot, list(RESULT_KEY))
+    assert_files_are_sorted_and_apart(served, list(RESULT_KEY))
 
 
 def test_a_refresh_that_stops_between_tables_is_completed_by_the_next(spark, rough_dir):
@@ -93,17 +98,41 @@ def test_no_data_test_runs_after_a_failed_build(spark, warehouse, rough_dir, mon
         reporting.rebuild_and_check_drivers(warehouse, *sources)
 
 
+def test_the_current_table_rewrites_only_the_sessions_that_the_history_gained(spark, warehouse):
+    def load(*rows):
+        warehouse.result_history().extend(frame(spark, "result_history", rows))
+
+    def points():
+        return tuples(versions.update_current_table(warehouse).read(), "champ_points")
+
+    assert points() == []
+    load(race_row(1, 7, champ_points=10), race_row(2, 7, champ_points=20))
+    table = versions.update_current_table(warehouse)
+    before = table.live()
+    load(race_row(2, 7, champ_points=19, loaddate=at("2024-02-01")))
+    load(race_row(3, 7, champ_points=30))
+    assert points() == points() == [(10,), (19,), (30,)]
+    assert tuples(table.added_since(before), "subsession_id") == [(2,), (3,)]
+
+    load(race_row(4, 7, champ_points=40))
+    versions.compact_results(warehouse)
+    assert points() == [(10,), (19,), (30,), (40,)]
+
+
 def test_merging_again_changes_nothing(spark, rough_dir):
-    target = versions.current_table(trial_warehouse(spark, rough_dir), "merged")
+    target = versions.update_current_table(trial_warehouse(spark, rough_dir), "merged")
     staged = staged_results(read_input(spark, rough_dir, "result_batches"), F.col("batch_at"))
     first, second = (versions.merge_results(target, staged) for _ in range(2))
     assert set(tuples(first, "action")) == {("insert",), ("update",), ("keep",)}
     assert_same_rows(second, first.withColumn("action", F.lit("keep")))
 
 
-def test_compacting_again_removes_nothing(spark, rough_dir):
+def test_a_compacted_history_is_sorted_and_cannot_be_compacted_further(spark, rough_dir):
     warehouse = trial_warehouse(spark, rough_dir)
-    first, second = (versions.compact_results(warehouse) for _ in range(2))
+    with settings(spark, SEVERAL_FILES):
+        first, second = (versions.compact_results(warehouse) for _ in range(2))
+    compacted = warehouse.result_history().read()
+    assert_files_are_sorted_and_apart(compacted, ["subsession_id", "cust_id"])
     assert not first.where("rows_after < rows_before").isEmpty()
     assert_same_rows(second, first.withColumn("rows_before", F.col("rows_after")))
 

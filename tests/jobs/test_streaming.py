@@ -71,7 +71,9 @@ def test_the_current_table_follows_the_history_through_a_stop_and_a_redelivery(
     def catch_up():
         return results.follow_batches(warehouse, stream_input(spark, tmp_path, "result_batches"))
 
-    deliver(tmp_path, "result_batches", rows[:300])
+    deliver(tmp_path, "result_batches", rows[:100])
+    catch_up()
+    deliver(tmp_path, "result_batches", rows[100:300])
     with stopping_at(KeyedTable, "upsert"):
         catch_up()
     deliver(tmp_path, "result_batches", rows[250:])

@@ -1,5 +1,7 @@
 """Strict syntax and lenient types. All the broken JSON here is made up for the tests."""
 
+import json
+
 from gridledger.operators.parsing import with_parsed_json
 from gridledger.schemas.types import BIGINT, STRING, list_of, record
 from tests.support import records
@@ -30,6 +32,24 @@ def test_anything_but_one_whole_value_of_the_right_kind_is_null(spark):
     assert parse(spark, texts) == [None] * len(texts)
 
 
+def test_damage_at_any_place_is_noticed_exactly_when_python_notices_it(spark):
+    whole = '{"id": "n/a", "new": [{"a": "}]"}], "parts": [7, {"sizes": [1, true]}], "name": "x"}'
+    texts = [
+        whole[:place] + ending
+        for place in range(len(whole))
+        for ending in ("", whole[place + 1 :], *(mark + whole[place:] for mark in '{}[],:"1'))
+    ]
+
+    def is_an_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    read = dict(zip(texts, parse(spark, texts), strict=True))
+    assert [text for text, item in read.items() if (item is not None) != is_an_object(text)] == []
+
+
 def test_a_wrongly_typed_value_spoils_nothing_else(spark):
     texts = [
         '{"id": "n/a", "name": 12, "new": {"id": 3}}',

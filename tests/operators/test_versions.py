@@ -7,14 +7,15 @@ import pytest
 from gridledger.operators import delta
 from gridledger.operators.latest import current_versions, pivot_max
 from gridledger.operators.layout import sorted_current_versions, sorted_distinct
-from tests.support import tuples
+from tests.support import settings, tuples
 
 TAGGED = "name string, tags array<string>, loaded int"
 VERSIONS = "key int, name string, points int, loaded int"
 
 
 def partitions(rows):
-    return [[tuple(row) for row in part] for part in rows.rdd.glom().collect() if part]
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return [[tuple(row) for row in part] for part in rows.rdd.glom().collect() if part]
 
 
 def test_unseen_rows_compare_exactly_and_keep_their_earliest_stamp(spark):

@@ -1,10 +1,13 @@
 """A warehouse run from the command line, from its adoption to reports on it."""
 
+from pathlib import Path
+
 import pytest
 
 from gridledger.cli import main
 from gridledger.plans.analytics.ratings_sql import RATING_HISTOGRAM
 from gridledger.plans.warehouse.reporting_sql import REFRESH_REPORTING_TABLES
+from gridledger.queries import all_queries
 from gridledger.sources.inputs import input_location
 from tests.support import assert_same_rows, run_sql
 
@@ -71,3 +74,11 @@ def test_a_job_refuses_to_run_without_a_warehouse(capsys):
     with pytest.raises(SystemExit):
         main(["compact"])
     assert "--warehouse is required" in capsys.readouterr().err
+
+
+def test_every_query_has_help_and_is_in_the_guide(capsys):
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    listed = capsys.readouterr().out
+    assert [name for name in all_queries() if name not in listed or name not in guide] == []
