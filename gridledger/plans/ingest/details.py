@@ -35,7 +35,10 @@ def keyed_laps(charts: DataFrame) -> DataFrame:
 
 def publish_laps(warehouse: Warehouse, charts: DataFrame) -> DataFrame:
     """Publish the lap table, and quarantine the entries that name no car or no lap."""
-    keyless = chart_entries(charts).where(f"NOT ({_IS_KEYED})")
+    # Only the few charts with such an entry carry their laps through the quarantine's shuffle.
+    has_keyless = F.exists("laps", lambda lap: lap.group_id.isNull() | lap.lap_number.isNull())
+    faulty = charts.withColumn("laps", F.when(has_keyless, F.col("laps")))
+    keyless = chart_entries(faulty).where(f"NOT ({_IS_KEYED})")
     laps, _ = side_by_side(
         warehouse.spark,
         lambda: warehouse.table("laps").publish(keyed_laps(charts)),

@@ -1,17 +1,17 @@
 """Live tables of sessions and drivers, from feeds with repeats, amendments and late rows.
 
-Each job is one streaming aggregation. Where sessions must count once, the state holds their ids in
-sets, and splitting the state by ranges of ids puts a fixed bound on every such set.
+Each job is a streaming aggregation whose key includes the session, so no key is hot and no value
+grows. Joins come afterwards, in batch, where adaptive execution can split a crowded session.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.functions.clock import floor_div, hour_start, micros, shifted
+from gridledger.functions.clock import hour_start, shifted
 from gridledger.functions.racing import (
     is_main_race,
     is_person,
@@ -20,73 +20,59 @@ from gridledger.functions.racing import (
     is_rated,
 )
 from gridledger.operators.sequences import chain_spans
-from gridledger.plans.views import CAREER, attendance, with_headers
+from gridledger.plans.views import CAREER, with_headers
 from gridledger.schemas.results import RESULT_KEY
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.replay import replay
 from gridledger.streaming.runner import maintain
 
-IDS_PER_RANGE = 16_384
 RESULT_DEADLINE = timedelta(hours=24)
 LONGEST_BREAK = timedelta(hours=2)
 
 
-def _id_range() -> Column:
-    return floor_div(F.col("subsession_id"), IDS_PER_RANGE).alias("id_range")
-
-
-def _count_sessions(where: Column | None = None) -> Column:
-    """Aggregate: the number of distinct sessions within one ``_id_range``."""
-    session = F.col("subsession_id")
-    return F.size(F.collect_set(session if where is None else F.when(where, session)))
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 def follow_hourly_activity(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
     """Count sessions, races, late listings and entrants per hour and category from a feed."""
-    fields = "collect_set((subsession_id, num_drivers)).num_drivers"
-    entrants = f"aggregate({fields}, 0L, (sum, field) -> sum + field)"
-    partials = (
-        headers.fillna(0, ["num_drivers"])
-        .groupBy(hour_start("end_time").alias("hour_start"), "license_category_id", _id_range())
+    hour = ["hour_start", "license_category_id"]
+    sessions = (
+        headers.withColumn("hour_start", hour_start("end_time"))
+        .groupBy(*hour, "subsession_id")
         .agg(
-            _count_sessions().alias("sessions"),
-            _count_sessions(is_race_event()).alias("races"),
-            _count_sessions(is_published_late()).alias("late_sessions"),
-            F.expr(entrants).alias("entrants"),
+            F.bool_or(is_race_event()).alias("is_race"),
+            F.bool_or(is_published_late()).alias("is_late"),
+            F.max("num_drivers").alias("num_drivers"),
         )
     )
-    hour = ["hour_start", "license_category_id"]
 
     def combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(hour).agg(*_sums("sessions", "races", "late_sessions", "entrants"))
+        return parts.groupBy(hour).agg(
+            F.count("*").alias("sessions"),
+            F.count_if("is_race").alias("races"),
+            F.count_if("is_late").alias("late_sessions"),
+            F.expr("coalesce(sum(num_drivers), 0) AS entrants"),
+        )
 
-    return maintain(warehouse, "hourly_activity", partials, hour, ["id_range"], combine)
+    return maintain(warehouse, "hourly_activity", sessions, hour, ["subsession_id"], combine)
 
 
 def follow_ratings(warehouse: Warehouse, results: DataFrame, headers: DataFrame) -> DataFrame:
     """Keep each career's rating from the latest version of its latest race, however rows arrive."""
-    races = with_headers(
-        results.where(is_main_race() & is_person() & is_rated()),
-        headers.where("license_category_id IS NOT NULL"),
-        "license_category_id",
-        "end_time",
-    )
-    partials = races.groupBy(*CAREER, _id_range()).agg(
-        F.max(F.struct("end_time", "subsession_id", "loaddate", "newi_rating")).alias("latest"),
-        _count_sessions().alias("races"),
+    races = (
+        results.where(is_main_race() & is_person() & is_rated())
+        .groupBy("cust_id", "subsession_id")
+        .agg(F.expr("max((loaddate, newi_rating)).newi_rating AS rating"))
     )
+    categorised = headers.where("license_category_id IS NOT NULL")
 
     def combine(parts: DataFrame) -> DataFrame:
-        careers = parts.groupBy(*CAREER).agg(F.max("latest").alias("latest"), *_sums("races"))
-        latest = ("latest.newi_rating AS rating", "latest.subsession_id", "latest.end_time")
-        return careers.selectExpr(*CAREER, *latest, "races")
+        return (
+            with_headers(parts, categorised, "license_category_id", "end_time")
+            .groupBy(*CAREER)
+            .agg(F.expr("max((end_time, subsession_id, rating)) latest"), F.expr("count(*) races"))
+            .select(*CAREER, "latest.rating", "latest.subsession_id", "latest.end_time", "races")
+        )
 
-    return maintain(warehouse, "live_ratings", partials, CAREER, ["id_range"], combine)
+    return maintain(warehouse, "live_ratings", races, ["cust_id"], ["subsession_id"], combine)
 
 
 def follow_deliveries(
@@ -131,37 +117,29 @@ def follow_sittings(
     headers: DataFrame,
     longest_break: timedelta = LONGEST_BREAK,
 ) -> DataFrame:
-    """Group each driver's sessions into sittings, which a late session may extend or merge.
-
-    Time is cut into slots as long as the longest break, so the sessions that start in one slot
-    always share a sitting, and sittings are chains of slots.
-    """
-    slot = floor_div(F.unix_micros("start_time"), micros(longest_break)).alias("slot")
-    partials = (
-        attendance(results, headers, "start_time", "end_time", "event_type")
-        .groupBy("cust_id", slot, _id_range())
-        .agg(
-            F.min("start_time").alias("first_start"),
-            F.max("start_time").alias("last_start"),
-            F.max("end_time").alias("sitting_end"),
-            _count_sessions().alias("sessions"),
-            _count_sessions(is_race_event()).alias("races"),
-        )
-    )
+    """Group each driver's sessions into sittings, which a late session may extend or merge."""
+    attended = results.where(is_person()).groupBy("cust_id", "subsession_id").count()
 
     def combine(parts: DataFrame) -> DataFrame:
-        totals = [F.max("sitting_end").alias("sitting_end"), *_sums("sessions", "races")]
-        slots = parts.groupBy("cust_id", "slot").agg(
-            F.min("first_start").alias("first_start"),
-            F.max("last_start").alias("last_start"),
-            *totals,
+        starts = (
+            with_headers(parts, headers, "start_time", "end_time", "event_type")
+            .groupBy("cust_id", "start_time")
+            .agg(
+                F.max("end_time").alias("end_time"),
+                F.count("*").alias("sessions"),
+                F.count_if(is_race_event()).alias("races"),
+            )
         )
         chained = chain_spans(
-            slots, ["cust_id"], "first_start", "last_start", longest_break, "sitting_start"
+            starts, ["cust_id"], "start_time", "start_time", longest_break, "sitting_start"
+        )
+        return chained.groupBy("cust_id", "sitting_start").agg(
+            F.max("end_time").alias("sitting_end"),
+            F.sum("sessions").alias("sessions"),
+            F.sum("races").alias("races"),
         )
-        return chained.groupBy("cust_id", "sitting_start").agg(*totals)
 
-    return maintain(warehouse, "sittings", partials, ["cust_id"], ["slot", "id_range"], combine)
+    return maintain(warehouse, "sittings", attended, ["cust_id"], ["subsession_id"], combine)
 
 
 def stream_hourly_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
