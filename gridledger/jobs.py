@@ -49,6 +49,11 @@ class Jobs:
         fetching.load_fetched(self.warehouse, fetching.BACKFILL, _or_now(run_time))
         return periods
 
+    def repair(self, run_time: str | None = None) -> DataFrame:
+        """Load the results of just those listed sessions that the history lacks."""
+        headers, files = self._headers(), self._input("result_files")
+        return loading.load_missing_sessions(self.warehouse, headers, files, _or_now(run_time))
+
     def triage(self, landing: str) -> DataFrame:
         """Say what a load would make of each file in a landing folder."""
         return documents.triage(read_landed_files(self.warehouse.spark, landing), self.warehouse)

@@ -1,4 +1,4 @@
-"""What a delivery adds to a history, comparing whole rows.
+"""What a delivery adds to a history, comparing whole rows, and what it replaces, by key.
 
 Both differences are one grouping of the two sides together. Copies of a row are counted before
 the shuffle, null equals null, and lists and structs compare by value.
@@ -6,10 +6,14 @@ the shuffle, null equals null, and lists and structs compare by value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.names import quoted
+from gridledger.operators.joins import join_null_safe
 from gridledger.operators.skew import shuffle_tasks
 
 # Copies of one row that a single task writes out again.
@@ -47,3 +51,21 @@ def surplus_rows(staged: DataFrame, held: DataFrame, stamp: str) -> DataFrame:
         .withColumn("_copy", F.expr(f"explode(sequence(1, least(_left, {COPIES_PER_TASK})))"))
         .drop("_staged", "_held", "_left", "_copy")
     )
+
+
+def overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The rows of each key from the last of the ``layers`` that has any.
+
+    Only the keys of the later layers are grouped, so a large first layer meets a small table.
+    """
+    if len(layers) == 1:
+        return layers[0]
+    numbered = [rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)]
+    changes = reduce(DataFrame.union, numbered[1:])
+    last_change = changes.groupBy(*keys).agg(F.max("_layer").alias("_last_layer"))
+    return (
+        join_null_safe(reduce(DataFrame.union, numbered[:-1]), last_change, keys, "left")
+        .where("_last_layer IS NULL OR _last_layer = _layer")
+        .drop("_layer", "_last_layer")
+        .unionByName(layers[-1])
+    )

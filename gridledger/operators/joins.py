@@ -1,26 +1,14 @@
-"""Equi-joins shaped so that a hot key can be split and a broadcast is never unbounded."""
+"""Equi-joins, shaped so that adaptive execution can split a hot key."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, TimestampType
 
 from gridledger.functions.names import quoted
 
-# The most 8-byte key values that are sent to every executor: some tens of megabytes.
-MAX_BROADCAST_VALUES = 2_000_000
-
-# The most key ranges that a scan is asked for. Every row that it reads is compared with each.
-MAX_SCAN_RANGES = 16
-
-# Keys are summed up in buckets on a logarithmic scale. With this many buckets to a factor of e,
-# all 64-bit values together fill fewer than 18,000.
-_BUCKETS_PER_LOG_UNIT = 200
-
 
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -36,53 +24,6 @@ def join_null_safe(
     return rows.join(other.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
-def covering_ranges(spans: Sequence[tuple[int, int]], most: int) -> list[tuple[int, int]]:
-    """At most so many ranges that cover disjoint ``spans``, leaving out only the widest gaps."""
-    spans = sorted(spans)
-    widest_first = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
-    cuts = sorted({0, *widest_first[: most - 1], len(spans)})
-    return [(spans[first][0], spans[beyond - 1][1]) for first, beyond in pairwise(cuts)]
-
-
-class KeyFilter:
-    """Keeps the rows of a large table whose integer or timestamp keys occur in a small one.
-
-    The ranges in which the leading key clusters reach the Parquet scan, so that one old session
-    in a delivery does not cost a read of everything since. The keys are counted first: few enough
-    are broadcast, so that the large table is not shuffled, and more are left to a shuffled join.
-    """
-
-    def __init__(self, wanted: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        wanted = wanted.select(self.keys).distinct()
-        kinds = [field.dataType for field in wanted.schema]
-        if not all(isinstance(kind, IntegralType | TimestampType) for kind in kinds):
-            raise TypeError(f"keys must be integers or timestamps: {wanted.schema.simpleString()}")
-
-        lead = number = quoted(self.keys[0])
-        in_range = "{0} BETWEEN {1} AND {2}"
-        if isinstance(kinds[0], TimestampType):
-            number = f"unix_micros({lead})"
-            in_range = "{0} BETWEEN timestamp_micros({1}) AND timestamp_micros({2})"
-        scaled = f"sign({number}) * log1p(abs(double({number}))) * {_BUCKETS_PER_LOG_UNIT}"
-        buckets = (
-            wanted.groupBy(F.expr(f"floor({scaled})"))
-            .agg(*map(F.expr, ("count(*) AS size", f"min({number}) low", f"max({number}) high")))
-            .collect()
-        )
-        spans = [(bucket.low, bucket.high) for bucket in buckets if bucket.low is not None]
-        ranges = [in_range.format(lead, *ends) for ends in covering_ranges(spans, MAX_SCAN_RANGES)]
-        if len(spans) < len(buckets):
-            ranges.append(f"{lead} IS NULL")
-        self._in_range = " OR ".join(ranges) or "false"
-        fits = sum(bucket.size for bucket in buckets) * len(self.keys) <= MAX_BROADCAST_VALUES
-        self._wanted = F.broadcast(wanted) if fits else wanted
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows whose keys are wanted."""
-        return join_null_safe(rows.where(self._in_range), self._wanted, self.keys, "left_semi")
-
-
 def group_maxima(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The greatest ``value`` of each group, under the same column name."""
     return rows.groupBy(*keys).agg(F.max(value).alias(value))

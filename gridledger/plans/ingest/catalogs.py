@@ -24,8 +24,8 @@ from gridledger.schemas.seasons import SCHEDULE, SCHEDULE_KEY, SEASON, SEASON_GR
 from gridledger.schemas.types import BIGINT, DATE, STRING, TIMESTAMP, record
 from gridledger.session import side_by_side
 from gridledger.sources.formats import read_files
+from gridledger.sources.incremental import History
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
-from gridledger.sources.tables import History
 from gridledger.sources.warehouse import Warehouse
 
 _RUN_KEY = ["catalog_name", "run_date"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.clock import as_instant, ceil_hour, floor_hour, hour_start
 from gridledger.functions.racing import is_published_late
-from gridledger.operators.joins import KeyFilter
+from gridledger.operators.lookup import KeyFilter
 from gridledger.operators.periods import between_times, hour_periods, with_period
 from gridledger.operators.quality import key_presence
 from gridledger.plans.ingest.details import chart_entries

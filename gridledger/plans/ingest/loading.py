@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 
 from gridledger.functions.clock import as_instant
 from gridledger.operators.conform import conform
+from gridledger.operators.lookup import KeyFilter
 from gridledger.plans.ingest.documents import (
     document_with,
     entries_of,
     is_scanned,
+    last_deliveries,
     listed_documents,
     parse_files,
+    read_documents,
 )
-from gridledger.plans.views import for_display
+from gridledger.plans.views import distinct_headers, for_display
 from gridledger.schemas.results import DOCUMENT_ENTRY, LANDED_FILE, RESULT_HISTORY, TEAM_CUST_ID
 from gridledger.sources.feeds import stream_input, stream_landed_files
-from gridledger.sources.inputs import input_location, read_input
-from gridledger.sources.scratch import cached
+from gridledger.sources.inputs import input_location, read_input, read_inputs
+from gridledger.sources.scratch import cached, stage
 from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.runner import drain
@@ -116,6 +119,24 @@ def ingest_files(warehouse: Warehouse, landing: str, run_time: str | datetime) -
     return load_file_stream(warehouse, files, F.lit(as_instant(run_time)))
 
 
+def load_missing_sessions(
+    warehouse: Warehouse, headers: DataFrame, files: DataFrame, run_time: str | datetime
+) -> DataFrame:
+    """Load the last document of each listed session that the history lacks; report on each."""
+    history = warehouse.result_history()
+    loaded = history.read().select("subsession_id").distinct()
+    listed = distinct_headers(headers, "end_time")
+    missing = stage(listed.join(loaded, "subsession_id", "left_anti"))
+
+    documents = read_documents(files, document_with(DOCUMENT_ENTRY))
+    found = last_deliveries(KeyFilter(missing, ["subsession_id"]).apply(documents))
+    appended = history.extend(stage(staged_results(entries_of(found), F.lit(as_instant(run_time)))))
+    counts = appended.groupBy("subsession_id").count()
+    return missing.join(counts, "subsession_id", "left").selectExpr(
+        *missing.columns, "coalesce(count, 0) AS appended_rows", "count IS NOT NULL AS repaired"
+    )
+
+
 def load_result_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the waiting batches add to the history, each at its first delivery.
 
@@ -147,3 +168,14 @@ def append_delta_keep_duplicates(
     staged = staged_results(batches, F.lit(as_instant(run_time)))
     history = trial_warehouse(spark, data_dir).result_history()
     return for_display(history.extend(staged, keep_copies=True))
+
+
+def repair_missing_sessions(
+    spark: SparkSession, data_dir: str, run_time: str = TRIAL_RUN_TIME
+) -> DataFrame:
+    """Each listed session that had no results, and how many rows the result files gave it.
+
+    Unlike a backfill of their hours, this leaves the sessions that are already loaded alone.
+    """
+    headers, files = read_inputs(spark, data_dir, "session_headers", "result_files")
+    return load_missing_sessions(trial_warehouse(spark, data_dir), headers, files, run_time)

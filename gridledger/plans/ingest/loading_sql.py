@@ -1,7 +1,7 @@
 """What the queries of ``loading`` return, in DuckDB SQL."""
 
-from gridledger.plans.ingest.documents_sql import FLAT_RESULTS
-from gridledger.plans.views_sql import DATA_COLUMNS, SHOWN_RESULT, same
+from gridledger.plans.ingest.documents_sql import FLAT_RESULTS, LAST_DOCUMENTS, flat_results_of
+from gridledger.plans.views_sql import DATA_COLUMNS, HEADERS, SHOWN_RESULT, same
 from gridledger.schemas.results import STAGED_RESULT
 
 RUN_TIME = "TIMESTAMPTZ '2025-01-06 00:00:00+00'"
@@ -36,3 +36,10 @@ SELECT {SHOWN_RESULT} FROM (
         SELECT {DATA_COLUMNS} FROM {STAGED_BATCHES}
         EXCEPT ALL
         SELECT {DATA_COLUMNS} FROM result_history))"""
+
+REPAIR_MISSING_SESSIONS = f"""
+SELECT subsession_id, end_time, count(loaddate) AS appended_rows, appended_rows > 0 AS repaired
+FROM {HEADERS}
+ANTI JOIN result_history USING (subsession_id)
+LEFT JOIN {unseen(staged(flat_results_of(LAST_DOCUMENTS), RUN_TIME))} USING (subsession_id)
+GROUP BY subsession_id, end_time"""

@@ -18,7 +18,8 @@ from gridledger.functions.clock import (
 )
 from gridledger.functions.racing import is_main_race, is_person, is_published_late
 from gridledger.operators.conform import violating_rows
-from gridledger.operators.joins import KeyFilter, join_null_safe
+from gridledger.operators.joins import join_null_safe
+from gridledger.operators.lookup import KeyFilter
 from gridledger.operators.ordered import group_total, in_order, running_sum
 from gridledger.operators.quality import unresolved_references
 from gridledger.operators.sequences import chain_spans

@@ -12,16 +12,17 @@ from gridledger.functions.clock import as_instant, utc_month
 from gridledger.functions.names import listed
 from gridledger.functions.racing import is_person
 from gridledger.operators.changes import column_changes
-from gridledger.operators.joins import KeyFilter, join_null_safe
+from gridledger.operators.joins import join_null_safe
 from gridledger.operators.latest import current_versions
 from gridledger.operators.layout import sorted_distinct
+from gridledger.operators.lookup import KeyFilter
 from gridledger.operators.ordered import following, in_order, position
 from gridledger.plans.ingest.loading import staged_results, trial_warehouse
 from gridledger.plans.views import MID_2024, current_results, for_display, sorted_current_results
 from gridledger.schemas.results import RESULT_KEY, RESULT_VALUES, VERSION_KEY
+from gridledger.sources.incremental import KeyedTable
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.scratch import stage
-from gridledger.sources.tables import KeyedTable
 from gridledger.sources.warehouse import Warehouse
 
 TRACKED_COLUMNS = ("display_name", "finish_position", "incidents", "champ_points", "newi_rating")
@@ -138,8 +139,7 @@ def compact_results(warehouse: Warehouse) -> DataFrame:
     """
     history = warehouse.result_history()
     before = history.read()
-    compacted = sorted_distinct(before, ["subsession_id", "cust_id"])
-    after = history.publish(compacted, keep_previous=True)
+    after = history.rewrite(lambda rows: sorted_distinct(rows, ["subsession_id", "cust_id"]))
     month = utc_month("loaddate").alias("load_month")
     kept = after.groupBy(month).agg(
         F.count("*").alias("rows_after"),

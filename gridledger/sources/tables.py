@@ -9,24 +9,17 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridledger.operators.delta import surplus_rows, unseen_rows
-from gridledger.operators.joins import KeyFilter, join_null_safe
 from gridledger.sources.folders import Folder
 from gridledger.sources.formats import read_json, write_json
 from gridledger.sources.inputs import no_rows, read_parquet
 
-# A keyed table is rewritten as one sorted folder when it has gathered this many folders of changes.
-MAX_CHANGE_FOLDERS = 24
-
 
 class Delivery(NamedTuple):
     """One numbered batch of a stream. It keeps its number when it is replayed after a stop."""
@@ -115,6 +108,20 @@ class Table:
         self.swap(built, keep_previous)
         return self._rows(built)
 
+    def rewrite(self, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows by a better arrangement of them, and return that as stored.
+
+        This can take long, so whatever is appended meanwhile is kept. So is the old version.
+        """
+        rewritten = self.live().folders
+        built = self.build(arrange(self.read()))
+        number, live, _ = self._state()
+        if live.folders[: len(rewritten)] != rewritten:
+            raise FileExistsError(f"another writer replaced {self._data.location} first")
+        folders = built.folders + live.folders[len(rewritten) :]
+        self._commit(number + 1, replace(live, folders=folders, base=None), live)
+        return self._rows(built)
+
     def roll_back(self) -> None:
         """Exchange the live version with the kept one. No data is written."""
         number, live, previous = self._state()
@@ -196,84 +203,3 @@ class JsonTable(Table):
 
     def _write(self, rows: DataFrame, location: str) -> None:
         write_json(rows, location)
-
-
-class History(Table):
-    """An append-only table that gains only rows it has never held, stamped with ``loaddate``.
-
-    ``entity`` is the id by which a load finds the stored rows that it has to be compared with.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, entity: str):
-        super().__init__(spark, location, schema)
-        self.entity = entity
-
-    def start_from(self, base: str) -> None:
-        """Begin a new history with existing Parquet data, which is neither copied nor changed."""
-        if not self.exists():
-            self.swap(replace(self.live(), base=Folder(self.spark, base).qualified()))
-
-    def last_append(self) -> Delivery:
-        """The history seen as a stream of appends. Rewriting it whole begins another stream."""
-        live = self.live()
-        return Delivery(live.base or "".join(live.folders[:1]), len(live.folders))
-
-    def appended_after(self, number: int) -> DataFrame:
-        """The rows of the appends that followed an earlier ``last_append`` of the same stream."""
-        return self.added_since(Version(self.live().folders[:number]))
-
-    def extend(self, staged: DataFrame, keep_copies: bool = False) -> DataFrame:
-        """Append what is new in ``staged`` and return it. Doing so again adds nothing.
-
-        ``staged`` is read more than once, so it should come from stored files.
-        """
-        live = self.live()
-        held = self._rows(live)
-        if live.base or live.folders:
-            held = KeyFilter(staged, [self.entity]).apply(held)
-        difference = surplus_rows if keep_copies else unseen_rows
-        return self.append(difference(staged, held, "loaddate").sortWithinPartitions(self.entity))
-
-
-class KeyedTable(Table):
-    """A table in which an upsert replaces all rows of the keys that it brings.
-
-    An upsert writes only the changed rows; reading leaves out the rows that they replace.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        key: Sequence[str],
-        schema: StructType | None = None,
-    ):
-        super().__init__(spark, location, schema)
-        self.key = list(key)
-        self._initial = replace(self._initial, key=self.key)
-
-    def upsert(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
-        """Replace or add the keys of ``rows`` and return them as stored. Safe to repeat."""
-        live = self.live()
-        if len(live.folders) > MAX_CHANGE_FOLDERS:
-            merged = self.build(self.read(), self.key)
-            self.swap(replace(merged, delivered=live.delivered), keep_previous=True)
-        return self.append(rows, delivery)
-
-    def read(self, only: KeyFilter | None = None) -> DataFrame:
-        """The table's rows, or those that pass a filter on some of its key columns."""
-        live = self.live()
-        layers = [self._rows(Version([name], live.schema)) for name in live.folders]
-        *older, newest = [only.apply(rows) if only else rows for rows in layers or [super().read()]]
-        if not older:
-            return newest
-        numbered = [rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate([*older, newest])]
-        changes = reduce(DataFrame.union, numbered[1:])
-        last_change = changes.groupBy(self.key).agg(F.max("_layer").alias("_last_layer"))
-        candidates = reduce(DataFrame.union, numbered[:-1])
-        return (
-            join_null_safe(candidates, last_change, self.key, "left")
-            .where("_last_layer IS NULL OR _last_layer = _layer")
-            .drop("_layer", "_last_layer")
-            .unionByName(newest)
-        )

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from gridledger.functions.names import quoted
 from gridledger.schemas.results import RESULT_HISTORY
 from gridledger.sources.folders import Folder
+from gridledger.sources.incremental import History, KeyedTable
 from gridledger.sources.inputs import INPUT_SCHEMAS, read_input
 from gridledger.sources.scratch import scratch_location
-from gridledger.sources.tables import History, JsonTable, KeyedTable, Table
+from gridledger.sources.tables import JsonTable, Table
 
 # The areas of a warehouse that SQL can read, and what their tables are called there.
 _VIEW_NAMES = {

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from gridledger.operators.joins import KeyFilter
+from gridledger.operators.lookup import KeyFilter
 from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 

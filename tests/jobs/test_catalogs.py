@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridledger.plans.ingest import catalogs, catalogs_sql
 from gridledger.plans.ingest.seasons import land_season_sets
 from gridledger.schemas.seasons import SCHEDULE_KEY
+from gridledger.sources.incremental import History
 from gridledger.sources.inputs import read_inputs
-from gridledger.sources.tables import History
 from tests.support import assert_same_rows, at, frame, run_sql, stopping_at, tuples
 
 

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from gridledger.plans.ingest import fetching
-from gridledger.sources.tables import KeyedTable
+from gridledger.sources.incremental import KeyedTable
 from gridledger.streaming.results import run_hourly_cycle
 from tests.support import at, frame, header_row, result_document, stopping_at, tuples
 

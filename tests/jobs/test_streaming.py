@@ -8,8 +8,8 @@ import pytest
 from gridledger.plans.ingest.loading import trial_warehouse
 from gridledger.plans.views import for_display
 from gridledger.sources.feeds import stream_input
+from gridledger.sources.incremental import KeyedTable
 from gridledger.sources.inputs import input_location, read_input
-from gridledger.sources.tables import KeyedTable
 from gridledger.streaming import activity, activity_sql, results, results_sql
 from tests.support import assert_same_rows, deliver, run_sql, stopping_at
 

@@ -1,43 +1,7 @@
-"""Null-safe, filtering, prior-period and validity joins."""
-
-import pytest
+"""Null-safe, group-maximum, prior-period and validity joins."""
 
 from gridledger.operators import joins
-from tests.support import plan_of, settings, tuples
-
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def ids(spark, values):
-    return spark.createDataFrame([(value,) for value in values], "id bigint")
-
-
-@pytest.mark.parametrize("wanted", [[2, 9, 9], [None, 2], [None], [], [-(2**63), 0, 2**63 - 1]])
-def test_a_key_filter_keeps_exactly_the_wanted_keys(spark, wanted):
-    held = [None, -(2**63), 0, 2, 2, 5, 9, 2**63 - 2, 2**63 - 1]
-    kept = joins.KeyFilter(ids(spark, wanted), ["id"]).apply(ids(spark, held))
-    assert tuples(kept) == [(key,) for key in held if key in wanted]
-
-
-def test_ranges_are_cut_at_the_widest_gaps():
-    spans = [(90, 95), (1, 1), (3, 4), (50, 50), (97, 99)]
-    assert joins.covering_ranges(spans, 1) == [(1, 99)]
-    assert joins.covering_ranges(spans, 3) == [(1, 4), (50, 50), (90, 99)]
-    assert joins.covering_ranges(spans, 9) == sorted(spans)
-
-
-@pytest.mark.parametrize(("keys", "is_broadcast"), [(3, True), (4, False)])
-def test_only_a_counted_few_keys_are_broadcast(spark, monkeypatch, keys, is_broadcast):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 3)
-    with settings(spark, NO_AUTOMATIC_BROADCAST):
-        kept = joins.KeyFilter(spark.range(keys), ["id"]).apply(spark.range(10))
-        assert ("Broadcast" in plan_of(kept)) == is_broadcast
-        assert kept.count() == keys
-
-
-def test_keys_of_unbounded_width_are_refused(spark):
-    with pytest.raises(TypeError, match="integers or timestamps"):
-        joins.KeyFilter(spark.sql("SELECT 'a' AS name"), ["name"])
+from tests.support import NO_AUTOMATIC_BROADCAST, plan_of, settings, tuples
 
 
 def test_a_hot_key_is_split_when_an_aggregate_is_joined_back(spark):

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gridledger.operators.joins import KeyFilter
+from gridledger.operators.lookup import KeyFilter
 from gridledger.schemas.types import BIGINT, STRING, TIMESTAMP, record
-from gridledger.sources import tables
+from gridledger.sources import incremental
 from gridledger.sources.folders import Folder
-from gridledger.sources.tables import Delivery, History, KeyedTable, Table
+from gridledger.sources.incremental import History, KeyedTable
+from gridledger.sources.tables import Delivery, Table
 from tests.support import at, tuples
 
 
@@ -56,6 +57,24 @@ def test_a_dropped_copy_is_removed_only_by_the_run_that_wrote_it(spark, tmp_path
     assert later_run.unused_locations() == [str(earlier)]
 
 
+def test_a_rewrite_keeps_what_was_appended_meanwhile_and_yields_to_a_replacement(spark, tmp_path):
+    table, other_job = Table(spark, tmp_path), Table(spark, tmp_path)
+
+    def interrupted_by(write, value, **options):
+        def arrange(rows):
+            write(numbers(spark, value), **options)
+            return rows.distinct()
+
+        return arrange
+
+    table.append(numbers(spark, 1, 1))
+    table.rewrite(interrupted_by(other_job.append, 2))
+    assert tuples(table.read()) == [(1,), (2,)]
+    with pytest.raises(FileExistsError):
+        table.rewrite(interrupted_by(other_job.publish, 3, keep_previous=True))
+    assert tuples(table.read()) == [(3,)]
+
+
 def test_the_newest_of_many_pointers_is_found(spark, tmp_path):
     table = Table(spark, tmp_path)
     versions = [table.build(numbers(spark, n)) for n in range(3)]
@@ -100,7 +119,7 @@ def test_a_history_gains_only_what_neither_it_nor_its_base_has_held(spark, tmp_p
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(incremental, "MAX_CHANGE_FOLDERS", 2)
     table = KeyedTable(spark, tmp_path, ["id"])
     upserts = [[(1, "a"), (1, "b"), (2, "a"), (None, "a")], [(1, "c")], [(None, "d")], [(3, "e")]]
     for rows in upserts:

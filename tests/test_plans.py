@@ -4,18 +4,18 @@ import re
 
 import pytest
 
-from gridledger.operators.joins import KeyFilter
+from gridledger.operators.lookup import KeyFilter
 from gridledger.plans import views
 from gridledger.plans.analytics import laps, ratings
 from gridledger.plans.ingest.documents import index_simsessions
 from gridledger.plans.warehouse.versions import snapshot_as_of
 from gridledger.sources.inputs import read_input
-from tests.support import plan_of, settings
+from tests.support import NO_AUTOMATIC_BROADCAST, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
 def as_if_nothing_were_small(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
         yield
 
 
