@@ -10,12 +10,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# What the jobs count on in any session: a hot join key is split even where that costs a further
-# shuffle, generated code for rows of sixty columns stays small enough for the JVM to compile, and
-# a JSON object that names a field twice is read rather than refused.
+# What the jobs count on in any session.
 JOB_SETTINGS = {
+    # A hot join key is split even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Wide rows go through many small generated methods. Fused into a single one, a scan of the
+    # history's sixty columns runs several times slower.
+    "spark.sql.codegen.maxFields": "40",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A JSON object that names a field twice is read rather than refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
@@ -27,10 +30,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Further tuning for one machine. Without Hadoop's native library, Spark's default manager of

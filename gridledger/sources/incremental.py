@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from gridledger.operators.lookup import KeyFilter
 from gridledger.sources.folders import Folder
 from gridledger.sources.tables import Delivery, Table, Version
 
-# A keyed table is rewritten as one sorted folder when it has gathered this many folders of changes.
+# A table is rewritten as one sorted folder when it has gathered this many folders of changes.
 MAX_CHANGE_FOLDERS = 24
 
 
@@ -84,3 +84,38 @@ class KeyedTable(Table):
             return self._rows(live)
         layers = [self._rows(Version([name], live.schema)) for name in live.folders]
         return overlay([only.apply(rows) if only else rows for rows in layers], self.key)
+
+
+class SummaryTable(Table):
+    """An aggregate of everything that a stream has delivered, stored as one part per delivery.
+
+    ``summarise`` has to accept its own result as input, as sums, minima and maxima do. Parts are
+    looked up by the ``group`` columns, which are among those that it groups by.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        group: Sequence[str],
+        summarise: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, location)
+        self.group = list(group)
+        self.summarise = summarise
+
+    def absorb(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
+        """Take in a delivery exactly once, and return the whole summary of the groups it has."""
+        if not self.has_taken(delivery):
+            if len(self.live().folders) > MAX_CHANGE_FOLDERS:
+                self.rewrite(self._merged)
+            self.append(self.summarise(rows), delivery)
+        live = self.live()
+        newest = self._rows(Version(live.folders[-1:], live.schema))
+        if len(live.folders) == 1:
+            return newest
+        return self.summarise(KeyFilter(newest, self.group).apply(self._rows(live)))
+
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        # Sorting by all columns lets a crowded group run on into the next files.
+        return self.summarise(parts).orderBy(*self.group, *parts.drop(*self.group).columns)

@@ -142,9 +142,13 @@ class Table:
         self._commit(number + 1, extended, previous)
         return self._rows(Version(built.folders, extended.schema))
 
+    def has_taken(self, delivery: Delivery) -> bool:
+        """Whether this delivery is the last one that the table took in from its stream."""
+        return self.live().delivered.get(delivery.stream) == delivery.number
+
     def append_once(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add the ``rows`` of a delivery, unless it is being replayed and has added them before."""
-        if self.live().delivered.get(delivery.stream) != delivery.number:
+        if not self.has_taken(delivery):
             self.append(rows, delivery)
 
     def unused_locations(self) -> list[str]:

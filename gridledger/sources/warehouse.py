@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from gridledger.functions.names import quoted
 from gridledger.schemas.results import RESULT_HISTORY
 from gridledger.sources.folders import Folder
-from gridledger.sources.incremental import History, KeyedTable
+from gridledger.sources.incremental import History, KeyedTable, SummaryTable
 from gridledger.sources.inputs import INPUT_SCHEMAS, read_input
 from gridledger.sources.scratch import scratch_location
 from gridledger.sources.tables import JsonTable, Table
@@ -55,6 +55,12 @@ class Warehouse:
         """A table that is kept up to date by upserts."""
         return KeyedTable(self.spark, f"{self.root}/keyed/{name}", key, schema)
 
+    def summary(
+        self, job: str, group: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+    ) -> SummaryTable:
+        """What a streaming job remembers of its input. It is kept, and reset, with its progress."""
+        return SummaryTable(self.spark, f"{self.progress(job)}/summary", group, summarise)
+
     def history(self, name: str, schema: StructType, entity: str) -> History:
         """An append-only table of versions."""
         return History(self.spark, f"{self.root}/history/{name}", schema, entity)

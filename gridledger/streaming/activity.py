@@ -1,7 +1,7 @@
 """Live tables of sessions and drivers, from feeds with repeats, amendments and late rows.
 
-Each job is a streaming aggregation whose key includes the session, so no key is hot and no value
-grows. Joins come afterwards, in batch, where adaptive execution can split a crowded session.
+Each job summarises its feed by a key that includes the session, so no key is hot and no value
+grows. Joins come afterwards, where adaptive execution can split a crowded session.
 """
 
 from __future__ import annotations
@@ -31,20 +31,23 @@ RESULT_DEADLINE = timedelta(hours=24)
 LONGEST_BREAK = timedelta(hours=2)
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def follow_hourly_activity(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
     """Count sessions, races, late listings and entrants per hour and category from a feed."""
     hour = ["hour_start", "license_category_id"]
-    sessions = (
-        headers.withColumn("hour_start", hour_start("end_time"))
-        .groupBy(*hour, "subsession_id")
-        .agg(
-            F.bool_or(is_race_event()).alias("is_race"),
-            F.bool_or(is_published_late()).alias("is_late"),
-            F.max("num_drivers").alias("num_drivers"),
-        )
+    listings = headers.select(
+        hour_start("end_time").alias("hour_start"),
+        "license_category_id",
+        "subsession_id",
+        is_race_event().alias("is_race"),
+        is_published_late().alias("is_late"),
+        "num_drivers",
     )
 
-    def combine(parts: DataFrame) -> DataFrame:
+    def report(parts: DataFrame) -> DataFrame:
         return parts.groupBy(hour).agg(
             F.count("*").alias("sessions"),
             F.count_if("is_race").alias("races"),
@@ -52,27 +55,29 @@ def follow_hourly_activity(warehouse: Warehouse, headers: DataFrame) -> DataFram
             F.expr("coalesce(sum(num_drivers), 0) AS entrants"),
         )
 
-    return maintain(warehouse, "hourly_activity", sessions, hour, ["subsession_id"], combine)
+    return maintain(warehouse, "hourly_activity", listings, hour, _distinct, report)
 
 
 def follow_ratings(warehouse: Warehouse, results: DataFrame, headers: DataFrame) -> DataFrame:
     """Keep each career's rating from the latest version of its latest race, however rows arrive."""
-    races = (
-        results.where(is_main_race() & is_person() & is_rated())
-        .groupBy("cust_id", "subsession_id")
-        .agg(F.expr("max((loaddate, newi_rating)).newi_rating AS rating"))
+    races = results.where(is_main_race() & is_person() & is_rated()).selectExpr(
+        "cust_id", "subsession_id", "(loaddate, newi_rating) AS version"
     )
     categorised = headers.where("license_category_id IS NOT NULL")
 
-    def combine(parts: DataFrame) -> DataFrame:
+    def summarise(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("cust_id", "subsession_id").agg(F.max("version").alias("version"))
+
+    def report(parts: DataFrame) -> DataFrame:
         return (
             with_headers(parts, categorised, "license_category_id", "end_time")
+            .withColumn("rating", F.col("version.newi_rating"))
             .groupBy(*CAREER)
             .agg(F.expr("max((end_time, subsession_id, rating)) latest"), F.expr("count(*) races"))
             .select(*CAREER, "latest.rating", "latest.subsession_id", "latest.end_time", "races")
         )
 
-    return maintain(warehouse, "live_ratings", races, ["cust_id"], ["subsession_id"], combine)
+    return maintain(warehouse, "live_ratings", races, ["cust_id"], summarise, report)
 
 
 def follow_deliveries(
@@ -89,10 +94,12 @@ def follow_deliveries(
         batches.where("subsession_id IS NOT NULL").select("subsession_id", "batch_at"),
         allowMissingColumns=True,
     )
-    arrival = ["published_at", "batch_at"]
-    arrivals = feeds.groupBy("subsession_id", *arrival).count()
+    arrivals = feeds.withColumn("count", F.lit(1))
+
+    def summarise(counted: DataFrame) -> DataFrame:
+        return counted.groupBy(feeds.columns).agg(F.sum("count").alias("count"))
 
-    def combine(parts: DataFrame) -> DataFrame:
+    def report(parts: DataFrame) -> DataFrame:
         listed = parts.where("published_at IS NOT NULL").select("subsession_id", "published_at")
         delivered = parts.selectExpr("subsession_id AS delivered_id", "batch_at", "count")
         due = shifted("published_at", deadline)
@@ -108,7 +115,7 @@ def follow_deliveries(
             )
         )
 
-    return maintain(warehouse, "session_deliveries", arrivals, ["subsession_id"], arrival, combine)
+    return maintain(warehouse, "session_deliveries", arrivals, ["subsession_id"], summarise, report)
 
 
 def follow_sittings(
@@ -118,9 +125,9 @@ def follow_sittings(
     longest_break: timedelta = LONGEST_BREAK,
 ) -> DataFrame:
     """Group each driver's sessions into sittings, which a late session may extend or merge."""
-    attended = results.where(is_person()).groupBy("cust_id", "subsession_id").count()
+    attended = results.where(is_person()).select("cust_id", "subsession_id")
 
-    def combine(parts: DataFrame) -> DataFrame:
+    def report(parts: DataFrame) -> DataFrame:
         starts = (
             with_headers(parts, headers, "start_time", "end_time", "event_type")
             .groupBy("cust_id", "start_time")
@@ -139,7 +146,7 @@ def follow_sittings(
             F.sum("races").alias("races"),
         )
 
-    return maintain(warehouse, "sittings", attended, ["cust_id"], ["subsession_id"], combine)
+    return maintain(warehouse, "sittings", attended, ["cust_id"], _distinct, report)
 
 
 def stream_hourly_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -6,17 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from gridledger.operators.lookup import KeyFilter
+from gridledger.sources.inputs import no_rows
 from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 
 
-def drain(
-    stream: DataFrame,
-    progress: str,
-    handle: Callable[[DataFrame, Delivery], None],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, Delivery], None]) -> None:
     """Pass everything that is pending now to ``handle``, one micro-batch at a time.
 
     A micro-batch counts as consumed only when ``handle`` has returned. After a stop it is handed
@@ -29,7 +24,6 @@ def drain(
 
     query = (
         stream.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", progress)
         .trigger(availableNow=True)
         .start()
@@ -43,28 +37,25 @@ def drain(
 def maintain(
     warehouse: Warehouse,
     name: str,
-    partials: DataFrame,
+    feed: DataFrame,
     group: Sequence[str],
-    part: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
+    summarise: Callable[[DataFrame], DataFrame],
+    report: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Bring the table ``name`` up to date with a streaming aggregation, and return it.
+    """Keep the table ``name`` equal to ``report(summarise(feed))``, and return it.
 
-    ``partials`` aggregates by the ``group`` columns and the finer ``part`` columns. Spark combines
-    it before the shuffle and the parts spread a hot group over the state store. Each micro-batch
-    stores the partials that changed, and ``combine`` rebuilds the rows of just their groups. Both
-    writes are upserts of absolute values, so a replayed micro-batch changes nothing. There is no
-    watermark, because no row may be dropped as late.
+    No row may be dropped as late, so no watermark could ever empty a state store, and every
+    executor would have to hold its share of all that was ever seen. The summary is a Parquet table
+    instead. Each micro-batch adds to it, reads back only the values of ``group`` that it brought,
+    and replaces the rows of just those. A replayed micro-batch changes nothing.
     """
-    stored_partials = warehouse.keyed_table(f"{name}_partials", [*group, *part], partials.schema)
+    summary = warehouse.summary(name, group, summarise)
     table = warehouse.keyed_table(name, group)
 
-    def update(changed: DataFrame, _delivery: Delivery) -> None:
-        is_first = not stored_partials.exists()
-        parts = stored_partials.upsert(changed)
-        if not is_first:
-            parts = stored_partials.read(KeyFilter(parts, group))
-        table.upsert(combine(parts))
+    def update(batch: DataFrame, delivery: Delivery) -> None:
+        table.upsert(report(summary.absorb(batch, delivery)))
 
-    drain(partials, warehouse.progress(name), update, "update")
-    return table.read() if table.exists() else combine(stored_partials.read())
+    drain(feed, warehouse.progress(name), update)
+    if table.exists():
+        return table.read()
+    return report(summarise(no_rows(warehouse.spark, feed.schema)))

@@ -1,6 +1,7 @@
 """Live tables equal their batch results, whatever the order of arrival and despite stops."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from gridledger.plans.ingest.loading import trial_warehouse
 from gridledger.plans.views import for_display
 from gridledger.sources.feeds import stream_input
-from gridledger.sources.incremental import KeyedTable
+from gridledger.sources.incremental import KeyedTable, SummaryTable
 from gridledger.sources.inputs import input_location, read_input
 from gridledger.streaming import activity, activity_sql, results, results_sql
 from tests.support import assert_same_rows, deliver, run_sql, stopping_at
@@ -57,9 +58,12 @@ def test_a_live_table_takes_rows_in_any_order(spark, warehouse, rough_dir, tmp_p
     deliver_share(0)
     catch_up()
     deliver_share(1)
-    with stopping_at(KeyedTable, "upsert", 2):
+    with stopping_at(SummaryTable, "absorb"):
+        catch_up()
+    with stopping_at(KeyedTable, "upsert"):
         catch_up()
     assert_same_rows(catch_up(), run_sql(rough_dir, sql))
+    assert not list(Path(warehouse.root).glob("progress/*/state"))
 
 
 def test_the_current_table_follows_the_history_through_a_stop_and_a_redelivery(

@@ -9,7 +9,7 @@ from gridledger.operators.lookup import KeyFilter
 from gridledger.schemas.types import BIGINT, STRING, TIMESTAMP, record
 from gridledger.sources import incremental
 from gridledger.sources.folders import Folder
-from gridledger.sources.incremental import History, KeyedTable
+from gridledger.sources.incremental import History, KeyedTable, SummaryTable
 from gridledger.sources.tables import Delivery, Table
 from tests.support import at, tuples
 
@@ -128,3 +128,19 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_compactions(spark, tmp_p
     assert tuples(table.read()) == [(None, "d"), (1, "c"), (2, "a"), (3, "e")]
     assert tuples(table.read(KeyFilter(spark.sql("SELECT 1 AS id"), ["id"]))) == [(1, "c")]
     assert len(table.live().folders) == 2
+
+
+def test_a_summary_counts_each_delivery_once_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_CHANGE_FOLDERS", 1)
+    summary = SummaryTable(
+        spark, tmp_path, ["key"], lambda rows: rows.groupBy("key").sum("laps").toDF("key", "laps")
+    )
+
+    def absorb(number, *rows):
+        delivered = spark.createDataFrame(rows, "key bigint, laps bigint")
+        return tuples(summary.absorb(delivered, Delivery("feed", number)))
+
+    assert absorb(0, (1, 5), (1, 5), (2, 7), (None, 1)) == [(None, 1), (1, 10), (2, 7)]
+    assert absorb(1, (1, 1)) == absorb(1, (1, 1)) == [(1, 11)]
+    assert absorb(2, (None, 2), (2, 1)) == absorb(2, (None, 2), (2, 1)) == [(None, 3), (2, 8)]
+    assert len(summary.live().folders) == 2
