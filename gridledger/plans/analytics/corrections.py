@@ -1,25 +1,44 @@
-"""Carrying amended and backfilled races forward through the rest of each career.
+"""Carrying amended and backfilled races forward to every rating that depends on them.
 
 The service amends a race, or delivers it late, without touching the races that followed, so those
-start from a stale rating. Each race's own gain or loss is taken as it now stands. A break between
-two consecutive races of a career is repaired where it has one of two causes:
+start from a stale rating. A break between two consecutive races of a career is repaired where it
+has one of two causes:
 
 * ``amended``: the earlier race once ended with another rating;
 * ``backfilled``: the earlier race was loaded later, and both began with the same rating.
 
 Any other break stands for a race that the history lacks, and its gain or loss is kept.
+
+A repair also changes what later races were worth. More is expected of a driver who starts higher,
+so the same finish earns them less and their opponents more. The service does not publish its
+formula, so each official race keeps its reported gain, less the *pull* for every point by which
+the driver's correction exceeds the mean correction of the field. The pull is read off the history.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.racing import is_main_race, is_person, is_rated
-from gridledger.operators.ordered import in_order, position, previous, running_sum
+from gridledger.operators.decay import MAX_RETENTION, with_decayed_sum
+from gridledger.operators.joins import join_null_safe
+from gridledger.operators.ordered import group_total, in_order, position, previous, running_sum
 from gridledger.plans.analytics.ratings import career_races
 from gridledger.plans.views import CAREER, RACE_ORDER, race_results, with_headers
 from gridledger.sources.inputs import Inputs, read_inputs
+from gridledger.sources.scratch import stage
+
+# The replay has settled when a pass moves no rating by more than this share of a point.
+SETTLED = 0.1
+
+# Ratings outside this range are faults of the source, and would ruin the fit of the pull.
+PLAUSIBLE_RATINGS = (0, 20_000)
+
+# No rating system takes back more than half of a driver's lead in one race.
+MAX_PULL = 0.5
 
 # A race that starts from no rating that the one before ever had follows a missing race. The stale
 # rating that went into that is taken to be the first one delivered.
@@ -33,16 +52,33 @@ _REPAIR = """CASE
     END"""
 
 
-def _with_repairs(races: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the ``repair`` that each race's starting rating needs because of the race before it."""
+def _rated_versions(history: DataFrame) -> DataFrame:
+    return history.where(is_main_race() & is_person() & is_rated())
+
+
+def rated_races(history: DataFrame, headers: DataFrame) -> DataFrame:
+    """The current result of every listed race that has a rating before and after it.
+
+    Each has its ``first_load`` and, if it was loaded again later, its ``first_rating``.
+    """
+    result = ["subsession_id", "cust_id"]
     first_rating = "min_by(newi_rating, (loaddate, newi_rating))"
-    loads = versions.groupBy("subsession_id", "cust_id").agg(
+    versions = _rated_versions(history)
+    loads = versions.groupBy(result).agg(
         F.min("loaddate").alias("first_load"),
         F.expr(f"if(min(loaddate) < max(loaddate), {first_rating}, NULL) AS first_rating"),
     )
+    current = race_results(history, "finish_position", "oldi_rating", "newi_rating")
+    session = ("license_category_id", "start_time", "official_session")
+    listed = with_headers(current.where(is_rated("oldi_rating")), headers, *session)
+    return career_races(listed).join(loads, result)
+
+
+def _with_repairs(races: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the ``repair`` that each race's starting rating needs because of the race before it."""
     before = F.struct("subsession_id", "oldi_rating", "newi_rating", "first_load", "first_rating")
     chained = (
-        in_order(races.join(loads, ["subsession_id", "cust_id"]), CAREER, RACE_ORDER)
+        in_order(races, CAREER, RACE_ORDER)
         .add(before=previous(before))
         .rows()
         .withColumn("race_before", F.col("before.subsession_id"))
@@ -54,36 +90,112 @@ def _with_repairs(races: DataFrame, versions: DataFrame) -> DataFrame:
     return checked.select(*races.columns, F.expr(_REPAIR).alias("repair"))
 
 
-def replayed_ratings(history: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each rated race with its ratings as reported and as replayed.
+def fitted_pull(races: DataFrame) -> float:
+    """The gain that a driver forgoes, at an equal finish, per point that they lead their field by.
 
-    The ``correction`` between them is the sum of the career's repairs so far.
+    It is a least-squares fit within each official race, and 0 if the races show no such effect.
+    Amended races are left out, because a penalty does not come from the formula.
     """
-    current = race_results(history, "oldi_rating", "newi_rating").where(is_rated("oldi_rating"))
-    races = career_races(with_headers(current, headers, "license_category_id", "start_time"))
-    versions = history.where(is_main_race() & is_person() & is_rated())
-    return (
-        in_order(_with_repairs(races, versions), CAREER, RACE_ORDER)
-        .add(race_no=position(), correction=running_sum(F.expr("coalesce(repair.amount, 0)")))
-        .rows()
-        .selectExpr(
-            *CAREER,
-            "race_no",
-            "subsession_id",
-            "start_time",
-            "oldi_rating",
-            "newi_rating",
-            "repair.cause",
-            "correction",
-            "oldi_rating + correction AS replayed_oldi_rating",
-            "newi_rating + correction AS replayed_newi_rating",
+    ratings = [F.col(name).between(*PLAUSIBLE_RATINGS) for name in ("oldi_rating", "newi_rating")]
+    pairs = {
+        "lead_lead": ("oldi_rating", "oldi_rating"),
+        "lead_gain": ("oldi_rating", "newi_rating - oldi_rating"),
+        "place_lead": ("finish_position", "oldi_rating"),
+        "place_gain": ("finish_position", "newi_rating - oldi_rating"),
+        "place_place": ("finish_position", "finish_position"),
+    }
+    # A place counts as a share of its field, so that large and small races can be pooled.
+    products = [
+        F.expr(f"covar_pop({a}, {b}) * pow(count(*), {1 - name.count('place')}) AS {name}")
+        for name, (a, b) in pairs.items()
+    ]
+    sums = (
+        races.where(F.expr("official_session AND finish_position >= 0") & ratings[0] & ratings[1])
+        .groupBy("subsession_id")
+        .agg(*products, F.expr("count_if(newi_rating <> first_rating) AS amended"))
+        .where("amended = 0")
+        .selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in pairs))
+        .first()
+    )
+    spread = sums.lead_lead * sums.place_place
+    if math.isclose(spread, sums.place_lead**2):
+        return 0.0
+    forgone = sums.place_lead * sums.place_gain - sums.place_place * sums.lead_gain
+    pull = forgone / (spread - sums.place_lead**2)
+    return min(pull, MAX_PULL) if 1 - pull <= MAX_RETENTION else 0.0
+
+
+def _knock_on_effects(official: DataFrame, pull: float) -> DataFrame:
+    """Per ``step`` of a career, the correction ``carried`` into it and its gains' ``knock_on``.
+
+    Replaying race after race would leave a cluster idle. Instead each pass replays all careers at
+    once against the fields as the pass before left them, which takes every correction one opponent
+    further. A race depends only on earlier ones, so the passes end at the replay in time order.
+    """
+    kept = ["subsession_id", *CAREER, "step", "steps", "repaired"]
+    entrants = official.selectExpr(*kept, "repaired AS carried")
+    while True:
+        fields = entrants.groupBy("subsession_id").agg(F.avg("carried").alias("field"))
+        pushed = join_null_safe(entrants, fields, ["subsession_id"]).withColumn(
+            "push", pull * (F.col("field") - F.col("repaired"))
+        )
+        carried = f"repaired + (knock_on - push) / {1 - pull!r}D"
+        entrants = stage(
+            with_decayed_sum(pushed, CAREER, "push", 1 - pull, "knock_on").selectExpr(
+                *kept, "knock_on", f"abs({carried} - carried) AS moved", f"{carried} AS carried"
+            )
         )
+        if entrants.where(F.col("moved") > SETTLED).isEmpty():
+            return entrants.select(*CAREER, "step", "carried", "knock_on")
+
+
+def replayed_ratings(
+    history: DataFrame, headers: DataFrame, pull: float | None = None
+) -> DataFrame:
+    """Each rated race with its ratings as reported and as replayed, to the nearest point.
+
+    The ``correction`` is what the driver carries into the race, and ``gain_correction`` what the
+    race itself is now worth more. Without a ``pull`` it is fitted; 0 keeps every reported gain.
+    """
+    races = stage(rated_races(history, headers))
+    is_step = F.expr("int(official_session IS TRUE)")
+    careers = stage(
+        in_order(_with_repairs(races, _rated_versions(history)), CAREER, RACE_ORDER)
+        .add(
+            race_no=position(),
+            repaired=running_sum(F.expr("coalesce(repair.amount, 0)")),
+            step=running_sum(is_step),
+            steps=group_total(is_step),
+        )
+        .rows()
+    )
+    pull = fitted_pull(races) if pull is None else pull
+    if pull:
+        effects = _knock_on_effects(careers.where("official_session"), pull)
+        careers = careers.join(effects, [*CAREER, "step"], "left")
+    else:
+        careers = careers.withColumns({"carried": F.col("repaired"), "knock_on": F.lit(0)})
+    after = "repaired + bigint(round(coalesce(knock_on, 0)))"
+    before = f"if(official_session, bigint(round(carried)), {after})"
+    return careers.selectExpr(
+        *CAREER,
+        "race_no",
+        "subsession_id",
+        "start_time",
+        "oldi_rating",
+        "newi_rating",
+        "repair.cause",
+        f"{before} AS correction",
+        f"{after} - correction AS gain_correction",
+        "oldi_rating + correction AS replayed_oldi_rating",
+        f"newi_rating + {after} AS replayed_newi_rating",
     )
 
 
 def replay_ratings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every rating as it would be had amendments and backfills been carried forward.
 
-    One row per driver and rated race, with the ``cause`` where a repair begins at that race.
+    One row per driver and rated race, with the ``cause`` where a repair begins at that race. A
+    repair fades over the driver's later races, and passes to their opponents and on to theirs.
     """
     return replayed_ratings(*read_inputs(spark, inputs, "result_history", "session_headers"))

@@ -2,8 +2,11 @@
 
 import random
 from datetime import timedelta
+from statistics import fmean
 
-from gridledger.plans.analytics.corrections import replayed_ratings
+import pytest
+
+from gridledger.plans.analytics.corrections import fitted_pull, rated_races, replayed_ratings
 from tests.support import at, frame, header_row, race_row, tuples
 
 LATER = at("2024-06-01")
@@ -80,3 +83,55 @@ def test_teams_practice_and_unrated_or_unlisted_races_take_no_part(spark):
     ]
     replayed = tuples(replay(spark, history), "race_no", "replayed_newi_rating")
     assert replayed == [(1, 1400), (2, 1410)]
+
+
+def made_up_league(pull, penalties):
+    """The history and headers of 80 races, and the ratings due after each, worked out in turn.
+
+    The winners of the races in ``penalties`` lose 90 points long after the later races were rated.
+    """
+    draw = random.Random(2)
+    reported = {driver: draw.randrange(1000, 2500) for driver in range(1, 13)}
+    correction = dict.fromkeys(reported, 0.0)
+    history, headers, due = [], [], {}
+    for race in range(80):
+        is_official = race % 7 != 0
+        start = at("2023-01-01") + timedelta(days=race)
+        headers.append(header_row(-race, start, official_session=is_official or None))
+        field = draw.sample(sorted(reported), draw.randint(1, 6))
+        mean_rating = fmean(reported[driver] for driver in field)
+        mean_correction = fmean(correction[driver] for driver in field)
+        for place, driver in enumerate(field):
+            old = reported[driver]
+            if is_official:
+                earned = 160 * (0.5 - (place + 0.5) / len(field))
+                reported[driver] += round(earned - pull * (old - mean_rating))
+                correction[driver] -= pull * (correction[driver] - mean_correction)
+            history.append(rated(-race, old, reported[driver], driver, finish_position=place))
+            if place == 0 and race in penalties:
+                amended = {"newi_rating": reported[driver] - 90, "loaddate": LATER}
+                history.append(history[-1] | amended)
+                correction[driver] -= 90
+            due[-race, driver] = reported[driver] + correction[driver]
+    return history, headers, due
+
+
+def test_a_penalty_reaches_later_opponents_as_in_a_replay_race_by_race(either_spark):
+    history, headers, due = made_up_league(0.4, penalties={3, 14, 40})
+    replayed = replayed_ratings(
+        frame(either_spark, "result_history", history),
+        frame(either_spark, "session_headers", headers),
+    )
+    found = tuples(replayed, "subsession_id", "cust_id", "replayed_newi_rating")
+    assert {(race, driver): new for race, driver, new in found} == pytest.approx(due, abs=1)
+    assert len(set(tuples(replayed.where("gain_correction <> 0"), "cust_id"))) == 12
+
+
+@pytest.mark.parametrize("pull", [0, 0.05])
+def test_the_pull_is_read_off_the_reported_gains(spark, pull):
+    history, headers, _ = made_up_league(pull, penalties=())
+    history.append(rated(-1, 1500, 2**40, driver=99, finish_position=0))
+    races = rated_races(
+        frame(spark, "result_history", history), frame(spark, "session_headers", headers)
+    )
+    assert fitted_pull(races) == pytest.approx(pull, abs=0.001)
