@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,18 +47,21 @@ def with_prior_period(
     period: str,
     carry: Mapping[str, str],
     step: int = 1,
+    fill: Any = None,
 ) -> DataFrame:
     """Add columns from the rows with the same ``keys`` whose ``period`` is ``step`` lower.
 
     ``carry`` maps each new column to the one that it is taken from. Null keys never match, and
-    every match gives a row.
+    every match gives a row. A row without a match gets ``fill``; a matched null stays null.
     """
     prior = rows.selectExpr(
         *map(quoted, keys),
         f"try_add({quoted(period)}, {step}) AS {quoted(period)}",
         *(f"{quoted(source)} AS {quoted(name)}" for name, source in carry.items()),
+        "true AS _matched",
     )
-    return rows.join(prior, [*keys, period], "left").select(*rows.columns, *carry)
+    carried = [F.nvl2("_matched", quoted(name), F.lit(fill)).alias(name) for name in carry]
+    return rows.join(prior, [*keys, period], "left").select(*rows.columns, *carried)
 
 
 def join_valid_at(rows: DataFrame, periods: DataFrame, key: str, moment: str) -> DataFrame:

@@ -83,6 +83,15 @@ def identity_periods(races: DataFrame) -> DataFrame:
     return runs.withColumnsRenamed({"run_no": "period_no", "run_length": "races"})
 
 
+def license_periods(races: DataFrame) -> DataFrame:
+    """The stretches of each career's races that ended at one license level."""
+    licensed = races.dropna(subset=["license_category_id", "new_license_level"])
+    runs = collapse_runs(licensed, CAREER, ("end_time", "subsession_id"), ["new_license_level"])
+    return runs.withColumnsRenamed(
+        {"run_no": "period_no", "new_license_level": "license_level", "run_length": "races"}
+    )
+
+
 def retention(attendance: DataFrame) -> DataFrame:
     """For the drivers who began in each month, how many were active in each month after."""
     active = attendance.select("cust_id", utc_month("start_time").alias("month")).distinct()
@@ -148,6 +157,15 @@ def driver_identity_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return identity_periods(read_races(spark, inputs, "display_name", "club_name", "start_time"))
 
 
+def driver_license_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """When each driver held which license level in each category.
+
+    A level holds from the end of the race that gave it. Races that report none are passed over.
+    """
+    columns = ("new_license_level", "license_category_id", "end_time")
+    return license_periods(read_races(spark, inputs, *columns))
+
+
 def driver_retention_cohorts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many of each month's new drivers are still active in later months.
 

@@ -73,3 +73,17 @@ SELECT CASE grouping(country_code, club_name) WHEN 0 THEN 'club' WHEN 1 THEN 'co
     country_code, club_name, count(DISTINCT cust_id) AS drivers, count(*) AS starts,
     count(*) FILTER (finish_position = 0) AS wins, avg(incidents) AS incidents_per_start
 FROM {RACE_RESULTS} GROUP BY ROLLUP (country_code, club_name)"""
+
+DRIVER_LICENSE_PERIODS = f"""
+WITH marked AS (
+    SELECT *, new_license_level IS DISTINCT FROM lag(new_license_level) OVER (
+        PARTITION BY cust_id, license_category_id ORDER BY end_time, subsession_id) AS opens
+    FROM {RACES} WHERE license_category_id IS NOT NULL AND new_license_level IS NOT NULL),
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (
+        PARTITION BY cust_id, license_category_id ORDER BY end_time, subsession_id) AS period_no
+    FROM marked)
+SELECT cust_id, license_category_id, period_no, new_license_level AS license_level,
+    count(*) AS races, min(end_time) AS valid_from,
+    lead(valid_from) OVER (PARTITION BY cust_id, license_category_id ORDER BY period_no) AS valid_to
+FROM numbered GROUP BY cust_id, license_category_id, period_no, new_license_level"""

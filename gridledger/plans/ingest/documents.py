@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from gridledger.functions.clock import iso_instant
 from gridledger.operators.conform import conform
+from gridledger.operators.drift import field_census
 from gridledger.operators.latest import latest_by_key
 from gridledger.operators.nested import unnest
 from gridledger.operators.parsing import with_parsed_json
@@ -25,7 +26,7 @@ from gridledger.schemas.results import (
     SIMSESSION,
     TEAM_MEMBER,
 )
-from gridledger.schemas.types import BIGINT, STRING, VARIANT, list_of, only, record
+from gridledger.schemas.types import ANY_OBJECT, BIGINT, STRING, list_of, only, record
 from gridledger.sources.feeds import stream_landed_files
 from gridledger.sources.inputs import Inputs, input_location, read_input, spread
 from gridledger.sources.scratch import cached, stage
@@ -36,9 +37,6 @@ from gridledger.streaming.runner import drain
 DOCUMENT_KEY = record(subsession_id=BIGINT)
 DOCUMENT_PLACE = record(file_id=BIGINT, doc_index=BIGINT)
 
-# A JSON object with all its fields, declared or not.
-ANY_OBJECT = MapType(STRING, VARIANT)
-
 
 def document_with(entry: DataType, simsession: StructType = SIMSESSION) -> StructType:
     """The schema that reads a document's id, these sub-session fields and such entries."""
@@ -93,6 +91,12 @@ def raw_documents(files: DataFrame) -> DataFrame:
     return listed_documents(good.withColumn("documents", F.expr(with_text)))
 
 
+def typed_headers(documents: DataFrame) -> DataFrame:
+    """Documents with the fields of their track as columns and their two times as instants."""
+    instants = {name: iso_instant(F.col(name)) for name in ("start_time", "end_time")}
+    return documents.select("*", "track.*").drop("track").withColumns(instants)
+
+
 def entries_of(documents: DataFrame) -> DataFrame:
     """One row per entry, with the fields of its sub-session and its document."""
     return unnest(unnest(documents, "session_results"), "results")
@@ -153,9 +157,7 @@ def split_documents(warehouse: Warehouse, landing: str) -> DataFrame:
 
     place = DOCUMENT_PLACE.names
     sizes = nested.read().selectExpr(*place, "bigint(array_size(session_results)) AS simsessions")
-    headers = flat.read().select(*place, "header.*", "header.track.*").drop("track")
-    instants = {name: iso_instant(F.col(name)) for name in ("start_time", "end_time")}
-    return headers.withColumns(instants).join(sizes, place)
+    return typed_headers(flat.read().select(*place, "header.*")).join(sizes, place)
 
 
 def index_simsessions(files: DataFrame) -> DataFrame:
@@ -202,38 +204,7 @@ def entry_field_census(files: DataFrame) -> DataFrame:
     """How often each field of an entry is filled, null or absent, and with what kinds of value."""
     documents = read_documents(files, document_with(ANY_OBJECT, record()))
     entries = unnest(documents, "session_results").selectExpr("landed_at", "explode(results) entry")
-    fields = entries.where("entry IS NOT NULL").selectExpr(
-        "landed_at", "posexplode_outer(entry) AS (place, field_name, value)"
-    )
-    outer_type = "substring_index(schema_of_variant(value), '<', 1) AS type"
-    kind = """CASE
-        WHEN type IN ('ARRAY', 'BOOLEAN', 'OBJECT', 'STRING') THEN lower(type)
-        WHEN type <> 'VOID' THEN 'number' END"""
-    # Counting each entry at its first field gives the number of entries in the same pass.
-    found = stage(
-        fields.groupBy("field_name", F.expr(outer_type))
-        .agg(
-            F.count("*").alias("uses"),
-            F.expr("count_if(coalesce(place, 0) = 0) AS entries"),
-            F.min("landed_at").alias("first_seen"),
-        )
-        .withColumn("kind", F.expr(kind))
-    )
-    total = found.agg(F.sum("entries")).first()[0] or 0
-    declared = files.sparkSession.range(1).select(F.explode(F.lit(ENTRY.names)).alias("field_name"))
-    return (
-        found.where("field_name IS NOT NULL")
-        .unionByName(declared, allowMissingColumns=True)
-        .groupBy("field_name")
-        .agg(
-            F.expr("bool_or(uses IS NULL) AS declared"),
-            F.expr("coalesce(sum(uses) FILTER (WHERE kind IS NOT NULL), 0) AS filled"),
-            F.expr("coalesce(sum(uses) FILTER (WHERE kind IS NULL), 0) AS `nulls`"),
-            F.expr(f"{total} - coalesce(sum(uses), 0) AS absent"),
-            F.expr("array_join(sort_array(collect_set(kind)), ',') AS json_types"),
-            F.min("first_seen").alias("first_seen"),
-        )
-    )
+    return field_census(entries, "entry", "landed_at", ENTRY)
 
 
 def triage_result_files(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -65,10 +65,10 @@ SELECT file_id, regexp_extract(path, '[^/]*$') AS file_name,
     len(list_filter(docs, lambda d: {field("d", "subsession_id")} IS NULL)) AS keyless_documents
 FROM {FILES}"""
 
-_FLAT_PART = record(without(DOCUMENT_HEADER, "track"), start_time=TIMESTAMP, end_time=TIMESTAMP)
+TYPED_HEADER = record(without(DOCUMENT_HEADER, "track"), start_time=TIMESTAMP, end_time=TIMESTAMP)
 
 SPLIT_RESULT_DOCUMENTS = f"""
-SELECT file_id, doc_index, {fields("doc", _FLAT_PART)},
+SELECT file_id, doc_index, {fields("doc", TYPED_HEADER)},
     {field("doc", "track.track_id")} AS track_id,
     {field("doc", "track.track_name", STRING)} AS track_name,
     CASE WHEN json_type(doc, '$.session_results') = 'ARRAY'
@@ -100,14 +100,17 @@ FROM (
         SELECT *, {elements("entry", "driver_results", "member")}
         FROM {entries_of(LAST_DOCUMENTS)}))"""
 
-SCHEMA_DRIFT_REPORT = f"""
-WITH entries AS (FROM {entries_of(DOCUMENTS)} WHERE json_type(entry) = 'OBJECT'),
+
+def field_census(entries: str, declared: list[str]) -> str:
+    """The fields of every ``entry`` that is an object, against the ``declared`` ones."""
+    return f"""
+WITH entries AS (FROM {entries} WHERE json_type(entry) = 'OBJECT'),
 found AS (
     SELECT landed_at, key AS field_name,
         CASE type WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'array'
             WHEN 'OBJECT' THEN 'object' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS kind
     FROM entries, json_each(entry)),
-declared AS (SELECT unnest({ENTRY.names}) AS field_name, true AS is_declared)
+declared AS (SELECT unnest({declared}) AS field_name, true AS is_declared)
 SELECT field_name, count(is_declared) > 0 AS declared, count(kind) AS filled,
     count(landed_at) - count(kind) AS nulls,
     (SELECT count(*) FROM entries) - count(landed_at) AS absent,
@@ -115,3 +118,6 @@ SELECT field_name, count(is_declared) > 0 AS declared, count(kind) AS filled,
     min(landed_at) AS first_seen
 FROM found FULL JOIN declared USING (field_name)
 GROUP BY ALL"""
+
+
+SCHEMA_DRIFT_REPORT = field_census(entries_of(DOCUMENTS), ENTRY.names)

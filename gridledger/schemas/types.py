@@ -14,6 +14,9 @@ STRING = T.StringType()
 TIMESTAMP = T.TimestampType()
 VARIANT = T.VariantType()
 
+# A JSON object with all its fields, declared or not.
+ANY_OBJECT = T.MapType(STRING, VARIANT)
+
 
 def record(*parts: T.StructType, **fields: T.DataType) -> T.StructType:
     """A struct of the fields of ``parts`` and ``fields``; a repeated name takes its last type."""

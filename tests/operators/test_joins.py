@@ -47,3 +47,9 @@ def test_a_period_holds_from_its_start_to_just_before_its_end(spark):
         (1, 10, "old"),
         (1, 20, "new"),
     ]
+
+
+def test_only_a_missing_prior_period_is_filled(spark):
+    rows = spark.createDataFrame([(1, 2023, None), (1, 2024, 9)], "id int, year int, rating int")
+    compared = joins.with_prior_period(rows, ["id"], "year", {"before": "rating"}, fill=0)
+    assert tuples(compared, "year", "before") == [(2023, 0), (2024, None)]

@@ -24,11 +24,11 @@ def sql_of(query):
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 WITH_A_ROUTE_FOR_HOT_KEYS = """
     backfill_gaps car_spec_periods catalog_presence compact_history driver_career_stats
-    driver_identity_periods driver_rating_timeline events_by_lap head_to_head load_event_logs
-    load_latency pairwise_driver_strength race_field_strength races_with_catalog_as_of
-    rating_distribution result_amendments result_version_intervals results_snapshot schedule_changes
-    season_leaderboard season_standings serve_results stream_driver_sittings
-    track_record_progression
+    driver_identity_periods driver_license_periods driver_rating_timeline events_by_lap head_to_head
+    load_event_logs load_latency pairwise_driver_strength race_field_strength
+    races_with_catalog_as_of rating_distribution result_amendments result_version_intervals
+    results_snapshot schedule_changes season_leaderboard season_standings serve_results
+    stream_driver_sittings track_record_progression
 """.split()
 CASES = [(name, kind) for kind in ("sample", "rough", "empty") for name in STATED]
 CASES += [(name, "crowded") for name in WITH_A_ROUTE_FOR_HOT_KEYS]
