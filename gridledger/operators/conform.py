@@ -78,7 +78,7 @@ def violating_rows(rows: DataFrame, schema: StructType) -> DataFrame:
     def names_where(conditions: dict[str, str]) -> str:
         # Joining and splitting text is compiled, whereas filtering a list would be interpreted.
         cases = "".join(f", if({test}, '{name}', NULL)" for name, test in conditions.items())
-        return f"regexp_extract_all(concat_ws(','{cases}), '[^,]+', 0)"
+        return f"array_remove(split(concat_ws(','{cases}), ','), '')"
 
     present = {field.name: field.dataType for field in rows.schema}
     converted = {f.name: _converted(f.name, present[f.name], f.dataType) for f in schema}

@@ -27,6 +27,7 @@ from gridledger.plans.ingest.documents import (
 )
 from gridledger.plans.views import distinct_headers, for_display
 from gridledger.schemas.results import DOCUMENT_ENTRY, LANDED_FILE, RESULT_HISTORY, TEAM_CUST_ID
+from gridledger.session import side_by_side
 from gridledger.sources.feeds import stream_input, stream_landed_files
 from gridledger.sources.inputs import input_location, read_input, read_inputs
 from gridledger.sources.scratch import cached, stage
@@ -56,8 +57,11 @@ def staged_results(rows: DataFrame, loaddate: Column) -> DataFrame:
 def load_batch(warehouse: Warehouse, batch: DataFrame, delivery: Delivery) -> None:
     """Quarantine a batch's keyless rows, and append its new ones under their delivery time."""
     keyless = batch.where("subsession_id IS NULL")
-    warehouse.quarantine("keyless_results").append_once(keyless, delivery)
-    warehouse.result_history().extend(staged_results(batch, F.col("batch_at")))
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.quarantine("keyless_results").append_once(keyless, delivery),
+        lambda: warehouse.result_history().extend(staged_results(batch, F.col("batch_at"))),
+    )
 
 
 def load_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -87,11 +91,14 @@ def _set_aside(parsed: DataFrame) -> DataFrame:
 def load_files(
     warehouse: Warehouse, files: DataFrame, loaddate: Column, delivery: Delivery
 ) -> None:
-    """Quarantine, load and then archive some landed files, parsing each only once."""
+    """Quarantine and load some landed files, then archive them, parsing each only once."""
     with cached(parse_files(files.where(is_scanned()), document_with(DOCUMENT_ENTRY))) as parsed:
-        warehouse.quarantine("result_files").append_once(_set_aside(parsed), delivery)
         entries = entries_of(listed_documents(parsed))
-        warehouse.result_history().extend(staged_results(entries, loaddate))
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.quarantine("result_files").append_once(_set_aside(parsed), delivery),
+            lambda: warehouse.result_history().extend(staged_results(entries, loaddate)),
+        )
         loaded = parsed.where("status <> 'malformed'").select(LANDED_FILE.names)
         warehouse.archive("result_files").append_once(loaded, delivery)
 

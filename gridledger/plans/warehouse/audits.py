@@ -26,7 +26,7 @@ from gridledger.operators.sequences import chain_spans
 from gridledger.plans.views import current_results, distinct_headers
 from gridledger.schemas.results import RESULT_KEY, RESULT_SNAPSHOT, VERSION_KEY
 from gridledger.schemas.types import without
-from gridledger.sources.inputs import Inputs, read_input, read_inputs
+from gridledger.sources.inputs import Inputs, read_input, read_inputs, spread
 from gridledger.sources.scratch import stage
 from gridledger.sources.warehouse import Warehouse
 
@@ -68,7 +68,7 @@ def snapshot_violations(warehouse: Warehouse, history: DataFrame) -> DataFrame:
     The rows concerned are quarantined with the names of their offending columns.
     """
     checked = without(RESULT_SNAPSHOT, *RESULT_KEY)
-    violating = violating_rows(history, checked)
+    violating = violating_rows(spread(history), checked)
     quarantined = warehouse.quarantine("snapshot_violations").publish(violating)
     tallies = [
         history.agg(F.count("*").alias("checked")).withColumn(

@@ -105,8 +105,13 @@ class SummaryTable(Table):
         self.summarise = summarise
 
     def absorb(self, rows: DataFrame, delivery: Delivery) -> DataFrame:
-        """Take in a delivery exactly once, and return the whole summary of the groups it has."""
-        if not self.has_taken(delivery):
+        """Take in a delivery exactly once, and return the whole summary of the groups it has.
+
+        A stream that lost its checkpoint delivers everything again, so a new one starts afresh.
+        """
+        if delivery.stream not in self.live().delivered:
+            self.swap(self.build(self.summarise(rows), delivery=delivery))
+        elif not self.has_taken(delivery):
             if len(self.live().folders) > MAX_CHANGE_FOLDERS:
                 self.rewrite(self._merged)
             self.append(self.summarise(rows), delivery)

@@ -62,8 +62,8 @@ def read_inputs(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFr
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than there are cores.
 
-    JSON text compresses so well that a single split can hold minutes of parsing. A scan with
-    enough splits is returned as it is, so large inputs are not shuffled.
+    Inputs compress so well that a single split can hold minutes of parsing or checking. A scan
+    with enough splits is returned as it is, so large inputs are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -20,6 +20,7 @@ _VIEW_NAMES = {
     "tables": "{}",
     "keyed": "{}",
     "history": "{}_history",
+    "summary": "{}_summary",
     "quarantine": "quarantined_{}",
     "archive": "archived_{}",
 }
@@ -58,8 +59,8 @@ class Warehouse:
     def summary(
         self, job: str, group: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
     ) -> SummaryTable:
-        """What a streaming job remembers of its input. It is kept, and reset, with its progress."""
-        return SummaryTable(self.spark, f"{self.progress(job)}/summary", group, summarise)
+        """What a streaming job remembers of its input."""
+        return SummaryTable(self.spark, f"{self.root}/summary/{job}", group, summarise)
 
     def history(self, name: str, schema: StructType, entity: str) -> History:
         """An append-only table of versions."""

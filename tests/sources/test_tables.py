@@ -136,11 +136,12 @@ def test_a_summary_counts_each_delivery_once_across_compactions(spark, tmp_path,
         spark, tmp_path, ["key"], lambda rows: rows.groupBy("key").sum("laps").toDF("key", "laps")
     )
 
-    def absorb(number, *rows):
+    def absorb(number, *rows, stream="feed"):
         delivered = spark.createDataFrame(rows, "key bigint, laps bigint")
-        return tuples(summary.absorb(delivered, Delivery("feed", number)))
+        return tuples(summary.absorb(delivered, Delivery(stream, number)))
 
     assert absorb(0, (1, 5), (1, 5), (2, 7), (None, 1)) == [(None, 1), (1, 10), (2, 7)]
     assert absorb(1, (1, 1)) == absorb(1, (1, 1)) == [(1, 11)]
     assert absorb(2, (None, 2), (2, 1)) == absorb(2, (None, 2), (2, 1)) == [(None, 3), (2, 8)]
     assert len(summary.live().folders) == 2
+    assert absorb(0, (1, 5), stream="feed without its checkpoint") == [(1, 5)]

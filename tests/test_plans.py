@@ -69,3 +69,8 @@ def test_json_is_parsed_in_the_jvm_and_only_for_the_fields_in_use(spark, rough_d
     plan = plan_of(index_simsessions(read_input(spark, rough_dir, "result_files")))
     assert "team_id" in plan
     assert not re.search("newi_rating|Python", plan)
+
+
+def test_only_narrow_scans_are_fused_into_one_generated_method(history):
+    assert "ColumnarToRow" in steps(history.select("subsession_id", "cust_id"))
+    assert "ColumnarToRow" not in steps(history)
