@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.operators.joins import join_null_safe
-from gridledger.sources.scratch import stage
+from gridledger.sources.scratch import release, stage
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
@@ -44,4 +44,5 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
         nodes = stage(_neighbourhoods(edges))
         if nodes.where("NOT is_settled").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")
-        edges = stage(_small_star(_large_star(edges, nodes)))
+        earlier, edges = edges, stage(_small_star(_large_star(edges, nodes)))
+        release(earlier, nodes)

@@ -44,11 +44,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Make a small text file, as ``create_file`` does."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file that appears whole or not at all; an existing one is never replaced."""
         draft = self._path(self.child(f"_draft-{uuid.uuid4().hex}"))
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._path(self.child(name))):

@@ -21,8 +21,8 @@ from gridledger.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _lock = threading.Lock()
-_run_folders: dict[tuple[str, str], str] = {}
-_staged: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_run_folders: dict[tuple[str, str], Folder] = {}
+_staged: weakref.WeakKeyDictionary[DataFrame, tuple[Folder, str]] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,14 +37,18 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_location(spark: SparkSession, purpose: str) -> str:
-    """A fresh location that lasts as long as the application."""
+def _run_folder(spark: SparkSession) -> Folder:
     with _lock:
         root = shared_folder(spark)
         run = (spark.sparkContext.applicationId, root)
         if run not in _run_folders:
-            _run_folders[run] = Folder(spark, root).make_temporary("gridledger")
-    return f"{_run_folders[run]}/{purpose}-{uuid.uuid4().hex}"
+            _run_folders[run] = Folder(spark, Folder(spark, root).make_temporary("gridledger"))
+        return _run_folders[run]
+
+
+def scratch_location(spark: SparkSession, purpose: str) -> str:
+    """A fresh location that lasts as long as the application."""
+    return _run_folder(spark).child(f"{purpose}-{uuid.uuid4().hex}")
 
 
 def stage(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,13 +59,21 @@ def stage(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if rows in _staged and not by:
         return rows
     spark = rows.sparkSession
-    location = scratch_location(spark, "stage")
-    rows.write.partitionBy(*by).parquet(location)
-    stored = spark.read.schema(rows.schema).parquet(location)
-    _staged.add(stored)
+    folder = _run_folder(spark)
+    name = folder.claim("stage")
+    rows.write.partitionBy(*by).parquet(folder.child(name))
+    stored = spark.read.schema(rows.schema).parquet(folder.child(name))
+    _staged[stored] = (folder, name)
     return stored
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that the caller staged and that no plan will read again."""
+    for stored in tables:
+        folder, name = _staged.pop(stored)
+        folder.remove_if_own(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block writes them to several places.
