@@ -53,7 +53,7 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
 
-def _supply_library(spark: SparkSession) -> None:
+def supply_library(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed there."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:
@@ -90,7 +90,7 @@ def map_stream(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The columns that ``compute`` yields, in the order of ``schema``, for each task's batches."""
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     target = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +112,7 @@ def map_chunks(
 
 def text_column(compute: Callable, kind: str, text: Column | str, *others: Column) -> Column:
     """A column of type ``kind`` that ``compute`` derives from each chunk of the given columns."""
-    _supply_library(SparkSession.active())
+    supply_library(SparkSession.active())
     target = to_arrow_type(DataType.fromDDL(kind))
 
     def run(*columns: pa.Array) -> pa.Array:
