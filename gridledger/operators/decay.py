@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.names import listed
+from gridledger.operators.joins import join_null_safe
 
-# Up to this factor a row fades within 37,000 steps, which bounds the windows below.
-MAX_RETENTION = 0.999
+# The most steps of a sequence in one stretch.
+LONGEST_STRETCH = 32_768
 
 
 def with_decayed_sum(
@@ -23,10 +24,13 @@ def with_decayed_sum(
     The rows of each key have a ``step`` that counts from 1 to their number of ``steps``. A
     sequence is cut into stretches so long that a row fades below the precision of a double within
     one. Each stretch then needs only the one before it, so a long sequence is shared among tasks.
+    Where rows fade too slowly for that, the stretches' own sums are summed in the same way.
     """
-    if not 0 < retention <= MAX_RETENTION:
-        raise ValueError(f"retention must be above 0 and at most {MAX_RETENTION}: {retention}")
+    if not 0 < retention < 1:
+        raise ValueError(f"retention must lie between 0 and 1: {retention}")
     span = math.ceil(math.log(sys.float_info.epsilon, retention))
+    if span > LONGEST_STRETCH:
+        return _with_slow_sum(rows, keys, value, retention, name)
     own, last = f"(step - 1) div {span}", f"(steps - 1) div {span}"
     faded = f"pow({retention!r}D, step - _stretch * {span})"
     stretch = f"PARTITION BY {listed(keys)}, _stretch ORDER BY step ROWS UNBOUNDED PRECEDING"
@@ -36,3 +40,27 @@ def with_decayed_sum(
         .where(f"_stretch = {own}")
         .drop("_stretch")
     )
+
+
+def _with_slow_sum(
+    rows: DataFrame, keys: Sequence[str], value: str, retention: float, name: str
+) -> DataFrame:
+    span = LONGEST_STRETCH
+    faded = f"pow({retention!r}D, step - _stretch * {span})"
+    stretch = f"PARTITION BY {listed(keys)}, _stretch ORDER BY step ROWS UNBOUNDED PRECEDING"
+    within = rows.withColumn("_stretch", F.expr(f"(step - 1) div {span}")).withColumn(
+        "_unfaded", F.expr(f"sum(({value}) / {faded}) OVER ({stretch})")
+    )
+    ends = within.where(f"step % {span} = 0").select(
+        *keys,
+        F.expr(f"{faded} * _unfaded AS _end"),
+        F.expr(f"step div {span} AS step"),
+        F.expr(f"steps div {span} AS steps"),
+    )
+    summed = with_decayed_sum(ends, keys, "_end", retention**span, "_total")
+    brought = summed.select(*keys, "step", "_total").toDF(*keys, "_stretch", "_brought")
+    return (
+        join_null_safe(within, brought, [*keys, "_stretch"], "left")
+        .withColumn(name, F.expr(f"{faded} * (_unfaded + coalesce(_brought, 0))"))
+        .drop("_stretch", "_unfaded", "_brought")
+    )

@@ -13,6 +13,8 @@ from gridledger.sources.scratch import stage
 TILE_SETTING = "spark.gridledger.maxMembersPerTile"
 DEFAULT_TILE = 256
 
+TILE_KEY = ["group", "tile_a", "tile_b"]
+
 
 def tile_size(rows: DataFrame) -> int:
     """The size above which a group counts as crowded."""
@@ -25,18 +27,30 @@ def with_group_size(members: DataFrame) -> DataFrame:
     return join_null_safe(members, sizes, ["group"])
 
 
+def _tiles(some: DataFrame, others: DataFrame, few: str = "size") -> tuple[DataFrame, DataFrame]:
+    """Two sets of members as rows ``a`` and ``b``, copied so that ``TILE_KEY`` joins each pair once.
+
+    Rows say how ``few`` their group has of the first set, and its ``size`` in the second. A large
+    group is cut into tiles, and every two tiles meet under a key of their own.
+    """
+
+    def tile(count: str, is_own: bool, name: str) -> str:
+        tiles = f"ceil({count} / {tile_size(some)})"
+        own, every = f"pmod(xxhash64(member), {tiles})", f"explode(sequence(0, {tiles} - 1))"
+        return f"{own if is_own else every} AS {name}"
+
+    first = "struct(*) AS a", tile(few, True, "tile_a"), tile("size", False, "tile_b")
+    second = "struct(*) AS b", tile(few, False, "tile_a"), tile("size", True, "tile_b")
+    return some.selectExpr("group", *first), others.selectExpr("group", *second)
+
+
 def tiled_pairs(members: DataFrame) -> DataFrame:
     """The ``group`` and the rows ``a`` and ``b`` of each pair in it, the smaller ``member`` first.
 
-    This is for results that are themselves pairs. Rows need their group's ``size``: a large group
-    is cut into tiles, and every two tiles meet under a join key of their own.
+    This is for results that are themselves pairs. Rows need their group's ``size``.
     """
-    tiles = f"ceil(size / {tile_size(members)})"
-    own, every = f"pmod(xxhash64(member), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-    first = members.selectExpr("group", "struct(*) AS a", f"{own} AS tile_a", f"{every} AS tile_b")
-    second = members.selectExpr("group", "struct(*) AS b", f"{every} AS tile_a", f"{own} AS tile_b")
-    paired = first.join(second, ["group", "tile_a", "tile_b"])
-    return paired.where("a.member < b.member").select("group", "a", "b")
+    first, second = _tiles(members, members)
+    return first.join(second, TILE_KEY).where("a.member < b.member").select("group", "a", "b")
 
 
 def repeated_meetings(members: DataFrame) -> DataFrame:
@@ -93,18 +107,22 @@ def count_companions(members: DataFrame) -> DataFrame:
     """For each ``member``, the number of distinct ``companions`` who share a ``group`` with them.
 
     Those in a member's largest group are counted by its size. Only the member's other groups are
-    listed, and looked up in the largest, so one giant group makes no pairs.
+    listed, in tiles, and looked up in the largest, so one giant group makes no pairs.
     """
     members = stage(with_group_size(members))
     largest = stage(
         members.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
     )
     companions = members.selectExpr("group", "member AS companion")
+    guests = members.join(largest, "member").where("group <> largest.group")
+    visits = guests.groupBy("group").agg(F.count("*").alias("guests"))
+    visited = (join_null_safe(rows, visits, ["group"]) for rows in (guests, members))
+    first, second = _tiles(*visited, few="guests")
     elsewhere = (
-        members.join(largest, "member")
-        .where("group <> largest.group")
-        .join(companions, "group")
-        .selectExpr("member", "largest.group", "companion")
+        # Pairing multiplies rows, so the tiles are shared among all tasks however small they are.
+        first.repartition(shuffle_tasks(members), *TILE_KEY)
+        .join(second.hint("merge"), TILE_KEY)
+        .selectExpr("a.member", "a.largest.group", "b.member AS companion")
         .distinct()
         .join(companions, ["group", "companion"], "left_anti")
     )

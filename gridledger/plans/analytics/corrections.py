@@ -23,21 +23,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.racing import is_main_race, is_person, is_rated
-from gridledger.operators.decay import MAX_RETENTION, with_decayed_sum
+from gridledger.operators.decay import with_decayed_sum
 from gridledger.operators.joins import join_null_safe
 from gridledger.operators.ordered import group_total, in_order, position, previous, running_sum
 from gridledger.plans.analytics.ratings import career_races
 from gridledger.plans.views import CAREER, RACE_ORDER, race_results, with_headers
 from gridledger.sources.inputs import Inputs, read_inputs
-from gridledger.sources.scratch import stage
+from gridledger.sources.scratch import release, stage
 
-# The replay has settled when a pass moves no rating by more than this share of a point.
-SETTLED = 0.1
+# A smaller movement of a rating is the noise of floating-point sums.
+NOISE = 1e-9
 
-# Ratings outside this range are faults of the source, and would ruin the fit of the pull.
-PLAUSIBLE_RATINGS = (0, 20_000)
+# Each pass shrinks what is left to move by an ever larger factor, so a few dozen usually do.
+MAX_PASSES = 1_000
 
-# No rating system takes back more than half of a driver's lead in one race.
+# Defaults for the fit of the pull. Ratings outside this range are faults of the source, and no
+# rating system takes back more than half of a driver's lead in one race.
+PLAUSIBLE_RATINGS = (0, 20_000)
 MAX_PULL = 0.5
 
 # A race that starts from no rating that the one before ever had follows a missing race. The stale
@@ -90,13 +92,16 @@ def _with_repairs(races: DataFrame, versions: DataFrame) -> DataFrame:
     return checked.select(*races.columns, F.expr(_REPAIR).alias("repair"))
 
 
-def fitted_pull(races: DataFrame) -> float:
+def fitted_pull(
+    races: DataFrame, plausible: tuple[int, int] = PLAUSIBLE_RATINGS, max_pull: float = MAX_PULL
+) -> float:
     """The gain that a driver forgoes, at an equal finish, per point that they lead their field by.
 
     It is a least-squares fit within each official race, and 0 if the races show no such effect.
-    Amended races are left out, because a penalty does not come from the formula.
+    Amended races are left out, because a penalty does not come from the formula, and so are ratings
+    outside the ``plausible`` range. A fit above ``max_pull``, which is below 1, gives that instead.
     """
-    ratings = [F.col(name).between(*PLAUSIBLE_RATINGS) for name in ("oldi_rating", "newi_rating")]
+    ratings = [F.col(name).between(*plausible) for name in ("oldi_rating", "newi_rating")]
     pairs = {
         "lead_lead": ("oldi_rating", "oldi_rating"),
         "lead_gain": ("oldi_rating", "newi_rating - oldi_rating"),
@@ -122,40 +127,50 @@ def fitted_pull(races: DataFrame) -> float:
         return 0.0
     forgone = sums.place_lead * sums.place_gain - sums.place_place * sums.lead_gain
     pull = forgone / (spread - sums.place_lead**2)
-    return min(pull, MAX_PULL) if 1 - pull <= MAX_RETENTION else 0.0
+    return max(0.0, min(pull, max_pull))
 
 
 def _knock_on_effects(official: DataFrame, pull: float) -> DataFrame:
     """Per ``step`` of a career, the correction ``carried`` into it and its gains' ``knock_on``.
 
-    Replaying race after race would leave a cluster idle. Instead each pass replays all careers at
-    once against the fields as the pass before left them, which takes every correction one opponent
-    further. A race depends only on earlier ones, so the passes end at the replay in time order.
+    Replaying race after race would leave a cluster idle. Instead each pass replays, all at once,
+    the careers in which a field has moved, which takes every correction one opponent further. A
+    race depends only on earlier ones, so the passes end at the replay in time order.
     """
     kept = ["subsession_id", *CAREER, "step", "steps", "repaired"]
-    entrants = official.selectExpr(*kept, "repaired AS carried")
-    while True:
+    entrants = stage(
+        official.selectExpr(*kept, "0D AS knock_on", "repaired <> 0 AS moved", "repaired AS carried")
+    )
+    for _ in range(MAX_PASSES):
+        moved = entrants.where("moved").select("subsession_id")
+        if moved.isEmpty():
+            return entrants.select(*CAREER, "step", "carried", "knock_on")
+        stale = entrants.join(moved.distinct(), "subsession_id").select(*CAREER).distinct()
         fields = entrants.groupBy("subsession_id").agg(F.avg("carried").alias("field"))
-        pushed = join_null_safe(entrants, fields, ["subsession_id"]).withColumn(
-            "push", pull * (F.col("field") - F.col("repaired"))
-        )
+        pushed = join_null_safe(entrants.join(stale, [*CAREER]), fields, ["subsession_id"])
+        pushed = pushed.withColumn("push", pull * (F.col("field") - F.col("repaired")))
         carried = f"repaired + (knock_on - push) / {1 - pull!r}D"
-        entrants = stage(
-            with_decayed_sum(pushed, CAREER, "push", 1 - pull, "knock_on").selectExpr(
-                *kept, "knock_on", f"abs({carried} - carried) AS moved", f"{carried} AS carried"
-            )
+        replayed = with_decayed_sum(pushed, CAREER, "push", 1 - pull, "knock_on").selectExpr(
+            *kept, "knock_on", f"abs({carried} - carried) > {NOISE} AS moved", f"{carried} carried"
         )
-        if entrants.where(F.col("moved") > SETTLED).isEmpty():
-            return entrants.select(*CAREER, "step", "carried", "knock_on")
+        resting = entrants.join(stale, [*CAREER], "left_anti").withColumn("moved", F.lit(False))
+        earlier, entrants = entrants, stage(replayed.unionByName(resting))
+        release(earlier)
+    raise RuntimeError(f"the ratings still move after {MAX_PASSES} passes")
 
 
 def replayed_ratings(
-    history: DataFrame, headers: DataFrame, pull: float | None = None
+    history: DataFrame,
+    headers: DataFrame,
+    pull: float | None = None,
+    plausible: tuple[int, int] = PLAUSIBLE_RATINGS,
+    max_pull: float = MAX_PULL,
 ) -> DataFrame:
     """Each rated race with its ratings as reported and as replayed, to the nearest point.
 
     The ``correction`` is what the driver carries into the race, and ``gain_correction`` what the
-    race itself is now worth more. Without a ``pull`` it is fitted; 0 keeps every reported gain.
+    race itself is now worth more. Without a ``pull`` it is the ``fitted_pull`` within the given
+    limits; 0 keeps every reported gain.
     """
     races = stage(rated_races(history, headers))
     is_step = F.expr("int(official_session IS TRUE)")
@@ -169,8 +184,8 @@ def replayed_ratings(
         )
         .rows()
     )
-    pull = fitted_pull(races) if pull is None else pull
-    if pull:
+    pull = fitted_pull(races, plausible, max_pull) if pull is None else pull
+    if 1 - pull < 1:
         effects = _knock_on_effects(careers.where("official_session"), pull)
         careers = careers.join(effects, [*CAREER, "step"], "left")
     else:

@@ -6,6 +6,7 @@ from statistics import fmean
 
 import pytest
 
+from gridledger.plans.analytics import corrections
 from gridledger.plans.analytics.corrections import fitted_pull, rated_races, replayed_ratings
 from tests.support import at, frame, header_row, race_row, tuples
 
@@ -85,10 +86,10 @@ def test_teams_practice_and_unrated_or_unlisted_races_take_no_part(spark):
     assert replayed == [(1, 1400), (2, 1410)]
 
 
-def made_up_league(pull, penalties):
+def made_up_league(pull, penalties, penalty=90):
     """The history and headers of 80 races, and the ratings due after each, worked out in turn.
 
-    The winners of the races in ``penalties`` lose 90 points long after the later races were rated.
+    The winners of the races in ``penalties`` lose points long after the later races were rated.
     """
     draw = random.Random(2)
     reported = {driver: draw.randrange(1000, 2500) for driver in range(1, 13)}
@@ -109,9 +110,9 @@ def made_up_league(pull, penalties):
                 correction[driver] -= pull * (correction[driver] - mean_correction)
             history.append(rated(-race, old, reported[driver], driver, finish_position=place))
             if place == 0 and race in penalties:
-                amended = {"newi_rating": reported[driver] - 90, "loaddate": LATER}
+                amended = {"newi_rating": reported[driver] - penalty, "loaddate": LATER}
                 history.append(history[-1] | amended)
-                correction[driver] -= 90
+                correction[driver] -= penalty
             due[-race, driver] = reported[driver] + correction[driver]
     return history, headers, due
 
@@ -127,7 +128,21 @@ def test_a_penalty_reaches_later_opponents_as_in_a_replay_race_by_race(either_sp
     assert len(set(tuples(replayed.where("gain_correction <> 0"), "cust_id"))) == 12
 
 
-@pytest.mark.parametrize("pull", [0, 0.05])
+@pytest.mark.parametrize("pull", [0.0005, 0.37])
+def test_a_given_pull_is_replayed_exactly(spark, monkeypatch, pull):
+    history, headers, due = made_up_league(pull, penalties={3, 14, 40}, penalty=701)
+    sources = frame(spark, "result_history", history), frame(spark, "session_headers", headers)
+    replayed = replayed_ratings(*sources, pull)
+    found = tuples(replayed, "subsession_id", "cust_id", "replayed_newi_rating")
+    assert found == sorted((*key, round(rating)) for key, rating in due.items())
+    assert not replayed.where("gain_correction <> 0").isEmpty()
+
+    monkeypatch.setattr(corrections, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="still move"):
+        replayed_ratings(*sources, pull)
+
+
+@pytest.mark.parametrize("pull", [0, 0.0005, 0.05])
 def test_the_pull_is_read_off_the_reported_gains(spark, pull):
     history, headers, _ = made_up_league(pull, penalties=())
     history.append(rated(-1, 1500, 2**40, driver=99, finish_position=0))
@@ -135,3 +150,5 @@ def test_the_pull_is_read_off_the_reported_gains(spark, pull):
         frame(spark, "result_history", history), frame(spark, "session_headers", headers)
     )
     assert fitted_pull(races) == pytest.approx(pull, abs=0.001)
+    assert fitted_pull(races, max_pull=1e-5) == pytest.approx(min(pull, 1e-5), abs=1e-5)
+    assert fitted_pull(races) > 0 or not pull

@@ -5,12 +5,14 @@ from itertools import accumulate
 
 import pytest
 
+from gridledger.operators import decay
 from gridledger.operators.decay import with_decayed_sum
 from tests.support import tuples
 
 
-@pytest.mark.parametrize("retention", [0.1, 0.95])
-def test_sequences_of_many_stretches_equal_the_recurrence(spark, retention):
+@pytest.mark.parametrize("retention", [0.1, 0.95, 0.9995, 1 - 1e-12])
+def test_sequences_of_many_stretches_equal_the_recurrence(spark, monkeypatch, retention):
+    monkeypatch.setattr(decay, "LONGEST_STRETCH", 750)
     draw = random.Random(1)
     rows, expected = [], []
     for key, steps in [(None, 1), (1, 3000), (2, 16), (3, 17)]:

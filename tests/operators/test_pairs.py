@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from itertools import combinations, pairwise
 
@@ -10,7 +11,7 @@ import pytest
 from gridledger.operators import pairs
 from gridledger.operators.components import connected_components
 from gridledger.operators.reciprocals import ReciprocalSums
-from tests.support import records, tuples
+from tests.support import plan_of, records, tuples
 
 MEMBERS = "group bigint, member bigint, place bigint"
 
@@ -81,3 +82,10 @@ def test_components_span_a_long_chain_and_a_large_star(spark):
     links = spark.createDataFrame([*pairwise(chain), *star, (999, 999)], "a bigint, b bigint")
     expected = [(node, 0) for node in range(1, 60)] + [(node, 100) for node in range(101, 200)]
     assert tuples(connected_components(links, "a", "b")) == expected
+
+
+def test_two_large_overlapping_crews_are_paired_in_tiles(spark):
+    crews = spark.range(1500).selectExpr("id div 800 AS group", "id % 800 + id div 800 * 300 member")
+    companions = pairs.count_companions(crews)
+    assert re.search(r"hashpartitioning\(group#\w+, tile_a#\w+, tile_b#\w+", plan_of(companions))
+    assert tuples(companions.groupBy("companions").count()) == [(699, 200), (799, 300), (999, 500)]
