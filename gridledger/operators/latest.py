@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.functions.names import listed, quoted
+from gridledger.operators.lookup import KeyFilter
+from gridledger.sources.scratch import stage
+
+# Shuffling so many columns only to break ties costs less than a second look at the history.
+MAX_IDLE_COLUMNS = 8
 
 
 def _leading_rows(rows: DataFrame, keys: Sequence[str], ordering: str) -> DataFrame:
@@ -35,15 +40,30 @@ def current_versions(
 ) -> DataFrame:
     """Each key's row with the latest ``stamp``; of several, the greatest in column order.
 
-    With ``columns``, only they and the keys are returned. Columns to the right of the last one
-    wanted cannot change which values win a tie, so they are not even read.
+    With ``columns``, only they and the keys, which have to be integers or timestamps, are returned
+    and shuffled. Whole rows are compared just for the few keys whose latest rows disagree in those
+    columns, and columns to the right of the last one wanted are not read even then.
     """
     tiebreak = [name for name in history.columns if name != stamp and name not in keys]
     if columns is None:
         return latest_by_key(history, keys, [stamp, *tiebreak])
     while tiebreak and tiebreak[-1] not in columns:
         tiebreak.pop()
-    return latest_by_key(history, keys, [stamp, *tiebreak]).select(*keys, *columns)
+
+    def by_whole_rows(rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, keys, [stamp, *tiebreak]).select(*keys, *columns)
+
+    if len(set(tiebreak) - set(columns)) <= MAX_IDLE_COLUMNS:
+        return by_whole_rows(history)
+    age, values = quoted(stamp), f"struct({listed(columns)}) AS wanted"
+    newest_first = f"{age} IS NULL, -CAST({age} AS decimal(26, 6))"
+    latest = history.groupBy(*keys).agg(
+        F.expr(f"max(struct({age}, {values})).wanted AS _greatest"),
+        F.expr(f"min(struct({newest_first}, {values})).wanted AS _least"),
+    )
+    latest = stage(latest.select(*keys, "_greatest.*", F.expr("_least = _greatest AS _agreed")))
+    disputed = KeyFilter(latest.where("NOT _agreed"), keys).apply(history)
+    return latest.where("_agreed").drop("_agreed").union(by_whole_rows(disputed))
 
 
 def last_value(value: str, order: Sequence[str], where: Column | None = None) -> Column:

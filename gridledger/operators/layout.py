@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridledger.operators.latest import current_versions
+from gridledger.operators.latest import current_versions, latest_by_key
 from gridledger.operators.skew import find_crowds
 
 
@@ -24,8 +24,37 @@ def sorted_current_versions(history: DataFrame, keys: Sequence[str], stamp: str)
     return current.sortWithinPartitions(*keys)
 
 
+def sorted_current_with_parents(
+    history: DataFrame, keys: Sequence[str], stamp: str, parents: DataFrame
+) -> DataFrame:
+    """``sorted_current_versions`` with a ``parent``: the row of ``parents`` for the leading key.
+
+    It is null where there is none. The parents travel through the same shuffle as the history, so
+    however many there are, the wide rows are not moved again for a join.
+    """
+    lead, parent = keys[0], F.struct(*parents.drop(keys[0]).columns).alias("parent")
+    parents = parents.where(F.col(lead).isNotNull()).select(lead, parent)
+    if find_crowds(history, [lead]):
+        return current_versions(history, keys, stamp).join(parents, lead, "left").orderBy(*keys)
+    # This window asks for the order in which the versions are picked, so the two share one sort.
+    recency = [stamp, *history.drop(stamp, *keys).columns]
+    family = Window.partitionBy(lead).orderBy(*keys[1:], *map(F.desc, recency))
+    whole = family.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    joined = (
+        history.unionByName(parents.toDF(lead, "_own"), allowMissingColumns=True)
+        .repartitionByRange(lead)
+        .withColumn("parent", F.first("_own", ignorenulls=True).over(whole))
+        .where("_own IS NULL")
+    )
+    return latest_by_key(joined, keys, recency).drop("_own").sortWithinPartitions(*keys)
+
+
 def sorted_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows in key order. Only a crowded key may run on into the next files."""
-    if crowds := find_crowds(rows, keys):
-        return rows.distinct().orderBy(*keys, F.when(crowds.has_row, F.xxhash64(*rows.columns)))
+    """The distinct rows in key order.
+
+    No key is split between files, so one task writes all distinct rows of a crowded key. Its
+    repeats are removed by all tasks before that.
+    """
+    if find_crowds(rows, keys):
+        return rows.distinct().orderBy(*keys)
     return rows.repartitionByRange(*keys).distinct().sortWithinPartitions(*keys)

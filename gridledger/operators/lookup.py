@@ -16,19 +16,22 @@ from gridledger.operators.joins import join_null_safe
 MAX_BROADCAST_VALUES = 2_000_000
 
 # The most key ranges that a scan is asked for. Every row that it reads is compared with each.
-MAX_SCAN_RANGES = 16
+MAX_SCAN_RANGES = 32
 
-# With this many buckets to a factor of e, all 64-bit values together fill fewer than 18,000.
-BUCKETS_PER_LOG_UNIT = 200
+# The most buckets of keys from which those ranges are chosen.
+MAX_BUCKETS = 16_384
 
 
 def _buckets(rows: DataFrame, number: str) -> list[Row]:
-    """The ``size``, ``low`` and ``high`` of the buckets that a number fills on a log scale."""
-    scaled = f"sign({number}) * log1p(abs(double({number}))) * {BUCKETS_PER_LOG_UNIT}"
-    summaries = rows.groupBy(F.expr(f"floor({scaled})")).agg(
-        F.count("*").alias("size"), F.expr(f"min({number}) low"), F.expr(f"max({number}) high")
-    )
-    return summaries.collect()
+    """The ``size``, ``low`` and ``high`` of the filled buckets, at a width that leaves few enough."""
+    for shift in range(0, 64, 7):
+        summaries = rows.groupBy(F.expr(f"shiftright(bigint({number}), {shift})")).agg(
+            F.count("*").alias("size"), F.expr(f"min({number}) low"), F.expr(f"max({number}) high")
+        )
+        buckets = summaries.orderBy("low").limit(MAX_BUCKETS + 1).collect()
+        if len(buckets) <= MAX_BUCKETS:
+            break
+    return buckets
 
 
 def covering_ranges(spans: Sequence[tuple[int, int]], most: int) -> list[tuple[int, int]]:

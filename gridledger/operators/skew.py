@@ -15,7 +15,7 @@ from gridledger.functions.names import listed
 GROUP_LIMIT_SETTING = "spark.gridledger.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 100_000
 
-# A group that is not among this many largest holds too small a share of the rows to be hot.
+# The most crowded groups that are told apart from the rest. With more, all groups count as crowded.
 MAX_CROWDED_GROUPS = 5_000
 
 
@@ -33,16 +33,19 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def find_crowds(rows: DataFrame, keys: Sequence[str]) -> Crowds | None:
-    """The crowded groups of ``keys``, if any, from a sketch that reads only those columns.
+    """The crowded groups of ``keys``, if any, from an exact count that reads only those columns.
 
-    The sizes are estimates, so callers use them only to choose between routes that are all exact.
+    No crowded group is missed, but an ordinary one may be included, so callers use the answer only
+    to choose between routes that are all exact.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
     group = f"xxhash64({listed(keys)})"
-    largest = F.expr(f"approx_top_k({group}, {MAX_CROWDED_GROUPS}) AS largest")
-    sizes = dict(rows.agg(largest).select(F.inline("largest")).where(f"count > {limit}").collect())
+    crowded = rows.groupBy(F.expr(group)).count().where(f"count > {limit}")
+    sizes = dict(crowded.orderBy(F.desc("count")).limit(MAX_CROWDED_GROUPS + 1).collect())
     if not sizes:
         return None
+    if len(sizes) > MAX_CROWDED_GROUPS:
+        return Crowds(has_row=F.lit(True), tasks=shuffle_tasks(rows))
     return Crowds(
         has_row=F.expr(f"{group} IN ({', '.join(map(str, sizes))})"),
         tasks=min(math.ceil(sum(sizes.values()) / limit), shuffle_tasks(rows)),

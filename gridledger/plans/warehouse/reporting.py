@@ -12,12 +12,14 @@ from gridledger.functions.racing import is_main_race, is_person, is_rated, ratin
 from gridledger.operators.conform import conform, fill_blanks
 from gridledger.operators.joins import at_group_maxima, group_maxima, with_prior_period
 from gridledger.operators.latest import latest_by_key, pivot_max
+from gridledger.operators.layout import sorted_current_with_parents
 from gridledger.operators.nested import group_columns
 from gridledger.operators.quality import check_rows, check_unique, key_presence, quality_report
 from gridledger.operators.ranking import count_once, with_row_numbers
 from gridledger.plans.ingest.loading import TRIAL_RUN_TIME, ingest_files, trial_warehouse
 from gridledger.plans.views import (
     current_results,
+    distinct_headers,
     for_display,
     sorted_current_results,
     with_headers,
@@ -32,6 +34,7 @@ from gridledger.schemas.results import (
 from gridledger.schemas.sessions import CATEGORY_SEASON
 from gridledger.session import side_by_side
 from gridledger.sources.inputs import Inputs, input_location, read_input, read_inputs
+from gridledger.sources.scratch import cached
 from gridledger.sources.warehouse import Warehouse
 
 # The session's columns in the serving table; reports show two groups of them as structs.
@@ -120,17 +123,20 @@ def distribution_rows(closing: DataFrame) -> DataFrame:
     )
 
 
-def publish_snapshot(warehouse: Warehouse, history: DataFrame) -> DataFrame:
-    """Publish the snapshot sorted by result key, keeping the version before it."""
-    rows = snapshot_rows(sorted_current_results(history))
-    return warehouse.table("results_snapshot").publish(rows, keep_previous=True)
+def current_with_sessions(history: DataFrame, headers: DataFrame) -> DataFrame:
+    """Current results in key order, each with the facts of its session, if listed, as ``parent``."""
+    sessions = distinct_headers(headers, *SERVED_HEADER)
+    return sorted_current_with_parents(history, RESULT_KEY, "loaddate", sessions)
 
 
-def publish_served_results(
-    warehouse: Warehouse, history: DataFrame, headers: DataFrame
-) -> DataFrame:
-    """Publish the current results of listed sessions with the session's facts, sorted by key."""
-    rows = sorted_current_results(with_headers(history, headers, *SERVED_HEADER))
+def publish_snapshot(warehouse: Warehouse, current: DataFrame) -> DataFrame:
+    """Publish sorted current results as the snapshot, keeping the version before it."""
+    return warehouse.table("results_snapshot").publish(snapshot_rows(current), keep_previous=True)
+
+
+def publish_served_results(warehouse: Warehouse, current: DataFrame) -> DataFrame:
+    """Publish those rows of ``current_with_sessions`` whose session is listed."""
+    rows = current.where("parent IS NOT NULL").select("*", "parent.*").drop("parent")
     return warehouse.table("serve_results").publish(rows)
 
 
@@ -148,7 +154,7 @@ def publish_distribution(warehouse: Warehouse, closing: DataFrame) -> DataFrame:
 
 
 def publish_reporting_tables(warehouse: Warehouse, headers: DataFrame) -> None:
-    """Rebuild all four tables from one reading of the history.
+    """Rebuild all four tables, with a single shuffle of the history's wide rows.
 
     The dimension is built on the stored snapshot and the distribution on the stored serving
     table, so each waits for the table that it reads.
@@ -156,13 +162,14 @@ def publish_reporting_tables(warehouse: Warehouse, headers: DataFrame) -> None:
     history = warehouse.result_history().read()
 
     def snapshot_then_drivers() -> None:
-        publish_drivers(warehouse, history, headers, publish_snapshot(warehouse, history))
+        publish_drivers(warehouse, history, headers, publish_snapshot(warehouse, current))
 
     def served_then_distribution() -> None:
-        served = publish_served_results(warehouse, history, headers)
+        served = publish_served_results(warehouse, current)
         publish_distribution(warehouse, closing_ratings(served, served))
 
-    side_by_side(warehouse.spark, snapshot_then_drivers, served_then_distribution)
+    with cached(current_with_sessions(history, headers)) as current:
+        side_by_side(warehouse.spark, snapshot_then_drivers, served_then_distribution)
 
 
 def table_totals(warehouse: Warehouse) -> DataFrame:
@@ -222,7 +229,7 @@ def results_snapshot(spark: SparkSession, inputs: Inputs) -> DataFrame:
     One row per result key. Outside the key, null and out-of-range values become blanks.
     """
     history = read_input(spark, inputs, "result_history")
-    return for_display(publish_snapshot(Warehouse(spark), history))
+    return for_display(publish_snapshot(Warehouse(spark), sorted_current_results(history)))
 
 
 def serve_results(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -231,7 +238,7 @@ def serve_results(spark: SparkSession, inputs: Inputs) -> DataFrame:
     Values stay as the history has them. Results of sessions that were never listed are left out.
     """
     history, headers = read_inputs(spark, inputs, "result_history", "session_headers")
-    served = publish_served_results(Warehouse(spark), history, headers)
+    served = publish_served_results(Warehouse(spark), current_with_sessions(history, headers))
     return group_columns(for_display(served), SERVED_GROUPS)
 
 

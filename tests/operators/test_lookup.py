@@ -11,7 +11,9 @@ def ids(spark, values):
 
 
 @pytest.mark.parametrize("wanted", [[2, 9, 9], [None, 2], [None], [], [-(2**63), 0, 2**63 - 1]])
-def test_a_key_filter_keeps_exactly_the_wanted_keys(spark, wanted):
+@pytest.mark.parametrize("buckets", [2, lookup.MAX_BUCKETS])
+def test_a_key_filter_keeps_exactly_the_wanted_keys(spark, monkeypatch, wanted, buckets):
+    monkeypatch.setattr(lookup, "MAX_BUCKETS", buckets)
     held = [None, -(2**63), 0, 2, 2, 5, 9, 2**63 - 2, 2**63 - 1]
     kept = lookup.KeyFilter(ids(spark, wanted), ["id"]).apply(ids(spark, held))
     assert tuples(kept) == [(key,) for key in held if key in wanted]

@@ -1,12 +1,17 @@
 """Whole-row differences, newest rows and sorted layouts."""
 
+import random
 from itertools import pairwise
 
 import pytest
 
-from gridledger.operators import delta
+from gridledger.operators import delta, latest
 from gridledger.operators.latest import current_versions, pivot_max
-from gridledger.operators.layout import sorted_current_versions, sorted_distinct
+from gridledger.operators.layout import (
+    sorted_current_versions,
+    sorted_current_with_parents,
+    sorted_distinct,
+)
 from tests.support import settings, tuples
 
 TAGGED = "name string, tags array<string>, loaded int"
@@ -61,10 +66,35 @@ def test_sorted_current_versions_are_in_key_order(either_spark):
     assert stored == tuples(current_versions(history, ["key"], "loaded"))
 
 
-def test_only_a_crowded_key_is_shared_among_sorted_files(crowded_spark):
+def test_not_even_a_crowded_key_is_shared_among_sorted_files(crowded_spark):
     rows = [(n % 40, "a", 0, 0) for n in range(80)] + [(5, "hot", n % 60, 0) for n in range(90)]
     files = partitions(sorted_distinct(crowded_spark.createDataFrame(rows, VERSIONS), ["key"]))
     stored = sum(files, [])
     assert sorted(stored) == sorted(set(rows))
     assert [row[0] for row in stored] == sorted(row[0] for row in stored)
-    assert {left[-1][0] for left, right in pairwise(files) if left[-1][0] == right[0][0]} == {5}
+    assert len(files) > 1
+    assert all(left[-1][0] < right[0][0] for left, right in pairwise(files))
+
+
+def tied_versions(spark):
+    draw = random.Random(3)
+    values = [None, 1, 2]
+    rows = [(draw.choice([None, *range(60)]), *draw.choices(values, k=4)) for _ in range(300)]
+    return spark.createDataFrame(rows, "key int, a int, b int, c int, loaded int")
+
+
+@pytest.mark.parametrize("columns", [["c"], ["c", "b"]])
+def test_shuffling_only_the_wanted_columns_breaks_ties_alike(spark, monkeypatch, columns):
+    monkeypatch.setattr(latest, "MAX_IDLE_COLUMNS", 0)
+    history = tied_versions(spark)
+    whole = current_versions(history, ["key"], "loaded").select("key", *columns)
+    assert tuples(current_versions(history, ["key"], "loaded", columns)) == tuples(whole)
+
+
+def test_parents_join_their_current_versions_in_key_order(either_spark):
+    history, keys = tied_versions(either_spark), ["key", "a"]
+    named = [(key, f"no. {key}" if key else None) for key in (None, *range(0, 90, 2))]
+    parents = either_spark.createDataFrame(named, "key int, name string")
+    found = sorted_current_with_parents(history, keys, "loaded", parents)
+    stored = sum(partitions(found.select(*history.columns, "parent.name")), [])
+    assert stored == tuples(current_versions(history, keys, "loaded").join(parents, "key", "left"))
