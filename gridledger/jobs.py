@@ -85,12 +85,13 @@ class Jobs:
         return versions.update_current_table(self.warehouse).read()
 
     def follow_activity(self) -> None:
-        """Bring hourly counts, deliveries, live ratings and sittings up to date with the feeds."""
-        sessions, history = self._feed("session_headers"), self._feed("result_history")
+        """Bring hourly counts, deliveries, live ratings and sittings up to date."""
+        sessions = self._feed("session_headers")
         activity.follow_hourly_activity(self.warehouse, sessions)
         activity.follow_deliveries(self.warehouse, sessions, self._feed("result_batches"))
-        activity.follow_ratings(self.warehouse, history, self._headers())
-        activity.follow_sittings(self.warehouse, history, self._headers())
+        loaded = activity.result_feed(self.warehouse, sessions)
+        activity.follow_ratings(self.warehouse, loaded, self._headers())
+        activity.follow_sittings(self.warehouse, loaded, self._headers())
 
     def catalogs(self) -> DataFrame:
         """Version the pending days of the car, track, season and schedule catalogs."""
@@ -122,9 +123,13 @@ class Jobs:
         self.warehouse.table(table).roll_back()
 
     def unused(self) -> list[str]:
-        """List the dropped copies and abandoned builds that may be expired while no job runs."""
-        tables = self.warehouse.stored_tables().values()
-        return [location for table in tables for location in table.unused_locations()]
+        """List the dropped copies and superseded fetches that may be expired while no job runs."""
+        stores = [
+            *self.warehouse.stored_tables().values(),
+            fetching.PeriodLanding(self.warehouse, fetching.FETCHES),
+            fetching.PeriodLanding(self.warehouse, fetching.BACKFILL),
+        ]
+        return [location for store in stores for location in store.unused_locations()]
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL over the live version of every table."""

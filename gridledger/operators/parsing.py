@@ -4,16 +4,26 @@ On its own, ``from_json`` does the opposite in two ways. It accepts text that is
 something after its end, and one wrongly typed element makes it drop a whole list. Wrapping the
 text in an envelope exposes the first; the rare text that lost a list is read again element by
 element. Clean text is parsed once.
+
+Spark also respells a number that it reads as text, so one in a text field is put in quotes first.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
 from gridledger.functions.names import quoted, type_text
 from gridledger.schemas.types import BOOLEAN, STRING, VARIANT, list_of, record
+from gridledger.session import set_unless_chosen
+
+# A key that no text holds, so that only the envelope can supply it.
+_SEAL = f"_{uuid.uuid4().hex}"
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -77,27 +87,64 @@ def _by_element(text: str, kind: DataType, depth: int = 0) -> str:
     return f"transform({values}, value{depth} -> {_type_elements(f'value{depth}', kind, depth)})"
 
 
+def _fields_within(kind: DataType) -> Iterator[StructField]:
+    if isinstance(kind, ArrayType):
+        yield from _fields_within(kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield field
+            yield from _fields_within(field.dataType)
+
+
+def _with_text_quoted(text: str, kind: DataType) -> str:
+    """SQL for ``text`` with quotes around the fractional numbers that stand in its text fields."""
+    fields = list(_fields_within(kind))
+    names = {it.name for it in fields} - {it.name for it in fields if it.dataType != STRING}
+    if not names:
+        return text
+    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+    # Few colons stand before a fraction, so the name is looked at only after that.
+    named = rf'(?<="(?:{"|".join(map(re.escape, sorted(names)))})"\s{{0,8}}:)'
+    pattern = rf":(?=\s*+(?:-0|-?\d++[.eE])){named}\s*({number})(?=\s*[,}}])"
+    return f"""regexp_replace({text}, r'{pattern}', ':"$1"')"""
+
+
+def _is_well_formed(text: str) -> str:
+    """SQL for whether ``text`` is one JSON value: nothing else fits into a list and an object."""
+    envelopes = (
+        f"""concat('{{"_":{opening}', {text}, '{closing},"{_SEAL}":true}}')"""
+        for opening, closing in ("[]", "  ")
+    )
+    seal = record(**{_SEAL: BOOLEAN})
+    return " AND ".join(f"{_from_json(envelope, seal)}.{_SEAL}" for envelope in envelopes)
+
+
 def with_parsed_json(rows: DataFrame, text: str, kind: DataType, name: str) -> DataFrame:
     """Add the column ``name``: the JSON in the column ``text`` as a value of ``kind``.
 
     It is null unless the text is exactly one well-formed value of that kind. Within the value,
     undeclared fields are skipped, and an absent or wrongly typed field or element is null and
     spoils nothing else. A text field takes any value, as JSON text.
+
+    If ``kind`` holds variants, the session is set to accept a repeated key in one, unless its owner
+    has chosen otherwise.
     """
-    text = quoted(text)
-    envelope = f"""concat('{{"_values":[', {text}, '],"_ends_here":true}}')"""
-    ending = record(_ends_here=BOOLEAN)
-    parsed = _from_json(envelope, record(ending, _values=list_of(kind), _flawed=STRING))
+    if "variant" in kind.simpleString():
+        set_unless_chosen(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    text, typed_text = quoted(text), _with_text_quoted(quoted(text), kind)
+    # Text that breaks out of its list shows as a further or a missing key of the map around it.
+    envelope = f"""concat('{{"{_SEAL}":{{"_":[', {typed_text}, '],"{_SEAL}":[]}}}}')"""
+    opened = record(**{_SEAL: MapType(STRING, list_of(kind))}, _flawed=STRING)
     # Spark reads on after a flaw, so only skipping over the text proves that its syntax is sound.
-    sound = f"_ends_here AND (_flawed IS NULL OR {_from_json(envelope, ending)}._ends_here)"
-    values = "_values"
+    sound = f"if(_flawed IS NULL, map_keys({_SEAL}) = array('_', '{_SEAL}'), {_is_well_formed(text)})"
+    values = f"{_SEAL}['_']"
     if _can_lose_list(kind):
-        suspect = f"_flawed IS NOT NULL AND ({_lacks_list('_values', list_of(kind))})"
-        values = f"CASE WHEN {suspect} THEN {_by_element(text, kind)} ELSE _values END"
+        suspect = f"_flawed IS NOT NULL AND ({_lacks_list(values, list_of(kind))})"
+        values = f"CASE WHEN {suspect} THEN {_by_element(typed_text, kind)} ELSE {values} END"
     # The optimizer copies a projected expression into every filter on it, but never a generator.
     return (
-        rows.selectExpr("*", f"inline(array({parsed}))")
+        rows.selectExpr("*", f"inline(array({_from_json(envelope, opened)}))")
         .selectExpr("*", f"explode(array(CASE WHEN {sound} THEN {values} END)) AS _read")
         .withColumn(name, F.expr("CASE WHEN size(_read) = 1 THEN _read[0] END"))
-        .drop("_ends_here", "_values", "_flawed", "_read")
+        .drop(_SEAL, "_flawed", "_read")
     )

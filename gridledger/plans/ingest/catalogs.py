@@ -2,7 +2,7 @@
 
 Each goes the same way: land as JSON, conform to the declared schema, append what is new. A row's
 load date is the first fetch that delivered it, so catching up on many days at once gives the same
-history as loading them one by one.
+history as loading them one by one. So does a fetch that turns up after later ones were loaded.
 """
 
 from __future__ import annotations
@@ -17,19 +17,23 @@ from pyspark.sql.types import StructType
 
 from gridledger.functions.clock import as_instant, utc_date
 from gridledger.operators.conform import conform
-from gridledger.operators.nested import group_columns
-from gridledger.plans.ingest.seasons import land_season_sets, with_schedule_key
+from gridledger.operators.joins import join_null_safe
+from gridledger.operators.lookup import KeyFilter
+from gridledger.operators.nested import group_columns, unnest
+from gridledger.plans.ingest.seasons import land_season_sets, read_seasons, with_schedule_key
 from gridledger.schemas.catalogs import CAR, TRACK, TRACK_GROUPS
 from gridledger.schemas.seasons import SCHEDULE, SCHEDULE_KEY, SEASON, SEASON_GROUPS
-from gridledger.schemas.types import BIGINT, DATE, STRING, TIMESTAMP, record
+from gridledger.schemas.types import BIGINT, DATE, STRING, TIMESTAMP, list_of, record
 from gridledger.session import side_by_side
-from gridledger.sources.formats import read_files
-from gridledger.sources.incremental import History
+from gridledger.sources.formats import read_files, write_json
+from gridledger.sources.incremental import History, KeyedTable
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
+from gridledger.sources.scratch import cached
 from gridledger.sources.warehouse import Warehouse
 
 _RUN_KEY = ["catalog_name", "run_date"]
-_RUN_LOG = record(catalog_name=STRING, run_date=DATE, staged_rows=BIGINT)
+_FETCH_KEY = ["catalog_name", "fetched_at"]
+_FETCH_LOG = record(catalog_name=STRING, fetched_at=TIMESTAMP, digest=BIGINT, staged_rows=BIGINT)
 
 
 @dataclass(frozen=True)
@@ -46,26 +50,38 @@ class Catalog:
 
     def land(self, warehouse: Warehouse, fetches: DataFrame) -> DataFrame:
         """Land fetched rows as JSON and read back the declared columns."""
-        as_landed = record(self._with_dates_as_text(), fetched_at=TIMESTAMP)
+        as_landed = record(self.with_dates_as_text(), fetched_at=TIMESTAMP)
         return warehouse.landing(self.name, as_landed).append(fetches)
 
     def load(self, warehouse: Warehouse, landed: DataFrame) -> DataFrame:
         """Append the new versions among landed rows, and return the whole history."""
         rows = landed.withColumnRenamed("fetched_at", "loaddate")
+        staged = conform(rows, record(self.schema, loaddate=TIMESTAMP))
         history = self.history(warehouse)
-        history.extend(conform(rows, record(self.schema, loaddate=TIMESTAMP)))
+        newest = history.read().agg(F.max("loaddate")).scalar()
+        is_late = history.exists() and not staged.where(F.col("loaddate") < newest).isEmpty()
+        history.extend(staged)
+        if is_late:
+            history.backdate(staged)
         return history.read()
 
     def load_files(
-        self, warehouse: Warehouse, pattern: str, fetched_at: str | datetime
+        self, warehouse: Warehouse, pattern: str, fetched_at: str | datetime | None = None
     ) -> DataFrame:
-        """``load`` one fetch that another program has landed, such as ``*-schedules.json``."""
-        rows = read_files(warehouse.spark, self._with_dates_as_text(), pattern)
-        if SCHEDULE_KEY in rows.columns:
-            rows = with_schedule_key(rows)
-        return self.load(warehouse, rows.withColumn("fetched_at", F.lit(as_instant(fetched_at))))
-
-    def _with_dates_as_text(self) -> StructType:
+        """``load`` the files that match a glob such as ``*-schedules.json``.
+
+        Without ``fetched_at``, each record has to say itself when it was fetched.
+        """
+        schema = self.with_dates_as_text()
+        if fetched_at is None:
+            rows = read_files(warehouse.spark, record(schema, fetched_at=TIMESTAMP), pattern)
+        else:
+            rows = read_files(warehouse.spark, schema, pattern)
+            rows = rows.withColumn("fetched_at", F.lit(as_instant(fetched_at)))
+        return self.load(warehouse, with_schedule_key(rows) if SCHEDULE_KEY in rows.columns else rows)
+
+    def with_dates_as_text(self) -> StructType:
+        """The schema in which its rows are read, so that an impossible date spoils nothing."""
         dates = [field.name for field in self.schema if field.dataType == DATE]
         return record(self.schema, **dict.fromkeys(dates, STRING))
 
@@ -77,40 +93,43 @@ SCHEDULES = Catalog("schedules", SCHEDULE, "season_id")
 CATALOGS = {catalog.name: catalog for catalog in (CARS, TRACKS, SEASONS, SCHEDULES)}
 
 
-def _rows_per_day(tables: dict[str, DataFrame], moment: str, count: str) -> DataFrame:
-    days = [
-        rows.select(F.lit(name).alias("catalog_name"), utc_date(moment).alias("run_date"))
-        for name, rows in tables.items()
-    ]
-    return reduce(DataFrame.union, days).groupBy(_RUN_KEY).agg(F.count("*").alias(count))
+def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
+    named = (rows.withColumn("catalog_name", F.lit(name)) for name, rows in tables.items())
+    return reduce(DataFrame.union, named)
+
 
+def _digests(fetches: DataFrame) -> DataFrame:
+    """For each ``fetched_at``, a ``digest`` that changes with any of its rows."""
+    total = F.sum(F.xxhash64("*").cast("decimal(38, 0)"))
+    return fetches.groupBy("fetched_at").agg(F.xxhash64(total).alias("digest"))
 
-def _pending(fetches: DataFrame, log: DataFrame, catalog: Catalog) -> DataFrame:
-    """The fetches of unlogged days, and of the newest logged one, which may have grown since."""
-    # The log holds one row per catalog and day.
-    newest = F.expr("max(run_date) OVER (PARTITION BY catalog_name)")
-    days = log.where(F.col("catalog_name") == catalog.name).withColumn("newest", newest)
-    closed = days.where("run_date < newest")
-    return fetches.join(closed, utc_date("fetched_at") == F.col("run_date"), "left_anti")
+
+def _pending(fetches: DataFrame, log: KeyedTable, catalog: Catalog) -> DataFrame:
+    """The fetches that were never logged or have changed since, however old they are."""
+    if not log.exists():
+        return fetches
+    logged = log.read().where(F.col("catalog_name") == catalog.name)
+    changed = join_null_safe(_digests(fetches), logged, ["fetched_at", "digest"], "left_anti")
+    return KeyFilter(changed, ["fetched_at"]).apply(fetches)
 
 
 def update_catalogs(
     warehouse: Warehouse, cars: DataFrame, tracks: DataFrame, season_docs: DataFrame
 ) -> DataFrame:
-    """Load the fetches of all pending days into the four histories, and report every day so far.
+    """Load all pending fetches into the four histories, and report every day so far.
 
-    Seasons follow cars and tracks, and schedules follow seasons. Days are logged only when all
+    Seasons follow cars and tracks, and schedules follow seasons. Fetches are logged only when all
     four catalogs have them, so a stop in between repeats work but doubles nothing.
     """
-    log = warehouse.keyed_table("catalog_runs", _RUN_KEY, _RUN_LOG)
-    logged = log.read()
+    log = warehouse.keyed_table("catalog_fetches", _FETCH_KEY, _FETCH_LOG)
+    cars, tracks = _pending(cars, log, CARS), _pending(tracks, log, TRACKS)
+    docs = _pending(season_docs, log, SEASONS)
 
     def land_and_load(catalog: Catalog, fetches: DataFrame) -> DataFrame:
-        rows = catalog.land(warehouse, _pending(fetches, logged, catalog))
+        rows = catalog.land(warehouse, fetches)
         catalog.load(warehouse, rows)
         return rows
 
-    docs = _pending(season_docs, logged, SEASONS)
     landed_cars, landed_tracks, landed = side_by_side(
         warehouse.spark,
         lambda: land_and_load(CARS, cars),
@@ -120,18 +139,46 @@ def update_catalogs(
     SEASONS.load(warehouse, landed[SEASONS.name])
     SCHEDULES.load(warehouse, landed[SCHEDULES.name])
     landed |= {CARS.name: landed_cars, TRACKS.name: landed_tracks}
-    log.upsert(_rows_per_day(landed, "fetched_at", "staged_rows"))
+    staged = _stacked({name: rows.selectExpr("fetched_at", "1 AS n") for name, rows in landed.items()})
+    consumed = {CARS.name: cars, TRACKS.name: tracks, SEASONS.name: docs}
+    log.upsert(
+        _stacked({name: _digests(rows) for name, rows in consumed.items()})
+        .unionByName(staged, allowMissingColumns=True)
+        .groupBy(_FETCH_KEY)
+        .agg(F.max("digest").alias("digest"), F.count("n").alias("staged_rows"))
+    )
+    return _daily_report(warehouse, log.read())
 
+
+def _daily_report(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     histories = {name: catalog.history(warehouse).read() for name, catalog in CATALOGS.items()}
+    appended = {
+        name: rows.selectExpr("loaddate AS fetched_at", "1 AS n") for name, rows in histories.items()
+    }
     so_far = "sum(appended_rows) OVER (PARTITION BY catalog_name ORDER BY run_date)"
     return (
-        log.read()
-        .join(_rows_per_day(histories, "loaddate", "appended_rows"), _RUN_KEY, "left")
-        .fillna(0, ["appended_rows"])
+        log.unionByName(_stacked(appended), allowMissingColumns=True)
+        .withColumn("run_date", utc_date("fetched_at"))
+        .groupBy(_RUN_KEY)
+        .agg(F.sum("staged_rows").alias("staged_rows"), F.count("n").alias("appended_rows"))
         .withColumn("history_rows", F.expr(so_far))
+        .where("staged_rows > 0")
     )
 
 
+def export_calendar(docs: DataFrame, folder: str, label: str) -> None:
+    """Write season documents as ``LABEL-seasons.jsonl`` and ``LABEL-schedules.jsonl`` in a folder.
+
+    Exports can share a folder, from which another warehouse takes each kind by its suffix.
+    """
+    week = SCHEDULES.with_dates_as_text()
+    fields = record(SEASONS.with_dates_as_text(), schedules=list_of(week))
+    with cached(read_seasons(docs, fields)) as seasons:
+        weeks = unnest(seasons.select("fetched_at", "schedules"), "schedules").drop(SCHEDULE_KEY)
+        write_json(seasons.drop("schedules"), f"{folder}/{label}-{SEASONS.name}.jsonl")
+        write_json(weeks, f"{folder}/{label}-{SCHEDULES.name}.jsonl")
+
+
 def _version_season_set(spark: SparkSession, inputs: Inputs, catalog: Catalog) -> DataFrame:
     warehouse, docs = Warehouse(spark), read_input(spark, inputs, "season_docs")
     sets = land_season_sets(warehouse, docs, names=[catalog.name])
@@ -184,3 +231,23 @@ def refresh_catalogs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """
     fetches = read_inputs(spark, inputs, "car_fetches", "track_fetches", "season_docs")
     return update_catalogs(Warehouse(spark), *fetches)
+
+
+def load_calendar_by_suffix(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How many versions each season and its schedule have after a load from a folder of files.
+
+    Seasons and schedules are exported side by side, and each catalog takes its own by their suffix.
+    """
+    warehouse = Warehouse(spark)
+    folder = warehouse.landing_folder("calendar")
+    export_calendar(read_input(spark, inputs, "season_docs"), folder, "all")
+    histories = {
+        catalog.name: catalog.load_files(warehouse, f"{folder}/*-{catalog.name}.jsonl")
+        for catalog in (SEASONS, SCHEDULES)
+    }
+    loads = _stacked({name: rows.select("season_id", "loaddate") for name, rows in histories.items()})
+    return loads.groupBy("catalog_name", "season_id").agg(
+        F.count("*").alias("versions"),
+        F.min("loaddate").alias("first_loaddate"),
+        F.max("loaddate").alias("last_loaddate"),
+    )

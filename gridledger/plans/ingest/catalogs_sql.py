@@ -48,3 +48,14 @@ FROM (
     SELECT catalog_name, (fetched_at AT TIME ZONE 'UTC')::DATE AS run_date,
         count(*) FILTER (NOT appended) AS staged_rows, count(*) FILTER (appended) AS appended_rows
     FROM ({_DAILY_ROWS}) GROUP BY ALL)"""
+
+LOAD_CALENDAR_BY_SUFFIX = f"""
+SELECT catalog_name, season_id, count(*) AS versions,
+       min(loaddate) AS first_loaddate, max(loaddate) AS last_loaddate
+FROM (
+    SELECT 'seasons' AS catalog_name, season_id, loaddate FROM ({VERSION_SEASONS})
+    UNION ALL
+    SELECT 'schedules', season_id, loaddate FROM ({SCHEDULE_VERSIONS_WITHOUT_KEY})
+)
+GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from gridledger.functions.clock import iso_instant
 from gridledger.operators.conform import conform
 from gridledger.operators.drift import field_census
 from gridledger.operators.latest import latest_by_key
+from gridledger.operators.lookup import KeyFilter
 from gridledger.operators.nested import unnest
 from gridledger.operators.parsing import with_parsed_json
 from gridledger.plans.views import for_display
@@ -26,8 +27,8 @@ from gridledger.schemas.results import (
     SIMSESSION,
     TEAM_MEMBER,
 )
-from gridledger.schemas.types import ANY_OBJECT, BIGINT, STRING, list_of, only, record
-from gridledger.sources.feeds import stream_landed_files
+from gridledger.schemas.types import ANY_OBJECT, BIGINT, STRING, TIMESTAMP, list_of, only, record
+from gridledger.sources.feeds import SCANNED_PATH, stream_landed_files
 from gridledger.sources.inputs import Inputs, input_location, read_input, spread
 from gridledger.sources.scratch import cached, stage
 from gridledger.sources.tables import Delivery
@@ -36,6 +37,7 @@ from gridledger.streaming.runner import drain
 
 DOCUMENT_KEY = record(subsession_id=BIGINT)
 DOCUMENT_PLACE = record(file_id=BIGINT, doc_index=BIGINT)
+_SESSION_FILE = record(file_id=BIGINT, landed_at=TIMESTAMP, subsession_id=BIGINT)
 
 
 def document_with(entry: DataType, simsession: StructType = SIMSESSION) -> StructType:
@@ -45,7 +47,7 @@ def document_with(entry: DataType, simsession: StructType = SIMSESSION) -> Struc
 
 def is_scanned() -> Column:
     """Whether a file is a ``.json`` file directly in the landing folder."""
-    return F.col("path").rlike(r"^results/[^/]+\.json\z")
+    return F.col("path").rlike(SCANNED_PATH)
 
 
 def parse_files(files: DataFrame, document: DataType) -> DataFrame:
@@ -91,6 +93,22 @@ def raw_documents(files: DataFrame) -> DataFrame:
     return listed_documents(good.withColumn("documents", F.expr(with_text)))
 
 
+def last_files(warehouse: Warehouse, files: DataFrame, sessions: KeyFilter) -> DataFrame:
+    """Of all the ``files``, just those that hold the last document of one of the ``sessions``.
+
+    The warehouse keeps an index of the sessions in each file, so only new files are parsed for it.
+    """
+    index = warehouse.index("session_files", _SESSION_FILE, "subsession_id")
+    new = files = files.where(is_scanned())
+    if index.exists():
+        unknown = files.select("file_id").join(index.read(), "file_id", "left_anti")
+        new = KeyFilter(unknown, ["file_id"]).apply(files)
+    listed = "explode_outer(array_distinct(documents.subsession_id)) AS subsession_id"
+    index.add(parse_files(new, DOCUMENT_KEY).selectExpr("file_id", "landed_at", listed))
+    last = latest_by_key(sessions.apply(index.read()), ["subsession_id"], ["landed_at", "file_id"])
+    return KeyFilter(last, ["file_id"]).apply(files)
+
+
 def typed_headers(documents: DataFrame) -> DataFrame:
     """Documents with the fields of their track as columns and their two times as instants."""
     instants = {name: iso_instant(F.col(name)) for name in ("start_time", "end_time")}
@@ -129,27 +147,32 @@ def triage(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 def split_documents(warehouse: Warehouse, landing: str) -> DataFrame:
     """Split each pending document into its nested results and its flat header, as two JSON sets.
 
-    Both parts keep fields that no schema declares. Returns one row per document split so far,
-    joined from the two sets as stored.
+    Both parts keep fields that no schema declares. Copying untyped fields can respell a number,
+    so the flat part also holds the ``declared`` ones as they were typed from the original text.
+    Returns one row per document split so far, joined from the two sets as stored.
     """
     nested = warehouse.landing(
         "nested_results", record(DOCUMENT_PLACE, DOCUMENT_KEY, session_results=list_of(STRING))
     )
-    flat = warehouse.landing("result_headers", record(DOCUMENT_PLACE, header=DOCUMENT_HEADER))
+    flat = warehouse.landing("result_headers", record(DOCUMENT_PLACE, declared=DOCUMENT_HEADER))
 
     def split(files: DataFrame, delivery: Delivery) -> None:
-        documents = parse_files(files.where(is_scanned()), ANY_OBJECT).selectExpr(
-            "file_id", "posexplode(documents) AS (doc_index, fields)"
+        parsed = parse_files(files.where(is_scanned()), ANY_OBJECT).where("status = 'ok'")
+        documents = with_parsed_json(parsed, "body", list_of(DOCUMENT_HEADER), "typed").selectExpr(
+            "file_id",
+            "inline(transform(documents, (fields, doc_index) ->"
+            " struct(doc_index, fields, get(typed, doc_index) AS declared)))",
         )
         parts = documents.selectExpr(
             "file_id",
             "doc_index",
-            "fields['subsession_id'] AS subsession_id",
+            "declared.subsession_id",
+            "declared",
             "fields['session_results'] AS session_results",
             "map_filter(fields, (name, value) -> name <> 'session_results') AS header",
         )
         with cached(parts):
-            nested.append_once(parts.drop("header"), delivery)
+            nested.append_once(parts.drop("header", "declared"), delivery)
             flat.append_once(parts.drop("session_results"), delivery)
 
     files = stream_landed_files(warehouse.spark, landing)
@@ -157,7 +180,7 @@ def split_documents(warehouse: Warehouse, landing: str) -> DataFrame:
 
     place = DOCUMENT_PLACE.names
     sizes = nested.read().selectExpr(*place, "bigint(array_size(session_results)) AS simsessions")
-    return typed_headers(flat.read().select(*place, "header.*")).join(sizes, place)
+    return typed_headers(flat.read().select(*place, "declared.*")).join(sizes, place)
 
 
 def index_simsessions(files: DataFrame) -> DataFrame:

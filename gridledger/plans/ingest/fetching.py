@@ -6,8 +6,8 @@ Spark job fetches any number of hours.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -17,19 +17,27 @@ from pyspark.sql import functions as F
 from gridledger.functions.clock import as_instant, ceil_hour, floor_hour, hour_start
 from gridledger.functions.racing import is_published_late
 from gridledger.operators.lookup import KeyFilter
+from gridledger.operators.parsing import with_parsed_json
 from gridledger.operators.periods import between_times, hour_periods, with_period
 from gridledger.operators.quality import key_presence
 from gridledger.plans.ingest.details import chart_entries
-from gridledger.plans.ingest.documents import last_deliveries, raw_documents
-from gridledger.plans.ingest.loading import TRIAL_RUN_TIME, load_file_stream, trial_warehouse
+from gridledger.plans.ingest.documents import (
+    document_with,
+    entries_of,
+    last_deliveries,
+    last_files,
+    raw_documents,
+)
+from gridledger.plans.ingest.loading import TRIAL_RUN_TIME, staged_results, trial_warehouse
 from gridledger.plans.views import with_headers
+from gridledger.schemas.results import DOCUMENT_ENTRY
 from gridledger.schemas.sessions import LAP, LOG_EVENT, SESSION_HEADER
 from gridledger.schemas.types import BIGINT, STRING, TIMESTAMP, record
 from gridledger.session import side_by_side
-from gridledger.sources.feeds import stream_json
+from gridledger.sources.folders import Folder
 from gridledger.sources.formats import read_json, write_json
 from gridledger.sources.inputs import Inputs, no_rows, read_inputs
-from gridledger.sources.scratch import stage
+from gridledger.sources.scratch import cached, stage
 from gridledger.sources.warehouse import Warehouse
 
 # The inputs that stand in for the service, in the order that ``fetch_sessions`` takes them.
@@ -53,16 +61,17 @@ PERIODS_PER_COMMIT = 14 * 24
 
 
 class PeriodLanding:
-    """JSON records by kind and fetch, with a ledger of the fetch that last landed each period.
+    """JSON records by fetch and kind, with a ledger of the fetch that last landed each period.
 
     Only records of that fetch count. Fetching a period again therefore replaces its records of
-    all kinds in one step, and those of a fetch that stopped halfway are never counted.
+    all kinds in one step, and those of a fetch that stopped halfway are never counted or loaded.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._spark = warehouse.spark
-        self._root = warehouse.landing_folder(name)
+        self._fetches = Folder(warehouse.spark, warehouse.landing_folder(name))
         self._ledger = warehouse.keyed_table(f"{name}_periods", ["period"], _LEDGER)
+        self._loaded = warehouse.keyed_table(f"{name}_loaded", ["period"], _LEDGER)
 
     def finished_periods(
         self, start: datetime | None = None, end: datetime | None = None
@@ -71,47 +80,62 @@ class PeriodLanding:
         return between_times(self._ledger.read(), "period_start", start, end)
 
     def land(self, periods: DataFrame, records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write the records, then enter the periods in the ledger; return the records as read."""
-        fetch_id = uuid.uuid4().hex
+        """Write the records, then enter the periods in the ledger; return the records as read.
+
+        A fetch of the same run that is left without any period is removed.
+        """
+        had_fetches, fetch_id = self._ledger.exists(), self._fetches.claim("fetch")
         writes = [
             partial(write_json, rows.select(RECORD_KINDS[kind].names), self._folder(kind, fetch_id))
             for kind, rows in records.items()
         ]
         side_by_side(self._spark, *writes)
         self._ledger.upsert(periods.withColumn("fetch_id", F.lit(fetch_id)).select(_LEDGER.names))
+        for name in self._superseded() if had_fetches else ():
+            self._fetches.remove_if_own(name)
         return {kind: self._fetched(kind, [fetch_id]) for kind in records}
 
     def read(
         self, kinds: Sequence[str], start: datetime | None = None, end: datetime | None = None
     ) -> dict[str, DataFrame]:
         """The current records of the periods in a window. Other fetches are not even listed."""
-        periods = self.finished_periods(start, end)
-        # There is at most one fetch for each hour of the window.
-        fetch_ids = [row.fetch_id for row in periods.select("fetch_id").distinct().collect()]
+        return self._records(kinds, self.finished_periods(start, end))
+
+    @contextmanager
+    def unloaded_results(self) -> Iterator[DataFrame]:
+        """The current results that were never loaded. They count as loaded when the block ends."""
+        pending = self._ledger.read().join(self._loaded.read(), ["period", "fetch_id"], "left_anti")
+        yield self._records(["results"], pending)["results"]
+        self._loaded.upsert(pending.select(_LEDGER.names))
+
+    def unused_locations(self) -> list[str]:
+        """Superseded and abandoned fetches, for the owner of the storage to expire."""
+        return list(map(self._fetches.child, self._superseded()))
+
+    def _superseded(self) -> list[str]:
+        return sorted(set(self._fetches.names()) - set(_fetch_ids(self._ledger.read())))
+
+    def _records(self, kinds: Sequence[str], periods: DataFrame) -> dict[str, DataFrame]:
+        fetch_ids = _fetch_ids(periods)
         return {
             kind: self._fetched(kind, fetch_ids).join(periods, ["period", "fetch_id"], "left_semi")
             for kind in kinds
         }
 
-    def result_files(self) -> DataFrame:
-        """Every result document ever fetched, as a stream of files with one document each."""
-        pattern = f"{self._folder('results', '*')}/*.json"
-        return stream_json(self._spark, RECORD_KINDS["results"], pattern).selectExpr(
-            "xxhash64(_metadata.file_path, subsession_id) AS file_id",
-            "concat('results/', period, '-', subsession_id, '.json') AS path",
-            "_metadata.file_modification_time AS landed_at",
-            "concat('[', document, ']') AS body",
-        )
-
     def _folder(self, kind: str, fetch_id: str) -> str:
-        return f"{self._root}/{kind}/fetch_id={fetch_id}"
+        return f"{self._fetches.child(fetch_id)}/{kind}"
 
     def _fetched(self, kind: str, fetch_ids: Sequence[str]) -> DataFrame:
-        schema = record(RECORD_KINDS[kind], fetch_id=STRING)
         if not fetch_ids:
-            return no_rows(self._spark, schema)
+            return no_rows(self._spark, record(RECORD_KINDS[kind], fetch_id=STRING))
         folders = [self._folder(kind, fetch_id) for fetch_id in fetch_ids]
-        return read_json(self._spark, schema, *folders, below=f"{self._root}/{kind}")
+        fetch_id = F.expr("split_part(_metadata.file_path, '/', -3)")
+        return read_json(self._spark, RECORD_KINDS[kind], *folders).withColumn("fetch_id", fetch_id)
+
+
+def _fetch_ids(periods: DataFrame) -> list[str]:
+    """The fetches that some rows of a ledger name: at most one for each hour."""
+    return [row.fetch_id for row in periods.select("fetch_id").distinct().collect()]
 
 
 def fetch_sessions(
@@ -133,10 +157,12 @@ def fetch_sessions(
     landing = PeriodLanding(warehouse, FETCHES)
     listed = between_times(headers, "end_time", start, end).distinct()
     sessions = stage(with_period(listed, "end_time"))
-    documents = raw_documents(files)
     if start or end:
         wanted = KeyFilter(sessions, ["subsession_id"])
+        documents = raw_documents(last_files(warehouse, files, wanted))
         documents, charts, logs = map(wanted.apply, (documents, charts, logs))
+    else:
+        documents = raw_documents(files)
 
     details = {
         "results": last_deliveries(documents),
@@ -178,7 +204,9 @@ def backfill(
         turn_of = pending.select("period", "turn")
         sessions = stage(with_period(listed, "end_time", start).join(turn_of, "period"), ["turn"])
         period_of = sessions.select("subsession_id", "period", "turn")
-        documents = last_deliveries(raw_documents(files))
+        wanted = KeyFilter(sessions, ["subsession_id"])
+        documents = raw_documents(last_files(warehouse, files, wanted))
+        documents = last_deliveries(wanted.apply(documents))
         results = stage(documents.join(period_of, "subsession_id"), ["turn"])
         for turn in turns:
             due = F.col("turn") == turn
@@ -192,9 +220,15 @@ def backfill(
 
 
 def load_fetched(warehouse: Warehouse, landing: str, run_time: str | datetime) -> DataFrame:
-    """Take the named landing's new documents into the history, and return the appended rows."""
-    files = PeriodLanding(warehouse, landing).result_files()
-    return load_file_stream(warehouse, files, F.lit(as_instant(run_time)), f"load_{landing}")
+    """Take the named landing's new documents into the history, and return the appended rows.
+
+    Of a period that was fetched several times since the last load, only the last fetch counts.
+    """
+    with PeriodLanding(warehouse, landing).unloaded_results() as results:
+        parsed = with_parsed_json(results, "document", document_with(DOCUMENT_ENTRY), "parsed")
+        entries = entries_of(parsed.select("parsed.*"))
+        with cached(staged_results(entries, F.lit(as_instant(run_time)))) as staged:
+            return warehouse.result_history().extend(staged)
 
 
 def land_session_fetches(

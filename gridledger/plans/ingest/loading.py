@@ -3,6 +3,7 @@
 The history gains only rows that it has never held, so delivering anything again is harmless and
 every load can simply be rerun after a stop. Landed files are never moved or deleted: a checkpoint
 remembers which were consumed, and the archive holds a copy of those whose rows were committed.
+A loose file that is landed again under its old name is a new file.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from gridledger.plans.ingest.documents import (
 from gridledger.plans.views import distinct_headers, for_display
 from gridledger.schemas.results import DOCUMENT_ENTRY, LANDED_FILE, RESULT_HISTORY, TEAM_CUST_ID
 from gridledger.session import side_by_side
-from gridledger.sources.feeds import stream_input, stream_landed_files
+from gridledger.sources.feeds import Feed, stream_input, stream_landed_files
 from gridledger.sources.inputs import input_location, read_input, read_inputs
 from gridledger.sources.scratch import cached, stage
 from gridledger.sources.tables import Delivery
@@ -104,7 +105,7 @@ def load_files(
 
 
 def load_file_stream(
-    warehouse: Warehouse, files: DataFrame, loaddate: Column, job: str = "load_files"
+    warehouse: Warehouse, files: Feed, loaddate: Column, job: str = "load_files"
 ) -> DataFrame:
     """Load what is pending in a stream of landed files, and return the appended rows.
 

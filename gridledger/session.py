@@ -10,20 +10,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# What the jobs count on in any session.
-JOB_SETTINGS = {
+# Tuning for the sessions that this library starts itself.
+SESSION_SETTINGS = {
     # A hot join key is split even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Wide rows go through many small generated methods. Fused into a single one, a scan of the
     # history's sixty columns runs several times slower.
     "spark.sql.codegen.maxFields": "40",
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A JSON object that names a field twice is read rather than refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
-
-# Tuning for the sessions that this library starts itself.
-SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -56,18 +50,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_job_settings(spark)
     if is_local(spark.sparkContext.master):
-        _set_unless_chosen(spark, LOCAL_SETTINGS)
+        set_unless_chosen(spark, LOCAL_SETTINGS)
     return spark
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Give a session the ``JOB_SETTINGS`` that its owner has not set either way."""
-    _set_unless_chosen(spark, JOB_SETTINGS)
-
-
-def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a session those of the ``settings`` that its owner has not set either way."""
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

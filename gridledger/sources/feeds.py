@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from gridledger.operators.lookup import KeyFilter
 from gridledger.schemas.results import LANDED_FILE
-from gridledger.session import apply_job_settings
+from gridledger.schemas.types import BIGINT, TIMESTAMP, record
 from gridledger.sources.folders import Folder
+from gridledger.sources.incremental import LookupTable
 from gridledger.sources.inputs import INPUT_SCHEMAS, input_location, read_parquet
+from gridledger.sources.scratch import release, stage
+from gridledger.sources.tables import Delivery
+
+# The paths of the files that are loaded: ``.json`` files directly in the landing folder.
+SCANNED_PATH = r"^results/[^/]+\.json\z"
+
+# A backlog of loose files is loaded in batches of this many, unless a job says otherwise.
+FILES_PER_BATCH = 10_000
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_MANIFEST = record(landed_at=TIMESTAMP, file_id=BIGINT, batch=BIGINT)
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    apply_job_settings(spark)
     # By default Spark would ignore a file that is a week older than the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
@@ -31,11 +44,6 @@ def stream_parquet(
     return _file_stream(spark, files_per_batch).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
 
 
-def stream_json(spark: SparkSession, schema: StructType, pattern: str) -> DataFrame:
-    """The files of JSON records that match a glob, as a stream."""
-    return _file_stream(spark, None).schema(schema).option("timeZone", "UTC").json(pattern)
-
-
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -52,7 +60,7 @@ def _as_landed_files(files: DataFrame, landing: str) -> DataFrame:
     """Loose files in the shape of bundled ones, with paths as if their folder were ``results``."""
     root = Folder(files.sparkSession, landing).qualified()
     return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         F.concat(F.lit("results"), F.substr("path", F.lit(len(root) + 1))).alias("path"),
         F.col("modificationTime").alias("landed_at"),
         F.col("content").cast("string").alias("body"),
@@ -68,16 +76,59 @@ def read_landed_files(spark: SparkSession, landing: str) -> DataFrame:
     """
     if _is_bundled(landing):
         return read_parquet(spark, LANDED_FILE, str(landing))
-    apply_job_settings(spark)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return _as_landed_files(reader.load(str(landing)), landing)
 
 
+@dataclass(frozen=True)
+class LooseFiles:
+    """A landing folder of loose files, in which a name may be used again.
+
+    Spark's file stream remembers only paths, and would never see a repaired or amended file. Here
+    a file is known by its path, modification time and length, and a manifest lists those consumed.
+    """
+
+    spark: SparkSession
+    landing: str
+    files_per_batch: int
+
+    def drain(self, progress: str, handle: Callable[[DataFrame, Delivery], None]) -> None:
+        """Pass the pending files to ``handle``, oldest first; no other file's text is read.
+
+        A batch enters the manifest before it is handled, so after a stop the same one comes again.
+        """
+        if not Folder(self.spark, self.landing).exists():
+            return
+        files = read_landed_files(self.spark, self.landing).where(F.col("path").rlike(SCANNED_PATH))
+        identity = ["landed_at", "file_id"]
+        manifest = LookupTable(self.spark, f"{progress}/manifest", _MANIFEST, "batch")
+        noted = dict(manifest.live().delivered)
+        finished = noted.pop("finished", -1)
+        stream, begun = noted.popitem() if noted else (uuid.uuid4().hex, -1)
+
+        def consume(listed: DataFrame, number: int) -> None:
+            handle(KeyFilter(listed, identity).apply(files), Delivery(stream, number))
+            manifest.note(Delivery("finished", number))
+
+        if begun > finished:
+            consume(manifest.read().where(F.col("batch") == begun), begun)
+        pending = stage(files.select(identity).join(manifest.read(), identity, "left_anti"))
+        for number in range(begun + 1, begun + 1 - (-pending.count() // self.files_per_batch)):
+            taken = manifest.read().where(F.col("batch") > begun)
+            oldest = pending.join(taken, identity, "left_anti").orderBy(identity)
+            batch = oldest.limit(self.files_per_batch).selectExpr("*", f"{number}L AS batch")
+            consume(manifest.add(batch, Delivery(stream, number)), number)
+        release(pending)
+
+
+# What ``gridledger.streaming.runner.drain`` can catch up on.
+Feed = DataFrame | LooseFiles
+
+
 def stream_landed_files(
     spark: SparkSession, landing: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files of a landing folder as a stream; see ``read_landed_files``."""
+) -> Feed:
+    """The files of a landing folder as a feed; see ``read_landed_files``."""
     if _is_bundled(landing):
         return stream_parquet(spark, LANDED_FILE, landing, files_per_batch)
-    reader = _file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE)
-    return _as_landed_files(reader.load(f"{str(landing).rstrip('/')}/*.json"), landing)
+    return LooseFiles(spark, str(landing), files_per_batch or FILES_PER_BATCH)

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Every location that this run of the program has claimed. It removes nothing else.
+_claimed: set[str] = set()
+
 
 class Folder:
     """A folder on one of the session's Hadoop file systems. It need not exist yet."""
@@ -15,7 +18,6 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path(self.location)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made: set[str] = set()
 
     def child(self, name: str) -> str:
         """The location of an entry of this folder."""
@@ -25,13 +27,17 @@ class Folder:
         """The location with its scheme, as Spark reports the files that it reads."""
         return self._fs.makeQualified(self._root).toString()
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._fs.exists(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the folder has a child of this name."""
         return self._fs.exists(self._path(self.child(name)))
 
     def names(self) -> list[str]:
         """The sorted names of the direct children."""
-        if not self._fs.exists(self._root):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
@@ -61,14 +67,15 @@ class Folder:
     def claim(self, prefix: str) -> str:
         """A new, unique name for a child that the caller is about to write."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._made.add(name)
+        _claimed.add(f"{self.qualified()}/{name}")
         return name
 
     def remove_if_own(self, name: str) -> None:
-        """Remove a child if this very object claimed it. Anything else is left alone."""
-        if name in self._made:
+        """Remove a child if this run of the program claimed it. Anything else is left alone."""
+        location = f"{self.qualified()}/{name}"
+        if location in _claimed:
             self._fs.delete(self._path(self.child(name)), True)
-            self._made.remove(name)
+            _claimed.discard(location)
 
     def make_temporary(self, prefix: str) -> str:
         """Make a new child folder that is removed when the application ends."""

@@ -51,7 +51,29 @@ class History(Table):
         if live.base or live.folders:
             held = KeyFilter(staged, [self.entity]).apply(held)
         difference = surplus_rows if keep_copies else unseen_rows
-        return self.append(difference(staged, held, "loaddate").sortWithinPartitions(self.entity))
+        new = difference(staged, held, "loaddate")
+        return self.append_any(new.sortWithinPartitions(self.entity))
+
+    def backdate(self, staged: DataFrame) -> None:
+        """Give each held row the earliest stamp that it has here or in ``staged``.
+
+        This rewrites the history, so it suits small ones, after a delivery that came out of turn.
+        """
+        self.rewrite(lambda held: unseen_rows(held.unionByName(staged), held.limit(0), "loaddate"))
+
+
+class LookupTable(Table):
+    """A narrow table that grows by small appends and is kept sorted for lookups by one column."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, sort_by: str):
+        super().__init__(spark, location, schema)
+        self.sort_by = sort_by
+
+    def add(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
+        """Append ``rows`` and return them as stored."""
+        if len(self.live().folders) > MAX_CHANGE_FOLDERS:
+            self.rewrite(lambda held: held.orderBy(self.sort_by))
+        return self.append_any(rows.sortWithinPartitions(self.sort_by), delivery)
 
 
 class KeyedTable(Table):

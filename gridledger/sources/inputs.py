@@ -12,7 +12,6 @@ from gridledger.schemas.catalogs import CAR_FETCH, TRACK_FETCH
 from gridledger.schemas.results import LANDED_FILE, RESULT_BATCH, RESULT_HISTORY
 from gridledger.schemas.seasons import FORECAST, SEASON_FETCH
 from gridledger.schemas.sessions import LAP_CHART, LOG_EVENT, SESSION_HEADER
-from gridledger.session import apply_job_settings
 
 # A data folder, or the inputs themselves by name.
 Inputs = str | Mapping[str, DataFrame]
@@ -43,7 +42,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def read_parquet(spark: SparkSession, schema: StructType, *locations: str) -> DataFrame:
     """Files, folders or globs of Parquet, bound to ``schema`` by name; nothing else is read."""
-    apply_job_settings(spark)
     return spark.read.schema(schema).parquet(*locations)
 
 

@@ -91,14 +91,12 @@ class Table:
     def swap(self, built: Version, keep_previous: bool = False) -> None:
         """Make a built version the live one, and drop the old copy unless it is to be kept.
 
-        A dropped copy's files are removed if this object wrote them. Those of earlier runs,
+        A dropped copy's files are removed if this run wrote them. Those of earlier runs,
         which a slow reader may still hold open, are only listed by ``unused_locations``.
         """
         number, live, previous = self._state()
         self._commit(number + 1, built, live if keep_previous and number else None)
-        replaced = {*live.folders, *(previous.folders if previous else ())}
-        for name in replaced - self._used():
-            self._data.remove_if_own(name)
+        self._drop(live, previous)
 
     def publish(
         self, rows: DataFrame, sort_by: Sequence[str] = (), keep_previous: bool = False
@@ -115,11 +113,12 @@ class Table:
         """
         rewritten = self.live().folders
         built = self.build(arrange(self.read()))
-        number, live, _ = self._state()
+        number, live, previous = self._state()
         if live.folders[: len(rewritten)] != rewritten:
             raise FileExistsError(f"another writer replaced {self._data.location} first")
         folders = built.folders + live.folders[len(rewritten) :]
         self._commit(number + 1, replace(live, folders=folders, base=None), live)
+        self._drop(previous)
         return self._rows(built)
 
     def roll_back(self) -> None:
@@ -131,16 +130,21 @@ class Table:
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Add ``rows``, bound by name, along with a note of their ``delivery``; return them."""
-        number, live, previous = self._state()
+        return self._extend(self.build(rows, delivery=delivery))
+
+    def append_any(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
+        """Like ``append``, for rows that are often none. Then the table gains no folder."""
         built = self.build(rows, delivery=delivery)
-        extended = replace(
-            live,
-            folders=live.folders + built.folders,
-            schema=live.schema or built.schema,
-            delivered=live.delivered | built.delivered,
-        )
-        self._commit(number + 1, extended, previous)
-        return self._rows(Version(built.folders, extended.schema))
+        if self._rows(built).isEmpty():
+            self._drop(built)
+            built = replace(built, folders=[])
+        return self._extend(built)
+
+    def note(self, delivery: Delivery) -> None:
+        """Record a delivery as taken in, without any rows."""
+        number, live, previous = self._state()
+        noted = replace(live, delivered=live.delivered | dict([delivery]))
+        self._commit(number + 1, noted, previous)
 
     def has_taken(self, delivery: Delivery) -> bool:
         """Whether this delivery is the last one that the table took in from its stream."""
@@ -149,13 +153,29 @@ class Table:
     def append_once(self, rows: DataFrame, delivery: Delivery) -> None:
         """Add the ``rows`` of a delivery, unless it is being replayed and has added them before."""
         if not self.has_taken(delivery):
-            self.append(rows, delivery)
+            self.append_any(rows, delivery)
 
     def unused_locations(self) -> list[str]:
         """Dropped copies and abandoned builds, for the owner of the storage to expire."""
         used = self._used() | {"_pointers"}
         return [self._data.child(name) for name in self._data.names() if name not in used]
 
+    def _extend(self, built: Version) -> DataFrame:
+        number, live, previous = self._state()
+        extended = replace(
+            live,
+            folders=live.folders + built.folders,
+            schema=live.schema or built.schema,
+            delivered=live.delivered | built.delivered,
+        )
+        self._commit(number + 1, extended, previous)
+        return self._rows(Version(built.folders, extended.schema))
+
+    def _drop(self, *versions: Version | None) -> None:
+        folders = {name for version in versions if version for name in version.folders}
+        for name in folders - self._used():
+            self._data.remove_if_own(name)
+
     def _used(self) -> set[str]:
         _, live, previous = self._state()
         return {*live.folders, *(previous.folders if previous else ())}

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from gridledger.functions.names import quoted
 from gridledger.schemas.results import RESULT_HISTORY
 from gridledger.sources.folders import Folder
-from gridledger.sources.incremental import History, KeyedTable, SummaryTable
+from gridledger.sources.incremental import History, KeyedTable, LookupTable, SummaryTable
 from gridledger.sources.inputs import INPUT_SCHEMAS, read_input
 from gridledger.sources.scratch import scratch_location
 from gridledger.sources.tables import JsonTable, Table
@@ -21,6 +21,7 @@ _VIEW_NAMES = {
     "keyed": "{}",
     "history": "{}_history",
     "summary": "{}_summary",
+    "index": "{}_index",
     "quarantine": "quarantined_{}",
     "archive": "archived_{}",
 }
@@ -32,7 +33,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or scratch_location(spark, "warehouse")).rstrip("/")
-        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
         """A table that is published whole."""
@@ -62,6 +62,10 @@ class Warehouse:
         """What a streaming job remembers of its input."""
         return SummaryTable(self.spark, f"{self.root}/summary/{job}", group, summarise)
 
+    def index(self, name: str, schema: StructType, sort_by: str) -> LookupTable:
+        """A narrow table that says where to find things in a wide input."""
+        return LookupTable(self.spark, f"{self.root}/index/{name}", schema, sort_by)
+
     def history(self, name: str, schema: StructType, entity: str) -> History:
         """An append-only table of versions."""
         return History(self.spark, f"{self.root}/history/{name}", schema, entity)
@@ -115,6 +119,4 @@ class Warehouse:
         return list(tables)
 
     def _table(self, path: str) -> Table:
-        if path not in self._tables:
-            self._tables[path] = Table(self.spark, f"{self.root}/{path}")
-        return self._tables[path]
+        return Table(self.spark, f"{self.root}/{path}")

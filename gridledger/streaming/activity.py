@@ -19,13 +19,17 @@ from gridledger.functions.racing import (
     is_race_event,
     is_rated,
 )
+from gridledger.operators.lookup import KeyFilter
 from gridledger.operators.sequences import chain_spans
 from gridledger.plans.views import CAREER, with_headers
-from gridledger.schemas.results import RESULT_KEY
+from gridledger.schemas.results import RESULT_HISTORY, RESULT_KEY
+from gridledger.schemas.types import only
+from gridledger.sources.feeds import stream_parquet
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
+from gridledger.sources.tables import Delivery, Table
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.replay import replay
-from gridledger.streaming.runner import maintain
+from gridledger.streaming.runner import drain, maintain
 
 RESULT_DEADLINE = timedelta(hours=24)
 LONGEST_BREAK = timedelta(hours=2)
@@ -35,6 +39,32 @@ def _distinct(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def result_feed(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
+    """The warehouse's own results as a feed for ratings and sittings, whichever job loaded them.
+
+    A result enters the feed when its load is committed, and again when its session appears in the
+    feed of ``listings``, because it counts only from then on. Repeats do those tables no harm.
+    """
+    spark, history = warehouse.spark, warehouse.result_history()
+    schema = only(RESULT_HISTORY, *RESULT_KEY, "newi_rating", "loaddate")
+    folder = warehouse.landing_folder("result_feed")
+    relayed, latest = Table(spark, warehouse.progress("relayed_loads")), history.last_append()
+    seen = relayed.live().delivered.get(latest.stream)
+
+    def relay(results: DataFrame) -> None:
+        results.select(schema.names).write.parquet(folder, "append")
+
+    def relay_listed(sessions: DataFrame, _: Delivery) -> None:
+        if seen is not None:
+            relay(KeyFilter(sessions, ["subsession_id"]).apply(history.read()))
+
+    drain(listings, warehouse.progress("relayed_listings"), relay_listed)
+    if seen != latest.number:
+        relay(history.read() if seen is None else history.appended_after(seen))
+        relayed.note(latest)
+    return stream_parquet(spark, schema, folder)
+
+
 def follow_hourly_activity(warehouse: Warehouse, headers: DataFrame) -> DataFrame:
     """Count sessions, races, late listings and entrants per hour and category from a feed."""
     hour = ["hour_start", "license_category_id"]

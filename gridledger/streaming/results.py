@@ -13,6 +13,7 @@ from gridledger.plans.ingest.loading import load_batch, load_file_stream, trial_
 from gridledger.plans.views import for_display
 from gridledger.plans.warehouse.reporting import publish_reporting_tables
 from gridledger.plans.warehouse.versions import update_current_table
+from gridledger.sources.feeds import Feed
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
@@ -35,7 +36,7 @@ def run_hourly_cycle(
     return appended
 
 
-def load_hourly(warehouse: Warehouse, files: DataFrame, headers: DataFrame | None) -> DataFrame:
+def load_hourly(warehouse: Warehouse, files: Feed, headers: DataFrame | None) -> DataFrame:
     """Load the pending files of a stream under their landing time; return the appended rows.
 
     Given the session ``headers``, the four reporting tables are republished afterwards.

@@ -6,17 +6,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from gridledger.sources.feeds import Feed, LooseFiles
 from gridledger.sources.inputs import no_rows
 from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 
 
-def drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, Delivery], None]) -> None:
+def drain(stream: Feed, progress: str, handle: Callable[[DataFrame, Delivery], None]) -> None:
     """Pass everything that is pending now to ``handle``, one micro-batch at a time.
 
     A micro-batch counts as consumed only when ``handle`` has returned. After a stop it is handed
     over again as the same ``Delivery``. Files that arrive meanwhile wait for the next run.
     """
+    if isinstance(stream, LooseFiles):
+        stream.drain(progress, handle)
+        return
     context = stream.sparkSession.sparkContext
 
     def handle_batch(batch: DataFrame, number: int) -> None:

@@ -62,3 +62,30 @@ def test_season_sets_share_their_key_and_bad_documents_are_set_aside(spark, ware
         ("no season_id", bodies[2]),
         ("unreadable document", bodies[1]),
     ]
+
+
+def test_fetches_that_turn_up_late_end_like_one_run(spark, warehouse, rough_dir):
+    fetches = read_inputs(spark, rough_dir, "car_fetches", "track_fetches", "season_docs")
+    catalogs.update_catalogs(warehouse, *(rows.where("hash(*) % 3 = 0") for rows in fetches))
+    report = catalogs.update_catalogs(warehouse, *fetches)
+    assert_same_rows(report, run_sql(rough_dir, catalogs_sql.REFRESH_CATALOGS))
+    cars = catalogs.CARS.history(warehouse)
+    assert_same_rows(cars.read(), run_sql(rough_dir, catalogs_sql.VERSION_CARS))
+
+    folders = cars.live().folders
+    assert tuples(catalogs.update_catalogs(warehouse, *fetches)) == tuples(report)
+    assert cars.live().folders == folders
+
+
+def test_a_late_fetch_reopens_its_day_and_moves_a_load_date_back(spark, warehouse):
+    def run(*fetched):
+        cars = frame(spark, "car_fetches", [{"car_id": n, "fetched_at": at(t)} for n, t in fetched])
+        others = frame(spark, "track_fetches", []), frame(spark, "season_docs", [])
+        report = catalogs.update_catalogs(warehouse, cars, *others)
+        return [row[2:] for row in tuples(report)]
+
+    on_time = [(1, "2024-01-01 01:00"), (1, "2024-01-02 01:00"), (3, "2024-01-02 01:00")]
+    assert run(*on_time) == [(1, 1, 1), (2, 1, 2)]
+    assert run(*on_time, (2, "2024-01-01 23:00"), (3, "2024-01-01 23:00")) == [(3, 3, 3), (2, 0, 3)]
+    stored = tuples(catalogs.CARS.history(warehouse).read(), "car_id", "loaddate")
+    assert stored[1:] == [(2, at("2024-01-01 23:00")), (3, at("2024-01-01 23:00"))]

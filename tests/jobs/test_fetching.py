@@ -4,18 +4,18 @@ import json
 
 import pytest
 
-from gridledger.plans.ingest import fetching
+from gridledger.plans.ingest import documents, fetching
 from gridledger.sources.incremental import KeyedTable
 from gridledger.streaming.results import run_hourly_cycle
-from tests.support import at, frame, header_row, result_document, stopping_at, tuples
+from tests.support import at, frame, header_row, result_document, separate_run, stopping_at, tuples
 
 # Each session ends half an hour after its start, the second one exactly on the hour.
 STARTS = {1: "2024-12-01 00:00", 2: "2024-12-01 00:30", 3: "2024-12-01 02:10"}
 
 
 def service(spark, sessions=STARTS, points=10):
-    documents = [result_document(n, {"cust_id": 7, "champ_points": points}) for n in (1, 2, 4)]
-    file = {"file_id": 1, "path": "results/a.json", "body": json.dumps(documents)}
+    listed = [result_document(n, {"cust_id": 7, "champ_points": points}) for n in (1, 2, 4)]
+    file = {"file_id": 1, "path": "results/a.json", "body": json.dumps(listed)}
     rows = {
         "session_headers": [header_row(n, at(STARTS[n])) for n in sessions] * 2,
         "result_files": [file],
@@ -76,3 +76,51 @@ def test_the_hourly_cycle_takes_results_from_the_service_to_the_serving_table(sp
     served = warehouse.table("serve_results").read()
     assert tuples(served, "subsession_id", "champ_points") == [(1, 8), (2, 8)]
     assert warehouse.result_history().read().count() == 3
+
+
+def fetch(spark, warehouse, points):
+    fetching.fetch_sessions(warehouse, *service(spark, [1], points).values())
+
+
+def load(warehouse):
+    appended = fetching.load_fetched(warehouse, fetching.FETCHES, at("2025-01-01"))
+    return tuples(appended, "champ_points")
+
+
+def test_only_the_last_fetch_of_an_hour_is_kept_and_loaded(spark, warehouse):
+    fetch(spark, warehouse, 100)
+    fetch(spark, warehouse, 40)
+    assert (load(warehouse), load(warehouse)) == ([(40,)], [])
+    assert spark.read.json(f"{warehouse.landing_folder(fetching.FETCHES)}/*/results").count() == 1
+
+
+def test_abandoned_and_superseded_fetches_of_earlier_runs_are_only_listed(spark, warehouse):
+    with separate_run(), stopping_at(KeyedTable, "upsert"):
+        fetch(spark, warehouse, 100)
+    assert load(warehouse) == []
+    for points in (90, 40):
+        with separate_run():
+            fetch(spark, warehouse, points)
+    assert load(warehouse) == [(40,)]
+    assert len(fetching.PeriodLanding(warehouse, fetching.FETCHES).unused_locations()) == 2
+
+
+def test_a_later_fetch_parses_only_new_files_and_those_of_its_sessions(spark, warehouse, monkeypatch):
+    def fetch_hour(hour, sessions):
+        files = [
+            {"file_id": n, "path": f"results/{n}.json", "body": json.dumps([result_document(it)])}
+            for n, it in enumerate(sessions)
+        ]
+        inputs = service(spark) | {"result_files": frame(spark, "result_files", files)}
+        window = at(f"2024-12-01 0{hour}:00"), at(f"2024-12-01 0{hour}:59")
+        return tuples(fetching.fetch_sessions(warehouse, *inputs.values(), *window), "results")
+
+    def noting(files, document, parse_files=documents.parse_files):
+        parsed.update(file_id for (file_id,) in tuples(files, "file_id"))
+        return parse_files(files, document)
+
+    assert fetch_hour(0, [1, 2, 2, 3]) == [(1,)]
+    parsed = set()
+    monkeypatch.setattr(documents, "parse_files", noting)
+    assert fetch_hour(1, [1, 2, 2, 3, 9]) == [(1,)]
+    assert parsed == {2, 4}

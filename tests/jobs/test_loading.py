@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridledger.plans.ingest import loading
-from gridledger.plans.ingest.documents import split_documents, triage
+from gridledger.plans.ingest.documents import flat_results, split_documents, triage
 from gridledger.sources.feeds import read_landed_files, stream_input, stream_landed_files
 from gridledger.sources.tables import Table
 from tests.support import at, deliver, race_row, result_document, stopping_at, tuples
@@ -139,3 +139,30 @@ def test_triage_quarantines_only_malformed_files(spark, warehouse, landing):
     ]
     quarantined = warehouse.quarantine("malformed_files").read()
     assert tuples(quarantined, "path", "body") == [("results/cut.json", GOOD[:-9])]
+
+
+def test_a_file_landed_again_under_its_name_is_loaded_once_more(warehouse, landing):
+    loading.ingest_files(warehouse, landing, RUN_TIME)
+    (landing / "good.json").write_text(GOOD.replace('"cust_id": 7', '"cust_id": 8'))
+    (landing / "cut.json").write_text(json.dumps([result_document(2, {"cust_id": 9})]))
+    appended = loading.ingest_files(warehouse, landing, RUN_TIME)
+    assert tuples(appended, "subsession_id", "cust_id") == [(1, 8), (2, 9)]
+    assert loading.ingest_files(warehouse, landing, RUN_TIME).isEmpty()
+    assert warehouse.archive("result_files").read().count() == 3
+
+
+def test_triage_split_and_flatten_read_a_file_alike(spark, warehouse, tmp_path):
+    entry = '"session_results":[{"results":[{"display_name":1.50}]}]'
+    bodies = {
+        "fraction.json": f'[{{"subsession_id":5.0,"license_category":1e3,{entry}}}]',
+        "breakout.json": f'[{{"subsession_id":1,{entry}}}]],"x":[1',
+    }
+    (landing := tmp_path / "landing").mkdir()
+    for name, body in bodies.items():
+        (landing / name).write_text(body)
+    files = read_landed_files(spark, landing)
+    verdicts = tuples(triage(files, warehouse), "file_name", "status", "keyless_documents")
+    assert verdicts == [("breakout.json", "malformed", None), ("fraction.json", "ok", 1)]
+    assert tuples(flat_results(files), "subsession_id", "display_name") == [(None, "1.50")]
+    headers = split_documents(warehouse, landing)
+    assert tuples(headers, "subsession_id", "license_category") == [(None, "1e3")]

@@ -14,6 +14,7 @@ from gridledger.plans.warehouse import audits, reporting, reporting_sql, version
 from gridledger.schemas.results import RESULT_KEY
 from gridledger.sources.inputs import input_location, read_input, read_inputs
 from gridledger.sources.tables import Table
+from gridledger.sources.warehouse import Warehouse
 from tests.support import (
     assert_same_rows,
     at,
@@ -44,8 +45,9 @@ def test_the_snapshot_and_the_serving_table_are_stored_in_key_order(either_spark
     warehouse = trial_warehouse(either_spark, rough_dir)
     history, headers = read_inputs(either_spark, rough_dir, "result_history", "session_headers")
     with settings(either_spark, SEVERAL_FILES):
-        snapshot = reporting.publish_snapshot(warehouse, history)
-        served = reporting.publish_served_results(warehouse, history, headers)
+        current = reporting.current_with_sessions(history, headers)
+        snapshot = reporting.publish_snapshot(warehouse, current)
+        served = reporting.publish_served_results(warehouse, current)
     assert_files_are_sorted_and_apart(snapshot, list(RESULT_KEY))
     assert_files_are_sorted_and_apart(served, list(RESULT_KEY))
 
@@ -62,7 +64,7 @@ def test_a_refresh_that_stops_between_tables_is_completed_by_the_next(spark, rou
 
 def test_reports_read_the_serving_table_in_place_of_the_history(spark, warehouse, rough_dir):
     sources = read_inputs(spark, rough_dir, "result_history", "session_headers")
-    reporting.publish_served_results(warehouse, *sources)
+    reporting.publish_served_results(warehouse, reporting.current_with_sessions(*sources))
     histogram = ratings.rating_histogram(spark, warehouse.inputs(rough_dir))
     assert all("serve_results" in name for name in histogram.inputFiles())
     assert_same_rows(histogram, run_sql(rough_dir, ratings_sql.RATING_HISTOGRAM))
@@ -155,3 +157,17 @@ def test_keyless_laps_are_quarantined_and_reloaded_events_count_once(spark, ware
     logs = frame(spark, "event_logs", [{"subsession_id": 1, "event_seq": n} for n in (2, 5)])
     for _ in range(2):
         assert tuples(publish_events(warehouse, logs), "missing_before") == [(1,), (2,)]
+
+
+def test_refreshes_publish_sorted_tables_and_leave_no_more_copies(spark, rough_dir):
+    root = trial_warehouse(spark, rough_dir).root
+    headers = read_input(spark, rough_dir, "session_headers")
+    for _ in range(3):
+        warehouse = Warehouse(spark, root)
+        with settings(spark, SEVERAL_FILES):
+            reporting.publish_reporting_tables(warehouse, headers)
+    for name in ("results_snapshot", "serve_results"):
+        assert_files_are_sorted_and_apart(warehouse.table(name).read(), list(RESULT_KEY))
+    assert not any(table.unused_locations() for table in warehouse.stored_tables().values())
+    warehouse.table("results_snapshot").roll_back()
+    assert not warehouse.table("results_snapshot").read().isEmpty()

@@ -1,18 +1,30 @@
 """Live tables equal their batch results, whatever the order of arrival and despite stops."""
 
+import json
 import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from gridledger.jobs import Jobs
 from gridledger.plans.ingest.loading import trial_warehouse
 from gridledger.plans.views import for_display
 from gridledger.sources.feeds import stream_input
 from gridledger.sources.incremental import KeyedTable, SummaryTable
 from gridledger.sources.inputs import input_location, read_input
 from gridledger.streaming import activity, activity_sql, results, results_sql
-from tests.support import assert_same_rows, deliver, run_sql, stopping_at
+from tests.support import (
+    assert_same_rows,
+    at,
+    deliver,
+    header_row,
+    race_row,
+    result_document,
+    run_sql,
+    stopping_at,
+    tuples,
+)
 
 # Each job, the inputs that it follows as feeds, those that it reads whole, and its result.
 LIVE_TABLES = [
@@ -83,3 +95,37 @@ def test_the_current_table_follows_the_history_through_a_stop_and_a_redelivery(
     deliver(tmp_path, "result_batches", rows[250:])
     expected = run_sql(rough_dir, results_sql.STREAM_SNAPSHOT_REFRESH)
     assert_same_rows(for_display(catch_up()), expected)
+
+
+def test_live_tables_follow_the_warehouse_s_loads_and_late_listings(warehouse, tmp_path):
+    jobs = Jobs(warehouse, str(tmp_path))
+    (landing := tmp_path / "landing").mkdir()
+
+    def list_session(session):
+        deliver(tmp_path, "session_headers", [header_row(session, at(f"2024-01-0{session}"))])
+
+    def ingest(session, rating):
+        document = result_document(session, {"cust_id": 7, "newi_rating": rating})
+        (landing / f"{session}.json").write_text(json.dumps([document]))
+        jobs.ingest(str(landing))
+
+    def live():
+        jobs.follow_activity()
+        tables = warehouse.stored_tables()
+        (rating,) = tuples(tables["live_ratings"].read(), "rating", "races")
+        return *rating, tables["sittings"].read().count()
+
+    deliver(tmp_path, "result_batches", [])
+    deliver(tmp_path, "result_history", [race_row(1, 7, newi_rating=1400)])
+    jobs.adopt_history(input_location(tmp_path, "result_history"))
+    list_session(1)
+    list_session(2)
+    assert live() == (1400, 1, 1)
+    ingest(2, 1500)
+    ingest(3, 1600)
+    assert live() == (1500, 2, 2)
+    list_session(3)
+    assert live() == (1600, 3, 3)
+    ingest(3, 1590)
+    jobs.compact()
+    assert live() == (1590, 3, 3)

@@ -28,6 +28,12 @@ def test_anything_but_one_whole_value_of_the_right_kind_is_null(spark):
         '{"id": NaN}',
         '{"id": "n/a", "parts": [{"sizes": [1}]}',
         "<html></html>",
+        '{"id": 1}], "x": [1',
+        '{"id": 1}], "x": [',
+        '{"id": 1}], "_": [{"id": 2}',
+        '{"id": 1}]}, "x": {"y": [',
+        '{"id": 1}]}}',
+        '{"id": "n/a"}, "x": 1',
     ]
     assert parse(spark, texts) == [None] * len(texts)
 
@@ -61,3 +67,13 @@ def test_a_wrongly_typed_value_spoils_nothing_else(spark):
         {"id": 2, "name": "[true]", "parts": [None, {"sizes": [1, None, 3]}, {"sizes": None}]},
         {"id": None, "name": "é", "parts": []},
     ]
+
+
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1.50", "1.5", "1e3", "-0", "-0.0E+00", "12345678901234567890.5", "9" * 30]
+    texts = [f'{{"name" : {number}\n, "parts": [7]}}' for number in numbers]
+    assert [item["name"] for item in parse(spark, texts)] == numbers
+
+    quoting = '{"name": 1.50, "a": 1}'
+    others = [json.dumps({"name": quoting}), '{"name": 01.5}', '{"name": 1.}', '{"name": 1.5x}']
+    assert [item and item["name"] for item in parse(spark, others)] == [quoting, None, None, None]

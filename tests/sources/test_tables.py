@@ -11,7 +11,7 @@ from gridledger.sources import incremental
 from gridledger.sources.folders import Folder
 from gridledger.sources.incremental import History, KeyedTable, SummaryTable
 from gridledger.sources.tables import Delivery, Table
-from tests.support import at, tuples
+from tests.support import at, separate_run, tuples
 
 
 def numbers(spark, *values):
@@ -46,13 +46,14 @@ def test_a_failed_or_abandoned_build_leaves_both_versions_intact(spark, tmp_path
 def test_a_dropped_copy_is_removed_only_by_the_run_that_wrote_it(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.publish(numbers(spark, 1))
-    table.publish(numbers(spark, 2))
+    Table(spark, tmp_path).publish(numbers(spark, 2))
     (earlier,) = row_folders(tmp_path)
     with pytest.raises(LookupError, match="no kept version"):
         table.roll_back()
 
     later_run = Table(spark, tmp_path)
-    later_run.publish(numbers(spark, 3))
+    with separate_run():
+        later_run.publish(numbers(spark, 3))
     assert earlier.exists()
     assert later_run.unused_locations() == [str(earlier)]
 
@@ -115,6 +116,7 @@ def test_a_history_gains_only_what_neither_it_nor_its_base_has_held(spark, tmp_p
     assert tuples(added) == [(1, "new", at("2024-01-02"))]
     assert tuples(history.extend(loaded("2024-01-03", (1, "old"), (1, "new")))) == []
     assert history.read().count() == 3
+    assert len(history.live().folders) == len(row_folders(tmp_path / "history")) == 1
     assert sorted((tmp_path / "base").iterdir()) == base_files
 
 

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from gridledger.sources import folders
 from gridledger.sources.inputs import INPUT_SCHEMAS
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -145,3 +146,11 @@ def stopping_at(owner, name, call=1):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(owner, name, unreliable)
         yield
+
+
+@contextmanager
+def separate_run():
+    """Let a block act as a run of the program of its own, which has made no folder before."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "_claimed", set())
+        yield

@@ -7,7 +7,7 @@ from gridledger.plans.analytics.ratings_sql import RATING_HISTOGRAM
 from gridledger.plans.warehouse.reporting_sql import REFRESH_REPORTING_TABLES
 from gridledger.queries import all_queries
 from gridledger.sources.inputs import input_location
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, separate_run
 
 RUN_TIME = "2025-01-06 00:00:00+00:00"
 
@@ -20,7 +20,8 @@ def data_dir(data_root):
 @pytest.fixture
 def run(spark, warehouse, data_dir, capsys):
     def command(*arguments):
-        main(["--data", data_dir, "--warehouse", warehouse.root, *arguments], spark)
+        with separate_run():
+            main(["--data", data_dir, "--warehouse", warehouse.root, *arguments], spark)
         return capsys.readouterr().out
 
     return command
@@ -42,7 +43,7 @@ def test_results_are_refreshed_rolled_back_and_queried(run, warehouse, data_dir)
     assert run("sql", count) == before
 
     replaced = {location.split("/")[-2] for location in run("unused").splitlines()}
-    assert replaced == {"dim_drivers", "rating_distribution", "serve_results"}
+    assert replaced == {"dim_drivers", "fetches", "rating_distribution", "serve_results"}
 
     with pytest.raises(FileExistsError):
         run("adopt-history", input_location(data_dir, "result_history"))

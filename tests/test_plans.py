@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from gridledger.operators import latest
 from gridledger.operators.lookup import KeyFilter
 from gridledger.plans import views
 from gridledger.plans.analytics import laps, ratings
 from gridledger.plans.ingest.documents import index_simsessions
+from gridledger.plans.warehouse.reporting import current_with_sessions
 from gridledger.plans.warehouse.versions import snapshot_as_of
 from gridledger.sources.inputs import read_input
+from gridledger.sources.scratch import stage
 from tests.support import NO_AUTOMATIC_BROADCAST, plan_of, settings
 
 
@@ -35,6 +38,15 @@ def test_the_race_filter_reaches_the_scan_and_later_columns_are_not_read(history
     assert "newi_rating" not in plan
 
 
+def test_one_rating_is_picked_by_a_narrow_shuffle(history, monkeypatch):
+    plans = []
+    monkeypatch.setattr(latest, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
+    of_ties = steps(views.race_results(history, "newi_rating"))
+    (width,) = re.findall(r"\) Exchange\nInput \[(\d+)\]", *plans)
+    assert int(width) <= 6
+    assert of_ties.index("BroadcastHashJoin") < of_ties.index("WindowGroupLimit")
+
+
 def test_versions_are_reduced_before_they_are_shuffled(history):
     plan = steps(views.current_results(history))
     assert plan.index("WindowGroupLimit") < plan.index("Exchange")
@@ -45,10 +57,29 @@ def test_a_sorted_snapshot_costs_one_shuffle_and_one_sort(history):
     assert (plan.count("Exchange"), plan.count("Sort")) == (1, 1)
 
 
-def test_a_load_reads_only_the_ranges_of_sessions_that_it_brings(spark, history):
-    sessions = spark.range(9_000, 9_010).union(spark.range(20, 21)).toDF("subsession_id")
-    plan = plan_of(KeyFilter(sessions, ["subsession_id"]).apply(history))
-    assert re.findall(r"ThanOrEqual\(subsession_id,(\d+)\)", plan) == ["20", "20", "9000", "9009"]
+def test_both_wide_tables_come_from_one_wide_shuffle_and_sort(spark, rough_dir, history):
+    current = current_with_sessions(history, read_input(spark, rough_dir, "session_headers"))
+    widths = map(int, re.findall(r"\) (?:Exchange|Sort)\nInput \[(\d+)\]", plan_of(current)))
+    assert sum(width > 20 for width in widths) == 2
+
+
+def test_a_load_reads_only_the_files_of_the_sessions_that_it_brings(spark, tmp_path):
+    first = 50_000_000
+    spark.range(first, first + 40_000, numPartitions=40).write.parquet(str(tmp_path / "held"))
+    sessions = spark.range(first + 39_990, first + 40_010).union(spark.range(first + 20, first + 21))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        held = KeyFilter(sessions, ["id"]).apply(spark.read.parquet(str(tmp_path / "held")))
+        assert len(held.collect()) == 11
+        scan = held._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2 * 1000
+
+
+def test_reading_an_input_leaves_the_session_as_it_is(spark, rough_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.maxFields")
+    before = session.conf.getAll
+    read_input(session, rough_dir, "result_history")
+    assert session.conf.getAll == before
 
 
 def test_time_travel_shuffles_wide_rows_once(spark, rough_dir):
