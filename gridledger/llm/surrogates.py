@@ -4,6 +4,7 @@ The distinct entities of the whole corpus form a table. Each is offered a surrog
 hash. One aggregation refuses the offers that are real values or already taken, and those entities
 try again. So one entity has one surrogate wherever it is mentioned, different entities stay
 different, and no real address, number or family name of the corpus is handed to somebody else.
+Only the documents that mention an entity are shuffled; the others pass straight through.
 """
 
 from __future__ import annotations
@@ -12,28 +13,23 @@ import hashlib
 from functools import partial
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm.entities import CLUE, find_mentions, in_layout, propose
+from gridledger.llm.entities import CLUE, Mention, find_mentions, in_layout, propose
 from gridledger.llm.tasks import Columns, map_chunks, read_table, settle, text_column
-from gridledger.operators.joins import join_null_safe
 
 # Session setting with the key of the surrogates. Spark hides settings of such a name in its logs.
 KEY_SETTING = "spark.gridledger.surrogateSecret"
 
+MENTIONS = "array<struct<start: int, end: int, kind: string, value: string, gender: string>>"
 
-def _entities_of(chunk: pa.RecordBatch) -> Columns:
-    suspects = chunk.filter(pc.match_substring_regex(chunk["text"], CLUE)).to_pydict()
-    found = {
-        (line, mention.kind, mention.value, mention.gender)
-        for line, text in zip(suspects["line"], suspects["text"], strict=True)
-        for mention in find_mentions(text)
-    }
-    return [[entity[field] for entity in found] for field in range(4)]
+
+def _mentions(texts: pa.Array) -> list[list[Mention]]:
+    suspects = zip(texts, pc.match_substring_regex(texts, CLUE).to_pylist(), strict=True)
+    return [find_mentions(text.as_py()) if has_clue else [] for text, has_clue in suspects]
 
 
 def _offers(key: bytes, attempt: int, chunk: pa.RecordBatch) -> Columns:
@@ -41,16 +37,15 @@ def _offers(key: bytes, attempt: int, chunk: pa.RecordBatch) -> Columns:
     return chunk["kind"], chunk["value"], made
 
 
-def _rewritten(texts: pa.Array, replacements: pa.ListArray) -> pa.Array:
+def _rewritten(texts: pa.Array, replacements: pa.ListArray) -> list[str]:
     changed = []
-    for row in np.flatnonzero(replacements.is_valid()):
-        text, parts, done = texts[row].as_py(), [], 0
-        surrogates = {(it["kind"], it["value"]): it["surrogate"] for it in replacements[row].as_py()}
-        for start, end, kind, value, _ in find_mentions(text or ""):
-            parts += [text[done:start], in_layout(text[start:end], kind, surrogates[kind, value])]
+    for text, in_order in zip(texts.to_pylist(), replacements.to_pylist(), strict=True):
+        parts, done = [], 0
+        for start, end, kind, surrogate in map(dict.values, in_order):
+            parts += [text[done:start], in_layout(text[start:end], kind, surrogate)]
             done = end
-        changed.append(text and "".join(parts) + text[done:])
-    return pc.replace_with_mask(texts, replacements.is_valid(), pa.array(changed, texts.type))
+        changed.append("".join(parts) + text[done:])
+    return changed
 
 
 def assign_surrogates(entities: DataFrame, key: str | None = None) -> DataFrame:
@@ -99,36 +94,41 @@ def replace_personal_data(
     access keys, labelled secrets and people's names. A text without any stays as it is, null or
     empty too. An ``n_chars`` column follows a changed text, and all other columns stay, whatever
     their names. Repeated rows stay repeated and equal, ids may be null, and no rows give no rows.
-    ``kinds_column``, if named, lists the kind of each distinct entity that a row had.
+    ``kinds_column``, if named, lists the kind of each mention that was replaced in a row.
     """
-    line = F.xxhash64("doc_id", "text").alias("line")
-    texts = documents.select(line, F.col("text").cast("string"))
-    schema = "line bigint, kind string, value string, gender string"
-    mentioned = settle(map_chunks(texts, _entities_of, schema))
+    rows = documents.select(F.struct("*").alias("row"))
+    found = text_column(_mentions, MENTIONS, "row.text")
+    # The optimizer would copy a plain column into the filter on it, but never a generator.
+    searched = rows.select("row", F.explode(F.array(found)).alias("mentions"))
+    private = settle(
+        searched.where("size(mentions) > 0").withColumn("line", F.monotonically_increasing_id())
+    )
+    mentions = private.select("line", F.inline("mentions"))
     per_line = (
-        mentioned.join(assign_surrogates(mentioned, key), ["kind", "value"])
+        mentions.join(assign_surrogates(mentions, key), ["kind", "value"])
         .groupBy("line")
-        .agg(F.collect_set(F.struct("kind", "value", "surrogate")).alias("replacements"))
+        .agg(F.expr("sort_array(collect_list(struct(start, end, kind, surrogate))) AS replacements"))
     )
-
-    rows = documents.select(line, F.struct("*").alias("row"))
     text = text_column(_rewritten, "string", "row.text", F.col("replacements"))
-    joined = join_null_safe(rows, settle(per_line), ["line"], "left").withColumn("text", text)
-    row = F.col("row").withField("text", F.col("text"))
+    rewritten = private.join(per_line, "line").withColumn("text", text)
+
+    changed, unchanged = F.col("row").withField("text", F.col("text")), F.col("row")
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        row = row.withField("n_chars", F.nvl2("replacements", length, "row.n_chars"))
+        changed = changed.withField("n_chars", length)
     if kinds_column:
-        row = row.withField(kinds_column, F.expr("sort_array(nvl(replacements.kind, array()))"))
-    return joined.select(row.alias("row")).select("row.*")
+        changed = changed.withField(kinds_column, F.col("replacements.kind"))
+        unchanged = unchanged.withField(kinds_column, F.array().cast("array<string>"))
+    clean = rows.where(F.size(found) == 0).select(unchanged.alias("row"))
+    return clean.union(rewritten.select(changed)).select("row.*")
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with surrogates, and the number and kinds of the entities replaced."""
+    """Every document's text with surrogates, and the number and kinds of the mentions replaced."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return replace_personal_data(documents, kinds_column="kinds").selectExpr(
         "doc_id",
         "text",
-        "bigint(size(kinds)) AS n_entities",
-        "array_join(array_distinct(kinds), ',') AS kinds",
+        "bigint(size(kinds)) AS n_replaced",
+        "array_join(sort_array(array_distinct(kinds)), ',') AS kinds",
     )

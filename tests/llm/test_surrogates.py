@@ -144,9 +144,9 @@ def test_the_query_changes_just_the_words_with_personal_data(spark, data_root):
     )
     changed = 0
     for row in records(pseudonymised_documents(spark, data_dir).join(originals, "doc_id")):
-        assert (row["text"] == row["original"]) == (row["n_entities"] == 0)
+        assert (row["text"] == row["original"]) == (row["n_replaced"] == 0)
         if re.search(r"\d|AKIA", row["original"]):
             assert not [it for it in private.findall(row["original"]) if it in row["text"]]
             assert private.sub("", row["text"]) == private.sub("", row["original"])
-        changed += row["n_entities"] > 0
+        changed += row["n_replaced"] > 0
     assert changed > 100
