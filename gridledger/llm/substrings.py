@@ -7,16 +7,17 @@ therefore made by content, so that equal windows of words are sure to meet in on
    equal anchors, and neighbouring windows mostly share theirs, so a text has few.
 2. An anchor that occurs more than once gets a *home*, named after one block of words in which it
    stands. The anchors of a copied passage choose the same block, so the passage travels whole.
-3. Where an anchor is too common for one shard, each of its windows is an anchor of its own. If
-   that is too common as well, its occurrences are dealt out to several homes, each of which also
-   gets the first one.
-4. A task fills shards with whole homes, indexes each and streams its passages through the index.
+3. A task fills shards with whole homes, indexes each and streams its passages through the index.
+4. The passages of an anchor that is too common for one shard are dealt out to several homes. Each
+   finds the repeats among its own. Only the windows that are new there go on to a further pass, in
+   which equal windows share a home, or far fewer homes than before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm.arrays import Lists, arrow_lists, changes, distinct, ranges, runs
+from gridledger.llm.arrays import Lists, arrow_lists, changes, distinct, mix, ranges, runs
 from gridledger.llm.fm_index import repeated_intervals
 from gridledger.llm.tasks import (
     Columns,
@@ -44,6 +45,13 @@ BLOCK_WORDS = 128
 # A run of consecutive windows that have the same anchor.
 ANCHORED_RUN = "anchor bigint, doc_id bigint, start int, windows int"
 
+# A stretch of text on its way to one of the so many ``homes`` that may get its windows. A shard
+# returns the same columns, with no text for a stretch that it has found to be a repeat.
+PASSAGE = (
+    "doc_id bigint, version bigint, start int, end int, home bigint, homes bigint,"
+    " is_later boolean, text string"
+)
+
 
 @dataclass(frozen=True)
 class RepeatedPassages:
@@ -57,7 +65,7 @@ class RepeatedPassages:
     anchor_words: int = 6
     """Shorter anchors are fewer, but more of them repeat by chance."""
     max_occurrences: int = 2048
-    """About how many occurrences of one anchor a home may get."""
+    """About how many occurrences of one anchor a home may get; at least 2."""
     shard_bytes: int = 4 << 20
     """A shard takes no further home once it holds this much."""
 
@@ -74,31 +82,19 @@ class RepeatedPassages:
         """
         texts = id_and_text(documents).withColumn("version", F.xxhash64("text"))
         identified = texts.where("doc_id IS NOT NULL").drop("version")
-        common = f"occurrences > {self.max_occurrences}"
-        homed = _with_homes(map_chunks(identified, self._anchor_runs, ANCHORED_RUN))
-        routes = settle(_routes(homed.withColumn("home", F.expr(f"if({common}, NULL, home)"))))
-
-        homeless = routes.selectExpr("doc_id", "filter(routes, run -> run.home IS NULL) AS routes")
-        crowded = join_null_safe(texts, homeless.where("size(routes) > 0"), ["doc_id"])
-        windows = map_chunks(crowded, self._anchor_windows, f"{ANCHORED_RUN}, is_new boolean")
-        more = _routes(self._deal(_with_homes(windows))).toDF("doc_id", "more")
-        all_routes = routes.join(more, "doc_id", "left").selectExpr(
-            "doc_id",
-            "concat(filter(routes, run -> run.home IS NOT NULL), nvl(more, array())) AS routes",
-        )
-
-        passages = map_chunks(
-            join_null_safe(texts, all_routes.hint("merge"), ["doc_id"]),
-            self._cut_passages,
-            "home bigint, doc_id bigint, version bigint, start int, is_later boolean, text string",
-        )
-        intervals = map_stream(
-            passages.repartition("home").sortWithinPartitions("home"),
-            lambda batches: map(self._search, self._shards(batches)),
-            "doc_id bigint, version bigint, start int, end int",
-        )
-        repeats = intervals.groupBy("doc_id").agg(
-            F.collect_set(F.struct("start", "end", "version")).alias("repeats")
+        routes = settle(self._routes(map_chunks(identified, self._anchor_runs, ANCHORED_RUN)))
+        routed = join_null_safe(texts, routes.hint("merge"), ["doc_id"])
+        passages, intervals = map_chunks(routed, self._cut_passages, PASSAGE), []
+        while not intervals or not passages.isEmpty():
+            gathered = passages.repartition("home").sortWithinPartitions("home")
+            searched = settle(map_stream(gathered, self._search_shards, PASSAGE))
+            intervals.append(searched.where("text IS NULL"))
+            passages = searched.where("text IS NOT NULL")
+
+        repeats = (
+            reduce(DataFrame.union, intervals)
+            .groupBy("doc_id")
+            .agg(F.collect_set(F.struct("start", "end", "version")).alias("repeats"))
         )
         judged = join_null_safe(texts, repeats, ["doc_id"], "left").selectExpr(
             "doc_id", "text", "filter(repeats, found -> found.version = version) AS repeats"
@@ -125,56 +121,51 @@ class RepeatedPassages:
         ids = np.repeat(chunk["doc_id"].to_numpy(), counts)
         return anchors[firsts], ids[firsts], starts[firsts], lasts - firsts + 1
 
-    def _anchor_windows(self, chunk: pa.RecordBatch) -> Columns:
-        """Each routed window as a run of its own, and whether it is new to its text."""
-        words = split_words(chunk["text"])
-        _, firsts, counts = self._routed_runs(chunk, words)
-        windows = ranges(firsts, counts)
-        rows, starts = words.locate(windows)
-        anchors = words.grams(self.window_words).view(np.int64)[windows]
-        is_new = np.zeros(len(windows), bool)
-        is_new[np.unique(anchors + rows, return_index=True)[1]] = True
-        return anchors, chunk["doc_id"].take(rows), starts, np.ones_like(starts), is_new
-
-    def _deal(self, windows: DataFrame) -> DataFrame:
-        """Share out common windows. Powers of four keep the windows of a passage together."""
+    def _routes(self, anchored: DataFrame) -> DataFrame:
+        """Per document, the runs whose anchor repeats: where each goes, and if it can be a repeat."""
+        block = f"xxhash64(doc_id, start DIV {BLOCK_WORDS})"
+        repeated = (
+            anchored.groupBy("anchor")
+            .agg(
+                F.count("*").alias("occurrences"),
+                F.min("doc_id").alias("first_id"),
+                F.expr(f"min({block}) AS home"),
+            )
+            .where("occurrences > 1")
+        )
+        # Powers of four give most anchors of one passage the same number of homes.
         homes = f"bigint(pow(4, ceil(log(4, ceil(occurrences / {self.max_occurrences})))))"
-        own = f"pmod(xxhash64(doc_id, start DIV {BLOCK_WORDS}), {homes})"
-        turns = f"if(is_new AND NOT is_later, sequence(0, {homes} - 1), array({own}))"
-        dealt = windows.withColumn("turn", F.explode(F.expr(turns)))
-        return dealt.withColumn("home", F.xxhash64("home", "turn"))
-
-    def _routed_runs(
-        self, chunk: pa.RecordBatch, words: Words
-    ) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
-        """A chunk's routes in order, with the number of the first word and the count of windows.
-
-        Texts that share an id get each other's routes too, so these are trimmed to fit.
-        """
-        routes = chunk["routes"].flatten()
-        rows = np.repeat(np.arange(len(chunk)), pc.list_value_length(chunk["routes"]))
-        firsts = words.bounds[rows] + routes.field("start").to_numpy()
-        room = words.bounds[rows + 1] - self.window_words + 1 - firsts
-        counts = np.minimum(routes.field("windows").to_numpy(), room)
-        fitting = np.flatnonzero(counts > 0)
-        order = fitting[np.argsort(firsts[fitting])]
-        return routes.take(order), firsts[order], counts[order]
+        route = F.expr(
+            f"struct(start, windows, home ^ pmod({block}, homes) AS home, homes,"
+            " doc_id > first_id AS is_later)"
+        )
+        homed = join_null_safe(anchored, repeated.withColumn("homes", F.expr(homes)), ["anchor"])
+        return homed.groupBy("doc_id").agg(F.collect_set(route).alias("routes"))
 
     def _cut_passages(self, chunk: pa.RecordBatch) -> Columns:
-        """Join neighbouring runs that have the same home, and cut out their text."""
-        words = split_words(chunk["text"])
-        routes, begins, counts = self._routed_runs(chunk, words)
-        homes, ends = routes.field("home").to_numpy(), begins + counts
-        rows, starts = words.locate(begins)
-        firsts, lasts = runs(changes(homes, starts // BLOCK_WORDS) | (begins != np.roll(ends, 1)))
-        is_later = routes.field("is_later").to_numpy(zero_copy_only=False)
+        """Join neighbouring runs that go the same way, and cut out their text."""
+        words, routes = split_words(chunk["text"]), chunk["routes"].flatten()
+        rows = np.repeat(np.arange(len(chunk)), pc.list_value_length(chunk["routes"]))
+        starts, counts, *destination = map(np.asarray, routes.flatten())
+        # Texts that share an id get each other's routes too, so these are trimmed to fit.
+        ends = np.minimum(starts + counts, words.counts[rows] - self.window_words + 1)
+        fitting = np.flatnonzero(ends > starts)
+        order = fitting[np.lexsort((starts[fitting], rows[fitting]))]
+        rows, starts, ends, home, homes, is_later = (
+            column[order] for column in (rows, starts, ends, *destination)
+        )
+        opens = changes(rows, home, homes, starts // BLOCK_WORDS) | (starts != np.roll(ends, 1))
+        firsts, lasts = runs(opens)
+        rows, starts, ends = rows[firsts], starts[firsts], ends[lasts] + self.window_words - 1
         return (
+            chunk["doc_id"].take(rows),
+            chunk["version"].take(rows),
+            starts,
+            ends,
+            home[firsts],
             homes[firsts],
-            chunk["doc_id"].take(rows[firsts]),
-            chunk["version"].take(rows[firsts]),
-            starts[firsts],
             np.logical_or.reduceat(is_later, firsts),
-            words.passages(begins[firsts], ends[lasts] + self.window_words - 2),
+            words.passages(words.bounds[rows] + starts, words.bounds[rows] + ends - 1),
         )
 
     def _shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,39 +182,46 @@ class RepeatedPassages:
         if held:
             yield pa.concat_batches(held)
 
-    def _search(self, shard: pa.RecordBatch) -> Columns:
-        words = split_words(shard["text"])
-        _, symbols = distinct(words.strings(np.arange(len(words))))
-        passages, starts, ends = repeated_intervals(
-            Lists(symbols, words.bounds),
-            shard["doc_id"].to_numpy(),
-            shard["is_later"].to_numpy(zero_copy_only=False),
-            self.window_words,
-        )
-        found = shard.drop_columns("text").take(passages)
-        offsets = found["start"].to_numpy()
-        return found["doc_id"], found["version"], offsets + starts, offsets + ends
-
-
-def _with_homes(anchored: DataFrame) -> DataFrame:
-    """The runs whose anchor repeats, with its home and whether an earlier document has it."""
-    repeated = (
-        anchored.groupBy("anchor")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.min("doc_id").alias("first_id"),
-            F.expr(f"min(xxhash64(doc_id, start DIV {BLOCK_WORDS})) AS home"),
+    def _search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard in self._shards(batches):
+            words = split_words(shard["text"])
+            _, symbols = distinct(words.strings(np.arange(len(words))))
+            intervals = repeated_intervals(
+                Lists(symbols, words.bounds),
+                shard["doc_id"].to_numpy(),
+                np.asarray(shard["is_later"]),
+                self.window_words,
+            )
+            yield *_stretches(shard, *intervals), *[pa.nulls(intervals.shape[1])] * 4
+            yield self._undecided(shard, words, intervals)
+
+    def _undecided(self, shard: pa.RecordBatch, words: Words, intervals: np.ndarray) -> Columns:
+        """The windows that lie in no interval, but that another home may have in an earlier text."""
+        (passages, starts, ends), homes = intervals, shard["homes"].to_numpy()
+        dealt = homes[passages] > 1
+        firsts, counts = words.bounds[passages] + starts, ends - starts - self.window_words + 1
+        is_new = np.repeat(homes > 1, words.counts) & (words.remaining >= self.window_words)
+        is_new[ranges(firsts[dealt], counts[dealt])] = False
+
+        windows = np.flatnonzero(is_new)
+        rows, places = words.locate(windows)
+        fewer = -(-homes[rows] // self.max_occurrences)
+        turns = mix(shard["home"].to_numpy()[rows]).view(np.int64) % fewer
+        return (
+            *_stretches(shard, rows, places, places + self.window_words),
+            words.grams(self.window_words).view(np.int64)[windows] ^ turns,
+            fewer,
+            shard["is_later"].take(rows),
+            words.passages(windows, windows + self.window_words - 1),
         )
-        .where("occurrences > 1")
-    )
-    homed = join_null_safe(anchored, repeated, ["anchor"])
-    return homed.withColumn("is_later", F.expr("doc_id > first_id"))
 
 
-def _routes(homed: DataFrame) -> DataFrame:
-    """Per document, the list of its runs and where they go. A text has no more runs than words."""
-    route = F.struct("start", "windows", "home", "is_later")
-    return homed.groupBy("doc_id").agg(F.collect_set(route).alias("routes"))
+def _stretches(
+    shard: pa.RecordBatch, passages: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> Columns:
+    """Ranges of words of a shard's passages, as ranges of the documents that those came from."""
+    ids, versions, offsets = (shard[it].to_numpy()[passages] for it in ("doc_id", "version", "start"))
+    return ids, versions, offsets + starts, offsets + ends
 
 
 def _without_repeats(chunk: pa.RecordBatch) -> Columns:
