@@ -178,9 +178,11 @@ def propose(key: bytes, kind: str, value: str, gender: str, attempt: int) -> str
     extra = attempt // ATTEMPTS_PER_LENGTH
     if kind == "ipv4":
         return ".".join(_octet(min(len(part) + extra, 3), random) for part in value.split("."))
-    if kind == "ipv6" or (kind == "secret" and re.fullmatch("[0-9a-f]*[a-f][0-9]*", value)):
-        longer = value + "0" * extra if kind == "secret" else value
-        return re.sub("[^:]", lambda _: random.choice("123456789abcdef"), longer)
+    if kind == "ipv6":
+        return re.sub("[^:]", lambda _: random.choice("123456789abcdef"), value)
+    if kind == "secret" and not value.strip(string.hexdigits) and not value.isdigit():
+        made = "".join(random.choices("0123456789abcdef", k=len(value) + extra))
+        return made.upper() if value.isupper() else made
 
     head, tail = _fixed_parts(kind, value)
     free = value[head : len(value) - tail]

@@ -2,7 +2,6 @@
 
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -34,7 +33,8 @@ MADE_UP = [
 ]
 CLEAN = [
     "Version 2.0.1 of 3.14159 came on 2024-05-06 at 12:30:45, see 1.2.3.4.5 or 999.1.1.1.",
-    "The secret: nothing. The Apache License; a token of thanks @ home. AB12 3456 7890 is no account",
+    "The secret: nothing. The Apache License; a token of thanks @ home.",
+    "AB12 3456 7890 is no account",
 ]
 
 
@@ -60,8 +60,8 @@ def test_each_kind_is_replaced_by_its_like(spark):
 
 def test_a_secret_goes_and_its_label_stays(spark):
     (text,) = replaced(spark, ['db_password=0123abcd. token = "Made-Up-9" secret: hunter22'])
-    pattern = r'db_password=[0-9a-f]{8}\. token = "[A-Z][a-z]{3}-[A-Z][a-z]-\d" secret: [a-z]{6}\d\d'
-    assert re.fullmatch(pattern, text)
+    assert re.fullmatch(r"db_password=[0-9a-f]{8}\. token = .* secret: .*", text)
+    assert shape(text).endswith('"Aaaa-Aa-9" aaaaaa: aaaaaa99')
     assert not re.search("0123abcd|Made-Up|hunter", text)
 
 
@@ -129,10 +129,10 @@ def test_odd_rows(spark):
     assert records(replace_personal_data(documents(spark, []))) == []
 
     long = text_of(1, 200_000)
-    rows = documents(spark, [*[(None, "Anna Borvik")] * 2, (1, f"{long} Anna Borvik"), (1, "plain")])
+    rows = documents(spark, [*[(None, "Anna Borvik")] * 2, (1, f"{long} Anna Borvik"), (1, "none")])
     first, second, *others = tuples(replace_personal_data(with_clashes(rows), "key"), *rows.columns)
     assert first == second and first[1] != "Anna Borvik"
-    assert {row[1] for row in others} == {"plain", f"{long} {first[1]}"}
+    assert {row[1] for row in others} == {"none", f"{long} {first[1]}"}
     assert all(row[4] == len(row[1]) for row in [first, *others])
 
 
@@ -140,7 +140,7 @@ def test_the_query_changes_just_the_words_with_personal_data(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     originals = read_table(spark, data_dir, "documents").selectExpr("doc_id", "text AS original")
     private = re.compile(
-        r"\S+@\S+\.com|\+1 \(\d+\) \d+-\d+|\b\d{16}\b|\d+(?:\.\d+){3}|AKIA\w+|\b[0-9a-f]{18,}\b"
+        r"\S+@\S+\.com|\+1 \(\d+\) \d+-\d+|\b\d{16}\b|\d+(?:\.\d+){3}|AKIA\w+|\b[0-9a-fA-F]{18,}"
     )
     changed = 0
     for row in records(pseudonymised_documents(spark, data_dir).join(originals, "doc_id")):
