@@ -22,7 +22,7 @@ ROUNDING_SLACK = 1e-9
 
 
 class Ball:
-    """A node of the tree. A leaf keeps its points; any other is split at the median of a long axis."""
+    """A node of the tree. A leaf keeps its points; any other is halved across a long axis."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray):
         self.centre = points.mean(axis=0)

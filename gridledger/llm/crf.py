@@ -71,7 +71,7 @@ class ChainModel:
         return _messages(potentials, moves, opens), backward
 
     def marginals(self, potentials: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        """The probability of each label at each place given its whole chain, by forward-backward."""
+        """Each label's probability at each place given the whole chain, by forward-backward."""
         forward, backward = self._both_ways(potentials, opens)
         return _normalised(forward * potentials * backward)
 

@@ -39,9 +39,13 @@ def _region(line: Line) -> tuple[bool, int]:
     return bool(line.scope.article), line.scope.article or line.scope.container
 
 
+def _is_link(line: Line) -> bool:
+    return not line.plain_chars and line.scope.block not in HEADINGS
+
+
 def _without_menus(lines: list[Line]) -> list[Line]:
     kept = []
-    for is_links, run in groupby(lines, lambda it: not it.plain_chars and it.scope.block not in HEADINGS):
+    for is_links, run in groupby(lines, _is_link):
         run = list(run)
         if not is_links or len(run) < MENU_LINES:
             kept += run
@@ -81,7 +85,7 @@ class MainText:
         return bell / bell.sum()
 
     def _dense(self, lines: list[Line]) -> list[int]:
-        """The numbers of the lines in the high cluster. On a log scale no giant line sets the bar."""
+        """The lines of the high cluster, by number. On a log scale no giant line sets the bar."""
         ratios = np.log1p(
             [0 if line.scope.furniture else line.plain_chars / max(line.tags, 1) for line in lines]
         )

@@ -43,7 +43,7 @@ class Fingerprinter:
         return text_column(self._pack, "array<bigint>", text)
 
     def likeness(self, first: Column | str, second: Column | str) -> Column:
-        """The estimated Jaccard similarity of two fingerprints' texts, from 0 to 1; null for null."""
+        """The Jaccard similarity that two fingerprints suggest, from 0 to 1; null for null."""
         lowest_bits = sum(1 << place for place in range(0, 64, self.bits))
         mask = F.lit(int(np.uint64(lowest_bits).view(np.int64)))
 

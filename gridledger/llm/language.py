@@ -24,6 +24,8 @@ from gridledger.llm.words import ALPHABETIC, Words, split_words
 
 UNDETERMINED = "und"
 
+SPAN = "doc_id bigint, first_word bigint, n_words bigint, lang string, score double, span string"
+
 # The model goes to every task. It has so many hashed features for each of at most so many labels.
 FEATURES = 1 << 16
 MAX_LANGUAGES = 256
@@ -66,7 +68,7 @@ class Lexicons:
         whole = [entries.astype(np.uint64), np.append(self.marks, np.uint64(0))[entries]]
         for length in AFFIX_LENGTHS:
             taken = np.minimum(lengths, length)
-            whole += [forms.bytes_at(forms.starts, taken), forms.bytes_at(forms.ends - taken, taken)]
+            whole += [forms.bytes_at(start, taken) for start in (forms.starts, forms.ends - taken)]
 
         bounds = bounds_of(len(whole) + len(GRAM_LENGTHS) * lengths)
         values = np.empty(bounds[-1], np.uint64)
@@ -121,14 +123,12 @@ class LanguageModel:
 
         Words are runs of letters, and ``span`` has their text with A to Z lower-cased.
         """
-        schema = (
-            "doc_id bigint, first_word bigint, n_words bigint, lang string, score double, span string"
-        )
-        return map_chunks(id_and_text(documents), self._spans, schema)
+        return map_chunks(id_and_text(documents), self._spans, SPAN)
 
     def _label(self, texts: pa.Array) -> tuple[Words, Lists, np.ndarray]:
         words, lettered, chains, forms = _read(texts)
-        potentials = self.chain.potentials(self.lexicons.features(forms)).take(chains.values, axis=0)
+        by_form = self.chain.potentials(self.lexicons.features(forms))
+        potentials = by_form.take(chains.values, axis=0)
         return words, lettered, self.chain.marginals(potentials, changes(chains.owners))
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
@@ -213,7 +213,7 @@ def fit_language_model(
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language, by a model that has not seen the fifth of them that is held out."""
+    """Every document's language, by a model from which a fifth of them was held out."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
     model = fit_language_model(documents.where(~held_out))

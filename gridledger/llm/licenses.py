@@ -109,7 +109,8 @@ def _blocks(words: Words, vocabulary: np.ndarray, stride: int) -> pa.Array:
     rows, places = words.locate(known)
     first_blocks = bounds_of(-(-words.counts // stride))
     holding = first_blocks[rows] + np.maximum(places // stride - np.array([[0], [1]]), 0)
-    blocks, tokens = np.divmod(np.unique(holding * len(vocabulary) + tokens[known]), len(vocabulary))
+    pairs = np.unique(holding * len(vocabulary) + tokens[known])
+    blocks, tokens = np.divmod(pairs, len(vocabulary))
     sets = arrow_lists(tokens, np.searchsorted(blocks, np.arange(first_blocks[-1] + 1)))
     return arrow_lists(sets, first_blocks)
 
@@ -176,7 +177,7 @@ def scan_licenses(
 
     - ``n_base``, ``first_word``, ``last_word`` and ``base_labels``: how often one of the exact
       ``phrases`` starts, the first and last such word (null if none), and their labels;
-    - ``labels``: those and the labels of the ``templates`` of which a block has ``percent`` or more;
+    - ``labels``: those and the labels of the ``templates`` of which a block has ``percent``;
     - ``score``: 1 with an exact phrase, else the best containment that was found, else 0;
     - ``matches``: each such block's first word, with the label and the containment.
 

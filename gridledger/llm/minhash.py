@@ -45,7 +45,7 @@ def signatures(sets: Lists, bins: int) -> np.ndarray:
 
 
 def bins_per_band(similarity: float, bins: int, miss_rate: float) -> int:
-    """The widest band at which two sets this similar share no band with at most that probability."""
+    """The widest band at which two sets this similar share none with at most that chance."""
     fitting = (n for n in range(bins, 0, -1) if (1 - similarity**n) ** (bins // n) <= miss_rate)
     return next(fitting, 1)
 

@@ -129,8 +129,9 @@ class TemperatureMix:
 
     def _turns(self, blocks: DataFrame) -> DataFrame:
         """Each block once for every epoch that reaches it, with the tokens ``spent`` before it."""
-        epochs = F.explode(F.expr("sequence(0, int(ceil(budget / total)) - 1)"))
-        turns = join_null_safe(blocks, self._budgets(blocks), ["source"]).withColumn("epoch", epochs)
+        epochs = F.expr("sequence(0, int(ceil(budget / total)) - 1)")
+        budgeted = join_null_safe(blocks, self._budgets(blocks), ["source"])
+        turns = budgeted.withColumn("epoch", F.explode(epochs))
         permuted = ["epoch", F.xxhash64("source", "epoch", "block", F.lit(self.seed)), "block"]
         summed = in_order(turns, ["source"], permuted).add(through=running_sum("size")).rows()
         return summed.withColumn("spent", F.expr("through - size")).where("spent < budget")

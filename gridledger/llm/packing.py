@@ -80,7 +80,7 @@ class CurvePacker:
         return map_chunks(placed, partial(self._cut, narrow), PIECE, sized_by="ids")
 
     def sequences(self, pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-        """Per sequence: its ``doc_ids`` and their ``offsets``, ``n_tokens``, and the padded ``ids``.
+        """Per sequence: its ``doc_ids``, their ``offsets``, ``n_tokens`` and the padded ``ids``.
 
         A sequence whose length is a power of two is left as it is.
         """
@@ -127,4 +127,6 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies among sequences of 4096 tokens, with its checksum."""
     pieces = CurvePacker().pieces(read_table(spark, data_dir, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

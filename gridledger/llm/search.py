@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm.ball_tree import NO_SCORE, Ball, Search
@@ -116,7 +116,7 @@ class InnerProductSearch:
         return pa.table([ids[taken.nonzero()[0]], search.found[taken], search.scores[taken]], names)
 
     def _ranked(self, found: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
         ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
         return ranked.where(F.col("rank") <= self.k)
 

@@ -49,10 +49,10 @@ def _rewritten(texts: pa.Array, replacements: pa.ListArray) -> list[str]:
 
 
 def assign_surrogates(entities: DataFrame, key: str | None = None) -> DataFrame:
-    """A distinct ``surrogate`` for each ``kind`` and ``value`` among rows that also have a ``gender``.
+    """A distinct ``surrogate`` for each ``kind`` and ``value``; rows also have a ``gender``.
 
-    Of two entities that are offered the same one, the smaller value gets it. Given names are too few
-    to avoid the real ones, and are exchanged among themselves. Without ``key``, the session's
+    Of two entities that are offered the same one, the smaller value gets it. Given names are too
+    few to avoid the real ones, and are exchanged among themselves. Without ``key``, the session's
     ``KEY_SETTING`` is used, or else a digest of all the entities: nobody can repeat that without
     the originals, but it changes with the corpus.
     """
@@ -107,7 +107,7 @@ def replace_personal_data(
     per_line = (
         mentions.join(assign_surrogates(mentions, key), ["kind", "value"])
         .groupBy("line")
-        .agg(F.expr("sort_array(collect_list(struct(start, end, kind, surrogate))) AS replacements"))
+        .agg(F.expr("sort_array(collect_list((start, end, kind, surrogate))) AS replacements"))
     )
     text = text_column(_rewritten, "string", "row.text", F.col("replacements"))
     rewritten = private.join(per_line, "line").withColumn("text", text)

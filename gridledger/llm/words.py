@@ -78,7 +78,7 @@ class Words:
         return hashes
 
     def grams(self, size: int) -> np.ndarray:
-        """A 64-bit hash of the ``size`` words from each word on, or of all that its text has left."""
+        """A 64-bit hash of the ``size`` words from each word on, or of the rest of its text."""
         weights = mix(np.arange(size)) | 1
         sums = self.hashes.copy()
         for ahead in range(1, size):

@@ -69,7 +69,8 @@ ODD_ROWS = [
 def table_of(rows):
     """Documents from tuples of an id, a text and optionally a language and a source."""
     filled = [(*row, None, None)[:4] + (row[1] and len(row[1]) or 0,) for row in rows]
-    return pa.Table.from_pylist([dict(zip(SCHEMA.names, row, strict=True)) for row in filled], SCHEMA)
+    named = [dict(zip(SCHEMA.names, row, strict=True)) for row in filled]
+    return pa.Table.from_pylist(named, SCHEMA)
 
 
 def documents(spark, rows):

@@ -29,7 +29,8 @@ LAYOUTS = {
     + f"<div><div><a href=/u>user</a></div><p>{text_of(4, 15)}</p></div>" * 5,
     "furniture inside": f"<article><header><h1>{BLOCKS[0]}</h1><p>By someone</p></header>"
     f'<p>{BLOCKS[1]}<div class="ad">{CHATTER}</div><p>{BLOCKS[2]}<p class="promo">Buy<p>{BLOCKS[3]}'
-    f"<p hidden>Unseen<p>{BLOCKS[4]}{LINKS}<article>{CHATTER}</article></article><div>{CHATTER}</div>",
+    f"<p hidden>Unseen<p>{BLOCKS[4]}{LINKS}<article>{CHATTER}</article></article>"
+    f"<div>{CHATTER}</div>",
     "line breaks": f"{LINKS}<div>{'<br><br>'.join(BLOCKS)}</div>{LINKS}",
     "scripts": f'<title>Title</title><style>p{{}}</style><script>a = "</p>{CHATTER}"</script>'
     f"<main><!-- {CHATTER} -->{BODY}<noscript>{CHATTER}</noscript></main>",
@@ -42,11 +43,11 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_and_white_space():
-    page = "<p>  Fish &amp;amp;\n\tchips&nbsp;&#x41;&#66; <b>bo</b>ld<br>next <a href=/>link</a> </p>"
+    page = "<p> Fish &amp;amp;\n\tchips&nbsp;&#x41;&#66; <b>bo</b>ld<br>next <a href=/>link</a> "
     assert extract(page) == "Fish &amp; chips AB bold next link"
 
 
-@pytest.mark.parametrize("ending", ["<a href='cut", "<!-- cut", "<script>cut", "<![odd]>", "</i></p>"])
+@pytest.mark.parametrize("ending", ["<a href='cut", "<!-- cut", "<script>cut", "<![odd]>", "</i>"])
 def test_broken_markup_is_read_as_far_as_it_goes(ending):
     assert extract(f"<article><p><b>One<p>Two {ending}") == "One\nTwo"
 

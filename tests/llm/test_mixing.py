@@ -70,7 +70,7 @@ def test_the_draw_depends_on_the_seed_and_not_on_the_partitions(spark):
 def test_odd_rows_of_one_source_are_each_drawn_once(spark):
     rows = with_clashes(documents(spark, ODD_ROWS))
     drawn = TemperatureMix().draw(rows)
-    assert drawn.columns == [*(it for it in rows.columns if it not in ADDED_COLUMNS), *ADDED_COLUMNS]
+    assert drawn.columns == [*rows.drop(*ADDED_COLUMNS).columns, *ADDED_COLUMNS]
     expected = [(number, len(words_of(text)) + 1, 0, "block") for number, text in ODD_ROWS]
     assert tuples(drawn, "doc_id", "n_tokens", "epoch", "block") == sort_rows(expected)
     assert records(TemperatureMix().draw(documents(spark, []))) == []

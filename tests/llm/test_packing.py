@@ -86,7 +86,7 @@ def test_neighbours_on_the_curve_share_a_vocabulary(spark):
 def test_only_a_last_sequence_that_is_no_power_of_two_is_padded(spark, ids_of, words, last_ids):
     packer = CurvePacker(sequence_tokens=8)
     sequences = packer.sequences(packer.pieces(documents(spark, [(1, "a " * words)])), pad_id=7)
-    found = [np.frombuffer(ids, "<u4").tolist() for _, ids in tuples(sequences, "sequence_id", "ids")]
+    found = [np.frombuffer(ids, "<u4").tolist() for *_, ids in tuples(sequences)]
     padded = ids_of("a " * words) + [7] * 8
     assert found == [padded[:8], padded[8 : 8 + last_ids]]
 

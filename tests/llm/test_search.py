@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, records, tuples
 
 
 def vectors_of(spark, rows):
-    return quantize(with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<double>")))
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return quantize(with_clashes(embeddings))
 
 
 def brute_force(rows, k, every=1):
@@ -42,7 +43,8 @@ def test_results_equal_brute_force_with_many_ties(spark, search):
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
     vectors = vectors_of(spark, rows)
-    assert tuples(search.top(vectors.where("vec_id % 25 = 0"), vectors)) == brute_force(rows, 10, 25)
+    found = search.top(vectors.where("vec_id % 25 = 0"), vectors)
+    assert tuples(found) == brute_force(rows, 10, 25)
 
 
 def test_bounds_prune_and_a_shared_score_prunes_more():
@@ -62,7 +64,7 @@ def test_bounds_prune_and_a_shared_score_prunes_more():
 
 
 def test_odd_rows(spark):
-    usable = [(1, [0.5, -0.0001]), (2, [1e6 + 0.001, 2e6]), (3, [-1e6, 3.0, 7.0]), (4, []), (5, [0.0])]
+    usable = list(enumerate([[0.5, -0.0001], [1e6 + 0.001, 2e6], [-1e6, 3.0, 7.0], [], [0.0]], 1))
     unusable = [[None, 1.0], [math.nan], [math.inf, 0.0], [-math.inf], [1e30], None]
     rows = [*usable, *enumerate(unusable, 10), usable[0], (5, [-1.0]), (None, [1.0])]
     vectors = vectors_of(spark, rows)
