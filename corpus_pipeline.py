@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridledger.llm.command import store
 from gridledger.llm.duplicates import NearDuplicates
 from gridledger.llm.language import fit_language_model
 from gridledger.llm.mixing import TemperatureMix, word_tokens
@@ -77,3 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         written = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    store({"pipeline": run})
