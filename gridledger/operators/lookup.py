@@ -23,7 +23,7 @@ MAX_BUCKETS = 16_384
 
 
 def _buckets(rows: DataFrame, number: str) -> list[Row]:
-    """The ``size``, ``low`` and ``high`` of the filled buckets, at a width that leaves few enough."""
+    """The ``size``, ``low`` and ``high`` of the filled buckets, made wide enough to be few."""
     for shift in range(0, 64, 7):
         summaries = rows.groupBy(F.expr(f"shiftright(bigint({number}), {shift})")).agg(
             F.count("*").alias("size"), F.expr(f"min({number}) low"), F.expr(f"max({number}) high")

@@ -28,7 +28,7 @@ def with_group_size(members: DataFrame) -> DataFrame:
 
 
 def _tiles(some: DataFrame, others: DataFrame, few: str = "size") -> tuple[DataFrame, DataFrame]:
-    """Two sets of members as rows ``a`` and ``b``, copied so that ``TILE_KEY`` joins each pair once.
+    """Two sets of members as rows ``a`` and ``b``, of which ``TILE_KEY`` joins each pair once.
 
     Rows say how ``few`` their group has of the first set, and its ``size`` in the second. A large
     group is cut into tiles, and every two tiles meet under a key of their own.

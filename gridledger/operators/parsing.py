@@ -135,8 +135,9 @@ def with_parsed_json(rows: DataFrame, text: str, kind: DataType, name: str) -> D
     # Text that breaks out of its list shows as a further or a missing key of the map around it.
     envelope = f"""concat('{{"{_SEAL}":{{"_":[', {typed_text}, '],"{_SEAL}":[]}}}}')"""
     opened = record(**{_SEAL: MapType(STRING, list_of(kind))}, _flawed=STRING)
+    is_intact = f"map_keys({_SEAL}) = array('_', '{_SEAL}')"
     # Spark reads on after a flaw, so only skipping over the text proves that its syntax is sound.
-    sound = f"if(_flawed IS NULL, map_keys({_SEAL}) = array('_', '{_SEAL}'), {_is_well_formed(text)})"
+    sound = f"if(_flawed IS NULL, {is_intact}, {_is_well_formed(text)})"
     values = f"{_SEAL}['_']"
     if _can_lose_list(kind):
         suspect = f"_flawed IS NOT NULL AND ({_lacks_list(values, list_of(kind))})"

@@ -15,6 +15,7 @@ from gridledger.operators.ordered import (
     last_known,
     position,
     previous,
+    running_max,
     running_min,
 )
 
@@ -52,9 +53,9 @@ def collapse_runs(
 def chain_spans(
     spans: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: timedelta, name: str
 ) -> DataFrame:
-    """Label spans that do not overlap with the start of their chain, in the column ``name``.
+    """Label spans, whose starts differ, with the start of their chain, in the column ``name``.
 
-    A span continues the chain of the one before if it starts at most ``max_gap`` after its end.
+    A span continues a chain if it starts at most ``max_gap`` after the end of any earlier one.
     """
     if not keys:
         together = spans.withColumn("_together", F.lit(True))
@@ -62,10 +63,11 @@ def chain_spans(
     continues = F.col(start) <= shifted("_end_before", max_gap)
     return (
         in_order(spans, keys, [start])
-        .add(_end_before=previous(end))
+        .add(_reach=running_max(end))
+        .add(_end_before=previous("_reach"))
         .add(**{name: last_known(F.when(continues, None).otherwise(F.col(start)))})
         .rows()
-        .drop("_end_before")
+        .drop("_reach", "_end_before")
     )
 
 

@@ -138,9 +138,8 @@ def _knock_on_effects(official: DataFrame, pull: float) -> DataFrame:
     race depends only on earlier ones, so the passes end at the replay in time order.
     """
     kept = ["subsession_id", *CAREER, "step", "steps", "repaired"]
-    entrants = stage(
-        official.selectExpr(*kept, "0D AS knock_on", "repaired <> 0 AS moved", "repaired AS carried")
-    )
+    at_first = "0D AS knock_on", "repaired <> 0 AS moved", "repaired AS carried"
+    entrants = stage(official.selectExpr(*kept, *at_first))
     for _ in range(MAX_PASSES):
         moved = entrants.where("moved").select("subsession_id")
         if moved.isEmpty():

@@ -78,7 +78,9 @@ class Catalog:
         else:
             rows = read_files(warehouse.spark, schema, pattern)
             rows = rows.withColumn("fetched_at", F.lit(as_instant(fetched_at)))
-        return self.load(warehouse, with_schedule_key(rows) if SCHEDULE_KEY in rows.columns else rows)
+        if SCHEDULE_KEY in rows.columns:
+            rows = with_schedule_key(rows)
+        return self.load(warehouse, rows)
 
     def with_dates_as_text(self) -> StructType:
         """The schema in which its rows are read, so that an impossible date spoils nothing."""
@@ -93,8 +95,9 @@ SCHEDULES = Catalog("schedules", SCHEDULE, "season_id")
 CATALOGS = {catalog.name: catalog for catalog in (CARS, TRACKS, SEASONS, SCHEDULES)}
 
 
-def _stacked(tables: dict[str, DataFrame]) -> DataFrame:
-    named = (rows.withColumn("catalog_name", F.lit(name)) for name, rows in tables.items())
+def _stacked(tables: dict[str, DataFrame], *columns: str) -> DataFrame:
+    """The same columns of several catalogs' tables as one table, with their ``catalog_name``."""
+    named = (rows.selectExpr(f"'{name}' catalog_name", *columns) for name, rows in tables.items())
     return reduce(DataFrame.union, named)
 
 
@@ -139,10 +142,10 @@ def update_catalogs(
     SEASONS.load(warehouse, landed[SEASONS.name])
     SCHEDULES.load(warehouse, landed[SCHEDULES.name])
     landed |= {CARS.name: landed_cars, TRACKS.name: landed_tracks}
-    staged = _stacked({name: rows.selectExpr("fetched_at", "1 AS n") for name, rows in landed.items()})
+    staged = _stacked(landed, "fetched_at", "1 AS n")
     consumed = {CARS.name: cars, TRACKS.name: tracks, SEASONS.name: docs}
     log.upsert(
-        _stacked({name: _digests(rows) for name, rows in consumed.items()})
+        _stacked({name: _digests(rows) for name, rows in consumed.items()}, "*")
         .unionByName(staged, allowMissingColumns=True)
         .groupBy(_FETCH_KEY)
         .agg(F.max("digest").alias("digest"), F.count("n").alias("staged_rows"))
@@ -152,12 +155,10 @@ def update_catalogs(
 
 def _daily_report(warehouse: Warehouse, log: DataFrame) -> DataFrame:
     histories = {name: catalog.history(warehouse).read() for name, catalog in CATALOGS.items()}
-    appended = {
-        name: rows.selectExpr("loaddate AS fetched_at", "1 AS n") for name, rows in histories.items()
-    }
+    appended = _stacked(histories, "loaddate AS fetched_at", "1 AS n")
     so_far = "sum(appended_rows) OVER (PARTITION BY catalog_name ORDER BY run_date)"
     return (
-        log.unionByName(_stacked(appended), allowMissingColumns=True)
+        log.unionByName(appended, allowMissingColumns=True)
         .withColumn("run_date", utc_date("fetched_at"))
         .groupBy(_RUN_KEY)
         .agg(F.sum("staged_rows").alias("staged_rows"), F.count("n").alias("appended_rows"))
@@ -245,7 +246,7 @@ def load_calendar_by_suffix(spark: SparkSession, inputs: Inputs) -> DataFrame:
         catalog.name: catalog.load_files(warehouse, f"{folder}/*-{catalog.name}.jsonl")
         for catalog in (SEASONS, SCHEDULES)
     }
-    loads = _stacked({name: rows.select("season_id", "loaddate") for name, rows in histories.items()})
+    loads = _stacked(histories, "season_id", "loaddate")
     return loads.groupBy("catalog_name", "season_id").agg(
         F.count("*").alias("versions"),
         F.min("loaddate").alias("first_loaddate"),

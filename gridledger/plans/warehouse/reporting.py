@@ -124,7 +124,7 @@ def distribution_rows(closing: DataFrame) -> DataFrame:
 
 
 def current_with_sessions(history: DataFrame, headers: DataFrame) -> DataFrame:
-    """Current results in key order, each with the facts of its session, if listed, as ``parent``."""
+    """Current results in key order, with the facts of a listed session as ``parent``."""
     sessions = distinct_headers(headers, *SERVED_HEADER)
     return sorted_current_with_parents(history, RESULT_KEY, "loaddate", sessions)
 

@@ -16,6 +16,9 @@ from gridledger.sources.tables import Delivery, Table, Version
 # A table is rewritten as one sorted folder when it has gathered this many folders of changes.
 MAX_CHANGE_FOLDERS = 24
 
+# A keyed table may have this column. A row in which it is true takes its key out of the table.
+REMOVED = "_removed"
+
 
 class History(Table):
     """An append-only table that gains only rows it has never held, stamped with ``loaddate``.
@@ -105,7 +108,10 @@ class KeyedTable(Table):
         if not live.folders:
             return self._rows(live)
         layers = [self._rows(Version([name], live.schema)) for name in live.folders]
-        return overlay([only.apply(rows) if only else rows for rows in layers], self.key)
+        rows = overlay([only.apply(layer) if only else layer for layer in layers], self.key)
+        if REMOVED in rows.columns:
+            return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+        return rows
 
 
 class SummaryTable(Table):

@@ -1,7 +1,7 @@
 """Live tables of sessions and drivers, from feeds with repeats, amendments and late rows.
 
-Each job summarises its feed by a key that includes the session, so no key is hot and no value
-grows. Joins come afterwards, where adaptive execution can split a crowded session.
+Each job reduces its feed by a key that includes the session, so no key is hot and no value grows.
+Ratings and sittings are merged with what is stored, so a batch never goes through whole careers.
 """
 
 from __future__ import annotations
@@ -25,20 +25,28 @@ from gridledger.plans.views import CAREER, with_headers
 from gridledger.schemas.results import RESULT_HISTORY, RESULT_KEY
 from gridledger.schemas.types import only
 from gridledger.sources.feeds import stream_parquet
+from gridledger.sources.incremental import REMOVED, KeyedTable
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.tables import Delivery, Table
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.replay import replay
-from gridledger.streaming.runner import drain, maintain
+from gridledger.streaming.runner import accumulate, drain, maintain
 
 RESULT_DEADLINE = timedelta(hours=24)
 LONGEST_BREAK = timedelta(hours=2)
 
+_ATTENDANCE = ("subsession_id", "cust_id")
+
 
 def _distinct(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def _with_own_headers(rows: DataFrame, headers: DataFrame, *columns: str) -> DataFrame:
+    """``with_headers`` for a batch, which reads only the headers of the batch's sessions."""
+    return with_headers(rows, KeyFilter(rows, ["subsession_id"]).apply(headers), *columns)
+
+
 def result_feed(warehouse: Warehouse, listings: DataFrame) -> DataFrame:
     """The warehouse's own results as a feed for ratings and sittings, whichever job loaded them.
 
@@ -90,24 +98,27 @@ def follow_hourly_activity(warehouse: Warehouse, headers: DataFrame) -> DataFram
 
 def follow_ratings(warehouse: Warehouse, results: DataFrame, headers: DataFrame) -> DataFrame:
     """Keep each career's rating from the latest version of its latest race, however rows arrive."""
-    races = results.where(is_main_race() & is_person() & is_rated()).selectExpr(
-        "cust_id", "subsession_id", "(loaddate, newi_rating) AS version"
-    )
+    races = results.where(is_main_race() & is_person() & is_rated())
     categorised = headers.where("license_category_id IS NOT NULL")
+    recency = ("end_time", "subsession_id", "loaddate", "rating")
 
-    def summarise(versions: DataFrame) -> DataFrame:
-        return versions.groupBy("cust_id", "subsession_id").agg(F.max("version").alias("version"))
+    def prepare(batch: DataFrame) -> DataFrame:
+        version = F.expr("max((loaddate, newi_rating AS rating)) AS version")
+        latest = batch.groupBy(*_ATTENDANCE).agg(version).select(*_ATTENDANCE, "version.*")
+        return _with_own_headers(latest, categorised, "license_category_id", "end_time")
 
-    def report(parts: DataFrame) -> DataFrame:
+    def merge(table: KeyedTable, arrived: DataFrame) -> DataFrame:
+        rows = arrived.selectExpr(*CAREER, *recency, "bigint(is_new) AS races")
+        if table.exists():
+            rows = rows.unionByName(table.read(KeyFilter(arrived, CAREER)))
         return (
-            with_headers(parts, categorised, "license_category_id", "end_time")
-            .withColumn("rating", F.col("version.newi_rating"))
-            .groupBy(*CAREER)
-            .agg(F.expr("max((end_time, subsession_id, rating)) latest"), F.expr("count(*) races"))
-            .select(*CAREER, "latest.rating", "latest.subsession_id", "latest.end_time", "races")
+            rows.groupBy(*CAREER)
+            .agg(F.max(F.struct(*recency)).alias("latest"), F.sum("races").alias("races"))
+            .select(*CAREER, "latest.*", "races")
         )
 
-    return maintain(warehouse, "live_ratings", races, ["cust_id"], summarise, report)
+    ratings = accumulate(warehouse, "live_ratings", races, CAREER, _ATTENDANCE, prepare, merge)
+    return ratings.select(*CAREER, "rating", "subsession_id", "end_time", "races")
 
 
 def follow_deliveries(
@@ -154,29 +165,48 @@ def follow_sittings(
     headers: DataFrame,
     longest_break: timedelta = LONGEST_BREAK,
 ) -> DataFrame:
-    """Group each driver's sessions into sittings, which a late session may extend or merge."""
-    attended = results.where(is_person()).select("cust_id", "subsession_id")
+    """Group each driver's sessions into sittings, which a late session may extend or merge.
 
-    def report(parts: DataFrame) -> DataFrame:
-        starts = (
-            with_headers(parts, headers, "start_time", "end_time", "event_type")
-            .groupBy("cust_id", "start_time")
-            .agg(
-                F.max("end_time").alias("end_time"),
-                F.count("*").alias("sessions"),
-                F.count_if(is_race_event()).alias("races"),
-            )
-        )
-        chained = chain_spans(
-            starts, ["cust_id"], "start_time", "start_time", longest_break, "sitting_start"
+    A batch reopens only the stored sittings that lie within a break of the times that it brings.
+    """
+    attended = results.where(is_person()).select(*_ATTENDANCE)
+    key = ("sitting_start", "cust_id")
+    totals = [
+        *(F.max(name).alias(name) for name in ("last_start", "sitting_end")),
+        *(F.sum(name).alias(name) for name in ("sessions", "races")),
+    ]
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return _with_own_headers(batch.distinct(), headers, "start_time", "end_time", "event_type")
+
+    def neighbours(table: KeyedTable, new: DataFrame) -> DataFrame:
+        reach = new.groupBy("cust_id").agg(
+            shifted(F.min("start_time"), -longest_break).alias("since"),
+            shifted(F.max("start_time"), longest_break).alias("until"),
         )
-        return chained.groupBy("cust_id", "sitting_start").agg(
-            F.max("end_time").alias("sitting_end"),
-            F.sum("sessions").alias("sessions"),
-            F.sum("races").alias("races"),
+        (earliest,) = reach.agg(F.unix_micros(F.min("since"))).first()
+        recent = table.read().where(F.col("last_start") >= F.timestamp_micros(F.lit(earliest)))
+        return recent.join(reach, "cust_id").where("last_start >= since AND sitting_start <= until")
+
+    def merge(table: KeyedTable, arrived: DataFrame) -> DataFrame:
+        new = arrived.where("is_new")
+        spans = new.select(
+            "cust_id",
+            *(F.col("start_time").alias(name) for name in ("sitting_start", "last_start")),
+            F.col("end_time").alias("sitting_end"),
+            F.lit(1).alias("sessions"),
+            F.when(is_race_event(), 1).otherwise(0).alias("races"),
         )
-
-    return maintain(warehouse, "sittings", attended, ["cust_id"], _distinct, report)
+        if table.exists():
+            spans = spans.union(neighbours(table, new).select(spans.columns))
+        starts = spans.groupBy(*key).agg(*totals)
+        chained = chain_spans(starts, ["cust_id"], key[0], "last_start", longest_break, "chain")
+        merged = chained.groupBy("cust_id", F.col("chain").alias("sitting_start")).agg(*totals)
+        absorbed = chained.where("chain < sitting_start").select(*key, F.lit(True).alias(REMOVED))
+        return merged.unionByName(absorbed, allowMissingColumns=True)
+
+    sittings = accumulate(warehouse, "sittings", attended, key, _ATTENDANCE, prepare, merge)
+    return sittings.drop("last_start")
 
 
 def stream_hourly_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gridledger.operators.lookup import KeyFilter
 from gridledger.sources.feeds import Feed, LooseFiles
+from gridledger.sources.incremental import KeyedTable
 from gridledger.sources.inputs import no_rows
+from gridledger.sources.scratch import release, stage
 from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 
@@ -63,3 +67,38 @@ def maintain(
     if table.exists():
         return table.read()
     return report(summarise(no_rows(warehouse.spark, feed.schema)))
+
+
+def accumulate(
+    warehouse: Warehouse,
+    name: str,
+    feed: DataFrame,
+    key: Sequence[str],
+    identity: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame],
+    merge: Callable[[KeyedTable, DataFrame], DataFrame],
+) -> DataFrame:
+    """Merge a feed into the table ``name`` without looking at earlier input again; return it.
+
+    ``prepare`` turns a micro-batch into one row for each ``identity``. An index of the identities
+    seen so far, sorted by the first of those columns, marks each row as ``is_new`` or not, so that
+    repeats are never counted twice. ``merge`` gets the table and those rows, and returns the rows
+    to upsert. A replayed micro-batch changes nothing.
+    """
+    table = warehouse.keyed_table(name, key)
+    seen = warehouse.index(name, feed.select(*identity).schema, identity[0])
+
+    def update(batch: DataFrame, delivery: Delivery) -> None:
+        known = seen.read().withColumn("is_new", F.lit(False))
+        if seen.exists():
+            known = KeyFilter(batch, identity[:1]).apply(known)
+        rows = stage(prepare(batch).join(known, list(identity), "left").fillna({"is_new": True}))
+        if not table.has_taken(delivery):
+            table.upsert(merge(table, rows), delivery)
+        seen.add(rows.where("is_new").select(*identity))
+        release(rows)
+
+    drain(feed, warehouse.progress(name), update)
+    if not table.exists():
+        update(no_rows(warehouse.spark, feed.schema), Delivery("nothing yet", 0))
+    return table.read()

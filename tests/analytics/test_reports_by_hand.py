@@ -22,7 +22,8 @@ def test_presence_counts_skipped_fetches_and_departures(spark):
     seen = {1: [1, 1, 2, 3, 4], 2: [1, 4], 3: [2, 3], None: [1]}
     cars = [{"car_id": car, "fetched_at": day(n)} for car, days in seen.items() for n in days]
     tracks = [{"track_id": 1, "fetched_at": day(2)}]
-    assert tuples(catalog_presence(spark, inputs_of(spark, car_fetches=cars, track_fetches=tracks))) == [
+    inputs = inputs_of(spark, car_fetches=cars, track_fetches=tracks)
+    assert tuples(catalog_presence(spark, inputs)) == [
         ("cars", 1, day(1), day(4), 4, 0, True),
         ("cars", 2, day(1), day(4), 2, 2, True),
         ("cars", 3, day(2), day(3), 2, 0, False),
@@ -37,7 +38,8 @@ def test_only_current_holes_and_doubles_of_solo_races_are_reported(spark):
         for race, places in orders.items()
         for driver, place in enumerate(places, 1)
     ]
-    history += [race_row(4, 2, finish_position=1, loaddate=day(2)), race_row(5, 0, finish_position=0)]
+    history.append(race_row(4, 2, finish_position=1, loaddate=day(2)))
+    history.append(race_row(5, 0, finish_position=0))
     found = incomplete_classifications(spark, inputs_of(spark, result_history=history))
     assert tuples(found) == [(2, 2, 2, 0), (3, 3, 0, 1)]
 
@@ -45,7 +47,8 @@ def test_only_current_holes_and_doubles_of_solo_races_are_reported(spark):
 def test_a_team_s_record_counts_each_session_s_last_document(spark):
     def start(name, place, laps, crew):
         outcome = {"display_name": name, "finish_position": place, "laps_complete": laps}
-        return outcome | {"team_id": -5, "incidents": 2, "driver_results": [{"cust_id": n} for n in crew]}
+        drivers = [{"cust_id": driver} for driver in crew]
+        return outcome | {"team_id": -5, "incidents": 2, "driver_results": drivers}
 
     documents = [
         result_document(1, start("Old", 0, 10, [1, 9])),
@@ -59,13 +62,11 @@ def test_a_team_s_record_counts_each_session_s_last_document(spark):
 
 
 def test_turnout_tells_new_drivers_from_those_back_from_the_week_before(spark):
-    fields = {1: (0, [1, 2]), 2: (0, [1]), 3: (1, [1, 3]), 4: (2, [2, 3])}
+    fields, weeks = {1: [1, 2], 2: [1], 3: [1, 3], 4: [2, 3]}, {1: 0, 2: 0, 3: 1, 4: 2}
     inputs = inputs_of(
         spark,
-        result_history=[race_row(n, driver) for n, (_, field) in fields.items() for driver in field],
-        session_headers=[
-            header_row(n, day(n), season_id=8, race_week_num=week) for n, (week, _) in fields.items()
-        ],
+        result_history=[race_row(n, driver) for n in fields for driver in fields[n]],
+        session_headers=[header_row(n, day(n), season_id=8, race_week_num=weeks[n]) for n in weeks],
     )
     expected = [(8, 0, 3, 2, 2, 0), (8, 1, 2, 2, 1, 1), (8, 2, 2, 2, 0, 1)]
     assert tuples(season_weekly_turnout(spark, inputs)) == expected

@@ -105,7 +105,7 @@ def test_abandoned_and_superseded_fetches_of_earlier_runs_are_only_listed(spark,
     assert len(fetching.PeriodLanding(warehouse, fetching.FETCHES).unused_locations()) == 2
 
 
-def test_a_later_fetch_parses_only_new_files_and_those_of_its_sessions(spark, warehouse, monkeypatch):
+def test_a_later_fetch_parses_only_new_files_and_its_own(spark, warehouse, monkeypatch):
     def fetch_hour(hour, sessions):
         files = [
             {"file_id": n, "path": f"results/{n}.json", "body": json.dumps([result_document(it)])}

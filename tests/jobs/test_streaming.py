@@ -11,8 +11,9 @@ from gridledger.jobs import Jobs
 from gridledger.plans.ingest.loading import trial_warehouse
 from gridledger.plans.views import for_display
 from gridledger.sources.feeds import stream_input
-from gridledger.sources.incremental import KeyedTable, SummaryTable
+from gridledger.sources.incremental import KeyedTable
 from gridledger.sources.inputs import input_location, read_input
+from gridledger.sources.tables import Table
 from gridledger.streaming import activity, activity_sql, results, results_sql
 from tests.support import (
     assert_same_rows,
@@ -70,10 +71,9 @@ def test_a_live_table_takes_rows_in_any_order(spark, warehouse, rough_dir, tmp_p
     deliver_share(0)
     catch_up()
     deliver_share(1)
-    with stopping_at(SummaryTable, "absorb"):
-        catch_up()
-    with stopping_at(KeyedTable, "upsert"):
-        catch_up()
+    for write in (1, 2):
+        with stopping_at(Table, "build", write):
+            catch_up()
     assert_same_rows(catch_up(), run_sql(rough_dir, sql))
     assert not list(Path(warehouse.root).glob("progress/*/state"))
 

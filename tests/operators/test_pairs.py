@@ -85,7 +85,7 @@ def test_components_span_a_long_chain_and_a_large_star(spark):
 
 
 def test_two_large_overlapping_crews_are_paired_in_tiles(spark):
-    crews = spark.range(1500).selectExpr("id div 800 AS group", "id % 800 + id div 800 * 300 member")
+    crews = spark.range(1500).selectExpr("id div 800 AS group", "if(id < 800, id, id - 500) member")
     companions = pairs.count_companions(crews)
     assert re.search(r"hashpartitioning\(group#\w+, tile_a#\w+, tile_b#\w+", plan_of(companions))
     assert tuples(companions.groupBy("companions").count()) == [(699, 200), (799, 300), (999, 500)]

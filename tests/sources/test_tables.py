@@ -132,6 +132,19 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_compactions(spark, tmp_p
     assert len(table.live().folders) == 2
 
 
+def test_a_removed_key_stays_away_until_it_is_added_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_CHANGE_FOLDERS", 1)
+    table = KeyedTable(spark, tmp_path, ["id"])
+
+    def upsert(*rows):
+        table.upsert(spark.createDataFrame(rows, f"id int, {incremental.REMOVED} boolean"))
+        return tuples(table.read())
+
+    assert upsert((1, None), (2, False)) == [(1,), (2,)]
+    assert upsert((1, True)) == upsert((3, True)) == [(2,)]
+    assert upsert((1, False)) == [(1,), (2,)]
+
+
 def test_a_summary_counts_each_delivery_once_across_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(incremental, "MAX_CHANGE_FOLDERS", 1)
     summary = SummaryTable(

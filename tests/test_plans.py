@@ -66,7 +66,7 @@ def test_both_wide_tables_come_from_one_wide_shuffle_and_sort(spark, rough_dir,
 def test_a_load_reads_only_the_files_of_the_sessions_that_it_brings(spark, tmp_path):
     first = 50_000_000
     spark.range(first, first + 40_000, numPartitions=40).write.parquet(str(tmp_path / "held"))
-    sessions = spark.range(first + 39_990, first + 40_010).union(spark.range(first + 20, first + 21))
+    sessions = spark.range(first + 39_990, first + 40_010).union(spark.range(first, first + 1))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         held = KeyFilter(sessions, ["id"]).apply(spark.read.parquet(str(tmp_path / "held")))
         assert len(held.collect()) == 11
