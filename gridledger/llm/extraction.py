@@ -4,7 +4,8 @@ An article has much text and few tags; menus and teasers have the opposite (Weni
 "CETR: Content Extraction via Tag Ratios", 2010). Each line's ratio is smoothed with a Gaussian
 kernel, and the lines are clustered into a high and a low group. Link text, and whatever a page
 itself marks as a menu, advert or comment, counts as no text. The high lines then select whole
-regions, so that an article's short headings and closing lines stay with it.
+regions, so that an article's short headings and closing lines stay with it: the region that has
+most of their text, and its neighbours of the same style.
 """
 
 from __future__ import annotations
@@ -19,12 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridledger.llm.markup import HEADINGS, PROSE, Line, read_lines
+from gridledger.llm.markup import HEADINGS, PROSE, Container, Line, read_lines
 from gridledger.llm.tasks import read_table, text_column
 
 # So many lines in a row that are nothing but links are a menu.
 MENU_LINES = 3
 
+# The text of the region that begins at a page's main heading counts so many times.
+TITLE_WEIGHT = 8
+
 
 def cluster_threshold(values: np.ndarray) -> float:
     """The border between two clusters by k-means, the centre of the lower being held at zero."""
@@ -34,9 +38,34 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _region(line: Line) -> tuple[bool, int]:
-    """Whether the line lies in a marked article, and that article or else the line's container."""
-    return bool(line.scope.article), line.scope.article or line.scope.container
+def _is_article(region: Container | None) -> bool:
+    return region is not None and region.style[0] == "article"
+
+
+def _region(line: Line) -> Container:
+    return line.scope.article if _is_article(line.scope.article) else line.scope.container
+
+
+def _extent(lines: list[Line], own: list[int], dense: list[int]) -> list[int]:
+    """The lines of a region that count, given its own and its dense ones, all by number.
+
+    Those are its prose, what is nested in between, and bare text that is not mostly links.
+    """
+    if _is_article(_region(lines[own[0]])):
+        return own
+    prose = [number for number in own if lines[number].scope.block in PROSE]
+    if 2 * _chars(lines, prose) < _chars(lines, dense):
+        prose += dense
+    return [
+        number
+        for number in range(min(prose), max(prose) + 1)
+        if lines[number].scope.block in PROSE
+        or 2 * lines[number].plain_chars > len(lines[number].text)
+    ]
+
+
+def _chars(lines: list[Line], numbers: list[int]) -> int:
+    return sum(lines[number].plain_chars for number in numbers)
 
 
 def _is_link(line: Line) -> bool:
@@ -59,7 +88,7 @@ class MainText:
     sigma: float = 1.0
     """The width of the smoothing kernel, in lines."""
     min_region_share: float = 0.25
-    """A region is kept if it has this much of the dense text of the largest."""
+    """A neighbour whose style says nothing is kept if it has this share of the best one's text."""
 
     def of(self, html: Column | str = "html") -> Column:
         """The main text of a whole page of any size: its blocks, one on each line.
@@ -96,25 +125,30 @@ class MainText:
         return np.flatnonzero((smoothed >= threshold) & (ratios > 0)).tolist()
 
     def _content(self, lines: list[Line]) -> list[Line]:
-        regions = defaultdict(list)
-        for number in self._dense(lines):
-            regions[_region(lines[number])].append(number)
-        any_marked = any(is_marked for is_marked, _ in regions)
-        chars = {
-            region: sum(lines[number].plain_chars for number in dense)
-            for region, dense in regions.items()
-            if region[0] == any_marked
-        }
-        least = self.min_region_share * max(chars.values(), default=0)
-
-        def belongs(number: int, line: Line) -> bool:
-            region = _region(line)
-            if line.scope.furniture or chars.get(region, -1) < least:
-                return False
-            dense = regions[region]
-            return any_marked or line.scope.block in PROSE or dense[0] <= number <= dense[-1]
-
-        return [line for number, line in enumerate(lines) if belongs(number, line)]
+        high = self._dense(lines)
+        high = [number for number in high if lines[number].scope.article] or high
+        if not high:
+            return []
+        unmarked = [number for number, line in enumerate(lines) if not line.scope.furniture]
+        own, dense = defaultdict(list), defaultdict(list)
+        for regions, numbers in ((own, unmarked), (dense, high)):
+            for number in numbers:
+                regions[_region(lines[number])].append(number)
+
+        # Where the site's name is a main heading too, it comes before the article's.
+        title = max((n for n in unmarked if lines[n].scope.block == "h1"), default=len(lines))
+        titled = next((_region(lines[number]) for number in high if number > title), None)
+        chars = {region: _chars(lines, numbers) for region, numbers in dense.items()}
+        best = max(chars, key=lambda it: chars[it] * (TITLE_WEIGHT if it is titled else 1))
+        tag, name = best.style
+        is_telling = tag == "section" or (name and tag != "article")
+        least = 0 if is_telling else self.min_region_share * chars[best]
+
+        kept = {title} if best is titled else set()
+        for region, size in chars.items():
+            if (region.parent, region.style) == (best.parent, best.style) and size >= least:
+                kept.update(_extent(lines, own[region], dense[region]))
+        return [lines[number] for number in unmarked if number in kept]
 
 
 def extract_pages(pages: DataFrame, extractor: MainText = MainText()) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ UNSEEN = frozenset(
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre summary td th".split())
-CONTAINERS = frozenset("article body div main section".split())
+CONTAINERS = frozenset("article body div main section td".split())
 GROUPS = frozenset("address center details dl fieldset figure hgroup hr ol table tr ul".split())
 BLOCKS = FURNITURE | PROSE | CONTAINERS | GROUPS
 
@@ -33,10 +34,12 @@ ENDED_BY = {
 
 # Words of a class, id or role by which pages name what stands around the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright footer header masthead menu modal"
-    " nav navbar navigation newsletter notice pagination popup promo related replies reply share"
-    " sidebar social sponsor sponsored subscribe toolbar widget".split()
+    """
+    ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright foot footer gdpr header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo recommended related replies
+    reply respond share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    """.split()
 )
 
 # A class with one of these words describes a layout, as "has-sidebar" does.
@@ -48,17 +51,25 @@ ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 CUT_OFF_MARKUP = re.compile(r"<[A-Za-z/!?]")
 
 
+@dataclass(eq=False)
+class Container:
+    """An element that holds blocks. Those of one ``style``, a tag and a class, play one role."""
+
+    style: tuple[str, str]
+    parent: Container | None
+
+
 class Scope(NamedTuple):
-    """What the open elements say about the text inside them. Elements are known by number."""
+    """What the open elements say about the text inside them."""
 
-    tag: str = ""
-    block: str = ""
+    tag: str
+    block: str
     """The tag of the innermost block."""
-    container: int = 0
+    container: Container
     """The container that holds that block."""
-    inner_container: int = 0
-    article: int = 0
-    """The innermost ``article`` or ``main``, or 0."""
+    inner_container: Container
+    article: Container | None = None
+    """The innermost ``article`` or ``main``."""
     furniture: str = ""
     """The tag or word by which the page says that this is no part of the article."""
     in_link: bool = False
@@ -98,9 +109,10 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.lines: list[Line] = []
-        self._scopes, self._open = [Scope()], Counter()
+        page = Container(("", ""), None)
+        self._scopes, self._open = [Scope("", "", page, page)], Counter()
         self._parts: list[str] = []
-        self._plain_chars = self._tags = self._elements = 0
+        self._plain_chars = self._tags = 0
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -143,20 +155,21 @@ class _LineReader(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
         _, block, container, inner, article, furniture, in_link, is_unseen = self._scopes[-1]
-        self._elements += 1
         named = _furniture(tag, attributes)
         if tag in BLOCKS:
             block, container = tag, inner
             if tag in CONTAINERS:
-                inner = self._elements
-            if tag == "main" or (tag in HEADINGS and article and furniture == "header"):
+                inner = Container((tag, attributes.get("class") or ""), container)
+            # Some pages are one large form, and an article's own header holds its title.
+            is_title = tag in HEADINGS and article and furniture == "header"
+            if tag == "main" or (tag, furniture) == ("article", "form") or is_title:
                 furniture = ""
             elif tag == "article" and self._open["article"]:
                 furniture = "comment"
             elif named and furniture in ("", "header"):
                 furniture = named
             if tag in ("article", "main"):
-                article = self._elements
+                article = inner
         elif named:
             is_unseen = True
         is_unseen = is_unseen or tag in UNSEEN or _is_hidden(attributes)

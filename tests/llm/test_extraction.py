@@ -31,6 +31,13 @@ LAYOUTS = {
     f'<p>{BLOCKS[1]}<div class="ad">{CHATTER}</div><p>{BLOCKS[2]}<p class="promo">Buy<p>{BLOCKS[3]}'
     f"<p hidden>Unseen<p>{BLOCKS[4]}{LINKS}<article>{CHATTER}</article></article>"
     f"<div>{CHATTER}</div>",
+    "meaningless classes": f'<h1>Site</h1><div class="k1">{text_of(6, 25)}</div>{LINKS}'
+    f'<div class="k3">{BODY}<div class="k4">{text_of(7, 12)}</div></div>'
+    f'<div class="k5">{CHATTER * 3}</div>',
+    "sections": f"<main><h1>{BLOCKS[0]}</h1><section><p>{BLOCKS[1]}<div><p>{BLOCKS[2]}</div>"
+    f"<p>{BLOCKS[3]}</section><section><p>{BLOCKS[4]}</section><div>{CHATTER}</div></main>",
+    "table": f"<table><tr><td>{LINKS}<td>{BODY}<td><p>{text_of(8, 9)}<tr><td>Site, 2024</table>",
+    "one form": f"<form>{LINKS}<article>{BODY}</article>{CHATTER}</form>",
     "line breaks": f"{LINKS}<div>{'<br><br>'.join(BLOCKS)}</div>{LINKS}",
     "scripts": f'<title>Title</title><style>p{{}}</style><script>a = "</p>{CHATTER}"</script>'
     f"<main><!-- {CHATTER} -->{BODY}<noscript>{CHATTER}</noscript></main>",
