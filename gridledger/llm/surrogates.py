@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 from functools import partial
-from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +23,9 @@ from gridledger.llm.tasks import Columns, map_chunks, read_table, settle, text_c
 # Session setting with the key of the surrogates. Spark hides settings of such a name in its logs.
 KEY_SETTING = "spark.gridledger.surrogateSecret"
 
+# Each attempt settles most of the entities that are left, unless a format cannot hold them all.
+MAX_ATTEMPTS = 100
+
 MENTIONS = "array<struct<start: int, end: int, kind: string, value: string, gender: string>>"
 
 
@@ -67,7 +69,7 @@ def assign_surrogates(entities: DataFrame, key: str | None = None) -> DataFrame:
     held = pending.where("kind <> 'given_name'").selectExpr(
         "kind", "string(NULL) AS value", "value AS surrogate"
     )
-    for attempt in count():
+    for attempt in range(MAX_ATTEMPTS):
         schema = "kind string, value string, surrogate string"
         offers = map_chunks(pending, partial(_offers, secret, attempt), schema, sized_by="value")
         barred = held.withColumn("value", F.lit(None))
@@ -83,6 +85,7 @@ def assign_surrogates(entities: DataFrame, key: str | None = None) -> DataFrame:
         if granted.count() == pending.count():
             return held.where("value IS NOT NULL")
         pending = settle(pending.join(granted, ["kind", "value"], "left_anti"))
+    raise RuntimeError(f"no free surrogate for {pending.count()} entities; their format is used up")
 
 
 def replace_personal_data(
