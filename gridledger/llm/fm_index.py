@@ -1,8 +1,10 @@
-"""An FM-index over one shard of passages, searched for many passages at once.
+"""An FM-index over one shard of passages, and the matching statistics of many passages at once.
 
 The index (Ferragina and Manzini, 2000) keeps the Burrows-Wheeler transform of the passages in a
-wavelet tree and discards the text and the suffix array. A second wavelet tree holds the owner of
-each suffix, so that a match can be required to lie in an earlier document.
+wavelet tree, and nothing but bit vectors: the text and the suffix array are discarded. A second
+wavelet tree holds the owner of each suffix, so that a match can be required to lie in an earlier
+document. A match grows to the left by backward search and, where it cannot, is shortened on the
+right (Ohlebusch, Gog and Kügel, 2010), so a passage takes at most two steps for each symbol.
 """
 
 from __future__ import annotations
@@ -17,8 +19,32 @@ from gridledger.llm.arrays import Lists, bounds_of, changes
 LOW_BITS = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
 
 
+class BitVector:
+    """Bits packed into words, with the number of ones before each word."""
+
+    def __init__(self, bits: np.ndarray):
+        packed = np.packbits(bits, bitorder="little")
+        self._words = np.pad(packed, (0, 8 - len(packed) % 8)).view("<u8")
+        self._before = bounds_of(np.bitwise_count(self._words))
+        self.zeros = len(bits) - self._before[-1]
+
+    def rank(self, places: np.ndarray) -> np.ndarray:
+        """The number of ones before each place."""
+        word = places >> 6
+        within = self._words.take(word) & LOW_BITS.take(places & 63)
+        return self._before.take(word) + np.bitwise_count(within)
+
+    def select(self, ranks: np.ndarray) -> np.ndarray:
+        """The place of the one that has so many ones before it."""
+        word = np.searchsorted(self._before, ranks, "right") - 1
+        bits, left, places = self._words[word], ranks - self._before[word], np.zeros_like(ranks)
+        for width in (32, 16, 8, 4, 2, 1):
+            places += width * (np.bitwise_count(bits & LOW_BITS.take(places + width)) <= left)
+        return 64 * word + places
+
+
 class WaveletTree:
-    """A sequence of small integers as one bit vector per level, with counts for rank queries.
+    """A sequence of small integers as one bit vector for each of their binary digits.
 
     The nodes of a level are laid out as in the wavelet matrix of Claude and Navarro (2012), which
     needs no pointers and so suits an alphabet of words.
@@ -26,22 +52,18 @@ class WaveletTree:
 
     def __init__(self, values: np.ndarray):
         values = values.astype(np.uint32)
-        self._levels = []
-        for shift in reversed(range(int(values.max()).bit_length())):
-            is_one = values & (1 << shift) != 0
-            packed = np.packbits(is_one, bitorder="little")
-            bits = np.pad(packed, (0, 8 - len(packed) % 8)).view("<u8")
-            ones_before = bounds_of(np.bitwise_count(bits))
-            self._levels.append((shift, bits, ones_before, len(values) - ones_before[-1]))
+        self._levels: dict[int, BitVector] = {}
+        for digit in reversed(range(int(values.max()).bit_length())):
+            is_one = values & (1 << digit) != 0
+            self._levels[digit] = BitVector(is_one)
             values = np.concatenate([values.compress(~is_one), values.compress(is_one)])
 
     def _descend(self, values: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per level: the values' bit, the zeros before the places, and the places one level down."""
-        for shift, bits, ones_before, all_zeros in self._levels:
-            word, bit = places >> 6, (values >> shift) & 1
-            ones = np.bitwise_count(bits.take(word) & LOW_BITS.take(places & 63))
-            zeros = places - ones_before.take(word) - ones
-            places = zeros + bit * (all_zeros + places - 2 * zeros)
+        """Per level: the values' bit, the zeros before the places, and the places below."""
+        for digit, level in self._levels.items():
+            bit, ones = (values >> digit) & 1, level.rank(places)
+            zeros = places - ones
+            places = zeros + bit * (ones - zeros + level.zeros)
             yield bit, zeros, places
 
     def leaf_places(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -59,68 +81,88 @@ class WaveletTree:
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes in sorted order, by prefix doubling. The last symbol is unique."""
+    """The starts of the suffixes in sorted order. The last symbol has to be unique.
+
+    Each pass doubles the length of the prefixes that are compared, for the suffixes still tied.
+    """
+    order, tied = np.arange(len(text)), np.arange(len(text))
     ranks, known = text.copy(), 1
-    while True:
-        keys = ranks << 32
-        keys[:-known] |= ranks[known:]
-        order = np.argsort(keys)
-        is_new = changes(keys[order])
-        if is_new.all():
-            return order
-        ranks[order] = np.cumsum(is_new)
-        known *= 2
+    while len(tied):
+        starts = order[tied]
+        keys = ranks[starts] << 32 | ranks.take(starts + known, mode="clip")
+        by_key = np.argsort(keys)
+        order[tied] = starts = starts[by_key]
+        is_new = changes(keys[by_key])
+        ranks[starts] = np.maximum.accumulate(tied * is_new)
+        tied, known = tied.compress(~(is_new & np.roll(is_new, -1))), 2 * known
+    return order
 
 
 class FMIndex:
-    """Backward search in a text whose last symbol is unique and whose places each have an owner."""
+    """Search in a text whose last symbol is unique and whose places each have an owner.
+
+    A pattern is known by its *span*: the range of sorted suffixes that begin with it.
+    """
 
-    def __init__(self, text: np.ndarray, owners: np.ndarray):
+    def __init__(self, text: np.ndarray, owners: np.ndarray, depth: int):
         suffixes = suffix_array(text)
-        self.everything = np.array([[0], [len(text)]])
+        self._rows = len(text)
         self._preceding = WaveletTree(text[suffixes - 1])
         self._owners = WaveletTree(owners[suffixes])
         alphabet = np.arange(text.max() + 1)
         leaf_starts = self._preceding.leaf_places(alphabet, np.zeros_like(alphabet))
         self._leaf_to_row = bounds_of(np.bincount(text))[:-1] - leaf_starts
 
+        # For each length, a one at every border between the spans of the patterns of that length.
+        borders, symbols = np.zeros((depth, len(text) + 1), bool), text.astype(np.uint32)
+        borders[:, [0, -1]] = True
+        for length in range(1, depth):
+            last = symbols.take(suffixes + (length - 1), mode="clip")
+            borders[length, :-1] = borders[length - 1, :-1] | changes(last)
+        self._borders = BitVector(borders.ravel())
+
     def extend(self, spans: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The span of suffixes of each pattern after a symbol is put in front of it."""
+        """The span of each pattern after a symbol is put in front of it."""
         return self._leaf_to_row[symbols] + self._preceding.leaf_places(symbols, spans)
 
+    def shorten(self, spans: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The span of each pattern after it is cut to a length below the index's ``depth``."""
+        offsets = lengths * (self._rows + 1)
+        passed = self._borders.rank(offsets + spans[0] + 1)
+        return self._borders.select(np.stack([passed - 1, passed])) - offsets
+
     def occurs_before(self, spans: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """Whether each pattern occurs with a lesser owner than the one given."""
         return self._owners.count_below(owners, spans) > 0
 
 
-def repeated_intervals(
-    passages: Lists, owners: np.ndarray, streamed: np.ndarray, threshold: int
+def matching_statistics(
+    passages: Lists, owners: np.ndarray, streamed: np.ndarray, limit: int
 ) -> np.ndarray:
-    """Three rows (passage, start, end): long matches of the ``streamed`` passages in earlier ones.
+    """For each symbol: how many from there on, up to ``limit``, a passage of a lesser owner has.
 
-    Every passage is indexed. The streamed ones are then searched backwards, all in step. When a
-    match cannot grow, its length is the matching statistic of the place where it ends, and it is
-    reported if that reaches ``threshold``. The search resumes at the last place whose statistic can
-    still cover a further symbol, so the intervals cover exactly the repeated runs of that length.
+    Every passage is indexed. The ``streamed`` ones are then read backwards through the index, all
+    in step; the symbols of the others get 0.
     """
     # A symbol of its own precedes each passage and ends the text, so no match can cross a border.
-    borders = passages.values.max() + 1 + np.arange(len(passages) + 1)
-    text = np.insert(passages.values, passages.bounds, borders)
-    starts = passages.bounds[:-1] + np.arange(1, len(passages) + 1)
+    separators = passages.values.max() + 1 + np.arange(len(passages) + 1)
+    text = np.insert(passages.values, passages.bounds, separators)
     owners = np.unique(owners, return_inverse=True)[1]
-    index = FMIndex(text, np.append(np.repeat(owners, passages.sizes + 1), 0))
+    index = FMIndex(text, np.append(np.repeat(owners, passages.sizes + 1), 0), limit)
 
-    found = [np.empty((3, 0), np.int64)]
-    active = np.flatnonzero(streamed)
-    left = right = passages.sizes[active]
-    spans = np.repeat(index.everything, len(active), axis=1)
+    statistics = np.zeros_like(passages.values)
+    active = np.flatnonzero(streamed & (passages.sizes > 0))
+    places, lengths = passages.bounds[active + 1] - 1, np.zeros_like(active)
+    spans = np.repeat([[0], [len(text)]], len(active), axis=1)
     while len(active):
-        spans = index.extend(spans, text[starts[active] + left - 1])
-        grown = index.occurs_before(spans, owners[active])
-        found.append(np.stack([active, left, right])[:, ~grown & (right - left >= threshold)])
-        right = np.where(grown, right, np.minimum(right, left + threshold) - 1)
-        left = np.where(grown, left - 1, right)
-        goes_on = right >= threshold
-        spans = np.where(grown, spans, index.everything).compress(goes_on, axis=1)
-        active, left, right = active[goes_on], left[goes_on], right[goes_on]
-    return np.concatenate(found, axis=1)
+        extended = index.extend(spans, passages.values[places])
+        grown = index.occurs_before(extended, owners[active])
+        is_settled = grown | (lengths == 0)
+        lengths = np.where(grown, lengths + 1, np.clip(lengths - 1, 0, limit - 1))
+        extended[:, ~grown] = index.shorten(spans[:, ~grown], lengths[~grown])
+        statistics[places] = lengths
+        places = places - is_settled
+        goes_on = places >= passages.bounds[active]
+        spans = extended.compress(goes_on, axis=1)
+        active, places, lengths = active[goes_on], places[goes_on], lengths[goes_on]
+    return np.minimum(statistics, limit)

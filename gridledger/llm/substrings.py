@@ -8,6 +8,7 @@ therefore made by content, so that equal windows of words are sure to meet in on
 2. An anchor that occurs more than once gets a *home*, named after one block of words in which it
    stands. The anchors of a copied passage choose the same block, so the passage travels whole.
 3. A task fills shards with whole homes, indexes each and streams its passages through the index.
+   A window is a repeat if the matching statistic of its first word reaches the window's length.
 4. The passages of an anchor that is too common for one shard are dealt out to several homes. Each
    finds the repeats among its own. Only the windows that are new there go on to a further pass, in
    which equal windows share a home, or far fewer homes than before.
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import Lists, arrow_lists, changes, distinct, mix, ranges, runs
-from gridledger.llm.fm_index import repeated_intervals
+from gridledger.llm.fm_index import matching_statistics
 from gridledger.llm.tasks import (
     Columns,
     chunks,
@@ -65,10 +66,15 @@ class RepeatedPassages:
     anchor_words: int = 6
     """Shorter anchors are fewer, but more of them repeat by chance."""
     max_occurrences: int = 2048
-    """About how many occurrences of one anchor a home may get; at least 2."""
+    """About how many occurrences of one anchor a home may get."""
     shard_bytes: int = 4 << 20
     """A shard takes no further home once it holds this much."""
 
+    def __post_init__(self):
+        sizes = self.window_words, self.anchor_words, self.shard_bytes
+        if min(sizes) < 1 or self.max_occurrences < 2:
+            raise ValueError("all settings must be positive, and max_occurrences at least 2")
+
     def remove(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` and ``removed``.
 
@@ -122,7 +128,7 @@ class RepeatedPassages:
         return anchors[firsts], ids[firsts], starts[firsts], lasts - firsts + 1
 
     def _routes(self, anchored: DataFrame) -> DataFrame:
-        """Per document, the runs whose anchor repeats: where each goes, and if it can be a repeat."""
+        """Per document, the runs whose anchor repeats, their homes, and which may be repeats."""
         block = f"xxhash64(doc_id, start DIV {BLOCK_WORDS})"
         repeated = (
             anchored.groupBy("anchor")
@@ -186,26 +192,30 @@ class RepeatedPassages:
         for shard in self._shards(batches):
             words = split_words(shard["text"])
             _, symbols = distinct(words.strings(np.arange(len(words))))
-            intervals = repeated_intervals(
+            statistics = matching_statistics(
                 Lists(symbols, words.bounds),
                 shard["doc_id"].to_numpy(),
                 np.asarray(shard["is_later"]),
                 self.window_words,
             )
-            yield *_stretches(shard, *intervals), *[pa.nulls(intervals.shape[1])] * 4
-            yield self._undecided(shard, words, intervals)
-
-    def _undecided(self, shard: pa.RecordBatch, words: Words, intervals: np.ndarray) -> Columns:
-        """The windows that lie in no interval, but that another home may have in an earlier text."""
-        (passages, starts, ends), homes = intervals, shard["homes"].to_numpy()
-        dealt = homes[passages] > 1
-        firsts, counts = words.bounds[passages] + starts, ends - starts - self.window_words + 1
-        is_new = np.repeat(homes > 1, words.counts) & (words.remaining >= self.window_words)
-        is_new[ranges(firsts[dealt], counts[dealt])] = False
-
-        windows = np.flatnonzero(is_new)
+            is_repeat = statistics == self.window_words
+            yield self._intervals(shard, words, np.flatnonzero(is_repeat))
+            is_dealt = np.repeat(shard["homes"].to_numpy() > 1, words.counts)
+            undecided = is_dealt & ~is_repeat & (words.remaining >= self.window_words)
+            if undecided.any():
+                yield self._passed_on(shard, words, np.flatnonzero(undecided))
+
+    def _intervals(self, shard: pa.RecordBatch, words: Words, windows: np.ndarray) -> Columns:
+        """The stretches that runs of consecutive repeated windows cover."""
+        firsts, lasts = runs(changes(windows - np.arange(len(windows))))
+        rows, starts = words.locate(windows[firsts])
+        ends = starts + lasts - firsts + self.window_words
+        return *_stretches(shard, rows, starts, ends), *[pa.nulls(len(rows))] * 4
+
+    def _passed_on(self, shard: pa.RecordBatch, words: Words, windows: np.ndarray) -> Columns:
+        """Windows that another home may hold earlier, each as a passage for the next pass."""
         rows, places = words.locate(windows)
-        fewer = -(-homes[rows] // self.max_occurrences)
+        fewer = -(-shard["homes"].to_numpy()[rows] // self.max_occurrences)
         turns = mix(shard["home"].to_numpy()[rows]).view(np.int64) % fewer
         return (
             *_stretches(shard, rows, places, places + self.window_words),
@@ -220,8 +230,8 @@ def _stretches(
     shard: pa.RecordBatch, passages: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> Columns:
     """Ranges of words of a shard's passages, as ranges of the documents that those came from."""
-    ids, versions, offsets = (shard[it].to_numpy()[passages] for it in ("doc_id", "version", "start"))
-    return ids, versions, offsets + starts, offsets + ends
+    ids, versions, offsets = shard.select(["doc_id", "version", "start"]).take(passages).columns
+    return ids, versions, offsets.to_numpy() + starts, offsets.to_numpy() + ends
 
 
 def _without_repeats(chunk: pa.RecordBatch) -> Columns:

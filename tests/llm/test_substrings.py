@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridledger.llm.arrays import Lists, bounds_of
-from gridledger.llm.fm_index import WaveletTree, repeated_intervals, suffix_array
+from gridledger.llm.fm_index import BitVector, WaveletTree, matching_statistics, suffix_array
 from gridledger.llm.substrings import RepeatedPassages, repeated_passage_removal
 from gridledger.llm.substrings_sql import REPEATED_PASSAGE_REMOVAL
 from tests.llm.corpus import (
@@ -56,8 +56,8 @@ def patchwork():
         words = []
         for part in range(random.randrange(6)):
             start, length = random.randrange(700), random.choice([5, 12, 13, 14, 40, 300])
-            fresh = prose(f"{number} {part}", length)
-            words += random.choice([stock[start : start + length], stock[:30], fresh, ["la", "di"] * 9])
+            cut, fresh = stock[start : start + length], prose(f"{number} {part}", length)
+            words += random.choice([cut, stock[:30], fresh, ["la", "di"] * 9])
         rows.append((number, "".join(word + random.choice(" \n\t") for word in words)))
     return rows
 
@@ -69,23 +69,35 @@ def test_wavelet_counts_and_suffix_order(values, data):
     high, bound = data.draw(st.integers(low, len(values))), data.draw(st.sampled_from(values))
     tree, span = WaveletTree(np.array(values)), np.array([[low], [high]])
     assert tree.count_below(np.array([bound]), span) == sum(it < bound for it in values[low:high])
-    assert np.diff(tree.leaf_places(np.array([bound]), span), axis=0) == values[low:high].count(bound)
+    first, beyond = tree.leaf_places(np.array([bound]), span)
+    assert beyond - first == values[low:high].count(bound)
     text = [*values, 10]
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda n: text[n:])
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(
-    st.lists(st.tuples(st.integers(0, 4), st.lists(st.integers(0, 2), min_size=4)), min_size=1),
-    st.integers(1, 4),
+    st.lists(st.tuples(st.integers(0, 4), st.lists(st.integers(0, 2), min_size=1)), min_size=1),
+    st.integers(1, 6),
 )
-def test_intervals_cover_the_repeated_windows(rows, size):
+def test_matching_statistics_equal_brute_force(rows, limit):
+    def statistic(owner, rest):
+        earlier = [bytes(symbols) for other, symbols in rows if other < owner]
+        prefixes = (bytes(rest[:length]) for length in range(1, min(limit, len(rest)) + 1))
+        return sum(any(prefix in text for text in earlier) for prefix in prefixes)
+
     owners, lists = zip(*rows, strict=True)
     passages = Lists(np.concatenate(lists), bounds_of(list(map(len, lists))))
-    covered = [set() for _ in rows]
-    for row, *span in repeated_intervals(passages, np.array(owners), np.ones(len(rows)), size).T:
-        covered[row].update(range(*span))
-    assert covered == covered_places(rows, size)
+    found = matching_statistics(passages, np.array(owners), np.ones(len(rows), bool), limit)
+    expected = [statistic(owner, it[n:]) for owner, it in rows for n in range(len(it))]
+    assert found.tolist() == expected
+
+
+def test_select_undoes_rank():
+    bits = np.random.default_rng(1).random(5000) < np.linspace(0, 1, 5000) ** 4
+    vector, ones = BitVector(bits), np.flatnonzero(bits)
+    assert vector.rank(ones).tolist() == list(range(len(ones)))
+    assert vector.select(vector.rank(ones)).tolist() == ones.tolist()
 
 
 @pytest.mark.parametrize(
