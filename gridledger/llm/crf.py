@@ -28,8 +28,8 @@ def _messages(potentials: np.ndarray, moves: np.ndarray, opens: np.ndarray) -> n
     places, labels = potentials.shape
     padding = -places % LANE_STEPS
     potentials = np.pad(potentials, ((0, padding), (0, 0)), constant_values=1)
-    potentials = potentials.reshape(-1, LANE_STEPS, labels).transpose(1, 2, 0)
-    opens = np.pad(opens, (0, padding)).reshape(-1, LANE_STEPS).T
+    potentials = potentials.reshape(-1, LANE_STEPS, labels).transpose(1, 2, 0).copy()
+    opens = np.pad(opens, (0, padding)).reshape(-1, LANE_STEPS).T.copy()
     lanes = opens.shape[1]
 
     messages = np.empty((lanes, LANE_STEPS, labels))
@@ -62,8 +62,9 @@ class ChainModel:
 
     def potentials(self, features: Lists) -> np.ndarray:
         """For each list of features, how much it favours each label; the best has 1."""
-        scores = features.sum(self.weights.take(features.values, axis=0)).astype(float)
-        return np.exp(scores - scores.max(axis=1, keepdims=True))
+        by_label = [features.sum(weights.take(features.values)) for weights in self.weights.T]
+        scores = np.array(by_label, float)
+        return np.exp(scores - scores.max(axis=0)).T
 
     def _both_ways(self, potentials: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
         moves = np.exp(self.transitions)

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import Lists, below, bounds_of, changes, distinct, mix, ranges, runs
 from gridledger.llm.crf import ChainModel, fit_chain
-from gridledger.llm.tasks import Columns, id_and_text, map_chunks, read_table, text_column
+from gridledger.llm.tasks import (
+    CHUNK_BYTES,
+    Columns,
+    id_and_text,
+    map_chunks,
+    read_table,
+    text_column,
+)
 from gridledger.llm.words import ALPHABETIC, Words, split_words
 
 UNDETERMINED = "und"
@@ -100,7 +107,8 @@ class LanguageModel:
         Each word counts for each language by its probability, and ties go to the first language
         by name. A text that is null or has no letter is ``und`` with a score of 0.
         """
-        return text_column(self._identify, "struct<lang_pred: string, score: double>", text)
+        kind = "struct<lang_pred: string, score: double>"
+        return text_column(self._identify, kind, text, size=self._chunk_bytes)
 
     def keep_identified(
         self, documents: DataFrame, languages: Sequence[str] | None = None, min_score: float = 0.5
@@ -116,14 +124,19 @@ class LanguageModel:
             wanted = pa.array(self.languages if languages is None else languages, pa.string())
             return pc.and_(is_sure, pc.is_in(labels, wanted))
 
-        return documents.where(text_column(accepted, "boolean", "text"))
+        return documents.where(text_column(accepted, "boolean", "text", size=self._chunk_bytes))
 
     def spans(self, documents: DataFrame) -> DataFrame:
         """The runs of words in one language, with their place and mean probability.
 
         Words are runs of letters, and ``span`` has their text with A to Z lower-cased.
         """
-        return map_chunks(id_and_text(documents), self._spans, SPAN)
+        return map_chunks(id_and_text(documents), self._spans, SPAN, size=self._chunk_bytes)
+
+    @property
+    def _chunk_bytes(self) -> int:
+        """Each word takes memory for each language, so many languages need smaller chunks."""
+        return min(CHUNK_BYTES, 8 * CHUNK_BYTES // len(self.languages))
 
     def _label(self, texts: pa.Array) -> tuple[Words, Lists, np.ndarray]:
         words, lettered, chains, forms = _read(texts)

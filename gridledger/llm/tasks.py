@@ -68,18 +68,20 @@ def supply_library(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def _cuts(texts: pa.Array) -> Iterator[slice]:
+def _cuts(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     offsets = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        end = min(int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES)), start + CHUNK_ROWS)
+        end = min(int(np.searchsorted(offsets, offsets[start] + size)), start + CHUNK_ROWS)
         yield slice(start, end)
         start = end
 
 
-def chunks(batches: Iterable[pa.RecordBatch], sized_by: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of Arrow batches in chunks, measured by a string or binary column."""
-    return (batch[cut] for batch in batches for cut in _cuts(batch[sized_by]))
+def chunks(
+    batches: Iterable[pa.RecordBatch], sized_by: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in chunks of ``size`` bytes of a string or binary column."""
+    return (batch[cut] for batch in batches for cut in _cuts(batch[sized_by], size))
 
 
 def _typed(column: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:
@@ -105,18 +107,21 @@ def map_chunks(
     compute: Callable[[pa.RecordBatch], Columns],
     schema: str,
     sized_by: str = "text",
+    size: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The columns that ``compute`` returns, in the order of ``schema``, for each chunk of rows."""
-    return map_stream(rows, lambda batches: map(compute, chunks(batches, sized_by)), schema)
+    return map_stream(rows, lambda batches: map(compute, chunks(batches, sized_by, size)), schema)
 
 
-def text_column(compute: Callable, kind: str, text: Column | str, *others: Column) -> Column:
+def text_column(
+    compute: Callable, kind: str, text: Column | str, *others: Column, size: int = CHUNK_BYTES
+) -> Column:
     """A column of type ``kind`` that ``compute`` derives from each chunk of the given columns."""
     supply_library(SparkSession.active())
     target = to_arrow_type(DataType.fromDDL(kind))
 
     def run(*columns: pa.Array) -> pa.Array:
-        parts = [compute(*(column[cut] for column in columns)) for cut in _cuts(columns[0])]
+        parts = [compute(*(column[cut] for column in columns)) for cut in _cuts(columns[0], size)]
         return pa.chunked_array([_typed(part, target) for part in parts], target).combine_chunks()
 
     text = F.col(text) if isinstance(text, str) else text
