@@ -14,7 +14,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
@@ -119,6 +119,11 @@ def _is_well_formed(text: str) -> str:
     return " AND ".join(f"{_from_json(envelope, seal)}.{_SEAL}" for envelope in envelopes)
 
 
+def read_checked_json(text: str, kind: DataType) -> Column:
+    """More fields of a ``text`` column whose syntax and lists ``with_parsed_json`` has passed."""
+    return F.expr(_from_json(_with_text_quoted(quoted(text), kind), kind))
+
+
 def with_parsed_json(rows: DataFrame, text: str, kind: DataType, name: str) -> DataFrame:
     """Add the column ``name``: the JSON in the column ``text`` as a value of ``kind``.
 

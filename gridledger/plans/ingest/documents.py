@@ -17,7 +17,7 @@ from gridledger.operators.drift import field_census
 from gridledger.operators.latest import latest_by_key
 from gridledger.operators.lookup import KeyFilter
 from gridledger.operators.nested import unnest
-from gridledger.operators.parsing import with_parsed_json
+from gridledger.operators.parsing import read_checked_json, with_parsed_json
 from gridledger.plans.views import for_display
 from gridledger.schemas.results import (
     DOCUMENT_ENTRY,
@@ -158,12 +158,9 @@ def split_documents(warehouse: Warehouse, landing: str) -> DataFrame:
 
     def split(files: DataFrame, delivery: Delivery) -> None:
         parsed = parse_files(files.where(is_scanned()), ANY_OBJECT).where("status = 'ok'")
-        documents = with_parsed_json(parsed, "body", list_of(DOCUMENT_HEADER), "typed").selectExpr(
-            "file_id",
-            "inline(transform(documents, (fields, doc_index) ->"
-            " struct(doc_index, fields, get(typed, doc_index) AS declared)))",
-        )
-        parts = documents.selectExpr(
+        declared = read_checked_json("body", list_of(DOCUMENT_HEADER)).alias("declared")
+        forms = F.arrays_zip(F.col("documents").alias("fields"), declared).alias("forms")
+        parts = unnest(parsed.select("file_id", forms), "forms", "doc_index").selectExpr(
             "file_id",
             "doc_index",
             "declared.subsession_id",

@@ -80,19 +80,14 @@ class PeriodLanding:
         return between_times(self._ledger.read(), "period_start", start, end)
 
     def land(self, periods: DataFrame, records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write the records, then enter the periods in the ledger; return the records as read.
-
-        A fetch of the same run that is left without any period is removed.
-        """
-        had_fetches, fetch_id = self._ledger.exists(), self._fetches.claim("fetch")
+        """Write the records, then enter the periods in the ledger; return the records as read."""
+        fetch_id = self._fetches.claim("fetch")
         writes = [
             partial(write_json, rows.select(RECORD_KINDS[kind].names), self._folder(kind, fetch_id))
             for kind, rows in records.items()
         ]
         side_by_side(self._spark, *writes)
         self._ledger.upsert(periods.withColumn("fetch_id", F.lit(fetch_id)).select(_LEDGER.names))
-        for name in self._superseded() if had_fetches else ():
-            self._fetches.remove_if_own(name)
         return {kind: self._fetched(kind, [fetch_id]) for kind in records}
 
     def read(
@@ -108,6 +103,12 @@ class PeriodLanding:
         yield self._records(["results"], pending)["results"]
         self._loaded.upsert(pending.select(_LEDGER.names))
 
+    def drop_superseded(self) -> None:
+        """Remove the fetches of this run that no period counts on any more."""
+        if len(self._fetches.names()) > 1:
+            for name in self._superseded():
+                self._fetches.remove_if_own(name)
+
     def unused_locations(self) -> list[str]:
         """Superseded and abandoned fetches, for the owner of the storage to expire."""
         return list(map(self._fetches.child, self._superseded()))
@@ -176,6 +177,7 @@ def fetch_sessions(
         landing.finished_periods(start, end).drop("fetch_id")
     )
     landed = landing.land(periods.distinct(), {"sessions": sessions, **records})
+    landing.drop_superseded()
     return key_presence(landed, "period")
 
 
@@ -206,8 +208,7 @@ def backfill(
         period_of = sessions.select("subsession_id", "period", "turn")
         wanted = KeyFilter(sessions, ["subsession_id"])
         documents = raw_documents(last_files(warehouse, files, wanted))
-        documents = last_deliveries(wanted.apply(documents))
-        results = stage(documents.join(period_of, "subsession_id"), ["turn"])
+        results = stage(last_deliveries(documents.join(period_of, "subsession_id")), ["turn"])
         for turn in turns:
             due = F.col("turn") == turn
             records = {"sessions": sessions.where(due), "results": results.where(due)}
