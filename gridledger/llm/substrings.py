@@ -92,7 +92,7 @@ class RepeatedPassages:
         routed = join_null_safe(texts, routes.hint("merge"), ["doc_id"])
         passages, intervals = map_chunks(routed, self._cut_passages, PASSAGE), []
         while not intervals or not passages.isEmpty():
-            gathered = passages.repartition("home").sortWithinPartitions("home")
+            gathered = passages.repartition("home").distinct().sortWithinPartitions("home")
             searched = settle(map_stream(gathered, self._search_shards, PASSAGE))
             intervals.append(searched.where("text IS NULL"))
             passages = searched.where("text IS NOT NULL")
@@ -149,7 +149,11 @@ class RepeatedPassages:
         return homed.groupBy("doc_id").agg(F.collect_set(route).alias("routes"))
 
     def _cut_passages(self, chunk: pa.RecordBatch) -> Columns:
-        """Join neighbouring runs that go the same way, and cut out their text."""
+        """Join neighbouring runs that go the same way, and cut out their text.
+
+        A row that repeats the one before it has nothing to add.
+        """
+        chunk = chunk.filter(changes(chunk["doc_id"].to_numpy(), chunk["version"].to_numpy()))
         words, routes = split_words(chunk["text"]), chunk["routes"].flatten()
         rows = np.repeat(np.arange(len(chunk)), pc.list_value_length(chunk["routes"]))
         starts, counts, *destination = map(np.asarray, routes.flatten())
