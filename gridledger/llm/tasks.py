@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 import gridledger
 from gridledger.llm.arrays import bounds_of
 from gridledger.sources.folders import Folder
-from gridledger.sources.inputs import input_location
+from gridledger.sources.inputs import input_location, spread
 from gridledger.sources.scratch import scratch_location, stage
 
 # A chunk ends with the row that brings it to either limit. A text is never cut.
@@ -33,8 +33,8 @@ _supplied_applications: set[str] = set()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table of a data folder."""
-    return spark.read.parquet(input_location(data_dir, name))
+    """The named table of a data folder, shared among all cores even if it is one small file."""
+    return spread(spark.read.parquet(input_location(data_dir, name)))
 
 
 def settle(rows: DataFrame) -> DataFrame:
