@@ -54,7 +54,7 @@ class TemperatureMix:
     """How often a source may be gone through. This limit comes before the target."""
     budget_share: float = 1.0
     """The tokens to draw, as a multiple of those that there are."""
-    block_documents: int = 1024
+    block_documents: int = 128
     """About how many documents a block of the largest source holds."""
     seed: int = 0
 

@@ -1,6 +1,7 @@
 """The mix meets its entropy target or its repetition limit, and every source its budget."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridledger.llm.mixing import ADDED_COLUMNS, TemperatureMix, temperature_mix
 from tests.llm.corpus import ODD_ROWS, documents, with_clashes, words_of
-from tests.support import records, sort_rows, tuples
+from tests.support import NO_AUTOMATIC_BROADCAST, plan_of, records, settings, sort_rows, tuples
 
 SOURCES = ["big"] * 1200 + ["middle"] * 300 + ["small"] * 80 + [None] * 40
 ROWS = [(number, "word " * (number % 19), None, source) for number, source in enumerate(SOURCES)]
@@ -76,6 +77,12 @@ def test_odd_rows_of_one_source_are_each_drawn_once(spark):
     assert records(TemperatureMix().draw(documents(spark, []))) == []
 
 
+def test_texts_are_shuffled_once_however_many_blocks_there_are(spark):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(TemperatureMix().draw(documents(spark, ROWS)))
+    assert len(re.findall(r"\) Exchange\nInput .*document#", plan)) == 1
+
+
 def test_a_missing_token_count_is_one(spark):
     drawn = TemperatureMix().draw(documents(spark, ROWS[:5]), F.expr("nullif(doc_id - 1, 2)"))
     assert tuples(drawn, "doc_id", "n_tokens") == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 3)]
