@@ -3,6 +3,7 @@
 from gridledger.llm.command import store
 from gridledger.llm.duplicates import near_duplicate_groups
 from gridledger.llm.extraction import page_main_texts
+from gridledger.llm.fingerprints import document_fingerprints
 from gridledger.llm.language import language_predictions
 from gridledger.llm.licenses import license_labels
 from gridledger.llm.mixing import temperature_mix
@@ -14,6 +15,7 @@ from gridledger.llm.surrogates import pseudonymised_documents
 QUERIES = {
     query.__name__: query
     for query in (
+        document_fingerprints,
         language_predictions,
         license_labels,
         near_duplicate_groups,

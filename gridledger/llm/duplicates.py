@@ -39,6 +39,7 @@ from gridledger.llm.tasks import (
 from gridledger.llm.words import shingle_sets
 from gridledger.operators.components import connected_components
 from gridledger.operators.joins import join_null_safe
+from gridledger.sources.scratch import release
 
 # Towards the size of a slice a document counts as at least so many shingles, to bound its members.
 LEAST_WEIGHT = 256
@@ -82,6 +83,7 @@ class NearDuplicates:
             more = self._confirm(texts, self._visits(_with_component(sliced, components)))
             links = more.union(components.select("node", "component"))
             components = connected_components(links, "doc_id", "root")
+        release(originals, stars)
 
         grouped = _with_component(sketches.select("doc_id", "n_shingles"), components)
         return grouped.withColumn("kept", F.expr("doc_id <=> component_id"))

@@ -108,15 +108,18 @@ def _name_parts(match: re.Match) -> Iterator[Mention]:
 
 def find_mentions(text: str) -> list[Mention]:
     """The mentions of a text, in order. Once a person is named, either name alone is one too."""
-    mentions, names = [], {}
-    for match in ENTITY.finditer(text):
-        kind = match.lastgroup
+    mentions, names, done = [], {}, 0
+    while match := ENTITY.search(text, done):
+        kind, done = match.lastgroup, match.end()
         if kind == "person":
             for part in _name_parts(match):
                 names.setdefault(part.value, part)
                 mentions.append(part)
         elif value := _value(kind, match[kind]):
             mentions.append(Mention(*match.span(kind), kind, value))
+        else:
+            # What only looked like one kind may still hold another.
+            done = match.start() + 1
     if names:
         edges = [0, *(edge for mention in mentions for edge in mention[:2]), len(text)]
         for start, end in zip(edges[0::2], edges[1::2], strict=True):

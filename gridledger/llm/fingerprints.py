@@ -12,12 +12,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import arrow_lists
 from gridledger.llm.minhash import signatures
-from gridledger.llm.tasks import text_column
+from gridledger.llm.tasks import read_table, text_column
 from gridledger.llm.words import shingle_sets
 
 
@@ -68,3 +68,9 @@ def as_hex(fingerprint: Column | str) -> Column:
     """A fingerprint as lower-case hexadecimal text."""
     digits = F.transform(fingerprint, lambda word: F.lpad(F.hex(word), 16, "0"))
     return F.lower(F.array_join(digits, ""))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, to be stored and compared when the texts are out of reach."""
+    documents = read_table(spark, data_dir, "documents")
+    return documents.select("doc_id", Fingerprinter().fingerprint("text").alias("fingerprint"))

@@ -39,6 +39,7 @@ from gridledger.llm.tasks import (
 )
 from gridledger.llm.words import Words, split_words
 from gridledger.operators.joins import join_null_safe
+from gridledger.sources.scratch import release
 
 # No run of windows crosses from one block of so many words into the next.
 BLOCK_WORDS = 128
@@ -96,6 +97,7 @@ class RepeatedPassages:
             searched = settle(map_stream(gathered, self._search_shards, PASSAGE))
             intervals.append(searched.where("text IS NULL"))
             passages = searched.where("text IS NOT NULL")
+        release(routes)
 
         repeats = (
             reduce(DataFrame.union, intervals)

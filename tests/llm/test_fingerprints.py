@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridledger.llm.arrays import Lists, below, mix
-from gridledger.llm.fingerprints import Fingerprinter, as_hex
+from gridledger.llm.fingerprints import Fingerprinter, as_hex, document_fingerprints
 from gridledger.llm.minhash import bins_per_band, signatures
+from gridledger.llm.tasks import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, text_of, with_clashes
 from tests.support import records
 
@@ -72,3 +73,11 @@ def test_a_null_fingerprint_has_no_likeness(spark):
 def test_bins_must_fill_whole_words():
     with pytest.raises(ValueError, match="64-bit"):
         Fingerprinter(bins=10)
+
+
+def test_the_query_gives_copies_one_fingerprint(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    texts = read_table(spark, data_dir, "documents")
+    printed = document_fingerprints(spark, data_dir).join(texts, "doc_id")
+    distinct = texts.select("text").distinct().count()
+    assert printed.select("text", "fingerprint").distinct().count() == distinct < printed.count()

@@ -70,6 +70,10 @@ def test_neighbouring_entities_are_told_apart():
     assert tuple(mention.kind for mention in find_mentions(" ".join(written))) == kinds
 
 
+def test_a_false_account_number_hides_no_card():
+    assert [mention[:3] for mention in find_mentions("AB12 4000123412341234")] == [(5, 21, "card")]
+
+
 def test_one_entity_has_one_surrogate_in_all_spellings(spark):
     texts = ["+1 (202) 555-0143 Kim@example.com", "202-555-0143 kim@example.com"]
     first, second = (re.sub(r"\W", "", text).lower() for text in replaced(spark, texts))
