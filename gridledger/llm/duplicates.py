@@ -6,7 +6,8 @@
 3. A hub and all who have an edge to it form a *star*. A task confirms those edges on the full sets.
    Members that the hub does not connect are compared with the others in the same task, so a poor
    hub loses no link. It returns one link per connected member.
-4. A star too large for one task is cut into slices. Members that remain outside its largest
+4. A star too large for one task first loses the members that have too many shingles of their own to
+   be linked with any other. The rest is cut into slices, and those who remain outside its largest
    component afterwards meet the other slices too.
 5. The groups are the connected components of all links.
 """
@@ -20,11 +21,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from gridledger.llm.arrays import Lists, arrow_lists, bounds_of
+from gridledger.llm.arrays import Lists, arrow_lists, bounds_of, distinct
 from gridledger.llm.minhash import band_keys, bins_per_band, signatures
 from gridledger.llm.tasks import (
     CHUNK_ROWS,
@@ -44,6 +45,9 @@ from gridledger.sources.scratch import release
 # Towards the size of a slice a document counts as at least so many shingles, to bound its members.
 LEAST_WEIGHT = 256
 
+# ``digest`` identifies a set of shingles, and ``tag`` is a shorter name for it.
+SKETCH = "doc_id bigint, n_shingles bigint, digest binary, tag bigint, buckets array<bigint>"
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -67,20 +71,21 @@ class NearDuplicates:
         the result. Other columns are ignored, and no rows give no rows.
         """
         texts = id_and_text(documents)
-        schema = "doc_id bigint, n_shingles bigint, digest binary, buckets array<bigint>"
-        sketches = settle(map_chunks(texts, self._sketch, schema))
+        sketches = settle(map_chunks(texts, self._sketch, SKETCH))
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        originals = settle(
-            linkable.groupBy("digest", "n_shingles", "buckets").agg(F.min("doc_id").alias("root"))
-        )
+        by_set = linkable.groupBy("digest", "tag", "n_shingles", "buckets")
+        originals = settle(by_set.agg(F.min("doc_id").alias("root")))
         copies = linkable.join(originals, "digest").select("doc_id", "root")
 
         stars = settle(self._stars(originals))
-        links = self._confirm(texts, _slices(stars)).unionByName(copies)
+        tiles, large = _slices(stars.where("slices = 1"), "hub"), stars.where("slices > 1")
+        if not large.isEmpty():
+            hopeful = settle(self._hopeful(texts, originals, large))
+            tiles, large = tiles.union(_slices(hopeful, "centre")), hopeful.where("slices > 1")
+        links = self._confirm(texts, tiles).unionByName(copies)
         components = connected_components(links, "doc_id", "root")
-        sliced = stars.where("slices > 1")
-        if not sliced.isEmpty():
-            more = self._confirm(texts, self._visits(_with_component(sliced, components)))
+        if not large.isEmpty():
+            more = self._confirm(texts, self._visits(_with_component(large, components)))
             links = more.union(components.select("node", "component"))
             components = connected_components(links, "doc_id", "root")
         release(originals, stars)
@@ -103,12 +108,19 @@ class NearDuplicates:
         keys = band_keys(signatures(sets, self.bins), width)
         digests = [xxh3_128_digest(sets[row]) for row in range(len(sets))]
         buckets = arrow_lists(keys.ravel(), np.arange(len(sets) + 1) * keys.shape[1])
-        return chunk["doc_id"], sets.sizes, digests, buckets
+        return chunk["doc_id"], sets.sizes, digests, _tags(sets), buckets
+
+    def _holdings(self, chunk: pa.RecordBatch) -> Columns:
+        """Each shingle of a chunk once, with how many of its sets have it and the tag of one."""
+        sets = shingle_sets(chunk["text"], self.shingle_words)
+        places, numbers = distinct(sets.values)
+        tags = _tags(sets)[sets.owners[places]]
+        return sets.values[places].view(np.int64), np.bincount(numbers), tags
 
-    def _parts(self, members: DataFrame, name: str) -> DataFrame:
-        """Per hub, into how many parts these members must be cut."""
+    def _parts(self, members: DataFrame, name: str, *more: Column) -> DataFrame:
+        """Per hub, into how many parts these members must be cut, and any ``more`` aggregates."""
         parts = F.least(F.ceil(F.sum("weight") / self.slice_shingles), F.count("*"))
-        return members.groupBy("hub").agg(parts.alias(name))
+        return members.groupBy("hub").agg(parts.alias(name), *more)
 
     def _stars(self, originals: DataFrame) -> DataFrame:
         """Each hub with itself and the other members of its buckets, and its number of slices."""
@@ -126,6 +138,35 @@ class NearDuplicates:
         members = settle(edges.distinct())
         return join_null_safe(members, self._parts(members, "slices"), ["hub"])
 
+    def _hopeful(self, texts: DataFrame, originals: DataFrame, stars: DataFrame) -> DataFrame:
+        """The members of stars that can have a link there, with a new ``centre`` and ``slices``.
+
+        A *private* shingle, which no other member has, is in each union and in no intersection.
+        That rules out most pages that share only a template. The member with the fewest of them
+        is the likeliest to connect the rest, and becomes the centre.
+        """
+        wanted = texts.join(stars.select("doc_id"), "doc_id", "left_semi")
+        private = (
+            map_chunks(wanted, self._holdings, "shingle bigint, holders bigint, tag bigint")
+            .groupBy("shingle")
+            .agg(F.sum("holders").alias("holders"), F.min("tag").alias("tag"))
+            .where("holders = 1")
+            .groupBy("tag")
+            .agg(F.count("*").alias("private"))
+        )
+        sets = originals.selectExpr("root AS doc_id", "tag", "n_shingles")
+        members = settle(stars.join(sets.join(private, "tag", "left"), "doc_id").fillna(0))
+        least = members.groupBy("hub").agg(
+            F.min("private").alias("fewest"), F.min("n_shingles").alias("smallest")
+        )
+        shared = "(n_shingles - private)"
+        least_union = f"(n_shingles + greatest(fewest, smallest - {shared}))"
+        hopeful = join_null_safe(members.drop("slices"), least, ["hub"]).where(
+            f"100 * {shared} >= {self.percent} * {least_union}"
+        )
+        centre = F.expr("min(struct(private, doc_id)).doc_id AS centre")
+        return join_null_safe(hopeful, self._parts(hopeful, "slices", centre), ["hub"])
+
     def _visits(self, members: DataFrame) -> DataFrame:
         """Tiles in which the members outside a star's largest component meet each of its slices."""
         members = settle(members)
@@ -207,9 +248,13 @@ def connect(sets: Lists, labels: np.ndarray, percent: int) -> np.ndarray:
     return labels
 
 
-def _slices(stars: DataFrame) -> DataFrame:
-    """One tile for each slice of a star. The hub is in all of them."""
-    own = "if(doc_id = hub, sequence(0, slices - 1), array(pmod(xxhash64(doc_id), slices)))"
+def _tags(sets: Lists) -> np.ndarray:
+    return sets.sum(sets.values).view(np.int64)
+
+
+def _slices(stars: DataFrame, centre: str) -> DataFrame:
+    """One tile for each slice of a star. The member that is its ``centre`` is in all of them."""
+    own = f"if(doc_id = {centre}, sequence(0, slices - 1), array(pmod(xxhash64(doc_id), slices)))"
     return stars.selectExpr(
         "hub", "doc_id", "doc_id AS component_id", "0L AS party", f"explode({own}) AS slice"
     )

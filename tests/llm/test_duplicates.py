@@ -59,6 +59,15 @@ def test_groups_equal_brute_force(spark, percent, slice_shingles):
     assert tuples(found) == all_pairs_groups(rows, percent)
 
 
+def test_pages_that_share_only_a_template_never_visit_other_slices(spark, monkeypatch):
+    monkeypatch.setattr(NearDuplicates, "_visits", lambda *_: pytest.fail("slices were paired"))
+    rows = [(number, f"{text_of('template', 200)} {text_of(number, 30)}") for number in range(300)]
+    rows.append((300, rows[150][1] + " more"))
+    found = tuples(NearDuplicates(85, slice_shingles=5000).groups(documents(spark, rows)))
+    assert found == all_pairs_groups(rows, 85)
+    assert [row[0] for row in found if not row[3]] == [300]
+
+
 def test_the_threshold_itself_links(spark):
     first, second = prose(1, 104), prose(2, 104)
     rows = list(enumerate(map(" ".join, [first, first[:89], second, second[:88]])))
