@@ -37,6 +37,8 @@ from gridledger.sources.inputs import Inputs, input_location, read_input, read_i
 from gridledger.sources.scratch import cached
 from gridledger.sources.warehouse import Warehouse
 
+REPORTING_TABLES = ("results_snapshot", "serve_results", "dim_drivers", "rating_distribution")
+
 # The session's columns in the serving table; reports show two groups of them as structs.
 SERVED_GROUPS = {
     "category": ("license_category_id", "license_category"),
@@ -153,13 +155,16 @@ def publish_distribution(warehouse: Warehouse, closing: DataFrame) -> DataFrame:
     return warehouse.table("rating_distribution").publish(distribution_rows(closing))
 
 
-def publish_reporting_tables(warehouse: Warehouse, headers: DataFrame) -> None:
+def publish_reporting_tables(
+    warehouse: Warehouse, headers: DataFrame, history: DataFrame | None = None
+) -> None:
     """Rebuild all four tables, with a single shuffle of the history's wide rows.
 
     The dimension is built on the stored snapshot and the distribution on the stored serving
-    table, so each waits for the table that it reads.
+    table, so each waits for the table that it reads. The history is by default the warehouse's.
     """
-    history = warehouse.result_history().read()
+    if history is None:
+        history = warehouse.result_history().read()
 
     def snapshot_then_drivers() -> None:
         publish_drivers(warehouse, history, headers, publish_snapshot(warehouse, current))
@@ -184,9 +189,8 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
             F.expr(f"coalesce(sum({rating}), 0) AS rating_sum"),
         )
 
-    published = ("results_snapshot", "serve_results", "dim_drivers", "rating_distribution")
     tables = {"result_history": warehouse.result_history()}
-    tables |= {name: warehouse.table(name) for name in published}
+    tables |= {name: warehouse.table(name) for name in REPORTING_TABLES}
     return reduce(DataFrame.union, (totals(name, table.read()) for name, table in tables.items()))
 
 

@@ -81,6 +81,16 @@ def _distribution(history: str) -> str:
         FROM ranked NATURAL LEFT JOIN year_before)"""
 
 
+def reporting_tables(history: str) -> dict[str, str]:
+    """The rows behind each of the four tables that are published from a history."""
+    return {
+        "results_snapshot": current_of(history),
+        "serve_results": _served(history),
+        "dim_drivers": _drivers(history),
+        "rating_distribution": _distribution(history),
+    }
+
+
 RESULTS_SNAPSHOT = f"""
 SELECT {SHOWN_RESULT} FROM (SELECT * REPLACE ({_SNAPSHOT_COLUMNS}) FROM {CURRENT})"""
 

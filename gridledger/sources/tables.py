@@ -8,9 +8,11 @@ before the pointer has changed nothing. Each table has one writer at a time.
 from __future__ import annotations
 
 import json
+import time
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,9 @@ from gridledger.sources.folders import Folder
 from gridledger.sources.formats import read_json, write_json
 from gridledger.sources.inputs import no_rows, read_parquet
 
+# How the names of a table's folders of rows begin.
+_COPY = "rows"
+
 
 class Delivery(NamedTuple):
     """One numbered batch of a stream. It keeps its number when it is replayed after a stop."""
@@ -47,11 +52,29 @@ def _pointer_name(number: int) -> str:
     return f"{number:012d}"
 
 
-class Table:
-    """A table that is replaced whole or appended to. Without a schema it takes that of its rows."""
+def _folders_of(*versions: Version | None) -> set[str]:
+    return {name for version in versions if version for name in version.folders}
+
+
+def _versions_in(pointer: dict) -> tuple[Version, Version | None]:
+    return Version(**pointer["live"]), pointer["previous"] and Version(**pointer["previous"])
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
+
+class Table:
+    """A table that is replaced whole or appended to. Without a schema it takes that of its rows.
+
+    With ``keep_replaced`` a replaced copy stays readable until ``expire`` finds it old enough.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | None = None,
+        keep_replaced: bool = False,
+    ):
         self.spark = spark
+        self.keep_replaced = keep_replaced
         self._data = Folder(spark, location)
         self._pointers = Folder(spark, self._data.child("_pointers"))
         self._initial = Version(schema=schema.jsonValue() if schema else None)
@@ -82,7 +105,7 @@ class Table:
         With ``sort_by`` the files are sorted and hold ranges that do not overlap, so that a
         filter on the leading column skips most of them.
         """
-        name = self._data.claim("rows")
+        name = self._data.claim(_COPY)
         self._write(rows.orderBy(*sort_by) if sort_by else rows, self._data.child(name))
         schema = self._initial.schema or rows.schema.jsonValue()
         delivered = dict([delivery]) if delivery else {}
@@ -96,7 +119,8 @@ class Table:
         """
         number, live, previous = self._state()
         self._commit(number + 1, built, live if keep_previous and number else None)
-        self._drop(live, previous)
+        if not self.keep_replaced:
+            self._drop(live, previous)
 
     def publish(
         self, rows: DataFrame, sort_by: Sequence[str] = (), keep_previous: bool = False
@@ -118,7 +142,8 @@ class Table:
             raise FileExistsError(f"another writer replaced {self._data.location} first")
         folders = built.folders + live.folders[len(rewritten) :]
         self._commit(number + 1, replace(live, folders=folders, base=None), live)
-        self._drop(previous)
+        if not self.keep_replaced:
+            self._drop(previous)
         return self._rows(built)
 
     def roll_back(self) -> None:
@@ -160,6 +185,28 @@ class Table:
         used = self._used() | {"_pointers"}
         return [self._data.child(name) for name in self._data.names() if name not in used]
 
+    def expired_locations(self, grace: timedelta) -> list[str]:
+        """The stored copies that neither readers nor a rollback have been given for ``grace``.
+
+        Only folders that a pointer once named can be among them, so a build in progress never is.
+        """
+        return [self._data.child(name) for name in self._expired(grace)]
+
+    def expire(self, grace: timedelta) -> None:
+        """Remove those ``expired_locations`` that this run of the program wrote."""
+        for name in self._expired(grace):
+            self._data.remove_if_own(name)
+
+    def stored_rows(self) -> int:
+        """The number of rows in all of the table's copies in storage, whether in use or not."""
+        copies = [name for name in self._data.names() if name.startswith(f"{_COPY}-")]
+        return self._rows(Version(copies, self.live().schema)).count()
+
+    def _expired(self, grace: timedelta) -> list[str]:
+        number, latest = self._last_number(), time.time() - grace.total_seconds()
+        replaced = self._pointer(number).get("replaced", {}) if number else {}
+        return [name for name, at in replaced.items() if at <= latest and self._data.has(name)]
+
     def _extend(self, built: Version) -> DataFrame:
         number, live, previous = self._state()
         extended = replace(
@@ -172,13 +219,12 @@ class Table:
         return self._rows(Version(built.folders, extended.schema))
 
     def _drop(self, *versions: Version | None) -> None:
-        folders = {name for version in versions if version for name in version.folders}
-        for name in folders - self._used():
+        for name in _folders_of(*versions) - self._used():
             self._data.remove_if_own(name)
 
     def _used(self) -> set[str]:
         _, live, previous = self._state()
-        return {*live.folders, *(previous.folders if previous else ())}
+        return _folders_of(live, previous)
 
     def _rows(self, version: Version) -> DataFrame:
         if version.schema is None:
@@ -199,9 +245,10 @@ class Table:
         number = self._last_number()
         if not number:
             return 0, self._initial, None
-        pointer = json.loads(self._pointers.read_text(_pointer_name(number)))
-        previous = pointer["previous"] and Version(**pointer["previous"])
-        return number, Version(**pointer["live"]), previous
+        return number, *_versions_in(self._pointer(number))
+
+    def _pointer(self, number: int) -> dict:
+        return json.loads(self._pointers.read_text(_pointer_name(number)))
 
     def _last_number(self) -> int:
         """Pointers count from 1 without gaps, so years of them need not be listed."""
@@ -216,8 +263,18 @@ class Table:
 
     def _commit(self, number: int, live: Version, previous: Version | None) -> None:
         pointer = {"live": asdict(live), "previous": previous and asdict(previous)}
+        if number > 1:
+            pointer["replaced"] = self._replaced(self._pointer(number - 1), live, previous)
         self._pointers.create_text(_pointer_name(number), json.dumps(pointer))
 
+    def _replaced(self, earlier: dict, *versions: Version | None) -> dict[str, float]:
+        """When each stored copy fell out of use, once ``versions`` follow an earlier pointer."""
+        replaced, used = earlier.get("replaced", {}), _folders_of(*versions)
+        if leaving := _folders_of(*_versions_in(earlier)) - used:
+            replaced = {name: at for name, at in replaced.items() if self._data.has(name)}
+            replaced |= dict.fromkeys(sorted(leaving), time.time())
+        return {name: at for name, at in replaced.items() if name not in used}
+
 
 class JsonTable(Table):
     """A table of JSON records. They may hold more fields than the schema that reads them."""

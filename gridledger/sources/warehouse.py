@@ -28,15 +28,19 @@ _VIEW_NAMES = {
 
 
 class Warehouse:
-    """The folder layout of one warehouse. Without a ``root`` it is a trial run in scratch space."""
+    """The folder layout of one warehouse. Without a ``root`` it is a trial run in scratch space.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    With ``keep_replaced`` the replaced copies of published tables stay until they are expired.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, keep_replaced: bool = False):
         self.spark = spark
+        self.keep_replaced = keep_replaced
         self.root = str(root or scratch_location(spark, "warehouse")).rstrip("/")
 
     def table(self, name: str) -> Table:
         """A table that is published whole."""
-        return self._table(f"tables/{name}")
+        return Table(self.spark, f"{self.root}/tables/{name}", keep_replaced=self.keep_replaced)
 
     def quarantine(self, name: str) -> Table:
         """The input that a job set aside, with the reason."""

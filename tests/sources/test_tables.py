@@ -1,13 +1,15 @@
 """Publishing, rolling back, appending and upserting."""
 
+from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridledger.operators.lookup import KeyFilter
 from gridledger.schemas.types import BIGINT, STRING, TIMESTAMP, record
-from gridledger.sources import incremental
+from gridledger.sources import incremental, tables
 from gridledger.sources.folders import Folder
 from gridledger.sources.incremental import History, KeyedTable, SummaryTable
 from gridledger.sources.tables import Delivery, Table
@@ -160,3 +162,44 @@ def test_a_summary_counts_each_delivery_once_across_compactions(spark, tmp_path,
     assert absorb(2, (None, 2), (2, 1)) == absorb(2, (None, 2), (2, 1)) == [(None, 3), (2, 8)]
     assert len(summary.live().folders) == 2
     assert absorb(0, (1, 5), stream="feed without its checkpoint") == [(1, 5)]
+
+
+def test_a_replaced_copy_stays_readable_until_its_own_grace_is_over(spark, tmp_path, monkeypatch):
+    def opened_at(hour):
+        monkeypatch.setattr(tables, "time", SimpleNamespace(time=lambda: hour * 3600))
+        return Table(spark, tmp_path, keep_replaced=True)
+
+    slow_reader = opened_at(0).publish(numbers(spark, 1))
+    opened_at(10).publish(numbers(spark, 2, 2))
+    opened_at(11).publish(numbers(spark, 3, 3, 3, 3))
+    opened_at(11).expire(timedelta(hours=2))
+    assert tuples(slow_reader) == [(1,)]
+    for hour, left in [(11, 7), (12, 6), (13, 4), (99, 4)]:
+        opened_at(hour).expire(timedelta(hours=2))
+        assert opened_at(hour).stored_rows() == left
+
+
+def test_expiry_spares_the_kept_version_builds_in_progress_and_strangers(spark, tmp_path):
+    table = Table(spark, tmp_path, keep_replaced=True)
+    for value in range(3):
+        table.publish(numbers(spark, value), keep_previous=True)
+    in_progress = table.build(numbers(spark, 3))
+    numbers(spark, 4).write.parquet(str(tmp_path / "rows-of-someone-else"))
+
+    table.expire(timedelta(0))
+    assert tuples(spark.read.parquet(str(tmp_path / "rows-*"))) == [(1,), (2,), (3,), (4,)]
+    table.roll_back()
+    assert tuples(table.read()) == [(1,)]
+    table.swap(in_progress)
+    assert tuples(table.read()) == [(3,)]
+
+
+def test_an_expired_copy_of_another_application_is_listed_but_not_removed(spark, tmp_path):
+    table = Table(spark, tmp_path, keep_replaced=True)
+    table.publish(numbers(spark, 1))
+    (earlier,) = row_folders(tmp_path)
+    with separate_run():
+        table.publish(numbers(spark, 2))
+        table.expire(timedelta(0))
+    assert table.expired_locations(timedelta(0)) == [str(earlier)]
+    assert table.expired_locations(timedelta(days=1)) == []
