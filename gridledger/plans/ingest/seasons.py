@@ -58,6 +58,27 @@ def _usable(parsed: DataFrame) -> DataFrame:
     return parsed.where("season.season_id IS NOT NULL").select(*_FETCH.names, "season.*")
 
 
+def _quarantine(warehouse: Warehouse, parsed: DataFrame) -> None:
+    rejected = parsed.where("season.season_id IS NULL").selectExpr(
+        *_FETCH.names, "nvl2(season, 'no season_id', 'unreadable document') AS reason", "body"
+    )
+    warehouse.quarantine_by("season_docs", ["doc_id"]).upsert(rejected)
+
+
+def keep_latest_documents(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
+    """Store and return each season's last fetched document, among these and those stored before.
+
+    Unreadable documents and those without a season id are quarantined with their text.
+    """
+    table = warehouse.table("season_documents")
+    with cached(_parse(docs, record())) as parsed:
+        _quarantine(warehouse, parsed)
+        known = parsed.select("season.season_id", *_FETCH.names, "body").dropna(subset="season_id")
+        if table.exists():
+            known = known.unionByName(table.read())
+        return table.publish(latest_by_key(known, ["season_id"], ["fetched_at", "doc_id"]))
+
+
 def read_seasons(docs: DataFrame, fields: StructType) -> DataFrame:
     """Every fetch that is a JSON object with a season id: the fetch, the id and ``fields``."""
     return _usable(_parse(docs, fields))
@@ -116,9 +137,6 @@ def land_season_sets(
     needs_weeks = set(names) != {"seasons"}
     parsed = _parse(docs, SEASON_DOCUMENT if needs_weeks else SEASON)
     parsed = parsed.withColumn("body", F.expr("nvl2(season.season_id, NULL, body)"))
-    rejected = parsed.where("season.season_id IS NULL").selectExpr(
-        *_FETCH.names, "nvl2(season, 'no season_id', 'unreadable document') AS reason", "body"
-    )
 
     seasons = _usable(parsed)
     sets = {"seasons": seasons.drop("schedules")}
@@ -131,7 +149,7 @@ def land_season_sets(
         return warehouse.landing(f"seasons/{name}", SEASON_SETS[name]).append(sets[name])
 
     with cached(parsed):
-        warehouse.quarantine_by("season_docs", ["doc_id"]).upsert(rejected)
+        _quarantine(warehouse, parsed)
         landed = side_by_side(warehouse.spark, *(partial(land, name) for name in names))
     return dict(zip(names, landed, strict=True))
 

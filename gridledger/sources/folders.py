@@ -31,6 +31,10 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._root)
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._fs.mkdirs(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the folder has a child of this name."""
         return self._fs.exists(self._path(self.child(name)))
