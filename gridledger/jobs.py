@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from gridledger.plans.ingest import catalogs, details, documents, fetching, loading, seasons
+from gridledger.plans.ingest import (
+    catalogs,
+    details,
+    documents,
+    fetching,
+    loading,
+    season_files,
+    seasons,
+)
 from gridledger.plans.warehouse import reporting, versions
 from gridledger.sources.feeds import read_landed_files, stream_input, stream_landed_files
 from gridledger.sources.inputs import read_input
@@ -66,6 +74,10 @@ class Jobs:
         """Take the pending files of a landing folder into the history."""
         return loading.ingest_files(self.warehouse, landing, _or_now(run_time))
 
+    def ingest_with_receipts(self, landing: str, run_time: str | None = None) -> DataFrame:
+        """Ingest the pending files, and report how many rows each one staged and appended."""
+        return loading.ingest_with_receipts(self.warehouse, landing, _or_now(run_time))
+
     def refresh(self, landing: str, run_time: str | None = None) -> DataFrame:
         """Ingest the pending files, if any, and republish the reporting tables."""
         headers = self._headers()
@@ -102,6 +114,15 @@ class Jobs:
         """Version cars, tracks, seasons or schedules from the files that match a glob."""
         return catalogs.CATALOGS[name].load_files(self.warehouse, pattern, _or_now(fetched_at))
 
+    def land_seasons(self) -> DataFrame:
+        """Land each season as six files with all their fields, and stage seasons and schedules."""
+        calendar = map(self._input, ("season_docs", "weather_forecasts"))
+        return season_files.land_and_stage(self.warehouse, *calendar)
+
+    def stage_suffix(self, folder: str, suffix: str, table: str) -> DataFrame:
+        """Replace a typed table by a folder's series_season or schedules files."""
+        return season_files.stage_by_suffix(self.warehouse, folder, suffix, table)
+
     def details(self) -> None:
         """Republish the tables of laps, race events and weather forecasts."""
         details.publish_laps(self.warehouse, self._input("lap_charts"))
@@ -131,6 +152,11 @@ class Jobs:
         ]
         return [location for store in stores for location in store.unused_locations()]
 
+    def expired(self, grace_seconds: int = 86_400) -> list[str]:
+        """List the table copies that were replaced long enough ago to go, even while jobs run."""
+        tables, grace = self.warehouse.stored_tables().values(), timedelta(seconds=grace_seconds)
+        return [location for table in tables for location in table.expired_locations(grace)]
+
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL over the live version of every table."""
         self.warehouse.register_views()

@@ -13,10 +13,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridledger.functions.clock import as_instant
 from gridledger.operators.conform import conform
 from gridledger.operators.lookup import KeyFilter
+from gridledger.operators.quality import key_presence
 from gridledger.plans.ingest.documents import (
     document_with,
     entries_of,
@@ -28,8 +30,10 @@ from gridledger.plans.ingest.documents import (
 )
 from gridledger.plans.views import distinct_headers, for_display
 from gridledger.schemas.results import DOCUMENT_ENTRY, LANDED_FILE, RESULT_HISTORY, TEAM_CUST_ID
+from gridledger.schemas.types import BIGINT, STRING, TIMESTAMP, record, without
 from gridledger.session import side_by_side
 from gridledger.sources.feeds import Feed, stream_input, stream_landed_files
+from gridledger.sources.incremental import LookupTable
 from gridledger.sources.inputs import input_location, read_input, read_inputs
 from gridledger.sources.scratch import cached, stage
 from gridledger.sources.tables import Delivery
@@ -39,6 +43,12 @@ from gridledger.streaming.runner import drain
 # The load time of a trial run that is given none, fixed so that its result can be reproduced.
 TRIAL_RUN_TIME = "2025-01-06 00:00:00+00:00"
 
+# The job under which the progress through a warehouse's landing folder is kept.
+_LANDING_JOB = "load_files"
+
+_JUDGED_FILE = record(without(LANDED_FILE, "body"), status=STRING)
+_RECEIPT = record(_JUDGED_FILE, staged_rows=BIGINT, appended_rows=BIGINT, loaddate=TIMESTAMP)
+
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse whose history starts from the data folder's, which stays untouched."""
@@ -47,12 +57,14 @@ def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def staged_results(rows: DataFrame, loaddate: Column) -> DataFrame:
+def staged_results(
+    rows: DataFrame, loaddate: Column, schema: StructType = RESULT_HISTORY
+) -> DataFrame:
     """Flat rows in the history's schema. Teams get their placeholder id; keyless rows go."""
     keyed = rows.where("subsession_id IS NOT NULL").withColumns(
         {"cust_id": F.coalesce("cust_id", F.lit(TEAM_CUST_ID)), "loaddate": loaddate}
     )
-    return conform(keyed, RESULT_HISTORY)
+    return conform(keyed, schema)
 
 
 def load_batch(warehouse: Warehouse, batch: DataFrame, delivery: Delivery) -> None:
@@ -89,23 +101,57 @@ def _set_aside(parsed: DataFrame) -> DataFrame:
     return unreadable.union(keyless)
 
 
+def receipts(warehouse: Warehouse) -> LookupTable:
+    """What each landing gave to the history, for the loads that were asked to keep account."""
+    return warehouse.index("receipts", _RECEIPT, "loaddate")
+
+
+def _append_with_receipts(
+    warehouse: Warehouse, parsed: DataFrame, loaddate: Column, delivery: Delivery
+) -> None:
+    history, log = warehouse.result_history(), receipts(warehouse)
+    entries = entries_of(listed_documents(parsed))
+    staged = staged_results(entries, loaddate, record(RESULT_HISTORY, file_id=BIGINT))
+    with cached(history.lacking(staged, "file_id")) as new:
+        stamped = new.drop("file_id").withColumn("loaddate", loaddate)
+        history.append_any(stamped.sortWithinPartitions(history.entity))
+        counts = key_presence({"staged_rows": staged, "appended_rows": new}, "file_id")
+        files = parsed.select(_JUDGED_FILE.names).join(counts, "file_id", "left").fillna(0)
+        if not log.has_taken(delivery):
+            log.add(files.withColumn("loaddate", loaddate), delivery)
+
+
 def load_files(
-    warehouse: Warehouse, files: DataFrame, loaddate: Column, delivery: Delivery
+    warehouse: Warehouse,
+    files: DataFrame,
+    loaddate: Column,
+    delivery: Delivery,
+    with_receipts: bool = False,
 ) -> None:
-    """Quarantine and load some landed files, then archive them, parsing each only once."""
+    """Quarantine and load some landed files, then archive them, parsing each only once.
+
+    For ``receipts`` to be kept, ``loaddate`` has to be one time for all rows.
+    """
+
+    def append() -> None:
+        if with_receipts:
+            _append_with_receipts(warehouse, parsed, loaddate, delivery)
+        else:
+            entries = entries_of(listed_documents(parsed))
+            warehouse.result_history().extend(staged_results(entries, loaddate))
+
     with cached(parse_files(files.where(is_scanned()), document_with(DOCUMENT_ENTRY))) as parsed:
-        entries = entries_of(listed_documents(parsed))
         side_by_side(
             warehouse.spark,
             lambda: warehouse.quarantine("result_files").append_once(_set_aside(parsed), delivery),
-            lambda: warehouse.result_history().extend(staged_results(entries, loaddate)),
+            append,
         )
         loaded = parsed.where("status <> 'malformed'").select(LANDED_FILE.names)
         warehouse.archive("result_files").append_once(loaded, delivery)
 
 
 def load_file_stream(
-    warehouse: Warehouse, files: Feed, loaddate: Column, job: str = "load_files"
+    warehouse: Warehouse, files: Feed, loaddate: Column, job: str = _LANDING_JOB
 ) -> DataFrame:
     """Load what is pending in a stream of landed files, and return the appended rows.
 
@@ -127,6 +173,21 @@ def ingest_files(warehouse: Warehouse, landing: str, run_time: str | datetime) -
     return load_file_stream(warehouse, files, F.lit(as_instant(run_time)))
 
 
+def ingest_with_receipts(warehouse: Warehouse, landing: str, run_time: str | datetime) -> DataFrame:
+    """``ingest_files``, returning a receipt for each landing that was consumed at ``run_time``.
+
+    A receipt has the file's status, its flattened rows with repeats, and the distinct rows that the
+    history gained from it. A new row that several files of a batch bring counts for one of them.
+    """
+    loaddate = F.lit(as_instant(run_time))
+    drain(
+        stream_landed_files(warehouse.spark, landing),
+        warehouse.progress(_LANDING_JOB),
+        lambda files, batch: load_files(warehouse, files, loaddate, batch, with_receipts=True),
+    )
+    return receipts(warehouse).read().where(F.col("loaddate") == loaddate)
+
+
 def load_missing_sessions(
     warehouse: Warehouse, headers: DataFrame, files: DataFrame, run_time: str | datetime
 ) -> DataFrame:

@@ -49,14 +49,14 @@ class History(Table):
 
         ``staged`` is read more than once, so it should come from stored files.
         """
-        live = self.live()
-        held = self._rows(live)
-        if live.base or live.folders:
-            held = KeyFilter(staged, [self.entity]).apply(held)
         difference = surplus_rows if keep_copies else unseen_rows
-        new = difference(staged, held, "loaddate")
+        new = difference(staged, self._held_for(staged), "loaddate")
         return self.append_any(new.sortWithinPartitions(self.entity))
 
+    def lacking(self, staged: DataFrame, origin: str) -> DataFrame:
+        """The rows that ``extend`` would append, each with its least ``origin`` for a stamp."""
+        return unseen_rows(staged, self._held_for(staged).drop("loaddate"), origin)
+
     def backdate(self, staged: DataFrame) -> None:
         """Give each held row the earliest stamp that it has here or in ``staged``.
 
@@ -64,6 +64,11 @@ class History(Table):
         """
         self.rewrite(lambda held: unseen_rows(held.unionByName(staged), held.limit(0), "loaddate"))
 
+    def _held_for(self, staged: DataFrame) -> DataFrame:
+        live = self.live()
+        held = self._rows(live)
+        return KeyFilter(staged, [self.entity]).apply(held) if live.base or live.folders else held
+
 
 class LookupTable(Table):
     """A narrow table that grows by small appends and is kept sorted for lookups by one column."""

@@ -166,3 +166,25 @@ def test_triage_split_and_flatten_read_a_file_alike(spark, warehouse, tmp_path):
     assert tuples(flat_results(files), "subsession_id", "display_name") == [(None, "1.50")]
     headers = split_documents(warehouse, landing)
     assert tuples(headers, "subsession_id", "license_category") == [(None, "1e3")]
+
+
+def test_each_landing_gets_one_receipt_and_a_shared_row_counts_once(warehouse, landing):
+    def load(day):
+        found = loading.ingest_with_receipts(warehouse, landing, at(f"2025-01-{day:02}"))
+        return tuples(found, "path", "status", "staged_rows", "appended_rows")
+
+    assert load(1) == [("results/cut.json", "malformed", 0, 0), ("results/good.json", "ok", 2, 2)]
+    amended = json.dumps([result_document(1, {"cust_id": 7}, {"cust_id": 8}, {"cust_id": 8})])
+    for name in ("cut.json", "good.json"):
+        (landing / name).write_text(amended)
+    assert sorted(receipt[1:] for receipt in load(2)) == [("ok", 3, 0), ("ok", 3, 1)]
+    assert load(3) == []
+    assert tuples(warehouse.result_history().read(), "cust_id") == [(0,), (7,), (8,)]
+
+
+def test_a_batch_that_is_replayed_after_a_stop_gets_no_second_receipt(warehouse, landing):
+    with stopping_at(Table, "note"):
+        loading.ingest_with_receipts(warehouse, landing, RUN_TIME)
+    found = loading.ingest_with_receipts(warehouse, landing, RUN_TIME)
+    assert tuples(found, "status", "appended_rows") == [("malformed", 0), ("ok", 2)]
+    assert_landing_was_loaded_once(warehouse)
