@@ -1,7 +1,7 @@
 """An FM-index over one shard of passages, and the matching statistics of many passages at once.
 
 The index (Ferragina and Manzini, 2000) keeps the Burrows-Wheeler transform of the passages in a
-wavelet tree, and nothing but bit vectors: the text and the suffix array are discarded. A second
+wavelet tree that is compressed to their entropy; text and suffix array are discarded. A second
 wavelet tree holds the owner of each suffix, so that a match can be required to lie in an earlier
 document. A match grows to the left by backward search and, where it cannot, is shortened on the
 right (Ohlebusch, Gog and Kügel, 2010), so a passage takes at most two steps for each symbol.
@@ -26,7 +26,7 @@ class BitVector:
         packed = np.packbits(bits, bitorder="little")
         self._words = np.pad(packed, (0, 8 - len(packed) % 8)).view("<u8")
         self._before = bounds_of(np.bitwise_count(self._words))
-        self.zeros = len(bits) - self._before[-1]
+        self.size, self.zeros = len(bits), len(bits) - self._before[-1]
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """The number of ones before each place."""
@@ -43,6 +43,20 @@ class BitVector:
         return 64 * word + places
 
 
+def _split_level(values: np.ndarray, digit: int) -> BitVector:
+    """One binary digit of the values, which are then sorted by it, stably and in place."""
+    is_one = values & (1 << digit) != 0
+    values[:] = np.concatenate([values.compress(~is_one), values.compress(is_one)])
+    return BitVector(is_one)
+
+
+def _step(level: BitVector, bit: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The zeros before some places of a level, and where a ``bit`` leads from each."""
+    ones = level.rank(places)
+    zeros = places - ones
+    return zeros, zeros + bit * (ones - zeros + level.zeros)
+
+
 class WaveletTree:
     """A sequence of small integers as one bit vector for each of their binary digits.
 
@@ -52,18 +66,15 @@ class WaveletTree:
 
     def __init__(self, values: np.ndarray):
         values = values.astype(np.uint32)
-        self._levels: dict[int, BitVector] = {}
-        for digit in reversed(range(int(values.max()).bit_length())):
-            is_one = values & (1 << digit) != 0
-            self._levels[digit] = BitVector(is_one)
-            values = np.concatenate([values.compress(~is_one), values.compress(is_one)])
+        digits = reversed(range(int(values.max()).bit_length()))
+        self._levels = {digit: _split_level(values, digit) for digit in digits}
+        self.bits = len(values) * len(self._levels)
 
     def _descend(self, values: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Per level: the values' bit, the zeros before the places, and the places below."""
         for digit, level in self._levels.items():
-            bit, ones = (values >> digit) & 1, level.rank(places)
-            zeros = places - ones
-            places = zeros + bit * (ones - zeros + level.zeros)
+            bit = (values >> digit) & 1
+            zeros, places = _step(level, bit, places)
             yield bit, zeros, places
 
     def leaf_places(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -80,6 +91,47 @@ class WaveletTree:
         return counts
 
 
+class CompressedWaveletTree:
+    """A wavelet tree in which frequent values have short paths.
+
+    The alphabet is partitioned by frequency (Barbay, Gagie, Navarro and Nekrich, 2010). The r-th
+    most frequent value is stored as the length of r in binary, in a shallow tree, and as the digits
+    after r's leading one. Those digits take no more room than the sequence's zero-order entropy.
+    Longer codes are laid out first, so the level of each digit covers just the codes that have it.
+    """
+
+    def __init__(self, values: np.ndarray):
+        self._codes = 1 + np.argsort(np.argsort(-np.bincount(values)))
+        self._lengths = (np.frexp(self._codes)[1] - 1).astype(np.int8)
+        lengths = self._lengths[values]
+        self._by_length = WaveletTree(lengths)
+        known = np.arange(self._lengths.max() + 1)
+        order, longer = self._longest_first(lengths)
+        self._leaf_to_level = longer - self._by_length.leaf_places(known, np.zeros_like(known))
+
+        codes = self._codes.astype(np.uint32)[values[order]]
+        digits = reversed(range(len(known) - 1))
+        self._levels = {digit: _split_level(codes[: longer[digit]], digit) for digit in digits}
+        self.bits = self._by_length.bits + sum(level.size for level in self._levels.values())
+
+    def leaf_places(self, values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """As ``WaveletTree.leaf_places``, for values that the sequence has."""
+        lengths = self._lengths[values]
+        places = self._leaf_to_level[lengths] + self._by_length.leaf_places(lengths, places)
+        order, longer = self._longest_first(lengths)
+        codes, lower = self._codes[values[order]], places.take(order, axis=-1)
+        for digit, level in self._levels.items():
+            taking = slice(longer[digit])
+            _, lower[..., taking] = _step(level, (codes[taking] >> digit) & 1, lower[..., taking])
+        places[..., order] = lower
+        return places
+
+    def _longest_first(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stable order of codes by falling length, and how many are longer than each length."""
+        counts = np.bincount(lengths, minlength=len(self._codes).bit_length())
+        return np.argsort(-lengths, kind="stable"), len(lengths) - np.cumsum(counts)
+
+
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of the suffixes in sorted order. The last symbol has to be unique.
 
@@ -107,7 +159,7 @@ class FMIndex:
     def __init__(self, text: np.ndarray, owners: np.ndarray, depth: int):
         suffixes = suffix_array(text)
         self._rows = len(text)
-        self._preceding = WaveletTree(text[suffixes - 1])
+        self._preceding = CompressedWaveletTree(text[suffixes - 1])
         self._owners = WaveletTree(owners[suffixes])
         alphabet = np.arange(text.max() + 1)
         leaf_starts = self._preceding.leaf_places(alphabet, np.zeros_like(alphabet))

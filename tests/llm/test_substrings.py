@@ -8,7 +8,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridledger.llm.arrays import Lists, bounds_of
-from gridledger.llm.fm_index import BitVector, WaveletTree, matching_statistics, suffix_array
+from gridledger.llm.fm_index import (
+    BitVector,
+    CompressedWaveletTree,
+    WaveletTree,
+    matching_statistics,
+    suffix_array,
+)
 from gridledger.llm.substrings import RepeatedPassages, repeated_passage_removal
 from gridledger.llm.substrings_sql import REPEATED_PASSAGE_REMOVAL
 from tests.llm.corpus import (
@@ -75,6 +81,24 @@ def test_wavelet_counts_and_suffix_order(values, data):
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda n: text[n:])
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 3) | st.integers(0, 70), min_size=1, max_size=200))
+def test_the_compressed_tree_ranks_every_value_at_every_place(values):
+    asked = [(value, place) for value in set(values) for place in range(len(values) + 1)]
+    symbols, places = np.array(asked).T
+    tree = CompressedWaveletTree(np.array(values))
+    first, beyond = tree.leaf_places(symbols, np.stack([0 * places, places]))
+    assert (beyond - first).tolist() == [values[:place].count(value) for value, place in asked]
+
+
+def test_the_compressed_tree_follows_the_entropy_and_not_the_alphabet():
+    drawn = np.random.default_rng(0).zipf(1.3, 200_000)
+    _, values, counts = np.unique(drawn, return_inverse=True, return_counts=True)
+    entropy, bits = -counts @ np.log2(counts / len(values)), CompressedWaveletTree(values).bits
+    assert bits <= entropy + 4 * len(values)
+    assert bits < WaveletTree(values).bits / 2
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(
     st.lists(st.tuples(st.integers(0, 4), st.lists(st.integers(0, 2), min_size=1)), min_size=1),
