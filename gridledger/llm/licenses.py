@@ -33,12 +33,15 @@ PHRASES = (
     ("cc-by-nc", "CC BY-NC"),
 )
 
-# The usual wordings of notices, and telling sentences of the licenses themselves.
+# The usual wordings of notices, SPDX tags, addresses, and telling sentences of the licenses.
 TEMPLATES = (
     ("agpl", "GNU Affero General Public License"),
+    ("agpl", "SPDX-License-Identifier: AGPL"),
     ("all-rights-reserved", "All rights reserved"),
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
     ("apache-2", "SPDX-License-Identifier: Apache-2.0"),
+    ("apache-2", "apache.org/licenses/LICENSE-2.0"),
+    ("bsd", "SPDX-License-Identifier: BSD"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are"
@@ -46,21 +49,30 @@ TEMPLATES = (
     ),
     ("cc-by", "CC BY 4.0"),
     ("cc-by", "Creative Commons Attribution 4.0"),
+    ("cc-by", "creativecommons.org/licenses/by/4.0"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc", "creativecommons.org/licenses/by-nc"),
     ("cc-by-nd", "CC BY-ND"),
     ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-nd", "creativecommons.org/licenses/by-nd"),
     ("cc-by-sa", "CC BY-SA"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    ("cc-by-sa", "creativecommons.org/licenses/by-sa"),
     ("cc0", "CC0 1.0 Universal"),
+    ("cc0", "creativecommons.org/publicdomain/zero"),
+    ("gpl", "GNU General Public License as published"),
     ("gpl-2", "GNU General Public License, version 2"),
+    ("gpl-2", "SPDX-License-Identifier: GPL-2.0"),
     ("gpl-3", "GNU General Public License, version 3"),
+    ("gpl-3", "SPDX-License-Identifier: GPL-3.0"),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted",
     ),
     ("lgpl", "GNU Lesser General Public License"),
+    ("lgpl", "SPDX-License-Identifier: LGPL"),
     ("mit", "Released under the MIT License"),
     ("mit", "SPDX-License-Identifier: MIT"),
     (
@@ -69,6 +81,7 @@ TEMPLATES = (
         " software and associated documentation files",
     ),
     ("mpl-2", "Mozilla Public License, v. 2.0"),
+    ("mpl-2", "SPDX-License-Identifier: MPL-2.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 

@@ -70,6 +70,21 @@ def test_a_reworded_notice_scores_its_containment(spark):
     ]
 
 
+def test_source_headers_and_links_get_just_their_own_label(spark):
+    header = "under the terms of the GNU {}General Public License as\n * published by the Free"
+    labels = {
+        header.format(""): "gpl",
+        header.format("Lesser "): "lgpl",
+        "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+        "# SPDX-License-Identifier: AGPL-3.0-or-later": "agpl",
+        "/* SPDX-License-Identifier: BSD-3-Clause */": "bsd",
+        "See https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "Choose one at https://creativecommons.org/licenses/": "",
+    }
+    found = scan_licenses(documents(spark, list(enumerate(labels))))
+    assert tuples(found, "doc_id", "labels") == list(enumerate(labels.values()))
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     rows = [*ODD_ROWS, (9008, "All rights reserved"), (None, "CC BY-SA")]
     found = scan_licenses(with_clashes(documents(spark, rows)))
