@@ -34,14 +34,16 @@ _GIVEN = "|".join(name.capitalize() for name in NAME_GROUPS)
 _TITLE = "|".join(TITLE_GENDERS)
 _CAPITALISED = r"(?:O'|Ma?c)?[A-ZÀ-ÖØ-ÞČŁŠŽΆ-ΩЁА-Я][a-zß-öø-žά-ώа-яё]+"
 _NAME = rf"{_CAPITALISED}(?:-{_CAPITALISED})?\b"
-_KEY_PREFIX = "AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-"
+_TOKEN_PREFIX = "AIza|gh[opsu]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abp]-"
+_KEY_PREFIX = f"AKIA|ASIA|eyJ|{_TOKEN_PREFIX}"
 _SECRET_LABEL = "(?i:password|passwd|passphrase|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 # Each group is named after the kind of entity that it matches. Earlier patterns come first.
 PATTERNS = (
     r"(?P<email>\w[\w.+%-]{0,63}@[\w-]{1,63}(?:\.[\w-]{1,63})+)",
-    r"(?P<access_key>A[KS]IA[A-Z0-9]{16}\b|(?:gh[opsu]_|sk-|xox[abp]-)[A-Za-z0-9_-]{20,})",
+    rf"(?P<access_key>A[KS]IA[A-Z0-9]{{16}}\b|(?:{_TOKEN_PREFIX})[A-Za-z0-9_-]{{20,}}"
+    r"|eyJ[A-Za-z0-9_-]{8,1024}+(?:\.[A-Za-z0-9_-]{8,}+){2})",
     # After a colon, a plain word is prose; a secret is quoted or has a digit.
     rf"""{_SECRET_LABEL}["']?(?: ?= ?["']?|: ?["']|: ?(?=\S{{0,64}}[0-9]))"""
     r"""(?P<secret>(?=\S{0,8}[^\W_])[^\s"']{3,}[^\s"'.,;)])""",

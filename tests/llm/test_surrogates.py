@@ -30,6 +30,9 @@ MADE_UP = [
     ("ipv4", "192.0.2.44"),
     ("ipv6", "2001:db8::ff00:42"),
     ("access_key", "AKIA" + "MADEUP00" * 2),
+    ("access_key", "github_pat_" + "MadeUp_" * 4),
+    ("access_key", "sk_live_" + "MadeUp" * 4),
+    ("access_key", "eyJ" + ".".join(["MadeUpPart"] * 3)),
 ]
 CLEAN = [
     "Version 2.0.1 of 3.14159 came on 2024-05-06 at 12:30:45, see 1.2.3.4.5 or 999.1.1.1.",
