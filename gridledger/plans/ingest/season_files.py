@@ -143,7 +143,7 @@ def land_and_stage(warehouse: Warehouse, docs: DataFrame, forecasts: DataFrame)
     origins = (rows.select("file_name") for rows in side_by_side(warehouse.spark, *loads))
     staged = reduce(DataFrame.union, origins).groupBy("file_name").count()
     files = reduce(DataFrame.union, (describe_files(warehouse.spark, folder, s) for s in SUFFIXES))
-    return files.join(staged, "file_name", "left").selectExpr(
+    return files.join(staged.hint("merge"), "file_name", "left").selectExpr(
         "season_id", "suffix", "records", "fields", "coalesce(count, 0) AS staged_rows"
     )
 

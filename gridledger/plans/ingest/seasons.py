@@ -107,7 +107,8 @@ def with_schedule_key(weeks: DataFrame) -> DataFrame:
 
 def forecast_entries(weeks: DataFrame, forecasts: DataFrame, link: Sequence[str]) -> DataFrame:
     """The forecast behind each week's weather link: a row per entry, with the ``link`` columns."""
-    linked = weeks.select(*link, "weather.weather_url").join(forecasts, "weather_url")
+    # Forecasts compress so well that hundreds of megabytes of them would pass for a small table.
+    linked = weeks.select(*link, "weather.weather_url").join(forecasts.hint("merge"), "weather_url")
     return unnest(linked.drop("weather_url"), "entries", "entry_index")
 
 

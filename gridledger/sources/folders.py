@@ -31,6 +31,10 @@ class Folder:
         """Whether the folder is there."""
         return self._fs.exists(self._root)
 
+    def is_directory(self) -> bool:
+        """Whether the location is that of an existing folder, rather than a file or a glob."""
+        return self._fs.isDirectory(self._root)
+
     def create(self) -> None:
         """Make the folder, unless it is there."""
         self._fs.mkdirs(self._root)

@@ -1,18 +1,21 @@
 """JSON files whose names say what they hold, such as ``4410-schedules.json``.
 
 Spark's writers choose their own file names, so these are written from tasks with Arrow's file
-systems: local and mounted folders, HDFS, S3 and GCS. They are read by Spark like any others.
+systems: local and mounted folders, HDFS, S3 and GCS. Tasks also list and read them, because a plan
+of Spark's own readers holds the status of every file in the folder, and there can be millions.
 """
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -22,6 +25,16 @@ from gridledger.schemas.types import list_of
 from gridledger.sources.folders import Folder
 from gridledger.sources.tables import Table
 
+_ARROW_SCHEMES = ("file:", "hdfs:", "s3:", "gs:")
+
+# A task hands on what it has listed or read as soon as it has this much.
+NAMES_PER_BATCH = 10_000
+BYTES_PER_BATCH = 4 * 2**20
+
+
+def _arrow_address(folder: Folder) -> str:
+    return quote(re.sub(r"^s3[an]:", "s3:", folder.qualified()), safe=":/@")
+
 
 def write_named_files(records: DataFrame, location: str, ending: str = "]") -> None:
     """Write each ``file_name`` as a JSON array of its ``record`` texts, in order of ``place``.
@@ -32,7 +45,7 @@ def write_named_files(records: DataFrame, location: str, ending: str = "]") -> N
     """
     folder = Folder(records.sparkSession, location)
     folder.create()
-    address = quote(re.sub(r"^s3[an]:", "s3:", folder.qualified()), safe=":/@")
+    address = _arrow_address(folder)
 
     # Nested, so that it is sent along with its tasks and the executors need not have this package.
     def write(batches):
@@ -55,15 +68,59 @@ def write_named_files(records: DataFrame, location: str, ending: str = "]") -> N
     writing.write.format("noop").mode("append").save()
 
 
+def _read_texts(spark: SparkSession, location: str, ending: str) -> DataFrame:
+    """The ``file_name`` and text ``value`` of each file with an ending, unless hidden or empty.
+
+    Only names are shuffled. A glob, or a store that Arrow cannot reach, is left to Spark's reader.
+    """
+    folder = Folder(spark, location)
+    address = _arrow_address(folder)
+    if not (address.startswith(_ARROW_SCHEMES) and folder.is_directory()):
+        texts = spark.read.text(folder.location, wholetext=True, pathGlobFilter=f"*{ending}")
+        return texts.select("_metadata.file_name", "value")
+
+    def list_names(_):
+        files, root = FileSystem.from_uri(address)
+        if files.type_name == "local":
+            names = (entry.name for entry in os.scandir(root) if entry.is_file())
+        else:
+            names = (it.base_name for it in files.get_file_info(FileSelector(root)) if it.is_file)
+        wanted = (name for name in names if name.endswith(ending) and name[0] not in "._")
+        for some in batched(wanted, NAMES_PER_BATCH):
+            yield pa.record_batch({"file_name": list(some)})
+
+    def read(batches):
+        files, root = FileSystem.from_uri(address)
+        rows, size = [], 0
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            with files.open_input_file(f"{root}/{name}") as source:
+                if content := source.read():
+                    rows.append({"file_name": name, "content": content})
+            size += len(content)
+            if size >= BYTES_PER_BATCH or len(rows) >= NAMES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    return (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(list_names, "file_name string")
+        .repartition(spark.sparkContext.defaultParallelism, "file_name")
+        .mapInArrow(read, "file_name string, content binary")
+        .selectExpr("file_name", "string(content) AS value")
+    )
+
+
 def read_by_suffix(spark: SparkSession, folder: str, suffix: str, kind: DataType) -> DataFrame:
     """Each ``*-SUFFIX.json`` of a folder as ``file_name`` and its list of ``records`` of a kind.
 
     A file is one object or an array of them; a malformed one fails the job. Wrongly typed fields
     are null. The folder is listed once, where a glob would look up each match on its own.
     """
-    files = spark.read.text(str(folder), wholetext=True, pathGlobFilter=f"*-{suffix}.json")
+    files = _read_texts(spark, folder, f"-{suffix}.json")
     as_array = r"if(value RLIKE r'^\s*\{', concat('[', value, ']'), value) AS text"
-    texts = files.selectExpr("_metadata.file_name", as_array)
+    texts = files.selectExpr("file_name", as_array)
     return with_parsed_json(texts, "text", list_of(kind), "records").selectExpr(
         "file_name", "coalesce(records, raise_error(file_name || ' is malformed')) AS records"
     )

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from gridledger.plans.ingest import season_files
+from gridledger.plans.ingest.seasons import forecast_entries
 from gridledger.schemas.seasons import SCHEDULE_KEY
+from gridledger.sources import named_files
 from gridledger.sources.named_files import FileSet, write_named_files
-from tests.support import at, frame, stopping_at, tuples
+from tests.support import at, frame, plan_of, stopping_at, tuples
 
 WEEK = {"season_id": 7, "race_week_num": 2, "track": {"track_id": 3, "kerbs": ["low"]}}
 WEATHER = {"skies": 1, "fog": None, "weather_summary": {"gusts": 9}, "weather_url": "forecast/a"}
@@ -91,3 +93,29 @@ def test_records_are_written_in_order_and_never_outside_the_folder(spark, tmp_pa
     with pytest.raises(Exception, match="not a plain file name"):
         write_named_files(records.selectExpr("*", "'../n.json' AS file_name"), folder)
     assert [file.name for file in tmp_path.rglob("*.json")] == ["n.json"]
+
+
+def test_tasks_find_and_read_the_files_so_that_a_plan_holds_none(spark, tmp_path, monkeypatch):
+    (folder := tmp_path / "100% of the seasons").mkdir()
+    for season in range(40):
+        (folder / f"{season}-weather.json").write_text(json.dumps([{"skies": 1}] * season))
+    for name in ("_1-weather.json", ".1-weather.json", "1-weather_summary.json"):
+        (folder / name).write_text("[{}]")
+    (folder / "98-weather.json").touch()
+    (folder / "99-weather.json").mkdir()
+    assert season_files.describe_files(spark, folder, "weather").inputFiles() == []
+
+    monkeypatch.setattr(named_files, "NAMES_PER_BATCH", 3)
+    monkeypatch.setattr(named_files, "BYTES_PER_BATCH", 300)
+    found = season_files.describe_files(spark, folder, "weather")
+    assert tuples(found, "season_id", "records") == [(n, n) for n in range(40)]
+    globbed = season_files.describe_files(spark, folder / "3?-*", "weather")
+    assert tuples(globbed, "season_id", "records") == [(n, n) for n in range(30, 40)]
+
+
+def test_forecasts_are_never_broadcast(spark):
+    weeks = spark.sql("SELECT 1 AS week, named_struct('weather_url', 'forecast/a') AS weather")
+    forecast = {"weather_url": "forecast/a", "entries": [{"time_offset": 5}]}
+    entries = forecast_entries(weeks, frame(spark, "weather_forecasts", [forecast]), ["week"])
+    assert "Broadcast" not in plan_of(entries)
+    assert tuples(entries, "week", "time_offset") == [(1, 5)]
