@@ -115,9 +115,26 @@ def typed_headers(documents: DataFrame) -> DataFrame:
     return documents.select("*", "track.*").drop("track").withColumns(instants)
 
 
-def entries_of(documents: DataFrame) -> DataFrame:
-    """One row per entry, with the fields of its sub-session and its document."""
-    return unnest(unnest(documents, "session_results"), "results")
+def entries_of(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per entry, with the fields of its sub-session and its document.
+
+    With ``keep_empty`` entries get an ``entry_index``, and an absent or empty list a row with none.
+    """
+    simsessions = unnest(documents, "session_results", keep_empty=keep_empty)
+    return unnest(simsessions, "results", "entry_index" if keep_empty else None, keep_empty)
+
+
+def files_with_entries(parsed: DataFrame) -> DataFrame:
+    """``parse_files`` as one flat table, with a row for each file and a row for each entry.
+
+    Only a file's row has its ``path``, ``body``, ``status`` and the ``session_ids`` of its
+    documents. Only an entry's row has an ``entry_index``.
+    """
+    file = F.expr("array(struct(path, body, status, documents.subsession_id AS session_ids)) file")
+    after_it = F.expr("concat(array(NULL), coalesce(documents, array())) document")
+    parts = listed_documents(parsed.withColumn("documents", F.arrays_zip(file, after_it)))
+    rows = entries_of(parts.select("file_id", "landed_at", "file.*", "document.*"), keep_empty=True)
+    return rows.where("status IS NOT NULL OR entry_index IS NOT NULL")
 
 
 def flat_results(files: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ from gridledger.operators.quality import key_presence
 from gridledger.plans.ingest.documents import (
     document_with,
     entries_of,
+    files_with_entries,
     is_scanned,
     last_deliveries,
-    listed_documents,
     parse_files,
     read_documents,
 )
@@ -35,7 +35,7 @@ from gridledger.session import side_by_side
 from gridledger.sources.feeds import Feed, stream_input, stream_landed_files
 from gridledger.sources.incremental import LookupTable
 from gridledger.sources.inputs import input_location, read_input, read_inputs
-from gridledger.sources.scratch import cached, stage
+from gridledger.sources.scratch import cached, release, stage
 from gridledger.sources.tables import Delivery
 from gridledger.sources.warehouse import Warehouse
 from gridledger.streaming.runner import drain
@@ -85,17 +85,17 @@ def load_batches(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return history.added_since(before)
 
 
-def _set_aside(parsed: DataFrame) -> DataFrame:
+def _set_aside(judged: DataFrame) -> DataFrame:
     """The text of the unreadable files and of the documents that name no session."""
     origin = ("file_id", "path", "landed_at")
-    unreadable = parsed.where("status = 'malformed'").selectExpr(
+    unreadable = judged.where("status = 'malformed'").selectExpr(
         *origin, "int(NULL) AS doc_index", "'unreadable file' AS reason", "body AS text"
     )
     keyless = (
-        parsed.where("exists(documents, document -> document.subsession_id IS NULL)")
+        judged.where("exists(session_ids, id -> id IS NULL)")
         .withColumn("text", F.from_json("body", "array<string>"))
-        .selectExpr(*origin, "posexplode(arrays_zip(documents, text)) AS (doc_index, both_forms)")
-        .where("both_forms.documents.subsession_id IS NULL")
+        .selectExpr(*origin, "posexplode(arrays_zip(session_ids, text)) AS (doc_index, both_forms)")
+        .where("both_forms.session_ids IS NULL")
         .selectExpr(*origin, "doc_index", "'no subsession_id' AS reason", "both_forms.text")
     )
     return unreadable.union(keyless)
@@ -107,16 +107,19 @@ def receipts(warehouse: Warehouse) -> LookupTable:
 
 
 def _append_with_receipts(
-    warehouse: Warehouse, parsed: DataFrame, loaddate: Column, delivery: Delivery
+    warehouse: Warehouse,
+    judged: DataFrame,
+    entries: DataFrame,
+    loaddate: Column,
+    delivery: Delivery,
 ) -> None:
     history, log = warehouse.result_history(), receipts(warehouse)
-    entries = entries_of(listed_documents(parsed))
     staged = staged_results(entries, loaddate, record(RESULT_HISTORY, file_id=BIGINT))
     with cached(history.lacking(staged, "file_id")) as new:
         stamped = new.drop("file_id").withColumn("loaddate", loaddate)
         history.append_any(stamped.sortWithinPartitions(history.entity))
         counts = key_presence({"staged_rows": staged, "appended_rows": new}, "file_id")
-        files = parsed.select(_JUDGED_FILE.names).join(counts, "file_id", "left").fillna(0)
+        files = judged.select(_JUDGED_FILE.names).join(counts, "file_id", "left").fillna(0)
         if not log.has_taken(delivery):
             log.add(files.withColumn("loaddate", loaddate), delivery)
 
@@ -130,24 +133,31 @@ def load_files(
 ) -> None:
     """Quarantine and load some landed files, then archive them, parsing each only once.
 
+    Parsed files are some thirty times their stored size, so they are staged rather than cached, and
+    each step reads just its own columns, in splits of bounded size.
+
     For ``receipts`` to be kept, ``loaddate`` has to be one time for all rows.
     """
+    parsed = parse_files(files.where(is_scanned()), document_with(DOCUMENT_ENTRY))
+    flat = stage(files_with_entries(parsed))
+    judged, entries = flat.where("status IS NOT NULL"), flat.where("entry_index IS NOT NULL")
 
     def append() -> None:
         if with_receipts:
-            _append_with_receipts(warehouse, parsed, loaddate, delivery)
+            _append_with_receipts(warehouse, judged, entries, loaddate, delivery)
         else:
-            entries = entries_of(listed_documents(parsed))
             warehouse.result_history().extend(staged_results(entries, loaddate))
 
-    with cached(parse_files(files.where(is_scanned()), document_with(DOCUMENT_ENTRY))) as parsed:
+    try:
         side_by_side(
             warehouse.spark,
-            lambda: warehouse.quarantine("result_files").append_once(_set_aside(parsed), delivery),
+            lambda: warehouse.quarantine("result_files").append_once(_set_aside(judged), delivery),
             append,
         )
-        loaded = parsed.where("status <> 'malformed'").select(LANDED_FILE.names)
+        loaded = judged.where("status <> 'malformed'").select(LANDED_FILE.names)
         warehouse.archive("result_files").append_once(loaded, delivery)
+    finally:
+        release(flat)
 
 
 def load_file_stream(

@@ -188,3 +188,32 @@ def test_a_batch_that_is_replayed_after_a_stop_gets_no_second_receipt(warehouse,
     found = loading.ingest_with_receipts(warehouse, landing, RUN_TIME)
     assert tuples(found, "status", "appended_rows") == [("malformed", 0), ("ok", 2)]
     assert_landing_was_loaded_once(warehouse)
+
+
+def test_a_load_holds_no_parsed_text_on_the_executors_and_frees_what_it_staged(
+    spark, warehouse, landing, monkeypatch
+):
+    append_once, held, sources = Table.append_once, set(), set()
+
+    def watched(table, rows, delivery):
+        append_once(table, rows, delivery)
+        held.update(spark._jsc.getPersistentRDDs())
+        sources.update(rows.inputFiles())
+
+    before = set(spark._jsc.getPersistentRDDs())
+    monkeypatch.setattr(Table, "append_once", watched)
+    loading.ingest_files(warehouse, landing, RUN_TIME)
+    assert_landing_was_loaded_once(warehouse)
+    assert held <= before
+    assert sources and not any(os.path.exists(name.removeprefix("file:")) for name in sources)
+
+
+def test_only_entries_give_rows_and_every_readable_file_is_archived(warehouse, tmp_path):
+    hollow = [{"subsession_id": 1}, {"subsession_id": 2, "session_results": [None, {}]}]
+    bodies = [[], [*hollow, result_document(3)], [result_document(4, None)]]
+    file = {"file_id": 1, "path": "results/a.json", "landed_at": RUN_TIME}
+    deliver(tmp_path, "result_files", [file | {"body": json.dumps(body)} for body in bodies])
+    appended = loading.ingest_files(warehouse, tmp_path / "result_files.parquet", RUN_TIME)
+    assert tuples(appended, "subsession_id", "cust_id") == [(4, 0)]
+    archived = tuples(warehouse.archive("result_files").read(), "body")
+    assert archived == sorted((json.dumps(body),) for body in bodies)
