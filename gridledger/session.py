@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Wide rows go through many small generated methods. Fused into a single one, which is too large
+# for the JVM to compile, a scan of the history's sixty columns runs several times slower.
+WIDE_ROW_SETTINGS = {
+    "spark.sql.codegen.maxFields": "40",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 # Tuning for the sessions that this library starts itself.
 SESSION_SETTINGS = {
     # A hot join key is split even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Wide rows go through many small generated methods. Fused into a single one, a scan of the
-    # history's sixty columns runs several times slower.
-    "spark.sql.codegen.maxFields": "40",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -62,6 +67,21 @@ def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def tuned_for_wide_rows(spark: SparkSession) -> Iterator[None]:
+    """Run a block with those ``WIDE_ROW_SETTINGS`` that the session's owner has left open.
+
+    Afterwards the session is as it was.
+    """
+    lent = [name for name in WIDE_ROW_SETTINGS if spark.conf.get(name, None) is None]
+    set_unless_chosen(spark, WIDE_ROW_SETTINGS)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridledger.operators.lookup import KeyFilter
+from gridledger.session import tuned_for_wide_rows
 from gridledger.sources.feeds import Feed, LooseFiles
 from gridledger.sources.incremental import KeyedTable
 from gridledger.sources.inputs import no_rows
@@ -23,8 +24,16 @@ def drain(stream: Feed, progress: str, handle: Callable[[DataFrame, Delivery], N
     over again as the same ``Delivery``. Files that arrive meanwhile wait for the next run.
     """
     if isinstance(stream, LooseFiles):
-        stream.drain(progress, handle)
-        return
+        with tuned_for_wide_rows(stream.spark):
+            stream.drain(progress, handle)
+    else:
+        with tuned_for_wide_rows(stream.sparkSession):
+            _drain_stream(stream, progress, handle)
+
+
+def _drain_stream(
+    stream: DataFrame, progress: str, handle: Callable[[DataFrame, Delivery], None]
+) -> None:
     context = stream.sparkSession.sparkContext
 
     def handle_batch(batch: DataFrame, number: int) -> None:

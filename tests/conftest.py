@@ -8,6 +8,7 @@ import pytest
 from gridledger.operators.pairs import TILE_SETTING
 from gridledger.operators.skew import GROUP_LIMIT_SETTING
 from gridledger.session import build_session
+from gridledger.sources.tables import Table
 from gridledger.sources.warehouse import Warehouse
 from tests.rough_data import RoughData, write_empty_inputs
 
@@ -62,3 +63,25 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def untuned_warehouse(spark, tmp_path):
+    """A warehouse in a session with Spark's own limits for generated code."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.maxFields")
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    return Warehouse(session, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def method_limits(monkeypatch):
+    """The limits on the size of a generated method under which tables have been written."""
+    build, limits = Table.build, set()
+
+    def watched(table, rows, *arguments, **options):
+        limits.add(int(rows.sparkSession.conf.get("spark.sql.codegen.hugeMethodLimit")))
+        return build(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "build", watched)
+    return limits
