@@ -32,7 +32,7 @@ from gridledger.schemas.results import (
     STARTING_RATING,
 )
 from gridledger.schemas.sessions import CATEGORY_SEASON
-from gridledger.session import side_by_side
+from gridledger.session import side_by_side, tuned_for_wide_rows
 from gridledger.sources.inputs import Inputs, input_location, read_input, read_inputs
 from gridledger.sources.scratch import cached
 from gridledger.sources.warehouse import Warehouse
@@ -173,7 +173,10 @@ def publish_reporting_tables(
         served = publish_served_results(warehouse, current)
         publish_distribution(warehouse, closing_ratings(served, served))
 
-    with cached(current_with_sessions(history, headers)) as current:
+    with (
+        tuned_for_wide_rows(warehouse.spark),
+        cached(current_with_sessions(history, headers)) as current,
+    ):
         side_by_side(warehouse.spark, snapshot_then_drivers, served_then_distribution)
 
 

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from gridledger.plans.ingest import loading
-from tests.support import at, result_document, tuples
+from gridledger.plans.warehouse import reporting
+from tests.support import at, frame, header_row, race_row, result_document, tuples
 
 
 @pytest.mark.parametrize(("chosen", "used"), [(None, 8000), (30_000, 30_000)])
@@ -22,3 +23,14 @@ def test_a_load_tunes_what_the_owner_left_open_and_restores_it(
     assert tuples(found, "status", "appended_rows") == [("ok", 1)]
     assert method_limits == {used}
     assert conf.getAll == before
+
+
+def test_publishing_is_tuned_only_while_it_runs(untuned_warehouse, method_limits):
+    session = untuned_warehouse.spark
+    before = session.conf.getAll
+    history = frame(session, "result_history", [race_row(1, 7, newi_rating=1400)])
+    headers = frame(session, "session_headers", [header_row(1, at("2024-01-01"))])
+    reporting.publish_reporting_tables(untuned_warehouse, headers, history)
+    assert tuples(untuned_warehouse.table("serve_results").read(), "newi_rating") == [(1400,)]
+    assert method_limits == {8000}
+    assert session.conf.getAll == before
