@@ -1,5 +1,6 @@
 """How the reporting tables are stored, rebuilt after a stop, merged and compacted."""
 
+import json
 from itertools import pairwise
 from urllib.parse import urlparse
 
@@ -12,15 +13,19 @@ from gridledger.plans.ingest.details import publish_events, publish_laps
 from gridledger.plans.ingest.loading import TRIAL_RUN_TIME, staged_results, trial_warehouse
 from gridledger.plans.warehouse import audits, reporting, reporting_sql, versions
 from gridledger.schemas.results import RESULT_KEY
+from gridledger.sources.incremental import History
 from gridledger.sources.inputs import input_location, read_input, read_inputs
 from gridledger.sources.tables import Table
 from gridledger.sources.warehouse import Warehouse
 from tests.support import (
     assert_same_rows,
     at,
+    deliver,
     frame,
     header_row,
+    plan_of,
     race_row,
+    result_document,
     run_sql,
     settings,
     stopping_at,
@@ -171,3 +176,23 @@ def test_refreshes_publish_sorted_tables_and_leave_no_more_copies(spark, rough_d
     assert not any(table.unused_locations() for table in warehouse.stored_tables().values())
     warehouse.table("results_snapshot").roll_back()
     assert not warehouse.table("results_snapshot").read().isEmpty()
+
+
+def test_a_refresh_extends_the_history_without_reading_file_texts_again(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    extend, plans = History.extend, []
+
+    def watched(history, staged):
+        plans.append(plan_of(staged))
+        return extend(history, staged)
+
+    monkeypatch.setattr(History, "extend", watched)
+    body = json.dumps([result_document(1, {"cust_id": 7, "newi_rating": 1400})])
+    file = {"file_id": 1, "path": "results/a.json", "landed_at": at("2024-12-01"), "body": body}
+    deliver(tmp_path, "result_files", [file])
+    headers = frame(spark, "session_headers", [header_row(1, at("2024-01-01"))])
+    landing = input_location(tmp_path, "result_files")
+    totals = reporting.refresh_results(warehouse, landing, headers, TRIAL_RUN_TIME)
+    assert ("serve_results", 1, 1, 1400) in tuples(totals)
+    assert len(plans) == 1 and "body#" not in plans[0]
