@@ -20,6 +20,7 @@ from gridledger.operators.ordered import following, in_order, position
 from gridledger.plans.ingest.loading import staged_results, trial_warehouse
 from gridledger.plans.views import MID_2024, current_results, for_display, sorted_current_results
 from gridledger.schemas.results import RESULT_KEY, RESULT_VALUES, VERSION_KEY
+from gridledger.session import tuned_for_wide_rows
 from gridledger.sources.incremental import KeyedTable
 from gridledger.sources.inputs import Inputs, read_input, read_inputs
 from gridledger.sources.scratch import stage
@@ -101,11 +102,12 @@ def update_current_table(warehouse: Warehouse, name: str = "current_results") ->
     history, table = warehouse.result_history(), warehouse.keyed_table(name, RESULT_KEY)
     latest = history.last_append()
     seen = table.live().delivered.get(latest.stream)
-    if seen is None:
-        table.swap(table.build(sorted_current_results(history.read()), delivery=latest))
-    elif seen < latest.number:
-        sessions = KeyFilter(history.appended_after(seen), ["subsession_id"])
-        table.upsert(current_results(sessions.apply(history.read())), latest)
+    with tuned_for_wide_rows(warehouse.spark):
+        if seen is None:
+            table.swap(table.build(sorted_current_results(history.read()), delivery=latest))
+        elif seen < latest.number:
+            sessions = KeyFilter(history.appended_after(seen), ["subsession_id"])
+            table.upsert(current_results(sessions.apply(history.read())), latest)
     return table
 
 

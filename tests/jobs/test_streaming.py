@@ -129,3 +129,17 @@ def test_live_tables_follow_the_warehouse_s_loads_and_late_listings(warehouse, t
     ingest(3, 1590)
     jobs.compact()
     assert live() == (1590, 3, 3)
+
+
+def test_the_current_table_is_kept_by_small_generated_methods(
+    untuned_warehouse, method_limits, tmp_path
+):
+    session = untuned_warehouse.spark
+    before = session.conf.getAll
+    results.update_current_table(untuned_warehouse)
+    deliver(tmp_path, "result_batches", [race_row(1, 7, batch_at=at("2024-11-01"))])
+    batches = stream_input(session, tmp_path, "result_batches")
+    current = results.follow_batches(untuned_warehouse, batches)
+    assert tuples(current, "subsession_id", "cust_id") == [(1, 7)]
+    assert method_limits == {8000}
+    assert session.conf.getAll == before
