@@ -18,18 +18,19 @@ the driver's correction exceeds the mean correction of the field. The pull is re
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridledger.functions.racing import is_main_race, is_person, is_rated
 from gridledger.operators.decay import with_decayed_sum
-from gridledger.operators.joins import join_null_safe
 from gridledger.operators.ordered import group_total, in_order, position, previous, running_sum
+from gridledger.operators.skew import find_crowds
 from gridledger.plans.analytics.ratings import career_races
 from gridledger.plans.views import CAREER, RACE_ORDER, race_results, with_headers
 from gridledger.sources.inputs import Inputs, read_inputs
-from gridledger.sources.scratch import release, stage
+from gridledger.sources.scratch import cached, release, stage
 
 # A smaller movement of a rating is the noise of floating-point sums.
 NOISE = 1e-9
@@ -37,6 +38,9 @@ NOISE = 1e-9
 # Each pass shrinks what is left to move by an ever larger factor, so a few dozen usually do.
 MAX_PASSES = 1_000
 
+# How many entrants one task holds on to between the passes.
+ENTRANTS_PER_TASK = 1_000_000
+
 # Defaults for the fit of the pull. Ratings outside this range are faults of the source, and no
 # rating system takes back more than half of a driver's lead in one race.
 PLAUSIBLE_RATINGS = (0, 20_000)
@@ -130,31 +134,53 @@ def fitted_pull(
     return max(0.0, min(pull, max_pull))
 
 
+def _replayed_against(entrants: DataFrame, fields: DataFrame, pull: float) -> DataFrame:
+    """Add ``carried`` and ``knock_on``, given the mean correction of each race's ``field``."""
+    means = fields.select("subsession_id", "field").hint("shuffle_hash")
+    push = pull * (F.col("field") - F.col("repaired"))
+    pushed = entrants.join(means, "subsession_id").withColumn("push", push)
+    carried = F.expr(f"repaired + (knock_on - push) / {1 - pull!r}D")
+    replayed = with_decayed_sum(pushed.drop("field"), CAREER, "push", 1 - pull, "knock_on")
+    return replayed.withColumn("carried", carried)
+
+
+def _next_fields(replayed: DataFrame, fields: DataFrame) -> DataFrame:
+    """Each race's ``field`` after a replay. It stays as it was unless it has ``moved``."""
+    # The order of a sum alone can change a mean by this much, which counts for huge corrections.
+    rounding = 2 * sys.float_info.epsilon * F.sum(F.abs("carried"))
+    means = replayed.groupBy("subsession_id").agg(
+        F.avg("carried").alias("mean"), F.greatest(rounding, F.lit(NOISE)).alias("noise")
+    )
+    compared = means.join(fields.drop("moved").hint("shuffle_hash"), "subsession_id")
+    return compared.selectExpr(
+        "subsession_id", "abs(mean - field) > noise AS moved", "if(moved, mean, field) AS field"
+    )
+
+
 def _knock_on_effects(official: DataFrame, pull: float) -> DataFrame:
     """Per ``step`` of a career, the correction ``carried`` into it and its gains' ``knock_on``.
 
-    Replaying race after race would leave a cluster idle. Instead each pass replays, all at once,
-    the careers in which a field has moved, which takes every correction one opponent further. A
+    Replaying race after race would leave a cluster idle. Instead each pass replays all careers at
+    once against the fields of the pass before, which takes every correction one opponent further. A
     race depends only on earlier ones, so the passes end at the replay in time order.
+
+    The entrants never change and stay partitioned by race, so a pass writes just one row per race.
+    If a race is crowded they are shuffled in each pass instead, so that its join can be split.
     """
-    kept = ["subsession_id", *CAREER, "step", "steps", "repaired"]
-    at_first = "0D AS knock_on", "repaired <> 0 AS moved", "repaired AS carried"
-    entrants = stage(official.selectExpr(*kept, *at_first))
-    for _ in range(MAX_PASSES):
-        moved = entrants.where("moved").select("subsession_id")
-        if moved.isEmpty():
-            return entrants.select(*CAREER, "step", "carried", "knock_on")
-        stale = entrants.join(moved.distinct(), "subsession_id").select(*CAREER).distinct()
-        fields = entrants.groupBy("subsession_id").agg(F.avg("carried").alias("field"))
-        pushed = join_null_safe(entrants.join(stale, [*CAREER]), fields, ["subsession_id"])
-        pushed = pushed.withColumn("push", pull * (F.col("field") - F.col("repaired")))
-        carried = f"repaired + (knock_on - push) / {1 - pull!r}D"
-        replayed = with_decayed_sum(pushed, CAREER, "push", 1 - pull, "knock_on").selectExpr(
-            *kept, "knock_on", f"abs({carried} - carried) > {NOISE} AS moved", f"{carried} carried"
-        )
-        resting = entrants.join(stale, [*CAREER], "left_anti").withColumn("moved", F.lit(False))
-        earlier, entrants = entrants, stage(replayed.unionByName(resting))
-        release(earlier)
+    entrants = by_race = official.select("subsession_id", *CAREER, "step", "steps", "repaired")
+    if not find_crowds(entrants, ["subsession_id"]):
+        cores = entrants.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(entrants.count() / ENTRANTS_PER_TASK))
+        by_race = entrants.repartition(tasks, "subsession_id")
+    with cached(by_race):
+        fields = stage(by_race.groupBy("subsession_id").agg(F.avg("repaired").alias("field")))
+        for _ in range(MAX_PASSES):
+            replayed = _replayed_against(by_race, fields, pull)
+            earlier, fields = fields, stage(_next_fields(replayed, fields))
+            release(earlier)
+            if fields.where("moved").isEmpty():
+                settled = _replayed_against(entrants, fields, pull)
+                return settled.select(*CAREER, "step", "carried", "knock_on")
     raise RuntimeError(f"the ratings still move after {MAX_PASSES} passes")
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from gridledger.plans.analytics import corrections
 from gridledger.plans.analytics.corrections import fitted_pull, rated_races, replayed_ratings
+from gridledger.sources.scratch import stage
 from tests.support import at, frame, header_row, race_row, tuples
 
 LATER = at("2024-06-01")
@@ -152,3 +153,20 @@ def test_the_pull_is_read_off_the_reported_gains(spark, pull):
     assert fitted_pull(races) == pytest.approx(pull, abs=0.001)
     assert fitted_pull(races, max_pull=1e-5) == pytest.approx(min(pull, 1e-5), abs=1e-5)
     assert fitted_pull(races) > 0 or not pull
+
+
+def test_a_pass_writes_one_row_per_race_and_huge_corrections_settle(spark, monkeypatch):
+    history, headers, due = made_up_league(0.01, penalties={3, 14, 40}, penalty=-(2**40))
+    sizes = []
+
+    def counted(rows):
+        stored = stage(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(corrections, "stage", counted)
+    sources = frame(spark, "result_history", history), frame(spark, "session_headers", headers)
+    replayed = replayed_ratings(*sources, 0.01)
+    found = tuples(replayed, "subsession_id", "cust_id", "replayed_newi_rating")
+    assert {(race, driver): new for race, driver, new in found} == pytest.approx(due, abs=0.51)
+    assert set(sizes[2:]) == {sum(bool(header["official_session"]) for header in headers)}
