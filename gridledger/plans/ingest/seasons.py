@@ -33,7 +33,7 @@ from gridledger.schemas.seasons import (
 from gridledger.schemas.types import BIGINT, STRING, TIMESTAMP, list_of, record, without
 from gridledger.session import side_by_side
 from gridledger.sources.inputs import Inputs, no_rows, read_inputs, spread
-from gridledger.sources.scratch import cached, stage
+from gridledger.sources.scratch import cached, release, stage
 from gridledger.sources.warehouse import Warehouse
 
 _FETCH = record(doc_id=BIGINT, fetched_at=TIMESTAMP)
@@ -71,12 +71,15 @@ def keep_latest_documents(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
     Unreadable documents and those without a season id are quarantined with their text.
     """
     table = warehouse.table("season_documents")
-    with cached(_parse(docs, record())) as parsed:
+    parsed = stage(_parse(docs, record()))
+    try:
         _quarantine(warehouse, parsed)
         known = parsed.select("season.season_id", *_FETCH.names, "body").dropna(subset="season_id")
         if table.exists():
             known = known.unionByName(table.read())
         return table.publish(latest_by_key(known, ["season_id"], ["fetched_at", "doc_id"]))
+    finally:
+        release(parsed)
 
 
 def read_seasons(docs: DataFrame, fields: StructType) -> DataFrame:

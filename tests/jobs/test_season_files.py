@@ -10,6 +10,7 @@ from gridledger.plans.ingest.seasons import forecast_entries
 from gridledger.schemas.seasons import SCHEDULE_KEY
 from gridledger.sources import named_files
 from gridledger.sources.named_files import FileSet, write_named_files
+from gridledger.sources.tables import Table
 from tests.support import at, frame, plan_of, stopping_at, tuples
 
 WEEK = {"season_id": 7, "race_week_num": 2, "track": {"track_id": 3, "kerbs": ["low"]}}
@@ -114,8 +115,22 @@ def test_tasks_find_and_read_the_files_so_that_a_plan_holds_none(spark, tmp_path
 
 
 def test_forecasts_are_never_broadcast(spark):
-    weeks = spark.sql("SELECT 1 AS week, named_struct('weather_url', 'forecast/a') AS weather")
+    schema = "week int, weather struct<weather_url: string>"
+    weeks = spark.createDataFrame([(1, ("forecast/a",))], schema)
     forecast = {"weather_url": "forecast/a", "entries": [{"time_offset": 5}]}
     entries = forecast_entries(weeks, frame(spark, "weather_forecasts", [forecast]), ["week"])
     assert "Broadcast" not in plan_of(entries)
     assert tuples(entries, "week", "time_offset") == [(1, 5)]
+
+
+def test_season_documents_are_not_read_from_whole_cached_partitions(warehouse, monkeypatch):
+    build, plans = Table.build, []
+
+    def watched(table, rows, *arguments, **options):
+        if "body" in rows.columns:
+            plans.append(plan_of(rows))
+        return build(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "build", watched)
+    land(warehouse, (1, SEASON))
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)
