@@ -1,27 +1,56 @@
 """Thinning a table out and sorting it for storage in one and the same shuffle.
 
 A sort after a reduction moves every wide row twice. Rows that are partitioned by range first can
-be reduced where they lie. That would hand a crowded key to one task, so a table that has one takes
-the two shuffles. Written out, the results are sorted files with key ranges that do not overlap.
+be reduced where they lie. That would hand a crowded key to one task, so its rows alone take the two
+shuffles. A larger table gets more ranges rather than larger ones. Written out, the results are
+sorted files with key ranges that do not overlap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridledger.operators.latest import current_versions, latest_by_key
-from gridledger.operators.skew import find_crowds
+from gridledger.operators.skew import find_crowds, shuffle_tasks
+
+# Session setting: about how many rows of a large table one task sorts.
+RANGE_SETTING = "spark.gridledger.rowsPerRange"
+DEFAULT_RANGE_ROWS = 250_000
+
+# A way to thin out the rows of each key, which changes nothing when it is applied again.
+_Reduction = Callable[[DataFrame], DataFrame]
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` in ranges of ``keys``: the session's number of them, or more if the rows need it."""
+    size = int(rows.sparkSession.conf.get(RANGE_SETTING, str(DEFAULT_RANGE_ROWS)))
+    needed = math.ceil(rows.count() / size)
+    if needed > shuffle_tasks(rows):
+        return rows.repartitionByRange(needed, *keys)
+    # Without a given number, adaptive execution is free to merge small ranges.
+    return rows.repartitionByRange(*keys)
+
+
+def _crowds_reduced(rows: DataFrame, keys: Sequence[str], reduce: _Reduction) -> DataFrame:
+    """``rows`` with those of crowded keys reduced, and the others not shuffled."""
+    if crowds := find_crowds(rows, keys):
+        return rows.where(~crowds.has_row).union(reduce(rows.where(crowds.has_row)))
+    return rows
+
+
+def _reduced_in_order(rows: DataFrame, keys: Sequence[str], reduce: _Reduction) -> DataFrame:
+    ranged = _in_ranges(_crowds_reduced(rows, keys, reduce), keys)
+    return reduce(ranged).sortWithinPartitions(*keys)
 
 
 def sorted_current_versions(history: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
     """``current_versions`` in key order."""
-    if find_crowds(history, keys):
-        return current_versions(history, keys, stamp).orderBy(*keys)
-    current = current_versions(history.repartitionByRange(*keys), keys, stamp)
-    return current.sortWithinPartitions(*keys)
+    return _reduced_in_order(history, keys, partial(current_versions, keys=keys, stamp=stamp))
 
 
 def sorted_current_with_parents(
@@ -30,23 +59,34 @@ def sorted_current_with_parents(
     """``sorted_current_versions`` with a ``parent``: the row of ``parents`` for the leading key.
 
     It is null where there is none. The parents travel through the same shuffle as the history, so
-    however many there are, the wide rows are not moved again for a join.
+    however many there are, the wide rows are not moved again for a join. Only the rows of a crowded
+    leading key are joined with their parent first, so that they can be shared among ranges.
     """
     lead, parent = keys[0], F.struct(*parents.drop(keys[0]).columns).alias("parent")
     parents = parents.where(F.col(lead).isNotNull()).select(lead, parent)
-    if find_crowds(history, [lead]):
-        return current_versions(history, keys, stamp).join(parents, lead, "left").orderBy(*keys)
+    rows, together = history, [lead]
+    if crowds := find_crowds(history, [lead]):
+        current = partial(current_versions, keys=keys, stamp=stamp)
+        crowded = (
+            _crowds_reduced(history.where(crowds.has_row), keys, current)
+            .join(parents.where(crowds.has_row), lead, "left")
+            .withColumn("_key", F.struct(*keys))
+        )
+        rows = history.where(~crowds.has_row).unionByName(crowded, allowMissingColumns=True)
+        together = [lead, "_key"]
+    rows = rows.unionByName(parents.withColumn("_is_parent", F.lit(True)), allowMissingColumns=True)
     # This window asks for the order in which the versions are picked, so the two share one sort.
     recency = [stamp, *history.drop(stamp, *keys).columns]
-    family = Window.partitionBy(lead).orderBy(*keys[1:], *map(F.desc, recency))
+    family = Window.partitionBy(*together).orderBy(*keys[1:], *map(F.desc, recency))
     whole = family.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     joined = (
-        history.unionByName(parents.toDF(lead, "_own"), allowMissingColumns=True)
-        .repartitionByRange(lead)
-        .withColumn("parent", F.first("_own", ignorenulls=True).over(whole))
-        .where("_own IS NULL")
+        _in_ranges(rows, together)
+        .withColumn("parent", F.first("parent", ignorenulls=True).over(whole))
+        .where("_is_parent IS NULL")
     )
-    return latest_by_key(joined, keys, recency).drop("_own").sortWithinPartitions(*keys)
+    order = [*together, *keys[1:]]
+    latest = latest_by_key(joined, order, recency).sortWithinPartitions(*order)
+    return latest.drop("_is_parent", "_key")
 
 
 def sorted_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,6 +95,4 @@ def sorted_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     No key is split between files, so one task writes all distinct rows of a crowded key. Its
     repeats are removed by all tasks before that.
     """
-    if find_crowds(rows, keys):
-        return rows.distinct().orderBy(*keys)
-    return rows.repartitionByRange(*keys).distinct().sortWithinPartitions(*keys)
+    return _reduced_in_order(rows, keys, lambda some: some.distinct())

@@ -18,6 +18,7 @@ from gridledger.sources.inputs import input_location, read_input, read_inputs
 from gridledger.sources.tables import Table
 from gridledger.sources.warehouse import Warehouse
 from tests.support import (
+    SMALL_RANGES,
     assert_same_rows,
     at,
     deliver,
@@ -196,3 +197,20 @@ def test_a_refresh_extends_the_history_without_reading_file_texts_again(
     totals = reporting.refresh_results(warehouse, landing, headers, TRIAL_RUN_TIME)
     assert ("serve_results", 1, 1, 1400) in tuples(totals)
     assert len(plans) == 1 and "body#" not in plans[0]
+
+
+@pytest.mark.parametrize("entrants", [2, 600])
+def test_a_longer_history_is_published_by_more_tasks(crowded_spark, tmp_path, entrants):
+    warehouse = Warehouse(crowded_spark, tmp_path)
+    rows = [race_row(n // entrants, n + 1) for n in range(1200)]
+    listed = [header_row(n, at("2024-01-01")) for n in range(1200 // entrants)]
+    history = frame(crowded_spark, "result_history", rows)
+    headers = frame(crowded_spark, "session_headers", listed)
+    with settings(crowded_spark, SMALL_RANGES):
+        reporting.publish_reporting_tables(warehouse, headers, history)
+    for name in ("results_snapshot", "serve_results"):
+        stored = warehouse.table(name).read()
+        sizes = [pq.read_metadata(urlparse(file).path).num_rows for file in stored.inputFiles()]
+        assert max(sizes) <= 100
+        assert tuples(stored, *RESULT_KEY) == tuples(history, *RESULT_KEY)
+        assert_files_are_sorted_and_apart(stored, list(RESULT_KEY))

@@ -5,14 +5,14 @@ from itertools import pairwise
 
 import pytest
 
-from gridledger.operators import delta, latest
+from gridledger.operators import delta, latest, skew
 from gridledger.operators.latest import current_versions, pivot_max
 from gridledger.operators.layout import (
     sorted_current_versions,
     sorted_current_with_parents,
     sorted_distinct,
 )
-from tests.support import settings, tuples
+from tests.support import SMALL_RANGES, settings, tuples
 
 TAGGED = "name string, tags array<string>, loaded int"
 VERSIONS = "key int, name string, points int, loaded int"
@@ -98,3 +98,44 @@ def test_parents_join_their_current_versions_in_key_order(either_spark):
     found = sorted_current_with_parents(history, keys, "loaded", parents)
     stored = sum(partitions(found.select(*history.columns, "parent.name")), [])
     assert stored == tuples(current_versions(history, keys, "loaded").join(parents, "key", "left"))
+
+
+def many_versions(spark):
+    """Small families, one family with many keys, and one key with many versions and repeats."""
+    rows = [(n // 3 or None, n % 2, n, n % 3) for n in range(900)]
+    rows += [(7, n or None, n, 0) for n in range(600)]
+    rows += [(8, 0, n % 2, n % 3) for n in range(600)]
+    return spark.createDataFrame(rows, "key int, a int, b int, loaded int")
+
+
+def assert_in_small_ranges(found, expected):
+    ranges = partitions(found)
+    assert max(map(len, ranges)) <= 100
+    assert sum(ranges, []) == tuples(expected)
+
+
+def test_current_versions_get_as_many_ranges_as_they_need(crowded_spark):
+    history, keys = many_versions(crowded_spark), ["key", "a"]
+    with settings(crowded_spark, SMALL_RANGES):
+        found = sorted_current_versions(history, keys, "loaded")
+    assert_in_small_ranges(found, current_versions(history, keys, "loaded"))
+
+
+def test_distinct_rows_get_as_many_ranges_as_they_need(either_spark):
+    rows = many_versions(either_spark)
+    with settings(either_spark, SMALL_RANGES):
+        found = sorted_distinct(rows, rows.columns)
+    assert_in_small_ranges(found, rows.distinct())
+
+
+@pytest.mark.parametrize("most", [1, 10])
+def test_a_crowded_family_keeps_its_parent_in_every_range(crowded_spark, monkeypatch, most):
+    monkeypatch.setattr(skew, "MAX_CROWDED_GROUPS", most)
+    history, keys = many_versions(crowded_spark), ["key", "a"]
+    named = [(key, f"no. {key}") for key in (None, *range(1, 400, 2))]
+    parents = crowded_spark.createDataFrame(named, "key int, name string")
+    with settings(crowded_spark, SMALL_RANGES):
+        found = sorted_current_with_parents(history, keys, "loaded", parents)
+    assert found.columns == [*history.columns, "parent"]
+    expected = current_versions(history, keys, "loaded").join(parents, "key", "left")
+    assert_in_small_ranges(found.select(*history.columns, "parent.name"), expected)

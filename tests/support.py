@@ -17,6 +17,7 @@ from gridledger.sources import folders
 from gridledger.sources.inputs import INPUT_SCHEMAS
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_RANGES = {"spark.gridledger.rowsPerRange": "50", "spark.sql.shuffle.partitions": "2"}
 
 
 def at(text):
